@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 from collections.abc import Iterable
 
@@ -16,6 +17,10 @@ INGESTED_AT = "ingest_timestamp"
 SOURCE_METADATA = "source_metadata"
 FILE_TIME = "_metadata_time"
 BRONZE_SYSTEM_COLUMNS = (RESCUED_DATA, INGESTED_AT, SOURCE_METADATA, FILE_TIME)
+BRONZE_SYSTEM_SCHEMA = f"""{RESCUED_DATA} string, {INGESTED_AT} timestamp,
+    {SOURCE_METADATA} struct<file_path:string, file_name:string, file_size:bigint, file_block_start:bigint,
+        file_block_length:bigint, file_modification_time:timestamp>,
+    {FILE_TIME} timestamp"""
 
 # Processing times of the silver and the gold layer.
 SILVER_PROCESSED_AT = "silver_processed_timestamp"
@@ -39,7 +44,13 @@ def quoted(name: str) -> str:
 
 def column(name: str) -> Column:
     """The top-level column of exactly this name."""
-    return F.col(quoted(name))
+    return F.expr(quoted(name))
+
+
+def may_mention(sql: str, name: str) -> bool:
+    """Whether SQL text could be using a column. False is certain; true is only a possibility."""
+    whole_word = rf"(?<!\w){re.escape(name.replace('`', '``'))}(?!\w)"
+    return "*" in sql or re.search(whole_word, sql, re.IGNORECASE) is not None
 
 
 def without(names: Iterable[str], unwanted: Iterable[str]) -> list[str]:

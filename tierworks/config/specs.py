@@ -69,11 +69,6 @@ class BronzeSpec:
         """The not-null rule, if any column is required."""
         return (Rule.not_null("valid_id", self.required),) if self.required else ()
 
-    @property
-    def system_columns(self) -> Sequence[str]:
-        """The columns that describe a delivery and not the record."""
-        return SYSTEM_COLUMNS
-
 
 @dataclass(frozen=True)
 class SilverSpec:

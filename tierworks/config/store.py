@@ -76,19 +76,21 @@ class ConfigStore:
 
     def table(self, layer: str) -> Table:
         """The config table of a layer, which is created with its defaults if it does not exist."""
-        return self.catalog[f"{layer}_config"].create(
-            StructType.fromDDL(CONFIG_SCHEMAS[layer]),
-            comment=f"Definitions of the {layer} tables",
-            properties={"layer": "config", **_GENERATED[layer]},
-        )
+        return self.catalog[f"{layer}_config"].create(CONFIG_SCHEMAS[layer], **_description(layer))
 
     def read(self) -> dict[str, DataFrame]:
         """The three config tables as they are now."""
         return {layer: self.table(layer).read() for layer in LAYERS}
 
     def copy_from(self, configs: Configs) -> ConfigStore:
-        """Take over existing config rows as they are, with their identities and their nulls."""
-        concurrently(self.catalog.spark, lambda layer: self.table(layer).append(configs[layer]), configs)
+        """Replace config tables by existing rows, which keep their identities and their nulls."""
+        spark = self.catalog.spark
+
+        def copy(layer: str) -> None:
+            rows = union_all([local_frame(spark, [], CONFIG_SCHEMAS[layer]), configs[layer]])
+            self.catalog[f"{layer}_config"].replace(rows, **_description(layer))
+
+        concurrently(spark, copy, configs)
         return self
 
     def register(self, layer: str, **fields: Any) -> None:
@@ -118,3 +120,7 @@ class ConfigStore:
         """Disable a table's config rows and then drop it, in that order so that no update can bring it back."""
         self.update(layer, f"{TARGET_NAME[layer]} = {literal(target)}", {"is_active": "false"})
         self.catalog[target].drop()
+
+
+def _description(layer: str) -> dict[str, Any]:
+    return {"comment": f"Definitions of the {layer} tables", "properties": {"layer": "config", **_GENERATED[layer]}}

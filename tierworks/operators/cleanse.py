@@ -2,16 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections import Counter
+from collections.abc import Iterator, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierworks.columns import column, require_unique
+from tierworks.columns import column, may_mention, require_unique
 from tierworks.config.specs import SilverSpec
 
-_RESULT = "__result"
-
 
 def compute_columns(rows: DataFrame, expressions: Mapping[str, str]) -> DataFrame:
     """Add or replace columns in order, so that each expression sees the results before it.
@@ -19,13 +18,15 @@ def compute_columns(rows: DataFrame, expressions: Mapping[str, str]) -> DataFram
     An expression may also be a bare column name that would need quoting in SQL. Where a join has left several
     columns of the result's name, the result takes the place of them all.
     """
-    for name, expression in expressions.items():
+    for step in _independent_steps(expressions):
         present = rows.columns
-        value = column(expression) if expression in present else F.expr(expression)
-        if sum(other.lower() == name.lower() for other in present) > 1:
-            rows = rows.withColumn(_RESULT, value).drop(name).withColumnRenamed(_RESULT, name)
-        else:
-            rows = rows.withColumn(name, value)
+        namesakes = Counter(name.lower() for name in present)
+        interim = {name: f"__new_{name}" for name in step if namesakes[name.lower()] > 1}
+        rows = rows.withColumns(
+            {interim.get(name, name): column(text) if text in present else F.expr(text) for name, text in step.items()}
+        )
+        if interim:
+            rows = rows.drop(*interim).withColumnsRenamed({stand_in: name for name, stand_in in interim.items()})
     return rows
 
 
@@ -38,3 +39,15 @@ def cleanse(rows: DataFrame, spec: SilverSpec) -> DataFrame:
     staged = computed.drop(*spec.drop_columns).withColumn(spec.processed_column, F.current_timestamp())
     require_unique(staged.columns)
     return staged
+
+
+def _independent_steps(expressions: Mapping[str, str]) -> Iterator[dict[str, str]]:
+    """Runs of expressions that cannot use each other's results. One projection per run keeps wide plans shallow."""
+    step: dict[str, str] = {}
+    for name, text in expressions.items():
+        if any(may_mention(f"{name} {text}", earlier) for earlier in step):
+            yield step
+            step = {}
+        step[name] = text
+    if step:
+        yield step

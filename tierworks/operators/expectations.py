@@ -2,16 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
-from operator import and_
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tierworks.config.specs import DROP, FAIL, Rule
+from tierworks.functions.parsing import literal
 
 
 @dataclass(frozen=True)
@@ -29,14 +28,22 @@ class RuleResult:
         return self.action == FAIL and self.failed_rows > 0
 
 
-def passes(*rules: Rule) -> Column:
-    """Whether a row meets all the rules; never null."""
-    outcomes = (F.when(F.expr(rule.condition), True).otherwise(False) for rule in rules)
-    return reduce(and_, outcomes, F.lit(True))
+@dataclass(frozen=True)
+class Tally:
+    """How the rows of one write fared under all their rules."""
+
+    kept_rows: int
+    results: Sequence[RuleResult]
+
 
+def passes(*rules: Rule) -> str:
+    """The condition that a row meets all the rules; it is never null."""
+    # The line break ends a comment that a rule's text may close with.
+    return " AND ".join(f"if({rule.condition}\n, true, false)" for rule in rules) or "true"
 
-def is_kept(rules: Sequence[Rule]) -> Column:
-    """Whether a row breaks no DROP rule."""
+
+def is_kept(rules: Sequence[Rule]) -> str:
+    """The condition that a row breaks no DROP rule."""
     return passes(*(rule for rule in rules if rule.action == DROP))
 
 
@@ -45,27 +52,33 @@ def enforce(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     verdict = is_kept(rules)
     for rule in rules:
         if rule.action == FAIL:
-            verdict = F.when(passes(rule), verdict).otherwise(F.raise_error(f"A row breaks rule {rule.name}"))
+            complaint = literal(f"A row breaks rule {rule.name}")
+            verdict = f"if({passes(rule)}, {verdict}, raise_error({complaint}))"
     return rows.where(verdict)
 
 
 def quarantine(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """The rows that DROP rules remove, with the names of those rules, comma-separated, in ``failed_rules``."""
-    broken = [F.when(~passes(rule), F.lit(rule.name)) for rule in rules if rule.action == DROP]
-    return rows.where(~is_kept(rules)).withColumn("failed_rules", F.concat_ws(",", *broken))
+    broken = [F.when(~F.expr(passes(rule)), rule.name) for rule in rules if rule.action == DROP]
+    return rows.where(f"NOT ({is_kept(rules)})").withColumn("failed_rules", F.concat_ws(",", *broken))
 
 
 def outcome_counts(rows: DataFrame, rules: Sequence[Rule], *groups: Column) -> DataFrame:
     """Per group: the rows seen, dropped, warned and kept. A row can be both dropped and warned."""
     warnings = [rule for rule in rules if rule.action not in (DROP, FAIL)]
     return rows.groupBy(*groups).agg(
-        F.count("*").alias("input_rows"),
-        F.count_if(~is_kept(rules)).alias("dropped_rows"),
-        F.count_if(~passes(*warnings)).alias("warned_rows"),
-        F.count_if(is_kept(rules)).alias("kept_rows"),
+        F.expr("count(*) AS input_rows"),
+        F.expr(f"count_if(NOT ({is_kept(rules)})) AS dropped_rows"),
+        F.expr(f"count_if(NOT ({passes(*warnings)})) AS warned_rows"),
+        F.expr(f"count_if({is_kept(rules)}) AS kept_rows"),
     )
 
 
+def tally(rows: DataFrame, rules: Sequence[Rule]) -> Tally:
+    """Count the outcomes of the rules in a pass of its own."""
+    return _tally(rows.agg(*_counters(rules)).first().asDict(), rules)
+
+
 class CheckedRows:
     """Rows on their way to a table, with their rule outcomes counted by the same pass that writes them.
 
@@ -76,23 +89,24 @@ class CheckedRows:
     def __init__(self, rows: DataFrame, rules: Sequence[Rule]) -> None:
         self._rows = rows
         self._rules = rules
-        self._counters = [
-            F.count("*").alias("input"),
-            F.count_if(is_kept(rules)).alias("kept"),
-            *(F.count_if(passes(rule)).alias(f"passed_{index}") for index, rule in enumerate(rules)),
-        ]
         self._observation = Observation()
-        self.kept = rows.observe(self._observation, *self._counters).where(is_kept(rules))
+        self.kept = rows.observe(self._observation, *_counters(rules)).where(is_kept(rules))
 
-    def results(self) -> tuple[int, list[RuleResult]]:
-        """The number of kept rows and the result of each rule. Call it once ``kept`` has been written."""
+    def tally(self) -> Tally:
+        """The outcomes of the rules. Call it once ``kept`` has been written."""
         try:
-            counts = self._observation.get
-        except Py4JJavaError:
+            return _tally(self._observation.get, self._rules)
+        except (Py4JJavaError, KeyError):
             # Spark removes the counters with the rest of a plan that it can prove to keep no row.
-            counts = self._rows.agg(*self._counters).first().asDict()
-        passed = [counts[f"passed_{index}"] for index in range(len(self._rules))]
-        return counts["kept"], [
-            RuleResult(rule.name, rule.action, count, counts["input"] - count)
-            for rule, count in zip(self._rules, passed)
-        ]
+            return tally(self._rows, self._rules)
+
+
+def _counters(rules: Sequence[Rule]) -> list[Column]:
+    passed = (f"count_if({passes(rule)}) AS passed_{index}" for index, rule in enumerate(rules))
+    return [F.expr(counter) for counter in ("count(*) AS input", f"count_if({is_kept(rules)}) AS kept", *passed)]
+
+
+def _tally(counts: Mapping[str, int], rules: Sequence[Rule]) -> Tally:
+    passed = (counts[f"passed_{index}"] for index in range(len(rules)))
+    results = [RuleResult(rule.name, rule.action, count, counts["input"] - count) for rule, count in zip(rules, passed)]
+    return Tally(counts["kept"], results)

@@ -59,7 +59,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     and Beyond" (2014). Before each pass, tasks collapse the chains that lie within the links they hold.
     """
     while True:
-        nearby = links.hint("rebalance").sortWithinPartitions("root")
+        nearby = links.repartitionByRange("node", "root").sortWithinPartitions("node")
         links = materialize(nearby.mapInArrow(_collapse_chains, "node long, root long").distinct())
         if _forms_stars(links):
             return links

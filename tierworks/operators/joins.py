@@ -12,7 +12,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tierworks.columns import END_AT, START_AT, column, quoted
+from tierworks.columns import END_AT, START_AT, column, may_mention, quoted
 from tierworks.config.specs import Join
 from tierworks.operators.ordered import last_known, with_running_columns
 from tierworks.runtime import union_all
@@ -56,7 +56,7 @@ def join_using(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str
 
 def matching_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """The rows whose key occurs (``semi``) or does not occur (``anti``) among the others. Null equals null."""
-    wanted = others.select(*(column(key).alias(f"__key_{index}") for index, key in enumerate(keys)))
+    wanted = others.selectExpr(*(f"{quoted(key)} AS __key_{index}" for index, key in enumerate(keys)))
     same_key = " AND ".join(f"{quoted(key)} <=> __key_{index}" for index, key in enumerate(keys))
     return join_on(rows, wanted, same_key, how)
 
@@ -103,6 +103,4 @@ def _forget_partitioning(rows: DataFrame) -> DataFrame:
 
 def _join_values(rows: DataFrame, condition: str) -> DataFrame:
     """The distinct values of the columns that the condition could be naming."""
-    text = condition.lower().replace("``", "`")
-    unused = [] if "*" in text else [name for name in rows.columns if name.lower() not in text]
-    return rows.drop(*unused).distinct()
+    return rows.drop(*(name for name in rows.columns if not may_mention(condition, name))).distinct()

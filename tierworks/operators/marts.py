@@ -14,9 +14,7 @@ from tierworks.operators.cleanse import compute_columns
 from tierworks.operators.joins import join
 
 
-def build_mart(
-    spec: GoldSpec, sources: Sequence[DataFrame], system_columns: Sequence[str] = SYSTEM_COLUMNS
-) -> DataFrame:
+def build_mart(spec: GoldSpec, sources: Sequence[DataFrame]) -> DataFrame:
     """The rows of a mart before its rules, from one DataFrame per input. The first may be a stream.
 
     Filters act before the joins, so an outer join keeps a row whose partner was filtered out. Only the first source
@@ -28,7 +26,7 @@ def build_mart(
     if spec.joins:
         rows = rows.alias(spec.joins[0].left_alias)
     for lookup, step in zip(lookups, spec.joins, strict=True):
-        rows = join(rows, _where_fitting(lookup, spec.filters).drop(*system_columns), step)
+        rows = join(rows, _where_fitting(lookup, spec.filters).drop(*SYSTEM_COLUMNS), step)
 
     require_unique(spec.selections)
     rows = compute_columns(rows, spec.selections)

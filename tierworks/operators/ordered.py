@@ -19,7 +19,7 @@ from tierworks.columns import column
 from tierworks.runtime import materialize
 
 HOT_KEY_ROWS_SETTING = "spark.tierworks.hotKeyRows"
-DEFAULT_HOT_KEY_ROWS = 100_000
+DEFAULT_HOT_KEY_ROWS = 50_000
 # A key that is not among this many largest holds less than that share of the rows, so one task can take it.
 MAX_HOT_KEYS = 10_000
 
@@ -122,7 +122,9 @@ def per_key(
 
     Rows with equal order cannot be cut apart. Where there may be many, ``thin_out`` reduces them beforehand.
     """
-    key_columns = [column(key) for key in keys] or [F.lit(0)]
+    if not keys:
+        return job(thin_out(rows), partial(_scan_in_ranges, [F.lit(True)]))
+    key_columns = [column(key) for key in keys]
     plain_scan = partial(_scan_whole_keys, key_columns)
     key_hash = F.xxhash64(*key_columns)
     hot_hashes = _hot_key_hashes(rows, key_hash)

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, DoubleType, FloatType, StructField, TimestampType
 
 from tierworks.columns import column, quoted
+from tierworks.functions.parsing import literal
 from tierworks.runtime import local_frame, union_all
 
 # 2^14 registers give distinct counts a standard error of 0.8%.
@@ -17,11 +18,12 @@ _SKETCH_PRECISION = 14
 _PERCENTILE_ACCURACY = 10_000
 # With this many counters, a frequent value's count is off by less than a thousandth of all rows.
 _FREQUENT_VALUE_COUNTERS = 4096
+_SMALLEST_FREQUENT_SHARE = 0.004
 
 
 def row_counts(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataFrame:
     """The ``row_count`` of each table, by ``table_name``."""
-    counts = [rows.agg(F.lit(name).alias("table_name"), F.count("*").alias("row_count")) for name, rows in tables.items()]
+    counts = [rows.selectExpr(f"{literal(name)} AS table_name", "count(*) AS row_count") for name, rows in tables.items()]
     return union_all(counts or [local_frame(spark, [], "table_name string, row_count bigint")])
 
 
@@ -31,65 +33,47 @@ def column_profile(spark: SparkSession, tables: Mapping[str, DataFrame]) -> Data
     # A weightless cell per column gives empty tables their rows too.
     cells = [local_frame(spark, names, "table_name string, column_name string, value string, weight int")]
     for name, rows in tables.items():
-        values = _stacked("column_name", {field.name.lower(): {"value": _distinct_text(field)} for field in rows.schema})
-        cells.append(rows.select(F.lit(name).alias("table_name"), F.inline(values), F.lit(1).alias("weight")))
-    frequencies = union_all(cells).groupBy("table_name", "column_name", "value").agg(F.sum("weight").alias("rows"))
+        if values := {field.name.lower(): f"{_distinct_text(field)} AS value" for field in rows.schema}:
+            stacked = _stacked("column_name", values)
+            cells.append(rows.selectExpr(f"{literal(name)} AS table_name", f"inline({stacked})", "1 AS weight"))
+    frequencies = union_all(cells).groupBy("table_name", "column_name", "value").agg(F.sum("weight").alias("copies"))
     return frequencies.groupBy("table_name", "column_name").agg(
-        F.sum("rows").alias("row_count"),
-        F.sum(F.when(F.col("value").isNull(), F.col("rows"))).alias("null_count"),
-        F.count("value").alias("distinct_count"),
+        F.expr("sum(copies) AS row_count"),
+        F.expr("sum(copies) FILTER (WHERE value IS NULL) AS null_count"),
+        F.expr("count(value) AS distinct_count"),
     )
 
 
 def null_profile(rows: DataFrame) -> DataFrame:
     """All, non-null and null rows per ``column_name``."""
-    return _per_column(
-        rows,
-        rows.columns,
-        lambda name: {
-            "total_rows": F.count("*"),
-            "non_null_rows": F.count(column(name)),
-            "null_rows": F.count("*") - F.count(column(name)),
-        },
-    )
+    measures = "count(*) AS total_rows, count({0}) AS non_null_rows, count(*) - count({0}) AS null_rows"
+    return _summary(rows, "column_name", {name: measures.format(quoted(name)) for name in rows.columns})
 
 
 def estimated_cardinality(rows: DataFrame) -> DataFrame:
     """Exact rows and nulls per ``column_name``, and an estimate of its different values from a fixed-size sketch."""
-
-    def measures(name: str) -> dict[str, Column]:
-        # The sketch takes few types and skips empty text, so it is given a hash of each value.
-        hashed = F.when(column(name).isNotNull(), F.xxhash64(column(name)))
-        return {
-            "row_count": F.count("*"),
-            "null_count": F.count("*") - F.count(column(name)),
-            "distinct_estimate": F.hll_sketch_estimate(F.hll_sketch_agg(hashed, _SKETCH_PRECISION)),
-        }
-
-    return _per_column(rows, rows.columns, measures)
+    # The sketch takes few types and skips empty text, so it is given a hash of each value.
+    measures = """count(*) AS row_count, count(*) - count({0}) AS null_count,
+        hll_sketch_estimate(hll_sketch_agg(nvl2({0}, xxhash64({0}), NULL), {1})) AS distinct_estimate"""
+    return _summary(rows, "column_name", {name: measures.format(quoted(name), _SKETCH_PRECISION) for name in rows.columns})
 
 
 def unreadable_values(rows: DataFrame, typing: Mapping[str, str]) -> DataFrame:
-    """Per raw column, how many values are null, how many its typing expression turns into null, and how many it reads."""
-
-    def measures(name: str) -> dict[str, Column]:
-        delivered, readable = F.count(column(name)), F.count(F.expr(typing[name]))
-        return {"null_rows": F.count("*") - delivered, "unreadable_rows": delivered - readable, "readable_rows": readable}
-
-    return _per_column(rows, list(typing), measures)
+    """Per raw column: the values that are null, those that its typing expression turns into null, and the rest."""
+    measures = "count(*) - count({0}) AS null_rows, count({0}) - count({1}) AS unreadable_rows, count({1}) AS readable_rows"
+    return _summary(rows, "column_name", {name: measures.format(quoted(name), typed) for name, typed in typing.items()})
 
 
 def count_where(rows: DataFrame, checks: Mapping[str, str]) -> DataFrame:
     """The ``count`` of rows that meet each named condition, by ``check_name``."""
-    counts = _stacked("check_name", {name: {"count": F.count_if(F.expr(check))} for name, check in checks.items()})
-    return rows.agg(counts.alias("counts")).select(F.inline("counts"))
+    return _summary(rows, "check_name", {name: f"count_if({check}) AS count" for name, check in checks.items()})
 
 
 def duplicate_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The non-null values, as text, that more than one row has, for each column on its own."""
-    values = _stacked("key_column", {name: {"key_value": column(name).cast("string")} for name in columns})
-    counts = rows.select(F.inline(values)).dropna().groupBy("key_column", "key_value").agg(F.count("*").alias("row_count"))
-    return counts.where("row_count > 1")
+    stacked = _stacked("key_column", {name: f"string({quoted(name)}) AS key_value" for name in columns})
+    values = rows.selectExpr(f"inline({stacked})").dropna()
+    return values.groupBy("key_column", "key_value").agg(F.count("*").alias("row_count")).where("row_count > 1")
 
 
 def frequent_values(rows: DataFrame, columns: Sequence[str], share: float = 0.01) -> DataFrame:
@@ -97,18 +81,14 @@ def frequent_values(rows: DataFrame, columns: Sequence[str], share: float = 0.01
 
     Each task sends one fixed-size sketch per column, however many different values there are.
     """
-    if not 0.004 <= share <= 1:
-        raise ValueError("the sketch cannot tell shares below 0.004 apart")
-    cutoff = 0.75 * share
-    top = {
-        name: {"top": F.expr(f"approx_top_k({quoted(name)}, {int(2 / share) + 1}, {_FREQUENT_VALUE_COUNTERS})")}
-        for name in columns
-    }
+    if share < _SMALLEST_FREQUENT_SHARE:
+        raise ValueError(f"the sketch cannot tell shares below {_SMALLEST_FREQUENT_SHARE} apart")
+    measures = "count(*) AS total, approx_top_k({0}, {1}, {2}) AS top"
+    sketches = {name: measures.format(quoted(name), int(2 / share) + 1, _FREQUENT_VALUE_COUNTERS) for name in columns}
     return (
-        rows.agg(F.count("*").alias("total"), _stacked("key_column", top).alias("columns"))
-        .select("total", F.inline("columns"))
-        .select("total", "key_column", F.inline("top").alias("key_value", "estimated_rows"))
-        .where(F.col("key_value").isNotNull() & (F.col("estimated_rows") >= F.col("total") * cutoff))
+        _summary(rows, "key_column", sketches)
+        .selectExpr("key_column", "total", "inline(top) AS (key_value, estimated_rows)")
+        .where(f"key_value IS NOT NULL AND estimated_rows >= total * {0.75 * share}")
         .drop("total")
     )
 
@@ -123,33 +103,29 @@ def estimated_percentiles(rows: DataFrame, groups: Sequence[str], value: str, pe
     )
 
 
-def _per_column(rows: DataFrame, names: Sequence[str], measures: Callable[[str], Mapping[str, Column]]) -> DataFrame:
-    """One row of aggregates for each column, all from a single pass, also when there are no rows."""
-    stacked = _stacked("column_name", {name: measures(name) for name in names})
-    return rows.agg(stacked.alias("columns")).select(F.inline("columns"))
+def _summary(rows: DataFrame, label: str, aggregates: Mapping[str, str]) -> DataFrame:
+    """One labelled row for each list of aggregates, all from a single pass, also when there are no rows."""
+    return rows.selectExpr(f"{_stacked(label, aggregates)} AS entries").selectExpr("inline(entries)")
 
 
-def _stacked(label: str, entries: Mapping[str, Mapping[str, Column]]) -> Column:
-    """An array with one struct per entry: its name under ``label``, then its fields."""
-    return F.array(
-        *(
-            F.struct(F.lit(name).alias(label), *(value.alias(field) for field, value in fields.items()))
-            for name, fields in entries.items()
-        )
-    )
+def _stacked(label: str, entries: Mapping[str, str]) -> str:
+    """An array with one struct per entry: its name under ``label``, then its list of named values."""
+    structs = (f"struct({literal(name)} AS {label}, {values})" for name, values in entries.items())
+    return f"array({', '.join(structs)})"
 
 
-def _distinct_text(field: StructField) -> Column:
+def _distinct_text(field: StructField) -> str:
     """Text that is equal for two values exactly when they are."""
-    value = column(field.name)
+    value = quoted(field.name)
     match field.dataType:
         case TimestampType():
-            return F.unix_micros(value).cast("string")
+            return f"string(unix_micros({value}))"
         case FloatType() | DoubleType():
-            return (value + 0.0).cast("string")
+            # Adding zero turns -0.0 into 0.0.
+            return f"string({value} + 0D)"
         case BinaryType():
-            return F.hex(value)
+            return f"hex({value})"
         case AtomicType():
-            return value.cast("string")
+            return f"string({value})"
         case _:
-            return F.when(value.isNotNull(), F.to_json(F.array(value)))
+            return f"nvl2({value}, to_json(array({value})), NULL)"

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierworks.columns import (
@@ -34,8 +34,9 @@ def latest_per_key(changes: DataFrame, keys: Sequence[str], order: Sequence[str]
 
     Spark keeps one row per key in every input partition before it shuffles, so a hot key costs no more than others.
     """
-    newest_first = Window.partitionBy(*map(quoted, keys)).orderBy(*map(F.desc, _sortable(changes, order)))
-    return changes.withColumn(_RANK, F.row_number().over(newest_first)).where(f"{_RANK} = 1").drop(_RANK)
+    greatest_first = ", ".join(f"{value} DESC" for value in _sortable(changes, order))
+    rank = f"row_number() OVER (PARTITION BY {', '.join(map(quoted, keys))} ORDER BY {greatest_first})"
+    return changes.selectExpr("*", f"{rank} AS {_RANK}").where(f"{_RANK} = 1").drop(_RANK)
 
 
 def version_history(
@@ -46,15 +47,16 @@ def version_history(
     Of changes with the same start, the greatest by the ``ties`` columns wins. With ``tracked`` columns, a change
     opens a version only if it differs in them from the change before.
     """
-    start = F.col(START_AT)
+    start = column(START_AT)
     next_start = {END_AT: following(start)}
 
     def versions(rows: DataFrame, scan: Scan) -> DataFrame:
         # The winner of a tie is the one row that is not followed by another with the same start.
-        winners = scan(rows, [start, *_sortable(rows, ties)], next_start).where(~start.eqNullSafe(F.col(END_AT)))
+        ordered = scan(rows, [start, *map(F.expr, _sortable(rows, ties))], next_start)
+        winners = ordered.where(f"{START_AT} IS DISTINCT FROM {END_AT}")
         if not tracked:
             return winners
-        values = F.struct(*_sortable(rows, tracked))
+        values = F.struct(*map(F.expr, _sortable(rows, tracked)))
         compared = scan(winners.drop(END_AT), [start], {_BEFORE: previous(values)})
         return scan(compared.where(~values.eqNullSafe(F.col(_BEFORE))).drop(_BEFORE), [start], next_start)
 
@@ -128,8 +130,8 @@ def _with_stored(incoming: DataFrame, stored: DataFrame | None) -> DataFrame:
     return union_all(side.withColumn(_IS_STORED, F.lit(side is stored)) for side in sides)
 
 
-def _sortable(rows: DataFrame, names: Sequence[str]) -> list[Column]:
+def _sortable(rows: DataFrame, names: Sequence[str]) -> list[str]:
     """The columns in a form that Spark can compare; maps and variants are compared by their text."""
     types = {name.lower(): kind for name, kind in rows.dtypes}
     unordered = {name for name, kind in types.items() if "map<" in kind or "variant" in kind}
-    return [column(name).cast("string") if name.lower() in unordered else column(name) for name in names]
+    return [f"string({quoted(name)})" if name.lower() in unordered else quoted(name) for name in names]

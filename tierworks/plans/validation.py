@@ -6,6 +6,7 @@ from collections import Counter
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -13,11 +14,10 @@ from pyspark.sql.types import StructType
 
 from tierworks.columns import FILE_TIME, SEQUENCE, SYSTEM_COLUMNS, require_unique, resolve
 from tierworks.config.rows import ConfigRow
-from tierworks.config.specs import BronzeSpec, GoldSpec, Rule, SilverSpec, Spec
+from tierworks.config.specs import BRONZE, BronzeSpec, GoldSpec, Rule, SilverSpec, Spec
 from tierworks.errors import ConfigError
 from tierworks.operators import scd
 from tierworks.operators.cleanse import cleanse
-from tierworks.operators.expectations import passes
 from tierworks.operators.marts import build_mart
 from tierworks.runtime import concurrently, empty_frame
 from tierworks.sources.external import ExternalTable
@@ -36,6 +36,7 @@ class Verdict:
     Attributes:
         schema: the columns of the table that the row would build.
         feed_schema: for a bronze row, the schema that is or would be stored.
+        sources: the valid rows that build its inputs.
         problem: why the row cannot be built; None if it can.
     """
 
@@ -43,20 +44,28 @@ class Verdict:
     spec: Spec | None = None
     schema: StructType | None = None
     feed_schema: StructType | None = None
+    sources: Sequence[Verdict] = ()
     problem: str | None = None
 
+    @property
+    def system_columns(self) -> Sequence[str]:
+        """The table's system columns, including a processing time that its silver config has named itself."""
+        if isinstance(self.spec, SilverSpec):
+            return self.spec.system_columns
+        passes_through = isinstance(self.spec, GoldSpec) and not (self.spec.selections or self.spec.aggregations)
+        return self.sources[0].system_columns if passes_through else SYSTEM_COLUMNS
+
+    def mart_inputs(self, read: Callable[[Verdict], DataFrame]) -> list[DataFrame]:
+        """The rows of a mart's sources, of which only the first keeps its system columns."""
+        first, *others = self.sources
+        return [read(first), *(read(source).drop(*source.system_columns) for source in others)]
+
 
 def describe_error(error: Exception) -> str:
     """An error's message without the query plan that Spark appends to it."""
     return str(error).strip().split("\n")[0]
 
 
-def system_columns(verdicts: Sequence[Verdict]) -> tuple[str, ...]:
-    """The system columns of a warehouse, including processing times that its configs have named themselves."""
-    named = (verdict.spec.processed_column for verdict in verdicts if isinstance(verdict.spec, SilverSpec))
-    return tuple(dict.fromkeys((*SYSTEM_COLUMNS, *named)))
-
-
 class Validator:
     """Checks rows against each other and against their sources. It writes nothing and starts no stream."""
 
@@ -71,31 +80,28 @@ class Validator:
         feeds = [verdict for verdict in verdicts if isinstance(verdict.spec, BronzeSpec)]
         concurrently(self._spark, self._judge_feed, feeds)
 
-        hidden = system_columns(verdicts)
         judged = [verdict for verdict in verdicts if verdict.problem or verdict.schema]
         waiting = [verdict for verdict in verdicts if not (verdict.problem or verdict.schema)]
         while True:
             built = {verdict.row.target: verdict for verdict in reversed(judged) if not verdict.problem}
-            ready = {verdict: schemas for verdict in waiting if all(schemas := self._inputs(verdict.spec, built))}
+            missing = {verdict: self._missing_inputs(verdict.spec, built) for verdict in waiting}
+            ready = [verdict for verdict in waiting if not missing[verdict]]
             if not ready:
                 break
-            concurrently(self._spark, lambda entry: self._judge_table(*entry, hidden), ready.items())
+            concurrently(self._spark, partial(self._judge_table, built), ready)
             judged += ready
-            waiting = [verdict for verdict in waiting if verdict not in ready]
+            waiting = [verdict for verdict in waiting if missing[verdict]]
 
         for verdict in waiting:
-            missing = [name for name, found in zip(verdict.spec.inputs, self._inputs(verdict.spec, built)) if not found]
-            verdict.problem = f"no valid config builds its source {', '.join(missing)}"
+            verdict.problem = f"no valid config builds its source {', '.join(missing[verdict])}"
         return judged + waiting
 
-    def _inputs(self, spec: Spec, built: Mapping[str, Verdict]) -> list[StructType | None]:
-        """The schema of each input, or None while nothing builds it. Silver tables read bronze tables only."""
+    def _missing_inputs(self, spec: SilverSpec | GoldSpec, built: Mapping[str, Verdict]) -> list[str]:
+        """The inputs that nothing builds so far. Silver tables read bronze tables only."""
         if isinstance(spec, GoldSpec):
-            return [built[name].schema if name in built else None for name in spec.inputs]
-        if spec.source in built and isinstance(built[spec.source].spec, BronzeSpec):
-            return [built[spec.source].schema]
-        external = self._external(spec.source)
-        return [external.schema if external else None]
+            return [name for name in spec.inputs if name not in built]
+        is_there = built[spec.source].row.layer == BRONZE if spec.source in built else self._external(spec.source)
+        return [] if is_there else [spec.source]
 
     def _judge_feed(self, verdict: Verdict) -> None:
         spec = verdict.spec
@@ -108,14 +114,16 @@ class Validator:
             resolve((*spec.required, *spec.partition_by), verdict.feed_schema.names)
             verdict.schema = schema
 
-    def _judge_table(self, verdict: Verdict, inputs: Sequence[StructType], hidden: Sequence[str]) -> None:
+    def _judge_table(self, built: Mapping[str, Verdict], verdict: Verdict) -> None:
         spec = verdict.spec
-        sources = [empty_frame(self._spark, schema) for schema in inputs]
+        verdict.sources = [built[name] for name in spec.inputs if name in built]
         with _noting_problem(verdict):
             if isinstance(spec, SilverSpec):
-                verdict.schema = _silver_shape(sources[0], spec).schema
+                bronze = verdict.sources[0] if verdict.sources else self._external(spec.source)
+                verdict.schema = _silver_shape(empty_frame(self._spark, bronze.schema), spec).schema
             else:
-                verdict.schema = _checkable(build_mart(spec, sources, hidden), spec.rules).schema
+                inputs = verdict.mart_inputs(lambda source: empty_frame(self._spark, source.schema))
+                verdict.schema = _checkable(build_mart(spec, inputs), spec.rules).schema
 
 
 def _parsed(rows: Sequence[ConfigRow]) -> list[Verdict]:
@@ -131,11 +139,10 @@ def _parsed(rows: Sequence[ConfigRow]) -> list[Verdict]:
 
     # A staging table belongs to one flow. Where its name is taken, the target's name sets it apart.
     flows = [verdict for verdict in verdicts if isinstance(verdict.spec, SilverSpec)]
-    taken = {row.target for row in rows}
+    claims = Counter([*(row.target for row in rows), *(verdict.spec.staging for verdict in flows)])
     for verdict in flows:
-        if verdict.spec.staging in taken:
+        if claims[verdict.spec.staging] > 1:
             verdict.spec = replace(verdict.spec, staging=f"{verdict.spec.target}.{verdict.spec.staging}")
-        taken.add(verdict.spec.staging)
     return verdicts
 
 
@@ -148,7 +155,9 @@ def _silver_shape(bronze: DataFrame, spec: SilverSpec) -> DataFrame:
 
 
 def _checkable(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    return rows.where(passes(*rules))
+    for rule in rules:
+        rows.where(rule.condition)
+    return rows
 
 
 @contextmanager

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import re
 from collections.abc import Collection, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from dataclasses import dataclass
@@ -16,11 +17,12 @@ from tierworks.config.specs import BRONZE, LAYERS, STREAMING_TABLE, BronzeSpec,
 from tierworks.config.store import ConfigStore
 from tierworks.errors import ConfigError, RuleViolation, TierworksError
 from tierworks.operators.profile import column_profile, row_counts
-from tierworks.plans.validation import ExternalTables, Validator, Verdict, describe_error, system_columns
+from tierworks.plans.validation import ExternalTables, Validator, Verdict, describe_error
 from tierworks.runtime import MAX_CONCURRENT_TABLES, local_frame
 from tierworks.sources.dropzone import DropZone
 from tierworks.sources.schemas import SchemaStore
 from tierworks.storage.catalog import Catalog
+from tierworks.storage.table import Table
 from tierworks.streaming.bronze import BronzeFlow
 from tierworks.streaming.gold import refresh_mart
 from tierworks.streaming.silver import SilverFlow
@@ -29,6 +31,7 @@ logger = logging.getLogger(__name__)
 
 # SQLSTATE classes of errors that an expression raises on bad data: data exceptions, and raise_error.
 _DATA_ERROR_STATES = ("22", "P0")
+_WINDOW_CLAUSE = re.compile(r"\bOVER\b", re.IGNORECASE)
 
 
 @dataclass(frozen=True)
@@ -56,7 +59,7 @@ class Update:
 
     def report(self) -> DataFrame:
         """One row per active config: whether it ``is_built``, and otherwise the ``problem``."""
-        return _verdict_rows(self.catalog, self.verdicts).withColumnRenamed("is_valid", "is_built")
+        return _verdict_rows(self.catalog, self.verdicts).drop("is_active").withColumnRenamed("is_valid", "is_built")
 
     def row_counts(self) -> DataFrame:
         """The ``row_count`` of each built table, by ``layer`` and ``target_table``."""
@@ -67,13 +70,8 @@ class Update:
         return self._labelled(column_profile(self.catalog.spark, self._business_rows(layers)))
 
     def _business_rows(self, layers: Collection[str]) -> dict[str, DataFrame]:
-        everywhere = system_columns(self.verdicts)
-        tables = {}
-        for verdict in self.built(layers):
-            name, spec = verdict.row.target, verdict.spec
-            hidden = everywhere if isinstance(spec, GoldSpec) else spec.system_columns
-            tables[name] = self.catalog[name].read(self.versions[name]).drop(*hidden)
-        return tables
+        hidden = {verdict.row.target: verdict.system_columns for verdict in self.built(layers)}
+        return {name: self.catalog[name].read(self.versions[name]).drop(*hidden[name]) for name in hidden}
 
     def _labelled(self, by_table: DataFrame) -> DataFrame:
         names = [(verdict.row.layer, verdict.row.target) for verdict in self.built()]
@@ -122,16 +120,17 @@ class Warehouse:
         valid = [verdict for verdict in verdicts if not verdict.problem]
         self._reset(valid, full_refresh)
 
-        hidden = system_columns(verdicts)
-        builds: dict[str, Future[bool]] = {}
+        # Sources are submitted before their readers, so a build only ever waits for one that has already started.
+        builds: dict[Verdict, Future[None]] = {}
         with ThreadPoolExecutor(MAX_CONCURRENT_TABLES) as pool:
             for verdict in valid:
-                sources = {name: builds[name] for name in verdict.spec.inputs if name in builds}
-                build = inheritable_thread_target(spark)(self._build_after)
-                builds[verdict.spec.target] = pool.submit(build, sources, verdict, hidden)
-        versions = {name: self.catalog[name].latest().version for name, build in builds.items() if build.result()}
+                sources = [builds[source] for source in verdict.sources]
+                builds[verdict] = pool.submit(inheritable_thread_target(spark)(self._build_after), sources, verdict)
+        for build in builds.values():
+            build.result()
 
-        update = Update(self.catalog, verdicts, versions)
+        built = (verdict.spec.target for verdict in valid if not verdict.problem)
+        update = Update(self.catalog, verdicts, {name: self.catalog[name].latest().version for name in built})
         for target, problem in update.problems:
             logger.warning("%s was not built: %s", target or "A config row", problem)
         return update
@@ -153,47 +152,48 @@ class Warehouse:
             if isinstance(spec, SilverSpec):
                 self.catalog[spec.staging].drop()
 
-    def _build_after(self, sources: dict[str, Future[bool]], verdict: Verdict, hidden: Sequence[str]) -> bool:
-        if failed := [name for name, build in sources.items() if not build.result()]:
+    def _build_after(self, sources: Sequence[Future[None]], verdict: Verdict) -> None:
+        for build in sources:
+            build.result()
+        if failed := [source.spec.target for source in verdict.sources if source.problem]:
             verdict.problem = f"its source {', '.join(failed)} was not built"
-            return False
+            return
         try:
-            self._build(verdict, hidden)
+            self._build(verdict)
         except (ConfigError, RuleViolation, AnalysisException) as error:
             verdict.problem = describe_error(error)
         except PySparkException as error:
             if not (error.getSqlState() or "").startswith(_DATA_ERROR_STATES):
                 raise
             verdict.problem = describe_error(error)
-        return not verdict.problem
 
-    def _build(self, verdict: Verdict, hidden: Sequence[str]) -> None:
+    def _build(self, verdict: Verdict) -> None:
+        catalog = self.catalog
         match spec := verdict.spec:
             case BronzeSpec():
-                BronzeFlow(self.catalog, self.zone, spec).run(verdict.feed_schema)
+                BronzeFlow(catalog, self.zone, spec).run(verdict.feed_schema)
             case SilverSpec():
-                own = self.catalog[spec.source]
-                SilverFlow(self.catalog, spec).run((own if own.exists() else self._external(spec.source)).stream())
+                bronze = catalog[spec.source] if verdict.sources else self._external(spec.source)
+                SilverFlow(catalog, spec).run(bronze.stream())
             case GoldSpec():
-                tables = [self.catalog[name] for name in spec.inputs]
-                sources = [table.stream() if self._only_grows(spec) else table.read() for table in tables]
-                refresh_mart(self.catalog, spec, sources, hidden)
+                read = Table.stream if _only_grows(verdict) else Table.read
+                refresh_mart(catalog, spec, verdict.mart_inputs(lambda source: read(catalog[source.spec.target])))
 
-    def _only_grows(self, spec: GoldSpec) -> bool:
-        """Whether appending to a streaming table gives the rows that building it afresh would give.
 
-        That holds for a row-by-row view of one bronze table. Corrections, later join partners and totals all change
-        rows that are already there, so such marts are replaced as a whole whatever their type.
-        """
-        is_row_by_row = not spec.joins and not spec.aggregations
-        reads_bronze = self.catalog[spec.sources[0]].latest().properties.get("layer") == BRONZE
-        return spec.table_type == STREAMING_TABLE and is_row_by_row and reads_bronze
+def _only_grows(mart: Verdict) -> bool:
+    """Whether appending to a streaming table gives the rows that building it afresh would give.
+
+    That holds for a row-by-row view of one bronze table. Corrections, later join partners, totals and windows all
+    change rows that are already there, so such marts are replaced as a whole whatever their type.
+    """
+    spec = mart.spec
+    has_window = any(_WINDOW_CLAUSE.search(text) for text in spec.selections.values())
+    is_row_by_row = not (spec.joins or spec.aggregations or has_window)
+    return spec.table_type == STREAMING_TABLE and is_row_by_row and mart.sources[0].row.layer == BRONZE
 
 
 def _verdict_rows(catalog: Catalog, verdicts: Sequence[Verdict]) -> DataFrame:
-    rows = [
-        (verdict.row.layer, verdict.row.config_id, verdict.row.target, not verdict.problem, verdict.problem)
-        for verdict in verdicts
-    ]
-    schema = "layer string, config_id bigint, target_table string, is_valid boolean, problem string"
+    problems = ((verdict.row, verdict.problem) for verdict in verdicts)
+    rows = [(row.layer, row.config_id, row.target, row.is_active, not problem, problem) for row, problem in problems]
+    schema = "layer string, config_id bigint, target_table string, is_active boolean, is_valid boolean, problem string"
     return local_frame(catalog.spark, rows, schema)

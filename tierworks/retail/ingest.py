@@ -50,7 +50,7 @@ def load_sales_files_in_runs(spark: SparkSession, data_dir: str) -> DataFrame:
         zone.restore(arrived & delivered_to(SALES_FEED))
         before = catalog[SALES_FEED.target].latest().version
         table = BronzeFlow(catalog, zone, SALES_FEED).run()
-        _, loaded = table.rewritten_between(before, table.latest().version)
+        loaded = table.rows_added(before, table.latest().version)
         runs.append(loaded.select(*SALES_FEED.columns, _FILE_PATH, F.lit(number).alias("run_number")))
     return union_all(runs)
 

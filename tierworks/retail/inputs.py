@@ -12,13 +12,22 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierworks.columns import INGESTED_AT
+from tierworks.columns import BRONZE_SYSTEM_SCHEMA, INGESTED_AT
 from tierworks.functions.calendar import date_literal, utc_midnight
 from tierworks.sources.archive import ArchivedDropZone
 from tierworks.sources.external import ExternalTable
 from tierworks.storage.table import Table
 
-BRONZE_LOGS = ("crm_customer", "erp_customer", "crm_products", "crm_sales", "crm_web_orders")
+# The business columns of each bronze log. Ids are numbers and everything else is raw text.
+BRONZE_LOGS = {
+    "crm_customer": """cst_id bigint, cst_key string, cst_firstname string, cst_lastname string,
+        cst_marital_status string, cst_gndr string, cst_create_date string""",
+    "erp_customer": "cid string, bdate string, gen string",
+    "crm_products": "product_id bigint, product_name string, category string, unit_price string",
+    "crm_sales": """sls_ord_num string, sls_line_item_id string, sls_cust_id bigint, sls_prd_id bigint,
+        sls_order_dt string, sls_sales string, sls_quantity string""",
+    "crm_web_orders": "sls_order_id string, sls_line_item_id string, sls_amount string, sls_create_date string",
+}
 
 # The day that ages and recency are counted up to, as SQL.
 TODAY = date_literal(date(2026, 1, 1))
@@ -32,7 +41,9 @@ _ARCHIVE_SCHEMA = "file_path string, file_modification_time timestamp, arrived_a
 def bronze_log(spark: SparkSession, data_dir: str, name: str) -> ExternalTable | None:
     """The bronze log that the last part of a dotted name stands for; None if there is no such log."""
     short_name = name.rsplit(".", 1)[-1]
-    return ExternalTable(spark, f"{data_dir}/{short_name}.parquet") if short_name in BRONZE_LOGS else None
+    if short_name not in BRONZE_LOGS:
+        return None
+    return ExternalTable(spark, f"{data_dir}/{short_name}.parquet", f"{BRONZE_LOGS[short_name]}, {BRONZE_SYSTEM_SCHEMA}")
 
 
 def bronze_logs(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:

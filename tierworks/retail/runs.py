@@ -82,7 +82,8 @@ def gold_layer(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dry_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say of every config row, drafts included, whether it could be built and why not. No data is moved."""
-    return Warehouse(Catalog.scratch(spark), drop_zone(spark, data_dir)).dry_run(read_configs(spark, data_dir))
+    warehouse = Warehouse(Catalog.scratch(spark), drop_zone(spark, data_dir))
+    return warehouse.dry_run(read_configs(spark, data_dir)).drop("is_active")
 
 
 def customer_dimension_from_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,6 +18,11 @@ from pyspark.sql.types import StructType
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 MAX_CONCURRENT_TABLES = 8
 
+# By default a file stream ignores files that are a week older than the newest it has seen. Late files must load.
+ANY_FILE_AGE = {"maxFileAge": "36500d"}
+# Nobody learns the name of a new folder before its write has succeeded, so it needs no marker file.
+NO_SUCCESS_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
@@ -51,7 +56,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Write the rows to the shared folder and read them back, which cuts lineage and survives lost executors."""
     spark = rows.sparkSession
     folder = new_work_folder(spark, "interim")
-    rows.write.parquet(folder)
+    rows.write.options(**NO_SUCCESS_MARKER).parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 

@@ -6,12 +6,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
+from tierworks.runtime import ANY_FILE_AGE
 from tierworks.storage.files import Files, under
 
-# By default a file stream ignores files that are a week older than the newest it has seen. Late files must load.
-ANY_FILE_AGE = {"maxFileAge": "36500d"}
-
 # Only LF ends a line, so a lone CR inside a value splits nothing.
 _TEXT_OPTIONS = {"lineSep": "\n"}
 _FILE_LISTING_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
@@ -82,7 +81,7 @@ class DropZone:
         lines = numbered_lines(text.select("value", F.col("_metadata").alias("metadata")))
         return lines.withColumn("arrived_at", F.col("metadata.file_modification_time")).drop("metadata")
 
-    def _stream_reader(self, max_files: int):
+    def _stream_reader(self, max_files: int) -> DataStreamReader:
         return self.spark.readStream.options(recursiveFileLookup=True, maxFilesPerTrigger=max_files, **ANY_FILE_AGE)
 
 

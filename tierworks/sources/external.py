@@ -7,20 +7,21 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tierworks.sources.dropzone import ANY_FILE_AGE
+from tierworks.runtime import ANY_FILE_AGE
 
 
 class ExternalTable:
     """A Parquet file or folder that can stand wherever a bronze table is read."""
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(self, spark: SparkSession, path: str, columns: str | None = None) -> None:
         self.spark = spark
         self.path = path.rstrip("/")
+        self._columns = columns
 
     @cached_property
     def schema(self) -> StructType:
-        """The table's columns."""
-        return self.spark.read.parquet(self.path).schema
+        """The table's columns, as declared or else as found in its files."""
+        return StructType.fromDDL(self._columns) if self._columns else self.spark.read.parquet(self.path).schema
 
     def read(self) -> DataFrame:
         """All rows."""

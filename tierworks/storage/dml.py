@@ -8,11 +8,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierworks.columns import column, quoted, resolve, without
+from tierworks.operators.expectations import Tally
 from tierworks.operators.joins import matching_keys
 from tierworks.operators.ordered import position, with_running_columns
 from tierworks.runtime import union_all
 from tierworks.storage.table import Table, Transform
 
+# A table up to this size is rewritten whole: that is quicker than finding its affected files, and merges small ones.
+SMALL_TABLE_BYTES_SETTING = "spark.tierworks.smallTableBytes"
+DEFAULT_SMALL_TABLE_BYTES = 64 * 2**20
+
 IDENTITY_PROPERTY = "identity"
 DEFAULT_PROPERTY = "default.{column}"
 
@@ -52,31 +57,36 @@ def update_where(table: Table, condition: str, assignments: Mapping[str, str]) -
         name: F.when(F.expr(condition), F.expr(value).cast(schema[name].dataType)).otherwise(column(name))
         for name, value in zip(resolve(assignments, schema.names), assignments.values(), strict=True)
     }
-    table.rewrite("update", lambda rows: rows.where(condition), lambda rows: rows.withColumns(updates))
+    table.rewrite("update", _unless_small(table, lambda rows: rows.where(condition)), lambda rows: rows.withColumns(updates))
 
 
 def delete_where(table: Table, condition: str) -> None:
     """Delete the rows that meet a condition. Rows for which it is null stay."""
     stays = ~F.expr(condition).eqNullSafe(True)
-    table.rewrite("delete", lambda rows: rows.where(condition), lambda rows: rows.where(stays))
+    table.rewrite("delete", _unless_small(table, lambda rows: rows.where(condition)), lambda rows: rows.where(stays))
 
 
-def merge(table: Table, batch: DataFrame, keys: Sequence[str], settle: Transform, progress: int | None = None) -> None:
-    """Replace the stored rows of the batch's keys by what ``settle`` makes of them.
+def merge(
+    table: Table,
+    batch: DataFrame,
+    keys: Sequence[str],
+    settle: Transform,
+    progress: int | None = None,
+    tally: Tally | None = None,
+) -> None:
+    """Merge a batch by key. ``settle`` gets all stored rows of at least the batch's keys, and returns their new rows.
 
     Only the key columns of the table are searched. Other rows that share a file with those keys are copied.
     """
-    is_empty = not table.latest().paths
 
     def of_batch(stored: DataFrame) -> DataFrame:
         return matching_keys(stored, batch, keys, "semi")
 
     def merged(stored: DataFrame) -> DataFrame:
-        if is_empty:
-            return settle(stored.limit(0))
         return union_all([matching_keys(stored, batch, keys, "anti"), settle(of_batch(stored))])
 
-    table.rewrite("merge", of_batch, merged, progress)
+    find, change = (None, settle) if _is_small(table) else (of_batch, merged)
+    table.rewrite("merge", find, change, progress, tally)
 
 
 def add_to_totals(table: Table, deltas: DataFrame, keys: Sequence[str], progress: int | None = None) -> None:
@@ -88,7 +98,8 @@ def add_to_totals(table: Table, deltas: DataFrame, keys: Sequence[str], progress
     def summed(stored: DataFrame) -> DataFrame:
         return stored.unionByName(deltas).groupBy(*map(quoted, keys)).agg(*sums).where(has_total)
 
-    table.rewrite("merge", lambda stored: matching_keys(stored, deltas, keys, "semi"), summed, progress)
+    find = _unless_small(table, lambda stored: matching_keys(stored, deltas, keys, "semi"))
+    table.rewrite("merge", find, summed, progress)
 
 
 def compact(table: Table, cluster_by: Sequence[str] = ()) -> None:
@@ -99,3 +110,12 @@ def compact(table: Table, cluster_by: Sequence[str] = ()) -> None:
         None,
         lambda rows: rows.repartitionByRange(*names).sortWithinPartitions(*names) if names else rows.hint("rebalance"),
     )
+
+
+def _is_small(table: Table) -> bool:
+    limit = int(table.spark.conf.get(SMALL_TABLE_BYTES_SETTING, str(DEFAULT_SMALL_TABLE_BYTES)))
+    return sum(table.latest().paths.values()) <= limit
+
+
+def _unless_small(table: Table, find: Transform) -> Transform | None:
+    return None if _is_small(table) else find

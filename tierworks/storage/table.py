@@ -26,14 +26,11 @@ from pyspark.sql.types import StructField, StructType
 from tierworks.columns import SEQUENCE, quoted, resolve
 from tierworks.config.specs import Rule
 from tierworks.errors import ConcurrentWrite, ConfigError, MissingTable, RuleViolation
-from tierworks.operators.expectations import CheckedRows, RuleResult
+from tierworks.operators.expectations import CheckedRows, RuleResult, Tally
+from tierworks.runtime import ANY_FILE_AGE, NO_SUCCESS_MARKER
 from tierworks.storage import partitioning
 from tierworks.storage.files import Files
 
-# A table up to this size is rewritten whole: that is quicker than finding its affected files, and merges small ones.
-SMALL_TABLE_BYTES_SETTING = "spark.tierworks.smallTableBytes"
-DEFAULT_SMALL_TABLE_BYTES = 64 * 2**20
-
 _APPENDED, _REWRITTEN = "_change=append", "_change=rewrite"
 _FILE = "__file"
 
@@ -139,6 +136,16 @@ class Table:
         commit = self._current()
         return self._list_files(commit, commit.paths)
 
+    def unused_files(self, since_version: int) -> list[str]:
+        """The data files that no version from the given one on needs. Removing them is left to the table's owner."""
+        oldest_kept = self.commit(since_version)
+        needed = self._list_files(oldest_kept, oldest_kept.paths)
+        written = (
+            self._list_files(commit, [path for path in commit.paths if path.startswith(f"_commit={commit.version}/")])
+            for commit in map(self.commit, range(since_version))
+        )
+        return sorted(f"{self.folder}/{file}" for files in written for file in files if file not in needed)
+
     def read(self, version: int | None = None, with_sequence: bool = False) -> DataFrame:
         """The rows now, or after an earlier commit. Later writes do not affect the result."""
         commit = self._current() if version is None else self.commit(version)
@@ -148,25 +155,28 @@ class Table:
     def stream(self) -> DataFrame:
         """Every appended row, once. Deletes, updates and compaction neither reach the stream nor disturb it."""
         commit = self._current()
+        schema = partitioning.file_schema(commit.schema, commit.partition_by).add("_commit", "long")
         rows = (
-            self.spark.readStream.schema(partitioning.file_schema(commit.schema, commit.partition_by).add("_commit", "long"))
-            .options(basePath=self.folder, maxFileAge="36500d")
+            self.spark.readStream.schema(schema)
+            .options(basePath=self.folder, **ANY_FILE_AGE)
             .parquet(f"{self.folder}/_commit=*/{_APPENDED}")
             .where(F.col("_commit") >= commit.created_in)
         )
         return partitioning.from_folders(rows, commit.partition_by).select(*map(quoted, commit.schema.names))
 
-    def rewritten_between(self, old_version: int, new_version: int) -> tuple[DataFrame, DataFrame]:
-        """The rows of the files that left the table between two versions, and of those that entered it.
+    def rows_added(self, old_version: int, new_version: int) -> DataFrame:
+        """The rows of the files that entered the table between two versions. Files that stayed are not read.
 
-        Files that stayed are not read. A row that was only copied to a new file is on both sides.
+        A row that was only copied to a new file is among both the added and the removed rows.
         """
         old, new = self.commit(old_version), self.commit(new_version)
-        left, entered = old.paths.keys() - new.paths.keys(), new.paths.keys() - old.paths.keys()
-        if left:
-            old_files, new_files = self._list_files(old, left).keys(), self._list_files(new, entered).keys()
-            left, entered = old_files - new_files, new_files - old_files
-        return self._scan(new, left).drop(SEQUENCE), self._scan(new, entered).drop(SEQUENCE)
+        return self._scan(new, self._paths_only_in(new, old)).drop(SEQUENCE)
+
+    def rows_removed(self, old_version: int, new_version: int) -> DataFrame:
+        """The rows of the files that left the table between two versions."""
+        old, new = self.commit(old_version), self.commit(new_version)
+        as_laid_out_before = replace(new, partition_by=old.partition_by)
+        return self._scan(as_laid_out_before, self._paths_only_in(old, new)).drop(SEQUENCE)
 
     def create(
         self,
@@ -174,10 +184,11 @@ class Table:
         partition_by: Sequence[str] = (),
         comment: str | None = None,
         properties: Mapping[str, str] | None = None,
+        or_replace: bool = False,
     ) -> Table:
-        """Create the table, empty, unless it exists."""
+        """Create the table, empty. An existing one is left as it is, unless it is to be replaced."""
         latest = self.latest()
-        if latest.created_in is None:
+        if or_replace or latest.created_in is None:
             columns = StructType.fromDDL(schema) if isinstance(schema, str) else schema
             self._publish(_redefined(latest, "create", columns, partition_by, comment, properties))
         return self
@@ -201,29 +212,29 @@ class Table:
         if progress is None or progress > current.progress:
             self._write(current.followed_by("append", progress), rows, rules, _APPENDED)
 
-    def rewrite(self, operation: str, find: Transform | None, change: Transform, progress: int | None = None) -> None:
+    def rewrite(
+        self,
+        operation: str,
+        find: Transform | None,
+        change: Transform,
+        progress: int | None = None,
+        tally: Tally | None = None,
+    ) -> None:
         """Replace the files in which ``find`` leaves a row (all files, without it) by ``change`` of all their rows.
 
         The other files stay as they are, so the cost follows the size of the change and not that of the table.
-        ``progress`` works as for ``append``.
+        ``progress`` works as for ``append``, and ``tally`` tells how the incoming rows fared under their rules.
         """
         current = self._current()
         if progress is not None and progress <= current.progress:
             return
-        small = int(self.spark.conf.get(SMALL_TABLE_BYTES_SETTING, str(DEFAULT_SMALL_TABLE_BYTES)))
+        commit = self._judged(current.followed_by(operation, progress), tally)
         affected, staying = set(current.paths), {}
-        if find is not None and sum(current.paths.values()) > small:
+        if find is not None:
             found = find(self._scan(current, current.paths, with_file=True)).select(_FILE).distinct()
             affected = {_relative(unquote(row[_FILE])) for row in found.collect()}
             staying = self._paths_without(current, affected)
-        rows = change(self._scan(current, affected))
-        self._write(current.followed_by(operation, progress, paths=staying), rows, (), _REWRITTEN)
-
-    def check(self, rows: DataFrame, rules: Sequence[Rule]) -> None:
-        """Record how rows that are about to be merged fare under the rules; refuse them if they break a FAIL rule."""
-        checked = CheckedRows(rows, rules)
-        checked.kept.write.format("noop").mode("overwrite").save()
-        self._publish(self._judged(self._current().followed_by("check"), checked))
+        self._write(replace(commit, paths=staying), change(self._scan(current, affected)), (), _REWRITTEN)
 
     def drop(self) -> None:
         """Make the table unreadable, if it exists, and remove the data that was written through this object.
@@ -267,6 +278,11 @@ class Table:
                 files[path] = commit.paths[path]
         return files
 
+    def _paths_only_in(self, commit: Commit, other: Commit) -> set[str]:
+        here, there = commit.paths.keys() - other.paths.keys(), other.paths.keys() - commit.paths.keys()
+        # One commit may name as a whole a folder of which the other names single files.
+        return self._list_files(commit, here).keys() - self._list_files(other, there).keys() if here and there else here
+
     def _paths_without(self, commit: Commit, files: set[str]) -> dict[str, int]:
         """The commit's paths less some files. Only the folders that lose a file are spelled out file by file."""
         opened = commit.paths.keys() & {"/".join(file.split("/")[:2]) for file in files}
@@ -282,9 +298,8 @@ class Table:
         stored = partitioning.to_folders(checked.kept if checked else rows, commit.partition_by)
         draft = self._new_draft()
         try:
-            stored.write.partitionBy(*commit.partition_by).parquet(f"{draft}/{kind}")
-            if checked:
-                commit = self._judged(commit, checked)
+            stored.write.options(**NO_SUCCESS_MARKER).partitionBy(*commit.partition_by).parquet(f"{draft}/{kind}")
+            commit = self._judged(commit, checked and checked.tally())
             path = f"_commit={commit.version}/{kind}"
             self._publish(replace(commit, paths={**commit.paths, path: self._files.size(f"{draft}/{kind}")}), draft)
         except Exception:
@@ -292,15 +307,17 @@ class Table:
             raise
         self._own_folders.append(f"{self.folder}/{path}")
 
-    def _judged(self, commit: Commit, checked: CheckedRows) -> Commit:
+    def _judged(self, commit: Commit, tally: Tally | None) -> Commit:
         """The commit with its rule counts. If they forbid it, only the counts are stored and an error is raised."""
-        kept_rows, results = checked.results()
+        if tally is None:
+            return commit
+        results = tally.results
         broken = [f"{result.failed_rows} rows break rule {result.rule_name}" for result in results if result.is_fatal]
         if broken:
             unchanged = self.commit(commit.version - 1).followed_by("refused")
             self._publish(replace(unchanged, kept_rows=0, rule_results=results))
             raise RuleViolation(f"{self.name} was not written: {'; '.join(broken)}")
-        return replace(commit, kept_rows=kept_rows, rule_results=results)
+        return replace(commit, kept_rows=tally.kept_rows, rule_results=results)
 
     def _publish(self, commit: Commit, draft: str | None = None) -> None:
         draft = draft or self._new_draft()

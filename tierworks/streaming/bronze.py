@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tierworks.columns import FILE_TIME, INGESTED_AT, RESCUED_DATA, SOURCE_METADATA
+from tierworks.columns import BRONZE_SYSTEM_SCHEMA, FILE_TIME, INGESTED_AT, RESCUED_DATA, SOURCE_METADATA
 from tierworks.config.specs import BRONZE, BronzeSpec
 from tierworks.errors import ConfigError
 from tierworks.sources import formats
@@ -16,14 +16,10 @@ from tierworks.storage.catalog import Catalog, layer_properties
 from tierworks.storage.table import Table
 from tierworks.streaming.triggered import drain
 
-_FILE_METADATA = """struct<file_path:string, file_name:string, file_size:bigint, file_block_start:bigint,
-    file_block_length:bigint, file_modification_time:timestamp>"""
-_SYSTEM_SCHEMA = f"{RESCUED_DATA} string, {INGESTED_AT} timestamp, {SOURCE_METADATA} {_FILE_METADATA}, {FILE_TIME} timestamp"
-
 
 def bronze_schema(stored_schema: StructType) -> StructType:
     """The columns of a bronze table: those of its feed, then the system columns."""
-    return StructType([*stored_schema, *StructType.fromDDL(_SYSTEM_SCHEMA)])
+    return StructType([*stored_schema, *StructType.fromDDL(BRONZE_SYSTEM_SCHEMA)])
 
 
 class BronzeFlow:

@@ -39,12 +39,12 @@ def maintain_totals(source: Table, totals: Table, groups: Mapping[str, str], sum
     """
     applied, latest = totals.latest().progress, source.latest().version
     if latest > applied:
-        deltas = net_totals(*source.rewritten_between(applied, latest), groups, sums)
+        deltas = net_totals(source.rows_removed(applied, latest), source.rows_added(applied, latest), groups, sums)
         totals.create(deltas.schema, comment=f"Running totals of {source.name}")
         dml.add_to_totals(totals, deltas, list(groups), progress=latest)
     return totals
 
 
 def _changes_of(source: Table, version: int, keys: Sequence[str]) -> DataFrame:
-    changes = row_changes(*source.rewritten_between(version - 1, version), keys)
+    changes = row_changes(source.rows_removed(version - 1, version), source.rows_added(version - 1, version), keys)
     return changes.withColumn(COMMIT_VERSION, F.lit(version).cast("long"))

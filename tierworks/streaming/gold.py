@@ -2,33 +2,31 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
+from dataclasses import asdict
 
 from pyspark.sql import DataFrame
 
-from tierworks.columns import SYSTEM_COLUMNS
 from tierworks.config.specs import GOLD, GoldSpec
 from tierworks.operators.marts import build_mart
 from tierworks.storage.catalog import Catalog, layer_properties
 from tierworks.storage.table import Table
 from tierworks.streaming.triggered import append_stream
 
-_APPENDED = {**layer_properties(GOLD), "refresh": "append"}
 
-
-def refresh_mart(
-    catalog: Catalog, spec: GoldSpec, sources: Sequence[DataFrame], system_columns: Sequence[str] = SYSTEM_COLUMNS
-) -> Table:
+def refresh_mart(catalog: Catalog, spec: GoldSpec, sources: Sequence[DataFrame]) -> Table:
     """Bring a mart up to date. Readers see the old table or the new one, and a broken FAIL rule leaves the old one.
 
     If the first source is a stream, its waiting rows are joined to the other sources as they are now, and appended.
+    Such a mart starts again from the stream's first row when its definition has changed.
     """
     table = catalog[spec.target]
-    rows = build_mart(spec, sources, system_columns)
+    rows = build_mart(spec, sources)
     if not rows.isStreaming:
         return table.replace(rows, spec.rules, comment=spec.description, properties=layer_properties(GOLD))
-    if table.latest().properties != _APPENDED:
-        # A new stream starts at the first row, so rows that a whole refresh has left would come twice.
-        table.drop()
-    append_stream(rows, table.create(rows.schema, comment=spec.description, properties=_APPENDED), spec.rules)
+    properties = {**layer_properties(GOLD), "appended_by": json.dumps(asdict(spec))}
+    if table.latest().properties != properties:
+        table.create(rows.schema, comment=spec.description, properties=properties, or_replace=True)
+    append_stream(rows, table, spec.rules)
     return table

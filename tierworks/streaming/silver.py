@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
-from tierworks.columns import FILE_TIME
+from tierworks.columns import FILE_TIME, quoted
 from tierworks.config.specs import SILVER, SilverSpec
+from tierworks.errors import ConfigError
 from tierworks.operators import scd
 from tierworks.operators.cleanse import cleanse
-from tierworks.operators.expectations import is_kept
+from tierworks.operators.expectations import is_kept, tally
 from tierworks.operators.joins import matching_keys
-from tierworks.runtime import empty_frame
+from tierworks.runtime import empty_frame, union_all
 from tierworks.storage import dml
 from tierworks.storage.catalog import Catalog, layer_properties
 from tierworks.storage.table import Table
@@ -20,8 +22,9 @@ from tierworks.streaming.triggered import BatchHandler, drain
 class SilverFlow:
     """Keeps the staging table and the target of one definition current.
 
-    The target remembers the last staging version that it has merged. So it catches up after a stop between the two
-    writes, and after a drop it is rebuilt from the staging table without reading bronze again.
+    The target remembers the last staging version that it has merged, so it catches up after a stop between the two
+    writes. Changed renames, transformations and rules apply to new rows only. Changed keys, type, sequence, tracked
+    columns or partitioning rebuild the target from the staging table, without reading bronze again.
     """
 
     def __init__(self, catalog: Catalog, spec: SilverSpec) -> None:
@@ -31,25 +34,27 @@ class SilverFlow:
 
     def run(self, bronze: DataFrame) -> Table:
         """Stage the waiting rows of a bronze stream and merge them into the target."""
-        self.stage(bronze)
-        self._create_target(self.staging.read())
-        merged, staged = self.target.latest().progress, self.staging.latest().version
-        if staged > merged:
-            _, new_rows = self.staging.rewritten_between(merged, staged)
-            self.merge(new_rows, progress=staged)
+        staged = self.stage(bronze).latest()
+        self._prepare_target(staged.schema)
+        merged = self.staging.commit(self.target.latest().progress)
+        if staged.paths != merged.paths:
+            self.merge(self.staging.rows_added(merged.version, staged.version), progress=staged.version)
         return self.target
 
     def stage(self, bronze: DataFrame, monitor: BatchHandler | None = None) -> Table:
-        """Cleanse and check the waiting rows of a bronze stream. ``monitor`` sees each batch before any row is dropped."""
-        cleansed = cleanse(bronze, self.spec)
-        comment = f"Cleansed changes on their way to {self.spec.target}"
-        self.staging.create(cleansed.schema, comment=comment, properties=layer_properties(SILVER))
+        """Cleanse and check the waiting rows of a bronze stream. ``monitor`` sees each batch with its dropped rows."""
+        spec = self.spec
+        cleansed = cleanse(bronze, spec)
+        properties = {**layer_properties(SILVER), "target": spec.target}
+        self.staging.create(cleansed.schema, comment=f"Cleansed changes for {spec.target}", properties=properties)
+        if self.staging.latest().properties != properties:
+            raise ConfigError(f"the table {spec.staging} exists, but is not the staging table of {spec.target}")
 
         def handle(batch: DataFrame, batch_id: int) -> None:
-            if self.spec.deduplicate_staging:
+            if spec.deduplicate_staging:
                 self._stage_winners(batch, batch_id)
             else:
-                self.staging.append(batch, self.spec.staging_rules, batch_id)
+                self.staging.append(batch, spec.staging_rules, batch_id)
             if monitor:
                 monitor(batch, batch_id)
 
@@ -57,28 +62,47 @@ class SilverFlow:
         return self.staging
 
     def merge(self, staged: DataFrame, progress: int | None = None) -> Table:
-        """Merge staged rows into the target, however late they are. Merging them again changes no row."""
+        """Merge staged rows into the target, however late they are. Merging them again changes no row.
+
+        With tracked columns, the rows must already be in the staging table.
+        """
         spec = self.spec
-        self._create_target(staged)
+        self._prepare_target(staged.schema)
 
         def settle(stored: DataFrame) -> DataFrame:
             if not spec.track_columns:
                 return scd.apply_changes(staged, spec, stored)
             # The target lacks the changes that opened no version, and a late row can make them matter again.
-            return scd.apply_changes(matching_keys(self.staging.read(), staged, spec.keys, "semi"), spec)
+            keys = union_all(rows.select(*map(quoted, spec.keys)) for rows in (staged, stored))
+            return scd.apply_changes(matching_keys(self.staging.read(), keys, spec.keys, "semi"), spec)
 
         dml.merge(self.target, staged, spec.keys, settle, progress)
         return self.target
 
     def _stage_winners(self, batch: DataFrame, batch_id: int) -> None:
         spec = self.spec
-        if batch_id > self.staging.latest().progress:
-            self.staging.check(batch, spec.staging_rules)
-            kept = batch.where(is_kept(spec.staging_rules))
-            keys = [*spec.keys, FILE_TIME]
-            dml.merge(self.staging, kept, keys, lambda stored: scd.deduplicate(kept, spec, stored), batch_id)
-
-    def _create_target(self, staged: DataFrame) -> None:
-        if not self.target.exists():
-            shape = scd.target_shape(empty_frame(self.target.spark, staged.schema), self.spec)
-            self.target.create(shape.schema, self.spec.partition_by, self.spec.description, layer_properties(SILVER))
+        kept = batch.where(is_kept(spec.staging_rules))
+        dml.merge(
+            self.staging,
+            kept,
+            [*spec.keys, FILE_TIME],
+            settle=lambda stored: scd.deduplicate(kept, spec, stored),
+            progress=batch_id,
+            tally=tally(batch, spec.staging_rules),
+        )
+
+    def _prepare_target(self, staged_schema: StructType) -> None:
+        """Start the target, empty, unless it is there and was versioned in the same way from the same staging table."""
+        spec = self.spec
+        properties = {
+            **layer_properties(SILVER),
+            "keys": ",".join(spec.keys),
+            "scd_type": str(spec.scd_type),
+            "sequence": spec.sequence,
+            "track_columns": ",".join(spec.track_columns),
+            "partition_by": ",".join(spec.partition_by),
+            "staging": f"{spec.staging}@{self.staging.latest().created_in}",
+        }
+        if self.target.latest().properties != properties:
+            shape = scd.target_shape(empty_frame(self.target.spark, staged_schema), spec)
+            self.target.create(shape.schema, spec.partition_by, spec.description, properties, or_replace=True)
