@@ -1,17 +1,22 @@
-"""Update and inspect a warehouse from the command line."""
+"""Configure, update and inspect a warehouse from the command line."""
 
 from __future__ import annotations
 
 import argparse
+import json
 import logging
 from collections.abc import Sequence
+from pathlib import Path
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from tierworks.config.specs import LAYERS
 from tierworks.config.store import active_listing, read_configs
 from tierworks.errors import TierworksError
+from tierworks.operators.profile import column_profile
 from tierworks.plans.lineage import lineage_closure
+from tierworks.plans.validation import describe_error
 from tierworks.plans.warehouse import Warehouse
 from tierworks.runtime import build_session
 from tierworks.sources.dropzone import DropZone
@@ -20,54 +25,75 @@ from tierworks.storage.catalog import Catalog
 
 logger = logging.getLogger(__name__)
 
+# What marks a row of a command's output as a failure of the command.
+_FAILURES = {"dry-run": "is_active AND NOT is_valid", "update": "NOT is_built"}
+
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command. The exit code is 1 if it failed, or if an active config is invalid or was not built."""
     options = _parser().parse_args(argv)
-    spark = build_session(options.master)
+    spark = build_session(options.master, dict(options.conf))
     zone = DropZone(spark, options.drop_zone) if options.drop_zone else None
     try:
-        return _run(Warehouse(Catalog(spark, options.warehouse), zone), options)
-    except TierworksError as error:
-        logger.error("%s", error)
+        output = options.run(Warehouse(Catalog(spark, options.warehouse), zone), options)
+    except (TierworksError, AnalysisException) as error:
+        logger.error("%s", describe_error(error))
         return 1
+    if output is None:
+        return 0
+    output.show(options.rows, truncate=False)
+    return int(options.command in _FAILURES and not output.where(_FAILURES[options.command]).isEmpty())
 
 
-def _run(warehouse: Warehouse, options: argparse.Namespace) -> int:
-    catalog = warehouse.catalog
+def _configure(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
+    configs = warehouse.configs
+    match options.command:
+        case "import-configs":
+            configs.copy_from(read_configs(warehouse.catalog.spark, options.folder))
+        case "register":
+            configs.register(options.layer, **json.loads(options.file.read_text(encoding="utf-8")))
+        case "edit":
+            configs.update(options.layer, options.where, dict(options.assignments))
+        case "unregister":
+            configs.delete(options.layer, options.where)
+        case "retire":
+            configs.retire(options.layer, options.table)
+    return active_listing(configs.read())
 
-    def show(rows: DataFrame) -> None:
-        rows.show(options.rows, truncate=False)
 
+def _build(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame | None:
     match options.command:
-        case "import-configs":
-            show(active_listing(warehouse.configs.copy_from(read_configs(catalog.spark, options.folder)).read()))
         case "dry-run":
-            verdicts = warehouse.dry_run()
-            show(verdicts)
-            return int(not verdicts.where("is_active AND NOT is_valid").isEmpty())
+            return warehouse.dry_run()
         case "update":
-            update = warehouse.update(full_refresh=options.full_refresh)
-            show(update.report())
-            return int(bool(update.problems))
+            return warehouse.update(full_refresh=options.full_refresh).report()
+        case "changes":
+            return warehouse.changes(options.table, options.since)
+        case "compact":
+            dml.compact(warehouse.catalog[options.table], options.cluster_by)
+    return None
+
+
+def _inspect(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame | None:
+    catalog = warehouse.catalog
+    match options.command:
         case "tables":
-            show(catalog.details(options.pattern).drop("columns"))
+            return catalog.details(options.pattern).drop("columns")
         case "describe":
-            show(catalog.describe(options.pattern).orderBy("table_name", "position"))
+            return catalog.describe(options.pattern).orderBy("table_name", "position")
+        case "profile":
+            return column_profile(catalog.spark, {options.table: catalog[options.table].read()}).orderBy("column_name")
         case "rules":
-            show(catalog.rule_history().orderBy("committed_at", ascending=False))
+            return catalog.rule_history().orderBy("committed_at", ascending=False)
         case "lineage":
-            show(lineage_closure(warehouse.configs.read()).orderBy("upstream", "hops", "downstream"))
+            return lineage_closure(warehouse.configs.read()).orderBy("upstream", "hops", "downstream")
         case "sql":
-            show(catalog.sql(options.query))
-        case "compact":
-            dml.compact(catalog[options.table], options.cluster_by)
-        case "unused-files":
+            return catalog.sql(options.query)
+        case "unused-paths":
             table = catalog[options.table]
-            print(*table.unused_files(max(table.latest().version - options.keep_versions, 0)), sep="\n")
-        case "retire":
-            warehouse.configs.retire(options.layer, options.table)
-    return 0
+            for path in table.unused_paths(max(table.latest().version - options.keep_versions, -1)):
+                print(path)
+    return None
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -75,25 +101,48 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--warehouse", required=True, help="folder of the tables, stored schemas and stream progress")
     parser.add_argument("--drop-zone", help="folder below which relative source paths lie (default: the warehouse)")
     parser.add_argument("--master", help="Spark master, unless spark-submit sets it")
+    parser.add_argument("--conf", action="append", type=_pair, default=[], metavar="NAME=VALUE", help="Spark setting")
     parser.add_argument("--rows", type=int, default=200, help="most rows to print (default: %(default)s)")
-    command = parser.add_subparsers(dest="command", required=True).add_parser
+    commands = parser.add_subparsers(dest="command", required=True)
+
+    def command(run: object, name: str, purpose: str, *positionals: str) -> argparse.ArgumentParser:
+        added = commands.add_parser(name, help=purpose, description=purpose)
+        added.set_defaults(run=run)
+        for positional in positionals:
+            added.add_argument(positional, choices=LAYERS if positional == "layer" else None)
+        return added
 
-    command("import-configs", help="replace the config tables by a folder's <layer>_config.parquet").add_argument("folder")
-    command("dry-run", help="check every config row without moving data")
-    update = command("update", help="load new files, merge new rows and refresh the marts")
+    command(_configure, "configs", "list what the next update will build")
+    command(_configure, "import-configs", "replace the config tables by a folder's <layer>_config.parquet", "folder")
+    register = command(_configure, "register", "insert a config row", "layer")
+    register.add_argument("file", type=Path, help="JSON object of the row's fields")
+    edit = command(_configure, "edit", "set fields in the config rows that meet a SQL condition", "layer", "where")
+    edit.add_argument("assignments", nargs="+", type=_pair, metavar="FIELD=SQL")
+    command(_configure, "unregister", "delete the config rows that meet a SQL condition", "layer", "where")
+    command(_configure, "retire", "disable a table's config and drop the table", "layer", "table")
+
+    command(_build, "dry-run", "check every config row without moving data")
+    update = command(_build, "update", "load new files, merge new rows and refresh the marts")
     update.add_argument("--full-refresh", nargs="+", default=(), metavar="TABLE", help="rebuild with all dependents")
-    command("tables", help="list tables with properties and storage").add_argument("pattern", nargs="?", default="*")
-    command("describe", help="list the columns and row counts of tables").add_argument("pattern")
-    command("rules", help="show passed and failed rows per rule, newest first")
-    command("lineage", help="show what is downstream of each folder and table")
-    command("sql", help="run a query; a table name with dots goes in backticks").add_argument("query")
-    compact = command("compact", help="rewrite a table into evenly sized files")
-    compact.add_argument("table")
+    changes = command(_build, "changes", "publish and show the row-level changes of a silver target", "table")
+    changes.add_argument("--since", type=int, default=0, metavar="VERSION", help="first commit to show")
+    compact = command(_build, "compact", "rewrite a table into evenly sized files", "table")
     compact.add_argument("--cluster-by", nargs="+", default=(), metavar="COLUMN")
-    unused = command("unused-files", help="list the data files that only older versions of a table use")
-    unused.add_argument("table")
-    unused.add_argument("--keep-versions", type=int, default=10, help="earlier versions to spare (default: %(default)s)")
-    retire = command("retire", help="disable a table's config and drop the table")
-    retire.add_argument("layer", choices=LAYERS)
-    retire.add_argument("table")
+
+    tables = command(_inspect, "tables", "list tables with their properties and storage")
+    tables.add_argument("pattern", nargs="?", default="*")
+    command(_inspect, "describe", "list the columns and row counts of the tables that match", "pattern")
+    command(_inspect, "profile", "count the rows, nulls and different values of each column", "table")
+    command(_inspect, "rules", "show passed and failed rows per rule, newest first")
+    command(_inspect, "lineage", "show what is downstream of each folder and table")
+    command(_inspect, "sql", "run a query; a table name with dots goes in backticks", "query")
+    unused = command(_inspect, "unused-paths", "list the data that only older versions of a table use", "table")
+    unused.add_argument("--keep-versions", type=int, default=10, help="versions to spare (default: %(default)s)")
     return parser
+
+
+def _pair(text: str) -> tuple[str, str]:
+    name, equals, value = text.partition("=")
+    if not equals:
+        raise argparse.ArgumentTypeError(f"{text!r} has no '='")
+    return name.strip(), value

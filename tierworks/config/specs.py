@@ -82,7 +82,7 @@ class SilverSpec:
         drop_columns: columns to leave out once the transformations have used them.
         processed_column: name of the processing time in the staging table. It orders nothing.
         sequence: expression that orders the changes of a key. Ties go to the later file, then to the
-            greatest row, comparing the business columns in order.
+            greatest row, comparing the business columns in order. Rows where it is null are dropped and counted.
         track_columns: for type 2, open a version only when one of these columns changes.
         deduplicate_staging: keep only the winning row per key and file time in the staging table.
     """
@@ -127,8 +127,10 @@ class SilverSpec:
 
     @property
     def staging_rules(self) -> Sequence[Rule]:
-        """The configured rules and the null-key rule."""
-        return (*self.rules, Rule.not_null("valid_key", self.keys))
+        """The configured rules, and those that drop a change without a key or without a place in the sequence."""
+        has_key = Rule.not_null("valid_key", self.keys)
+        has_place = Rule("valid_sequence", f"({self.sequence}) IS NOT NULL")
+        return (*self.rules, has_key) if self.sequence == FILE_TIME else (*self.rules, has_key, has_place)
 
     @property
     def system_columns(self) -> Sequence[str]:

@@ -37,7 +37,13 @@ _GENERATED = {
     BRONZE: dml.generated_columns(defaults={"file_format": "'csv'", "is_active": "true"}),
     SILVER: dml.generated_columns(
         identity="config_id",
-        defaults={"scd_type": "1", "is_active": "true", "layer": "'silver'", "created_date": _NOW, "updated_date": _NOW},
+        defaults={
+            "scd_type": "1",
+            "is_active": "true",
+            "layer": "'silver'",
+            "created_date": _NOW,
+            "updated_date": _NOW,
+        },
     ),
     GOLD: dml.generated_columns(identity="config_id", defaults={"is_active": "true", "created_at": _NOW}),
 }
@@ -51,7 +57,9 @@ _KIND = {
 
 def read_configs(spark: SparkSession, folder: str, layers: Sequence[str] = LAYERS) -> dict[str, DataFrame]:
     """Config tables that lie in a folder as ``<layer>_config.parquet``."""
-    return {layer: spark.read.schema(CONFIG_SCHEMAS[layer]).parquet(f"{folder}/{layer}_config.parquet") for layer in layers}
+    return {
+        layer: spark.read.schema(CONFIG_SCHEMAS[layer]).parquet(f"{folder}/{layer}_config.parquet") for layer in layers
+    }
 
 
 def active_listing(configs: Configs) -> DataFrame:

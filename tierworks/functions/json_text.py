@@ -20,6 +20,7 @@ def _container(depth: int) -> str:
 _VALUE = "|".join((_STRING, _container(VERBATIM_DEPTH), r'[^\s,"\[\]{}]++'))
 _NEXT_MEMBER_VALUE = r"\G\s*+[{,]\s*+" + _STRING + rf"\s*+:\s*+({_VALUE})"
 _ARRAY_OF_STRINGS = rf"^\s*+\[(?:{_STRING}|[\s,])*+\]\s*+\z"
+_OBJECT_OF_STRINGS = r"^\s*+\{(?:" + _STRING + r"|[\s:,]++|null)*+\}\s*+\z"
 _TEXT_AFTER_OBJECT = rf"^\s*+{_container(VERBATIM_DEPTH + 1)}\s*+\S"
 
 
@@ -31,13 +32,23 @@ def json_members(text: Column) -> Column:
     """
     parsed = F.map_entries(F.from_json(text, "map<string,string>", _STRICT))
     written = F.regexp_extract_all(text, F.lit(_NEXT_MEMBER_VALUE), 1)
-    return F.when(~text.rlike(_TEXT_AFTER_OBJECT), F.zip_with(parsed, written, _member))
+    return F.when(text.rlike(_OBJECT_OF_STRINGS), F.transform(parsed, _string_member)).when(
+        ~text.rlike(_TEXT_AFTER_OBJECT), F.zip_with(parsed, written, _member_as_written)
+    )
+
+
+def _string_member(parsed: Column) -> Column:
+    return _member(parsed["key"], parsed["value"], parsed["value"].isNotNull())
 
 
-def _member(parsed: Column, written: Column) -> Column:
+def _member_as_written(parsed: Column, written: Column) -> Column:
     is_string = written.startswith('"')
     value = F.when(~is_string & parsed["value"].isNotNull(), written).otherwise(parsed["value"])
-    return F.struct(parsed["key"].alias("name"), value.alias("value"), is_string.alias("is_string"))
+    return _member(parsed["key"], value, is_string)
+
+
+def _member(name: Column, value: Column, is_string: Column) -> Column:
+    return F.struct(name.alias("name"), value.alias("value"), is_string.alias("is_string"))
 
 
 def json_strings(text: Column) -> Column:

@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tierworks.columns import FILE_TIME, INGESTED_AT, RESCUED_DATA, SOURCE_METADATA, START_AT, column, quoted
+from tierworks.columns import END_AT, FILE_TIME, INGESTED_AT, RESCUED_DATA, SOURCE_METADATA, START_AT, column, quoted
 from tierworks.functions.json_text import json_members
-from tierworks.operators.ordered import previous, running_max, with_running_columns
+from tierworks.operators.ordered import Scan, following, per_key, previous, running_max, with_running_columns
+from tierworks.operators.profile import summarise
 from tierworks.runtime import materialize
 
+# Bands of the time from a file's modification to its load, each given by the least whole days in it.
+DELAY_BANDS = (0, 1, 7, 30, 365)
+
 _TEXTS = "__rescued_texts"
 
 
@@ -41,7 +45,7 @@ def recover_rescued(bronze: DataFrame, refill: str, promote: Sequence[str] = ())
     """
     texts = F.sort_array(F.filter(json_members(F.col(RESCUED_DATA)), lambda member: member["is_string"]))
 
-    def first_text(is_wanted) -> Column:
+    def first_text(is_wanted: Callable[[Column], Column]) -> Column:
         return F.get(F.filter(_TEXTS, lambda member: is_wanted(member["name"])), 0)["value"]
 
     recovered = first_text(lambda name: ascii_lower(name) == ascii_lower(F.lit(refill)))
@@ -71,10 +75,23 @@ def loaded_files(bronze: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
     return compared.withColumn("is_late", F.col("newest_so_far") > F.col("file_time")).drop("newest_so_far")
 
 
+def load_delays(bronze: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
+    """Per group and band of delay (``from_days``): the files and rows that took that long to be loaded."""
+    days = f"greatest((unix_micros({INGESTED_AT}) - unix_micros({FILE_TIME})) DIV 86400000000, 0)"
+    bands = " ".join(f"WHEN days >= {least} THEN {least}" for least in reversed(DELAY_BANDS))
+    banded = bronze.withColumn("days", F.expr(days)).withColumn("from_days", F.expr(f"CASE {bands} END"))
+    return banded.groupBy(*groups, "from_days").agg(
+        F.count_distinct(F.col(SOURCE_METADATA)["file_path"]).alias("file_count"),
+        F.count("*").alias("row_count"),
+        F.max("days").alias("longest_days"),
+    )
+
+
 def key_conflicts(bronze: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
     """The keys that were delivered more than once with one file time, and whether their values differ."""
     delivery = [*map(quoted, keys), FILE_TIME]
-    variants = bronze.dropna(subset=delivery).groupBy(*delivery, *map(quoted, values)).agg(F.count("*").alias("__copies"))
+    keyed = bronze.dropna(subset=delivery)
+    variants = keyed.groupBy(*delivery, *map(quoted, values)).agg(F.count("*").alias("__copies"))
     return (
         variants.groupBy(*delivery)
         .agg(F.sum("__copies").alias("row_count"), F.count("*").alias("variant_count"))
@@ -83,13 +100,52 @@ def key_conflicts(bronze: DataFrame, keys: Sequence[str], values: Sequence[str])
     )
 
 
-def version_churn(changes: DataFrame, history: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
-    """Per key: the changes delivered, the versions they made, and the versions whose values equal those before."""
-    names = [quoted(key) for key in keys]
-    versions = history.select(*names, START_AT, F.struct(*map(quoted, values)).alias("values"))
-    compared = with_running_columns(versions, keys, [START_AT], {"before": previous(F.col("values"))})
-    counts = compared.groupBy(*names).agg(
-        F.count("*").alias("version_count"),
-        F.count_if(F.col("values").eqNullSafe(F.col("before"))).alias("unchanged_versions"),
+def version_churn(staged: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
+    """Per key: the rows delivered, the versions they make, and the versions whose values equal those before."""
+    return _per_version(
+        staged,
+        keys,
+        values,
+        lambda versions: versions.groupBy(*map(quoted, keys)).agg(
+            F.expr("sum(__copies) AS delivered_rows"),
+            F.expr("count(*) AS version_count"),
+            F.expr("count_if(__values <=> __before) AS unchanged_versions"),
+        ),
     )
-    return changes.groupBy(*names).agg(F.count("*").alias("delivered_rows")).join(counts, list(keys))
+
+
+def column_changes(staged: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
+    """Per ``column_name``: of the versions that follow another, how many changed it, and how many nothing else."""
+    later = _per_version(staged, keys, values, lambda versions: versions.where("__before IS NOT NULL"))
+    differs = {name: f"NOT __values.{quoted(name)} <=> __before.{quoted(name)}" for name in values}
+    counted = later.withColumn("__changes", F.expr(" + ".join(f"int({test})" for test in differs.values())))
+    measures = """count(*) AS later_versions, count_if({0}) AS changed_versions,
+        count_if({0} AND __changes = 1) AS only_change_versions"""
+    return summarise(counted, "column_name", {name: measures.format(test) for name, test in differs.items()})
+
+
+def interval_faults(history: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row that counts a history's keys and versions, and each way in which its intervals can be wrong."""
+    intervals = history.select(*map(quoted, keys), START_AT, END_AT)
+    chained = with_running_columns(intervals, keys, [START_AT, END_AT], {"__next": following(F.col(START_AT))})
+    return chained.selectExpr(
+        "count_if(__next IS NULL) AS key_count",
+        "count(*) AS version_count",
+        f"count_if({END_AT} < __next) AS gaps",
+        f"count_if(__next IS NOT NULL AND ({END_AT} IS NULL OR {END_AT} > __next)) AS overlapping_versions",
+        f"count_if({END_AT} <= {START_AT}) AS empty_versions",
+        f"count_if(__next IS NULL AND {END_AT} IS NOT NULL) AS closed_last_versions",
+    )
+
+
+def _per_version(
+    staged: DataFrame, keys: Sequence[str], values: Sequence[str], finish: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """``finish`` of a row per key and file time, with ``__copies``, winning ``__values`` and those ``__before``."""
+
+    def compare(rows: DataFrame, scan: Scan) -> DataFrame:
+        winner = F.max(F.struct(*map(quoted, values))).alias("__values")
+        versions = rows.groupBy(*map(quoted, keys), FILE_TIME).agg(winner, F.count("*").alias("__copies"))
+        return finish(scan(versions, [F.col(FILE_TIME)], {"__before": previous(F.col("__values"))}))
+
+    return per_key(staged, keys, compare)

@@ -49,7 +49,8 @@ def identity_groups(claims: DataFrame, member: str, token: str) -> DataFrame:
     sizes = roots.groupBy(F.col("root").alias("group_id")).agg((F.count("*") + 1).alias("group_size"))
     members = join_using(held.select("node").distinct(), roots, ["node"], "left")
     grouped = members.select(F.col("node").alias(member), F.coalesce("root", "node").alias("group_id"))
-    return join_using(grouped, sizes, ["group_id"], "left").fillna({"group_size": 1}).select(member, "group_id", "group_size")
+    sized = join_using(grouped, sizes, ["group_id"], "left").fillna({"group_size": 1})
+    return sized.select(member, "group_id", "group_size")
 
 
 def connected_components(links: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tierworks.columns import END_AT, START_AT, column, may_mention, quoted
+from tierworks.columns import START_AT, column, may_mention, quoted
 from tierworks.config.specs import Join
 from tierworks.operators.ordered import last_known, with_running_columns
 from tierworks.runtime import union_all
@@ -64,28 +64,28 @@ def matching_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str], how:
 def as_of_join(
     facts: DataFrame, history: DataFrame, keys: Mapping[str, str], instant: Column, columns: Mapping[str, str]
 ) -> DataFrame:
-    """Add to each fact the columns of the version that was valid at its instant, or nulls if none was.
+    """Add to each fact the columns of the last version that starts at or before its instant, or nulls if none does.
 
     ``keys`` maps fact columns to history columns, and ``columns`` output names to history columns. Facts and versions
-    are sorted into one timeline per key, where a fact takes the last version before it. A range join would
-    instead pair every fact of a key with every one of its versions.
+    are sorted into one timeline per key. A range join would instead pair every fact of a key with all its versions.
     """
-    version = F.struct(F.col(END_AT).alias("__until"), *(column(source).alias(name) for name, source in columns.items()))
     versions = history.dropna(subset=[quoted(key) for key in keys.values()]).select(
         *(column(source).alias(name) for name, source in keys.items()),
         F.col(START_AT).alias("__at"),
-        version.alias("__version"),
+        F.struct(*(column(source).alias(name) for name, source in columns.items())).alias("__version"),
     )
     # The hash puts a fact after a version that starts at the same instant, and lets a crowded instant be cut.
     probes = facts.withColumns({"__at": instant, "__spread": F.xxhash64(*map(quoted, facts.columns))})
     timeline = with_running_columns(
         union_all([probes, versions]), list(keys), ["__at", "__spread"], {"__valid": last_known(F.col("__version"))}
     )
-    valid = F.col("__valid")
-    is_current = valid["__until"].isNull() | (valid["__until"] > F.col("__at"))
-    return timeline.where(F.col("__version").isNull()).select(
-        *map(quoted, facts.columns), *(F.when(is_current, valid[name]).alias(name) for name in columns)
-    )
+    return timeline.where(F.col("__version").isNull()).select(*map(quoted, facts.columns), "__valid.*")
+
+
+def compares_all_pairs(rows: DataFrame) -> bool:
+    """Whether the plan has a join without an equality, which Spark can only run by trying every pair of rows."""
+    plan = rows.sparkSession.sql("EXPLAIN SELECT * FROM {rows}", rows=rows).collect()[0].plan
+    return "BroadcastNestedLoopJoin" in plan or "CartesianProduct" in plan
 
 
 def _join(left: DataFrame, right: DataFrame, on: Column | list[str], how: str) -> DataFrame:

@@ -18,8 +18,10 @@ from pyspark.sql import functions as F
 from tierworks.columns import column
 from tierworks.runtime import materialize
 
+# A key is hot if it alone would fill a shuffle partition and is large enough to be worth cutting. The setting
+# replaces that rule by a fixed number of rows.
 HOT_KEY_ROWS_SETTING = "spark.tierworks.hotKeyRows"
-DEFAULT_HOT_KEY_ROWS = 50_000
+MIN_HOT_KEY_ROWS = 50_000
 # A key that is not among this many largest holds less than that share of the rows, so one task can take it.
 MAX_HOT_KEYS = 10_000
 
@@ -103,6 +105,7 @@ def following(value: Column) -> Running:
 
 # Adds running columns to rows, key by key, in ascending order of the given columns with nulls first.
 Scan = Callable[[DataFrame, Sequence[Column], Mapping[str, Running]], DataFrame]
+Job = Callable[[DataFrame, Scan], DataFrame]
 
 
 def with_running_columns(
@@ -112,18 +115,15 @@ def with_running_columns(
     return per_key(rows, keys, lambda part, scan: scan(part, [column(name) for name in order], columns))
 
 
-def per_key(
-    rows: DataFrame,
-    keys: Sequence[str],
-    job: Callable[[DataFrame, Scan], DataFrame],
-    thin_out: Callable[[DataFrame], DataFrame] = lambda hot_rows: hot_rows,
-) -> DataFrame:
+def per_key(rows: DataFrame, keys: Sequence[str], job: Job, hot_job: Job | None = None) -> DataFrame:
     """Run a job of one or more ordered scans over the ordinary keys and over the hot keys, and unite the results.
 
-    Rows with equal order cannot be cut apart. Where there may be many, ``thin_out`` reduces them beforehand.
+    The rows are read more than once, so costly ones should be stored first. Rows with equal order cannot be cut
+    apart: where there may be many, a ``hot_job`` can reduce them before it scans.
     """
+    hot_job = hot_job or job
     if not keys:
-        return job(thin_out(rows), partial(_scan_in_ranges, [F.lit(True)]))
+        return hot_job(rows, partial(_scan_in_ranges, [F.lit(True)]))
     key_columns = [column(key) for key in keys]
     plain_scan = partial(_scan_whole_keys, key_columns)
     key_hash = F.xxhash64(*key_columns)
@@ -131,16 +131,20 @@ def per_key(
     if not hot_hashes:
         return job(rows, plain_scan)
     is_hot = key_hash.isin(hot_hashes)
-    hot_result = job(thin_out(rows.where(is_hot)), partial(_scan_in_ranges, key_columns))
+    hot_result = hot_job(rows.where(is_hot), partial(_scan_in_ranges, key_columns))
     return job(rows.where(~is_hot), plain_scan).unionByName(hot_result)
 
 
 def _hot_key_hashes(rows: DataFrame, key_hash: Column) -> list[int]:
-    limit = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+    settings = rows.sparkSession.conf
+    fixed_limit = settings.get(HOT_KEY_ROWS_SETTING, None)
+    limit = int(fixed_limit or MIN_HOT_KEY_ROWS)
     fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / limit)
-    counts = rows.select(key_hash.alias("key")).sample(fraction, seed=0).groupBy("key").count()
-    largest = counts.where(F.col("count") >= limit * fraction).orderBy(F.desc("count")).limit(MAX_HOT_KEYS)
-    return [row.key for row in largest.collect()]
+    counts = rows.select(key_hash.alias("key")).sample(fraction, seed=0).rollup("key").count()
+    largest = dict(counts.where(F.col("count") >= limit * fraction).orderBy(F.desc("count")).take(MAX_HOT_KEYS + 1))
+    total = largest.pop(None, 0)
+    partition_share = 0 if fixed_limit else total / int(settings.get("spark.sql.shuffle.partitions"))
+    return [key for key, count in largest.items() if count > partition_share]
 
 
 def _scan_whole_keys(

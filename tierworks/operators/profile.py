@@ -23,31 +23,35 @@ _SMALLEST_FREQUENT_SHARE = 0.004
 
 def row_counts(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataFrame:
     """The ``row_count`` of each table, by ``table_name``."""
-    counts = [rows.selectExpr(f"{literal(name)} AS table_name", "count(*) AS row_count") for name, rows in tables.items()]
+    counts = [
+        rows.selectExpr(f"{literal(name)} AS table_name", "count(*) AS row_count") for name, rows in tables.items()
+    ]
     return union_all(counts or [local_frame(spark, [], "table_name string, row_count bigint")])
 
 
 def column_profile(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataFrame:
     """Rows, nulls and the exact number of different values, per ``table_name`` and lower-cased ``column_name``."""
-    names = [(name, field.lower(), None, 0) for name, rows in tables.items() for field in rows.columns]
-    # A weightless cell per column gives empty tables their rows too.
-    cells = [local_frame(spark, names, "table_name string, column_name string, value string, weight int")]
-    for name, rows in tables.items():
-        if values := {field.name.lower(): f"{_distinct_text(field)} AS value" for field in rows.schema}:
-            stacked = _stacked("column_name", values)
-            cells.append(rows.selectExpr(f"{literal(name)} AS table_name", f"inline({stacked})", "1 AS weight"))
-    frequencies = union_all(cells).groupBy("table_name", "column_name", "value").agg(F.sum("weight").alias("copies"))
-    return frequencies.groupBy("table_name", "column_name").agg(
+    # Values are shuffled with the number of their column, and get the two names back once they are counted.
+    columns: list[tuple[int, str, str]] = []
+    cells = [local_frame(spark, [], "number int, value string")]
+    for table, rows in tables.items():
+        values = rows.selectExpr(f"posexplode(array({', '.join(map(_distinct_text, rows.schema))}))")
+        cells.append(values.selectExpr(f"{len(columns)} + pos AS number", "col AS value"))
+        columns += [(number, table, name.lower()) for number, name in enumerate(rows.columns, len(columns))]
+    frequencies = union_all(cells).groupBy("number", "value").agg(F.count("*").alias("copies"))
+    counts = frequencies.groupBy("number").agg(
         F.expr("sum(copies) AS row_count"),
         F.expr("sum(copies) FILTER (WHERE value IS NULL) AS null_count"),
         F.expr("count(value) AS distinct_count"),
     )
+    names = local_frame(spark, columns, "number int, table_name string, column_name string")
+    return names.join(counts, "number", "left").fillna(0).drop("number")
 
 
 def null_profile(rows: DataFrame) -> DataFrame:
     """All, non-null and null rows per ``column_name``."""
     measures = "count(*) AS total_rows, count({0}) AS non_null_rows, count(*) - count({0}) AS null_rows"
-    return _summary(rows, "column_name", {name: measures.format(quoted(name)) for name in rows.columns})
+    return summarise(rows, "column_name", {name: measures.format(quoted(name)) for name in rows.columns})
 
 
 def estimated_cardinality(rows: DataFrame) -> DataFrame:
@@ -55,18 +59,21 @@ def estimated_cardinality(rows: DataFrame) -> DataFrame:
     # The sketch takes few types and skips empty text, so it is given a hash of each value.
     measures = """count(*) AS row_count, count(*) - count({0}) AS null_count,
         hll_sketch_estimate(hll_sketch_agg(nvl2({0}, xxhash64({0}), NULL), {1})) AS distinct_estimate"""
-    return _summary(rows, "column_name", {name: measures.format(quoted(name), _SKETCH_PRECISION) for name in rows.columns})
+    aggregates = {name: measures.format(quoted(name), _SKETCH_PRECISION) for name in rows.columns}
+    return summarise(rows, "column_name", aggregates)
 
 
 def unreadable_values(rows: DataFrame, typing: Mapping[str, str]) -> DataFrame:
     """Per raw column: the values that are null, those that its typing expression turns into null, and the rest."""
-    measures = "count(*) - count({0}) AS null_rows, count({0}) - count({1}) AS unreadable_rows, count({1}) AS readable_rows"
-    return _summary(rows, "column_name", {name: measures.format(quoted(name), typed) for name, typed in typing.items()})
+    measures = """count(*) - count({0}) AS null_rows, count({0}) - count({1}) AS unreadable_rows,
+        count({1}) AS readable_rows"""
+    aggregates = {name: measures.format(quoted(name), typed) for name, typed in typing.items()}
+    return summarise(rows, "column_name", aggregates)
 
 
 def count_where(rows: DataFrame, checks: Mapping[str, str]) -> DataFrame:
     """The ``count`` of rows that meet each named condition, by ``check_name``."""
-    return _summary(rows, "check_name", {name: f"count_if({check}) AS count" for name, check in checks.items()})
+    return summarise(rows, "check_name", {name: f"count_if({check}) AS count" for name, check in checks.items()})
 
 
 def duplicate_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -86,7 +93,7 @@ def frequent_values(rows: DataFrame, columns: Sequence[str], share: float = 0.01
     measures = "count(*) AS total, approx_top_k({0}, {1}, {2}) AS top"
     sketches = {name: measures.format(quoted(name), int(2 / share) + 1, _FREQUENT_VALUE_COUNTERS) for name in columns}
     return (
-        _summary(rows, "key_column", sketches)
+        summarise(rows, "key_column", sketches)
         .selectExpr("key_column", "total", "inline(top) AS (key_value, estimated_rows)")
         .where(f"key_value IS NOT NULL AND estimated_rows >= total * {0.75 * share}")
         .drop("total")
@@ -103,7 +110,7 @@ def estimated_percentiles(rows: DataFrame, groups: Sequence[str], value: str, pe
     )
 
 
-def _summary(rows: DataFrame, label: str, aggregates: Mapping[str, str]) -> DataFrame:
+def summarise(rows: DataFrame, label: str, aggregates: Mapping[str, str]) -> DataFrame:
     """One labelled row for each list of aggregates, all from a single pass, also when there are no rows."""
     return rows.selectExpr(f"{_stacked(label, aggregates)} AS entries").selectExpr("inline(entries)")
 

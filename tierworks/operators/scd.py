@@ -45,22 +45,28 @@ def version_history(
     """One version per key and ``__START_AT``, valid until the next one starts (``__END_AT``).
 
     Of changes with the same start, the greatest by the ``ties`` columns wins. With ``tracked`` columns, a change
-    opens a version only if it differs in them from the change before.
+    opens a version only if it differs in them from the change before. No start may be null.
     """
     start = column(START_AT)
     next_start = {END_AT: following(start)}
 
-    def versions(rows: DataFrame, scan: Scan) -> DataFrame:
-        # The winner of a tie is the one row that is not followed by another with the same start.
+    def from_winners(winners: DataFrame, scan: Scan) -> DataFrame:
+        if tracked:
+            values = F.struct(*map(F.expr, _sortable(winners, tracked)))
+            compared = scan(winners, [start], {_BEFORE: previous(values)})
+            winners = compared.where(~values.eqNullSafe(F.col(_BEFORE))).drop(_BEFORE)
+        return scan(winners, [start], next_start)
+
+    def of_ordinary_keys(rows: DataFrame, scan: Scan) -> DataFrame:
+        # One sort does both: the winner of a tie is the row that is not followed by another with the same start.
         ordered = scan(rows, [start, *map(F.expr, _sortable(rows, ties))], next_start)
         winners = ordered.where(f"{START_AT} IS DISTINCT FROM {END_AT}")
-        if not tracked:
-            return winners
-        values = F.struct(*map(F.expr, _sortable(rows, tracked)))
-        compared = scan(winners.drop(END_AT), [start], {_BEFORE: previous(values)})
-        return scan(compared.where(~values.eqNullSafe(F.col(_BEFORE))).drop(_BEFORE), [start], next_start)
+        return from_winners(winners.drop(END_AT), scan) if tracked else winners
+
+    def of_hot_keys(rows: DataFrame, scan: Scan) -> DataFrame:
+        return from_winners(latest_per_key(rows, [*keys, START_AT], ties), scan)
 
-    return per_key(changes, keys, versions, thin_out=lambda hot: latest_per_key(hot, [*keys, START_AT], ties))
+    return per_key(changes, keys, of_ordinary_keys, of_hot_keys)
 
 
 def valid_at(history: DataFrame, instant: Column) -> DataFrame:
@@ -93,6 +99,11 @@ def apply_changes(staged: DataFrame, spec: SilverSpec, stored: DataFrame | None
     return version_history(candidates.drop(END_AT), spec.keys, ties, spec.track_columns).drop(_IS_STORED)
 
 
+def version_starts(staged: DataFrame, spec: SilverSpec) -> DataFrame:
+    """The winning change of a history per key and ``__START_AT``: all that a lookup by time needs of it."""
+    return latest_per_key(_as_changes(staged, spec), [*spec.keys, START_AT], [SEQUENCE, *_tie_columns(staged, spec)])
+
+
 def open_versions(staged: DataFrame, spec: SilverSpec) -> DataFrame:
     """The current target row of each key, without working out closed versions where they cannot matter."""
     if spec.track_columns:

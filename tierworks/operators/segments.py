@@ -25,7 +25,8 @@ def assign_segments(rows: DataFrame, features: Sequence[Column], count: int, see
     if not any(varies for _, _, varies in scales):
         return rows.withColumn("segment", F.lit(1))
     scaled = [
-        (value - mean) / deviation if varies else F.lit(0.0) for value, (mean, deviation, varies) in zip(features, scales)
+        (value - mean) / deviation if varies else F.lit(0.0)
+        for value, (mean, deviation, varies) in zip(features, scales)
     ]
     points = rows.withColumn(_FEATURES, array_to_vector(F.array(*scaled)))
     learner = KMeans(

@@ -34,7 +34,11 @@ class BatchModel:
     """
 
     def __init__(
-        self, spark: SparkSession, specs: Iterable[TableSpec], bronze: Callable[[str], DataFrame], root: str | None = None
+        self,
+        spark: SparkSession,
+        specs: Iterable[TableSpec],
+        bronze: Callable[[str], DataFrame],
+        root: str | None = None,
     ) -> None:
         self.spark = spark
         self._specs = {spec.target: spec for spec in specs}

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections import Counter
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
@@ -18,6 +19,7 @@ from tierworks.config.specs import BRONZE, BronzeSpec, GoldSpec, Rule, SilverSpe
 from tierworks.errors import ConfigError
 from tierworks.operators import scd
 from tierworks.operators.cleanse import cleanse
+from tierworks.operators.joins import compares_all_pairs
 from tierworks.operators.marts import build_mart
 from tierworks.runtime import concurrently, empty_frame
 from tierworks.sources.external import ExternalTable
@@ -25,6 +27,8 @@ from tierworks.sources.schemas import SchemaStore
 from tierworks.storage.table import Table
 from tierworks.streaming.bronze import bronze_schema
 
+logger = logging.getLogger(__name__)
+
 # Finds, by name, a bronze table that is loaded outside the warehouse; None if there is none.
 ExternalTables = Callable[[str], ExternalTable | Table | None]
 
@@ -123,7 +127,7 @@ class Validator:
                 verdict.schema = _silver_shape(empty_frame(self._spark, bronze.schema), spec).schema
             else:
                 inputs = verdict.mart_inputs(lambda source: empty_frame(self._spark, source.schema))
-                verdict.schema = _checkable(build_mart(spec, inputs), spec.rules).schema
+                verdict.schema = _gold_shape(inputs, spec).schema
 
 
 def _parsed(rows: Sequence[ConfigRow]) -> list[Verdict]:
@@ -147,17 +151,25 @@ def _parsed(rows: Sequence[ConfigRow]) -> list[Verdict]:
 
 
 def _silver_shape(bronze: DataFrame, spec: SilverSpec) -> DataFrame:
-    staged = _checkable(cleanse(bronze, spec), spec.rules)
+    staged = cleanse(bronze, spec)
     resolve((*spec.keys, FILE_TIME), staged.columns)
+    _resolve_rules(staged, spec.staging_rules)
     target = scd.target_shape(staged, spec).drop(SEQUENCE)
     resolve(spec.partition_by, target.columns)
     return target
 
 
-def _checkable(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+def _gold_shape(inputs: Sequence[DataFrame], spec: GoldSpec) -> DataFrame:
+    mart = build_mart(spec, inputs)
+    _resolve_rules(mart, spec.rules)
+    if any(step.condition for step in spec.joins) and compares_all_pairs(mart):
+        logger.warning("%s joins without an equality, so every pair of rows is compared", spec.target)
+    return mart
+
+
+def _resolve_rules(rows: DataFrame, rules: Sequence[Rule]) -> None:
     for rule in rules:
         rows.where(rule.condition)
-    return rows
 
 
 @contextmanager

@@ -24,8 +24,9 @@ from tierworks.sources.schemas import SchemaStore
 from tierworks.storage.catalog import Catalog
 from tierworks.storage.table import Table
 from tierworks.streaming.bronze import BronzeFlow
+from tierworks.streaming.consumers import publish_changes, read_changes
 from tierworks.streaming.gold import refresh_mart
-from tierworks.streaming.silver import SilverFlow
+from tierworks.streaming.silver import SilverFlow, stored_keys
 
 logger = logging.getLogger(__name__)
 
@@ -135,6 +136,12 @@ class Warehouse:
             logger.warning("%s was not built: %s", target or "A config row", problem)
         return update
 
+    def changes(self, target: str, starting_version: int = 0) -> DataFrame:
+        """The row-level changes of a silver target from a commit on. Its feed is brought up to date first."""
+        table = self.catalog[target]
+        feed = publish_changes(table, stored_keys(table), self.catalog[f"{target}.changes"])
+        return read_changes(feed, starting_version)
+
     def _judge(self, configs: Configs | None, active_only: bool) -> list[Verdict]:
         rows = load_rows(self.configs.read() if configs is None else configs, active_only)
         return self._validator.judge([*map(ConfigRow.of, self._specs), *rows])

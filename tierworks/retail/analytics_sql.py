@@ -45,5 +45,6 @@ reached AS (
     UNION
     SELECT origin, linked_id FROM reached JOIN links USING (cst_id) WHERE linked_id > origin
 )
-SELECT cst_id, min(origin) AS group_id, count(*) OVER (PARTITION BY min(origin)) AS group_size FROM reached GROUP BY cst_id
+SELECT cst_id, min(origin) AS group_id, count(*) OVER (PARTITION BY min(origin)) AS group_size
+FROM reached GROUP BY cst_id
 """

@@ -50,6 +50,11 @@ def loaded_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.loaded_files(_deliveries(spark, data_dir), ["table_name"])
 
 
+def load_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how long each feed's files take from being written to being loaded: how long its figures can still move."""
+    return audit.load_delays(_deliveries(spark, data_dir), ["table_name"])
+
+
 def sales_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the order lines that came more than once with one file time, where only the tie rule decides the winner."""
     keys = LATEST_SALES.keys

@@ -37,11 +37,21 @@ WITH files AS (
 )
 SELECT *, EXISTS (
     SELECT 1 FROM files AS other
-    WHERE other.table_name = files.table_name AND other.file_time > files.file_time AND other.loaded_at < files.loaded_at
+    WHERE other.table_name = files.table_name
+      AND other.file_time > files.file_time AND other.loaded_at < files.loaded_at
 ) AS is_late
 FROM files
 """
 
+LOAD_DELAYS = f"""
+SELECT table_name,
+       CASE WHEN waited < 1 THEN 0 WHEN waited < 7 THEN 1 WHEN waited < 30 THEN 7 WHEN waited < 365 THEN 30
+            ELSE 365 END AS from_days,
+       count(DISTINCT file_path) AS file_count, count(*) AS row_count, greatest(max(waited), 0) AS longest_days
+FROM (SELECT *, (epoch_us(ingest_timestamp) - epoch_us(_metadata_time)) // 86400000000 AS waited FROM ({_DELIVERIES}))
+GROUP BY table_name, from_days
+"""
+
 SALES_KEY_CONFLICTS = f"""
 SELECT {SALES_KEY}, _metadata_time, count(*) AS row_count, count(DISTINCT row({SALES_VALUES})) AS variant_count,
        variant_count > 1 AS is_conflict

@@ -20,7 +20,7 @@ from tierworks.storage.catalog import Catalog
 from tierworks.streaming.bronze import BronzeFlow
 
 _FILE_PATH = f"{SOURCE_METADATA}.file_path"
-_FILE_REPORT_SCHEMA = "target_table string, file_path string, kept_rows bigint, dropped_rows bigint, rescued_rows bigint"
+_FILE_REPORT_SCHEMA = "target_table string, file_path string, kept_rows long, dropped_rows long, rescued_rows long"
 _STORED_COLUMNS_SCHEMA = "source_path string, file_format string, position int, column_name string, data_type string"
 
 

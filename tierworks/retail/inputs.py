@@ -43,7 +43,8 @@ def bronze_log(spark: SparkSession, data_dir: str, name: str) -> ExternalTable |
     short_name = name.rsplit(".", 1)[-1]
     if short_name not in BRONZE_LOGS:
         return None
-    return ExternalTable(spark, f"{data_dir}/{short_name}.parquet", f"{BRONZE_LOGS[short_name]}, {BRONZE_SYSTEM_SCHEMA}")
+    columns = f"{BRONZE_LOGS[short_name]}, {BRONZE_SYSTEM_SCHEMA}"
+    return ExternalTable(spark, f"{data_dir}/{short_name}.parquet", columns)
 
 
 def bronze_logs(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:

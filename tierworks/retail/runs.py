@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import json
 from dataclasses import replace
 from functools import partial
 
@@ -12,19 +11,12 @@ from pyspark.sql import functions as F
 from tierworks.config.rows import TARGET_NAME
 from tierworks.config.specs import BRONZE, GOLD, SILVER
 from tierworks.config.store import ConfigStore, read_configs
-from tierworks.functions.parsing import iso_date, literal, plain_decimal, whole_number
+from tierworks.functions.parsing import iso_date, plain_decimal, whole_number
 from tierworks.plans.warehouse import Update, Warehouse
 from tierworks.retail.feeds import CUSTOMER_FEED, ERP_FEED
 from tierworks.retail.gold_tables import CUSTOMER_NAME, DIM_CUSTOMERS, business_columns, unchanged
-from tierworks.retail.inputs import (
-    BUSINESS_YEAR_STARTS,
-    CURRENT_YEAR_START,
-    bronze_log,
-    drop_zone,
-    periods,
-    replay_loads,
-)
-from tierworks.retail.silver_tables import CUSTOMER_HISTORY, ERP_HISTORY, LATEST_PRODUCTS
+from tierworks.retail.inputs import BUSINESS_YEAR_STARTS, bronze_log, drop_zone, periods
+from tierworks.retail.silver_tables import CUSTOMER_HISTORY, ERP_HISTORY
 from tierworks.runtime import union_all
 from tierworks.sources.archive import delivered_to
 from tierworks.storage.catalog import Catalog
@@ -104,32 +96,6 @@ def onboard_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
     return business_columns(warehouse.catalog[_RECEIPTS[GOLD]].read())
 
 
-def products_across_config_change(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the latest products over two runs, between which the config starts to put categories in upper case.
-
-    The resumed stream applies the new transformation to new rows only. ``run_number`` tells which run staged a row.
-    """
-    spec = LATEST_PRODUCTS
-    catalog = Catalog.scratch(spark)
-    bronze = catalog[spec.source]
-    warehouse = Warehouse(catalog, external={spec.source: bronze}.get)
-    warehouse.configs.register(
-        SILVER,
-        source_bronze_table=spec.source,
-        target_silver_table=spec.target,
-        staging_table_name=spec.staging,
-        cdc_keys=list(spec.keys),
-        transformations={"run_number": "1"},
-    )
-    for number in replay_loads(bronze_log(spark, data_dir, spec.source).read(), bronze, [CURRENT_YEAR_START]):
-        if number > 1:
-            changed = json.dumps({"category": "upper(trim(category))", "run_number": str(number)})
-            is_products = f"target_silver_table = {literal(spec.target)}"
-            warehouse.configs.update(SILVER, is_products, {"transformations": literal(changed)})
-        warehouse.update().require_success()
-    return business_columns(catalog[spec.target].read())
-
-
 def _register_receipts(configs: ConfigStore) -> None:
     configs.register(
         BRONZE,
@@ -157,7 +123,11 @@ def _register_receipts(configs: ConfigStore) -> None:
         description="Paid store receipts of known customers",
         source_tables=[_RECEIPTS[SILVER], DIM_CUSTOMERS.target],
         join_config={"using": ["customer_id"]},
-        column_selections={**unchanged("sale_id", "sale_date"), "customer_name": CUSTOMER_NAME, "total_amount": "amount"},
+        column_selections={
+            **unchanged("sale_id", "sale_date"),
+            "customer_name": CUSTOMER_NAME,
+            "total_amount": "amount",
+        },
         data_quality_checks=[{"name": "valid_amount", "condition": "total_amount > 0"}],
     )
 

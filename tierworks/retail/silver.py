@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,10 +22,12 @@ from tierworks.retail.silver_tables import (
     LATEST_PRODUCTS,
     LATEST_SALES,
     LATEST_WEB_ORDERS,
+    LEFT_IN_BRONZE,
     SALES_COLUMNS,
 )
 from tierworks.storage import dml
 from tierworks.storage.catalog import Catalog
+from tierworks.storage.table import Table
 from tierworks.streaming.consumers import maintain_totals
 from tierworks.streaming.silver import SilverFlow
 
@@ -71,17 +74,15 @@ def latest_valid_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def deduplicated_sales_staging(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stage each sales line once per file time. There is no watermark, so copies are found however far apart they come."""
+    """Stage each sales line once per file time. With no watermark, copies are found however far apart they come."""
     return _stage(spark, data_dir, replace(LATEST_SALES, deduplicate_staging=True)).select(*SALES_COLUMNS, FILE_TIME)
 
 
 def tracked_customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep, load by load, a history that opens a version only when last name or marital status changes."""
     spec = replace(CUSTOMER_HISTORY, track_columns=("cst_lastname", "cst_marital_status"))
-    catalog = Catalog.scratch(spark)
-    for _ in replay_loads(bronze_log(spark, data_dir, spec.source).read(), catalog[spec.source]):
-        SilverFlow(catalog, spec).run(catalog[spec.source].stream())
-    return catalog[spec.target].read().select(*spec.keys, *spec.track_columns, START_AT, END_AT)
+    *_, history = _run_load_by_load(Catalog.scratch(spark), data_dir, spec)
+    return history.read().select(*spec.keys, *spec.track_columns, START_AT, END_AT)
 
 
 def daily_sales_from_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,12 +90,10 @@ def daily_sales_from_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A correction takes its line's old values out again, also from another day.
     """
-    spec = LATEST_SALES
     catalog = Catalog.scratch(spark)
     totals = catalog["daily_sales"]
     sums = {"line_count": "1", "total_sales": "sls_sales", "total_quantity": "sls_quantity"}
-    for _ in replay_loads(bronze_log(spark, data_dir, spec.source).read(), catalog[spec.source]):
-        sales = SilverFlow(catalog, spec).run(catalog[spec.source].stream())
+    for sales in _run_load_by_load(catalog, data_dir, LATEST_SALES):
         maintain_totals(sales, totals, {"order_date": "sls_order_dt"}, sums)
     return totals.read().where("order_date IS NOT NULL").withColumn("total_sales", F.expr(money("total_sales")))
 
@@ -120,3 +119,10 @@ def _stage(spark: SparkSession, data_dir: str, spec: SilverSpec) -> DataFrame:
 def _run(spark: SparkSession, data_dir: str, spec: SilverSpec) -> DataFrame:
     target = SilverFlow(Catalog.scratch(spark), spec).run(bronze_log(spark, data_dir, spec.source).stream())
     return business_columns(target.read())
+
+
+def _run_load_by_load(catalog: Catalog, data_dir: str, spec: SilverSpec) -> Iterator[Table]:
+    """Resume one stream after each business year's rows have reached bronze, and yield the target each time."""
+    bronze = catalog[spec.source]
+    for _ in replay_loads(bronze_log(catalog.spark, data_dir, spec.source).read().drop(*LEFT_IN_BRONZE), bronze):
+        yield SilverFlow(catalog, spec).run(bronze.stream())

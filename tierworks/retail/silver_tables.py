@@ -2,6 +2,7 @@
 
 from dataclasses import replace
 
+from tierworks.columns import RESCUED_DATA, SOURCE_METADATA
 from tierworks.config.specs import WARN, Rule, SilverSpec
 from tierworks.functions.parsing import iso_date, month_day_year, plain_decimal, spelled_out, whole_number
 from tierworks.retail.feeds import CUSTOMER_FEED, ERP_FEED, PRODUCT_FEED, SALES_FEED, WEB_ORDER_FEED
@@ -15,6 +16,9 @@ UNKNOWN_CODE = "Other"
 CUSTOMER_COLUMNS = (*CUSTOMER_FEED.columns, "cst_gender")
 SALES_COLUMNS = SALES_FEED.columns
 
+# These are wider than the records that they describe, and only audits of the bronze logs ask for them.
+LEFT_IN_BRONZE = (RESCUED_DATA, SOURCE_METADATA)
+
 CUSTOMER_HISTORY = SilverSpec(
     source=CUSTOMER_FEED.target,
     target="dwh.silver.crm_customer",
@@ -28,6 +32,7 @@ CUSTOMER_HISTORY = SilverSpec(
         "cst_create_date": month_day_year("cst_create_date"),
         "cst_gender": spelled_out("cst_gndr", GENDERS, UNKNOWN_CODE),
     },
+    drop_columns=LEFT_IN_BRONZE,
     rules=(Rule.not_null("valid_id", ["cst_id"]), Rule("valid_date", "cst_create_date >= DATE '2025-01-01'", WARN)),
 )
 
@@ -50,6 +55,7 @@ LATEST_CUSTOMERS = SilverSpec(
         "is_married": "marital_status <=> 'Married'",
         "customer_age_years": f"year({TODAY}) - year(created_date)",
     },
+    drop_columns=LEFT_IN_BRONZE,
 )
 
 ERP_HISTORY = SilverSpec(
@@ -60,7 +66,7 @@ ERP_HISTORY = SilverSpec(
     scd_type=2,
     renames={"CID": "cid", "GEN": "gender"},
     transformations={"birthday": iso_date("bdate"), "cid_no": "substring(cid, 4)"},
-    drop_columns=("bdate",),
+    drop_columns=("bdate", *LEFT_IN_BRONZE),
 )
 
 LATEST_SALES = SilverSpec(
@@ -73,6 +79,7 @@ LATEST_SALES = SilverSpec(
         "sls_sales": plain_decimal("sls_sales"),
         "sls_quantity": whole_number("sls_quantity"),
     },
+    drop_columns=LEFT_IN_BRONZE,
 )
 
 SALES_HISTORY = replace(LATEST_SALES, target="dwh.silver.crm_sale_versions", staging="", scd_type=2)
@@ -88,6 +95,7 @@ LATEST_WEB_ORDERS = SilverSpec(
         "revenue": "CAST(amount AS DOUBLE)",
         "order_date": iso_date("left(trim(sls_create_date), 10)"),
     },
+    drop_columns=LEFT_IN_BRONZE,
 )
 
 LATEST_PRODUCTS = SilverSpec(
@@ -95,6 +103,7 @@ LATEST_PRODUCTS = SilverSpec(
     target="dwh.silver.products",
     staging="products_silver_staging",
     keys=("product_id",),
+    drop_columns=LEFT_IN_BRONZE,
 )
 
 # The typed price is a column of its own, so that ties are still decided by the raw text.
@@ -104,5 +113,6 @@ PRICE_HISTORY = SilverSpec(
     keys=("product_id",),
     scd_type=2,
     transformations={"list_price": plain_decimal("unit_price")},
+    drop_columns=LEFT_IN_BRONZE,
     track_columns=("list_price",),
 )

@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierworks.columns import FILE_TIME
+from tierworks.columns import FILE_TIME, without
 from tierworks.config.rows import TARGET_NAME
 from tierworks.config.specs import BRONZE, GOLD, SILVER
 from tierworks.config.store import ConfigStore, active_listing, read_configs
 from tierworks.functions.parsing import literal
+from tierworks.plans.batch import TableSpec
 from tierworks.plans.lineage import lineage_closure
 from tierworks.retail.gold_tables import DIM_CUSTOMERS, DIM_PRODUCTS, SALES_SUMMARY, business_columns, star_schema
 from tierworks.retail.inputs import TODAY, bronze_log, earlier_and_current_year
@@ -85,16 +86,16 @@ def describe_customer_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     staged = model.staged(CUSTOMER_HISTORY).select(*CUSTOMER_COLUMNS, FILE_TIME)
     catalog[CUSTOMER_HISTORY.staging].replace(staged, comment="Cleansed CRM rows", properties=layer_properties(SILVER))
 
-    def publish(spec) -> None:
+    def publish(spec: TableSpec) -> None:
         table = catalog[spec.target.rsplit(".", 1)[-1]]
         rows = business_columns(model.rows(spec))
         table.replace(rows, comment=spec.description, properties=layer_properties(spec.layer))
 
     concurrently(spark, publish, (CUSTOMER_HISTORY, ERP_HISTORY, DIM_CUSTOMERS))
     is_staging = F.col("table_name").isin(catalog.names("*_silver_staging")).alias("is_staging")
-    return catalog.describe().select(
-        "table_name", "position", "column_name", "data_type", "layer", is_staging, "row_count", "file_count", "size_bytes"
-    )
+    storage = ("row_count", "file_count", "size_bytes")
+    described = catalog.describe()
+    return described.select(*without(described.columns, storage), is_staging, *storage)
 
 
 def reject_implausible_dates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,8 @@ FROM (
     UNION ALL
     SELECT 2, 'silver', config_id, target_silver_table, 'scd' || ifnull(scd_type, 1) FROM silver_config WHERE is_active
     UNION ALL
-    SELECT 3, 'gold', config_id, target_gold_table, ifnull(table_type, 'MATERIALIZED_VIEW') FROM gold_config WHERE is_active
+    SELECT 3, 'gold', config_id, target_gold_table, ifnull(table_type, 'MATERIALIZED_VIEW')
+    FROM gold_config WHERE is_active
 )
 ORDER BY layer_number, target_table NULLS FIRST
 """
@@ -63,7 +64,8 @@ FROM silver_config WHERE staging_table_name IS DISTINCT FROM 'ledger_silver_stag
 
 RETIRE_MARTS = """
 SELECT config_id, target_gold_table,
-       CASE WHEN target_gold_table IN ('gold_sales_summary', 'gold_large_lines') THEN false ELSE is_active END AS is_active,
+       CASE WHEN target_gold_table IN ('gold_sales_summary', 'gold_large_lines') THEN false
+            ELSE is_active END AS is_active,
        target_gold_table IS NOT DISTINCT FROM 'gold_dim_products' AS table_exists
 FROM gold_config
 """

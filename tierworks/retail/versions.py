@@ -7,13 +7,21 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierworks.columns import END_AT, FILE_TIME, INGESTED_AT, SEQUENCE, START_AT
+from tierworks.columns import END_AT, FILE_TIME, INGESTED_AT, SEQUENCE, START_AT, without
 from tierworks.config.specs import SilverSpec
 from tierworks.functions.calendar import utc_date, utc_midnight
 from tierworks.operators import audit, changes, scd
 from tierworks.operators.joins import as_of_join
 from tierworks.operators.marts import build_mart
-from tierworks.retail.gold_tables import DIM_CUSTOMERS, business_columns, money, star_schema
+from tierworks.retail.gold_tables import (
+    DIM_CUSTOMERS,
+    LINE_KEY,
+    ORDER_LINES,
+    business_columns,
+    money,
+    star_schema,
+    unchanged,
+)
 from tierworks.retail.inputs import CURRENT_YEAR_START, earlier_and_current_year, periods
 from tierworks.retail.silver_tables import (
     CUSTOMER_COLUMNS,
@@ -23,14 +31,14 @@ from tierworks.retail.silver_tables import (
     PRICE_HISTORY,
     SALES_HISTORY,
 )
-from tierworks.runtime import concurrently, materialize
-from tierworks.storage import dml
+from tierworks.runtime import concurrently, materialize, union_all
 from tierworks.storage.table import Table
-from tierworks.streaming.consumers import publish_changes, read_changes
 from tierworks.streaming.silver import SilverFlow
 
 AUDIT_INSTANT = utc_midnight("DATE '2025-01-01'")
 
+_CUSTOMER_VALUES = without(CUSTOMER_COLUMNS, CUSTOMER_HISTORY.keys)
+
 
 def price_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the list prices over time, with one version per real change of price."""
@@ -56,8 +64,24 @@ def order_line_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_version_churn(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, per customer, the versions that changed nothing, to see whether tracking fewer columns would pay."""
-    model, spec = star_schema(spark, data_dir), CUSTOMER_HISTORY
-    return audit.version_churn(model.staged(spec), model.rows(spec), spec.keys, CUSTOMER_COLUMNS)
+    staged = star_schema(spark, data_dir).staged(CUSTOMER_HISTORY)
+    return audit.version_churn(staged, CUSTOMER_HISTORY.keys, _CUSTOMER_VALUES)
+
+
+def customer_column_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, per customer column, the versions that changed it, to choose the columns that a history should track."""
+    staged = star_schema(spark, data_dir).staged(CUSTOMER_HISTORY)
+    return audit.column_changes(staged, CUSTOMER_HISTORY.keys, _CUSTOMER_VALUES)
+
+
+def history_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge this business year's loads into both customer histories, and check them for gaps and overlaps."""
+
+    def check(spec: SilverSpec) -> DataFrame:
+        history, _ = _merge_current_year(spark, data_dir, spec)
+        return audit.interval_faults(history.read(), spec.keys).select(F.lit(spec.target).alias("table_name"), "*")
+
+    return union_all(concurrently(spark, check, (CUSTOMER_HISTORY, ERP_HISTORY)))
 
 
 def past_customer_dimension(spark: SparkSession, data_dir: str, instant: str = AUDIT_INSTANT) -> DataFrame:
@@ -70,18 +94,21 @@ def past_customer_dimension(spark: SparkSession, data_dir: str, instant: str = A
 def sales_with_valid_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each order line the customer version and the list price that were valid when its order date began."""
     model = star_schema(spark, data_dir)
+    lines = model.rows(ORDER_LINES).select(*LINE_KEY, "order_date", "customer_id", "product_id")
+    customers = scd.version_starts(model.staged(CUSTOMER_HISTORY), CUSTOMER_HISTORY)
+    prices = scd.version_starts(model.staged(PRICE_HISTORY), PRICE_HISTORY)
     needed = (
-        (LATEST_SALES, ("sls_ord_num", "sls_line_item_id", "sls_order_dt", "sls_cust_id", "sls_prd_id")),
-        (CUSTOMER_HISTORY, ("cst_id", "cst_marital_status", START_AT, END_AT)),
-        (PRICE_HISTORY, ("product_id", "list_price", START_AT, END_AT)),
+        lines,
+        customers.select("cst_id", "cst_marital_status", START_AT),
+        prices.select("product_id", "list_price", START_AT),
     )
-    lines, customers, prices = concurrently(spark, lambda need: materialize(model.rows(need[0]).select(*need[1])), needed)
-    ordered_at = F.expr(utc_midnight("sls_order_dt"))
-    customer_columns = {"customer_version_start": START_AT, "marital_status": "cst_marital_status"}
-    lines = as_of_join(lines, customers, {"sls_cust_id": "cst_id"}, ordered_at, customer_columns)
-    lines = as_of_join(lines, prices, {"sls_prd_id": "product_id"}, ordered_at, {"list_price": "list_price"})
-    names = {"sls_ord_num": "sale_id", "sls_line_item_id": "line_item_id", "sls_order_dt": "order_date"}
-    return lines.drop("sls_cust_id", "sls_prd_id").withColumnsRenamed(names)
+    lines, customers, prices = concurrently(spark, materialize, needed)
+
+    ordered_at = F.expr(utc_midnight("order_date"))
+    of_customer = {"customer_version_start": START_AT, "marital_status": "cst_marital_status"}
+    lines = as_of_join(lines, customers, {"customer_id": "cst_id"}, ordered_at, of_customer).drop("customer_id")
+    priced = as_of_join(materialize(lines), prices, unchanged("product_id"), ordered_at, unchanged("list_price"))
+    return priced.drop("product_id")
 
 
 def merge_sales_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,14 +136,19 @@ def sales_by_month_folder(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read().groupBy(*month).agg(*totals)
 
 
-def sales_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish what happened to each sales line in two loads and in the clean-up of lines with quantity 0."""
-    model = star_schema(spark, data_dir)
-    flow = SilverFlow(model.catalog, LATEST_SALES)
-    for load in _yearly_loads(model.staged(LATEST_SALES)):
-        flow.merge(load)
-    dml.delete_where(flow.target, "sls_quantity = 0")
-    return read_changes(publish_changes(flow.target, LATEST_SALES.keys, model.catalog["crm_sale_changes"]))
+def restated_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the months, reported before this business year, whose lines or revenue its loads have changed."""
+    table, _ = _merge_current_year(spark, data_dir, LATEST_SALES)
+
+    def monthly(lines: DataFrame, state: str) -> DataFrame:
+        return lines.groupBy(F.trunc("sls_order_dt", "month").alias("order_month")).agg(
+            F.count("*").alias(f"{state}_lines"), F.expr(money("coalesce(sum(sls_sales), 0)")).alias(f"{state}_sales")
+        )
+
+    before, after = _last_two_states(table)
+    months = monthly(before, "reported").join(monthly(after, "current"), "order_month", "left").fillna(0)
+    differs = "reported_lines != current_lines OR reported_sales != current_sales"
+    return months.where("order_month IS NOT NULL").where(differs)
 
 
 def refresh_customer_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,16 +160,11 @@ def refresh_customer_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     return changes.refresh_status(*_last_two_states(table), ["customer_id"])
 
 
-def _yearly_loads(staged: DataFrame) -> list[DataFrame]:
-    """The staged business columns and file times of the earlier loads, and of this business year's."""
-    return [load.select(*business_columns(load).columns, FILE_TIME) for load in earlier_and_current_year(staged)]
-
-
 def _merge_current_year(spark: SparkSession, data_dir: str, spec: SilverSpec) -> tuple[Table, DataFrame]:
     """The target after it has taken the earlier loads and then this business year's as one batch, and that batch."""
     model = star_schema(spark, data_dir)
     flow = SilverFlow(model.catalog, spec)
-    earlier, current = _yearly_loads(model.staged(spec))
+    earlier, current = (load.drop(INGESTED_AT) for load in earlier_and_current_year(model.staged(spec)))
     flow.merge(earlier)
     return flow.merge(current), current
 

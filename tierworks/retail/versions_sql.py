@@ -23,7 +23,7 @@ _CUSTOMER_COLUMNS = f"cst_id, {CUSTOMER_VALUES}, cst_gender"
 _AUDIT_INSTANT = "TIMESTAMPTZ '2025-01-01 00:00:00+00'"
 
 
-def _over_earlier_loads(query: str, *tables: str) -> str:
+def over_earlier_loads(query: str, *tables: str) -> str:
     """The query as it would have run before the current business year's loads."""
     for table in tables:
         query = query.replace(f"FROM {table}", f"FROM (SELECT * FROM {table} WHERE {IS_EARLIER_LOAD})")
@@ -50,7 +50,9 @@ DAILY_CUSTOMER_VERSIONS = with_validity(
 
 CUSTOMER_VERSIONS_BY_LOAD = with_validity(
     greatest_rows(
-        f"{CLEANSED_CUSTOMERS} WHERE cst_id IS NOT NULL", "cst_id, ingest_timestamp", f"_metadata_time, {CUSTOMER_VALUES}"
+        f"{CLEANSED_CUSTOMERS} WHERE cst_id IS NOT NULL",
+        "cst_id, ingest_timestamp",
+        f"_metadata_time, {CUSTOMER_VALUES}",
     ),
     "cst_id",
     _CUSTOMER_COLUMNS,
@@ -73,6 +75,32 @@ JOIN (SELECT cst_id, count(*) AS delivered_rows FROM crm_customer GROUP BY cst_i
 GROUP BY cst_id, delivered_rows
 """
 
+_CHANGED_COLUMNS = " UNION ALL ".join(
+    f"""SELECT later.cst_id, later.__START_AT, '{name}' AS column_name,
+        later.{name} IS DISTINCT FROM earlier.{name} AS differs
+    FROM history AS later JOIN history AS earlier ON earlier.cst_id = later.cst_id
+        AND earlier.__END_AT = later.__START_AT"""
+    for name in f"{CUSTOMER_VALUES}, cst_gender".split(", ")
+)
+
+CUSTOMER_COLUMN_CHANGES = f"""
+WITH history AS ({CUSTOMER_HISTORY})
+SELECT column_name, count(*) AS later_versions, count(*) FILTER (WHERE differs) AS changed_versions,
+       count(*) FILTER (WHERE differs AND changes = 1) AS only_change_versions
+FROM (SELECT *, count_if(differs) OVER (PARTITION BY cst_id, __START_AT) AS changes FROM ({_CHANGED_COLUMNS}))
+GROUP BY column_name
+"""
+
+HISTORY_HEALTH = " UNION ALL ".join(
+    f"""SELECT '{table}' AS table_name, count(DISTINCT {key}) AS key_count, count(*) AS version_count,
+        CAST(0 AS BIGINT) AS gaps, gaps AS overlapping_versions, gaps AS empty_versions, gaps AS closed_last_versions
+    FROM (SELECT DISTINCT {key}, _metadata_time FROM {log} WHERE {key} IS NOT NULL)"""
+    for table, log, key in (
+        ("dwh.silver.crm_customer", "crm_customer", "cst_id"),
+        ("dwh.silver.erp_customers", "erp_customer", "cid"),
+    )
+)
+
 PAST_CUSTOMER_DIMENSION = dimension_of_versions(
     f"__START_AT <= {_AUDIT_INSTANT} AND coalesce(__END_AT > {_AUDIT_INSTANT}, true)"
 )
@@ -88,14 +116,16 @@ LEFT JOIN ({PRICE_HISTORY}) AS price ON product_id = sls_prd_id
 """
 
 _WINNING_SALES = greatest_rows(STAGED_SALES, SALES_KEY, f"_metadata_time, {SALES_VALUES}")
-_WINNING_STATES = f"SELECT *, CAST(json_array(_metadata_time, {SALES_VALUES}) AS VARCHAR) AS state FROM ({_WINNING_SALES})"
+_WINNING_STATES = f"""
+SELECT *, CAST(json_array(_metadata_time, {SALES_VALUES}) AS VARCHAR) AS state FROM ({_WINNING_SALES})
+"""
 
 MERGE_SALES_LOAD = f"""
 SELECT merged.* EXCLUDE (_metadata_time, state),
        CASE WHEN stored.state IS NULL THEN 'inserted' WHEN stored.state <> merged.state THEN 'updated'
             WHEN in_batch THEN 'ignored' ELSE 'untouched' END AS merge_action
 FROM ({_WINNING_STATES}) AS merged
-LEFT JOIN ({_over_earlier_loads(_WINNING_STATES, "crm_sales")}) AS stored USING ({SALES_KEY})
+LEFT JOIN ({over_earlier_loads(_WINNING_STATES, "crm_sales")}) AS stored USING ({SALES_KEY})
 LEFT JOIN (SELECT DISTINCT {SALES_KEY}, true AS in_batch FROM crm_sales WHERE NOT {IS_EARLIER_LOAD}) USING ({SALES_KEY})
 """
 
@@ -105,7 +135,7 @@ SELECT merged.*,
             WHEN stored.__END_AT IS NOT DISTINCT FROM merged.__END_AT THEN 'kept'
             WHEN stored.__END_AT IS NULL THEN 'closed' ELSE 'shortened' END AS merge_action
 FROM ({CUSTOMER_HISTORY}) AS merged
-LEFT JOIN ({_over_earlier_loads(CUSTOMER_HISTORY, "crm_customer")}) AS stored
+LEFT JOIN ({over_earlier_loads(CUSTOMER_HISTORY, "crm_customer")}) AS stored
        ON stored.cst_id = merged.cst_id AND stored.__START_AT = merged.__START_AT
 """
 
@@ -115,18 +145,21 @@ SELECT CAST(year(sls_order_dt) AS INTEGER) AS order_year, CAST(month(sls_order_d
 FROM ({LATEST_SALES}) GROUP BY ALL
 """
 
-SALES_CHANGE_FEED = f"""
-WITH first_load AS ({_over_earlier_loads(LATEST_SALES, "crm_sales")}), second_load AS ({LATEST_SALES}),
-arrived AS (SELECT * FROM second_load EXCEPT SELECT * FROM first_load)
-SELECT *, 'insert' AS _change_type, CAST(1 AS BIGINT) AS _commit_version FROM first_load
-UNION ALL SELECT *, 'insert', 2 FROM arrived ANTI JOIN first_load USING ({SALES_KEY})
-UNION ALL SELECT *, 'update_postimage', 2 FROM arrived SEMI JOIN first_load USING ({SALES_KEY})
-UNION ALL SELECT *, 'update_preimage', 2 FROM (SELECT * FROM first_load EXCEPT SELECT * FROM second_load)
-UNION ALL SELECT *, 'delete', 3 FROM second_load WHERE sls_quantity = 0
+_MONTHLY_SALES = f"""
+SELECT CAST(date_trunc('month', sls_order_dt) AS DATE) AS order_month, count(*) AS lines,
+       CAST(ifnull(sum(sls_sales), 0) AS DECIMAL(20,2)) AS sales
+FROM ({LATEST_SALES}) WHERE sls_order_dt IS NOT NULL GROUP BY order_month
+"""
+
+RESTATED_MONTHS = f"""
+WITH reported AS ({over_earlier_loads(_MONTHLY_SALES, "crm_sales")}), merged AS ({_MONTHLY_SALES})
+SELECT order_month, stale.lines AS reported_lines, stale.sales AS reported_sales,
+       ifnull(merged.lines, 0) AS current_lines, CAST(ifnull(merged.sales, 0) AS DECIMAL(20,2)) AS current_sales
+FROM (SELECT * FROM reported EXCEPT SELECT * FROM merged) AS stale LEFT JOIN merged USING (order_month)
 """
 
 REFRESH_CUSTOMER_DIMENSION = f"""
-WITH stale AS ({_over_earlier_loads(CUSTOMER_DIMENSION, "crm_customer", "erp_customer")}),
+WITH stale AS ({over_earlier_loads(CUSTOMER_DIMENSION, "crm_customer", "erp_customer")}),
 fresh AS ({CUSTOMER_DIMENSION}),
 different AS (SELECT * FROM fresh EXCEPT SELECT * FROM stale)
 SELECT *, 'new' AS refresh_status FROM different ANTI JOIN stale USING (customer_id)

@@ -23,15 +23,26 @@ ANY_FILE_AGE = {"maxFileAge": "36500d"}
 # Nobody learns the name of a new folder before its write has succeeded, so it needs no marker file.
 NO_SUCCESS_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 
+# For sessions that the library starts itself. No result depends on them.
+SESSION_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
+    # The default encoding keeps no statistics, so a condition on validity could not skip anything.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # An update runs many short streams. These two let them share generated code instead of compiling it anew.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Errors quote the SQL text at fault, so noting the Python line of every column would only slow planning.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session for the command line and for tests. The library itself works with any session."""
-    builder = SparkSession.builder.appName("tierworks").config(
-        map={"spark.ui.enabled": "false", "spark.sql.session.timeZone": "UTC", **(settings or {})}
-    )
+    builder = SparkSession.builder.appName("tierworks").config(map={**SESSION_SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 

@@ -57,7 +57,8 @@ class ArchivedDropZone(DropZone):
         files = self.archive.where(wanted & ~present).select(
             "file_path", F.unix_micros("file_modification_time"), F.col("file_content").cast("binary")
         )
-        files.mapInArrow(partial(_write_files, self.root), "file_path string").write.format("noop").mode("overwrite").save()
+        written = files.mapInArrow(partial(_write_files, self.root), "file_path string")
+        written.write.format("noop").mode("overwrite").save()
         self._arrived = present | wanted
         return self
 
@@ -65,12 +66,16 @@ class ArchivedDropZone(DropZone):
         """The restored files whose archived path starts with ``source_path``."""
         return f"{self.root}/{_escaped(source_path)}{'' if source_path.endswith('/') else '*'}"
 
+    def delivered_path(self, file: Column) -> Column:
+        """The path that a restored file has in the archive."""
+        restored = F.substring_index(file, f"/{self.root.rsplit('/', 1)[1]}/", -1)
+        # The path is escaped once as a file name and once more as part of a URI.
+        return F.url_decode(F.url_decode(F.substring_index(restored, "@", 1)))
+
     def describe(self, metadata: Column) -> Column:
         """The metadata of the file as it was first delivered."""
-        restored = F.substring_index(metadata["file_path"], f"/{self.root.rsplit('/', 1)[1]}/", -1)
-        # The path is escaped once as a file name and once more as part of a URI.
-        path = F.url_decode(F.url_decode(F.substring_index(restored, "@", 1)))
-        modified = F.timestamp_micros(F.substring_index(restored, "@", -1).cast("long"))
+        path = self.delivered_path(metadata["file_path"])
+        modified = F.timestamp_micros(F.substring_index(metadata["file_name"], "@", -1).cast("long"))
         return (
             metadata.withField("file_path", path)
             .withField("file_name", F.substring_index(path, "/", -1))
@@ -93,10 +98,16 @@ def _escaped(path: str) -> str:
     return f"/{quote(path)}".replace("/.", "/%2E").replace("/_", "/%5F").replace("//", "/%2F")[1:]
 
 
+def _file_system(root: str) -> tuple[fs.FileSystem, str]:
+    """Arrow's file system and path for a folder that is spelled Hadoop's way."""
+    if urlsplit(root).scheme in ("", "file"):
+        return fs.LocalFileSystem(), os.path.normpath(root.removeprefix("file:"))
+    return fs.FileSystem.from_uri(root.replace("s3a://", "s3://", 1))
+
+
 def _write_files(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Write each file under a hidden name and then move it into place, so that a retried task does no harm."""
-    is_mounted = urlsplit(root).scheme in ("", "file")
-    system, folder = (fs.LocalFileSystem(), urlsplit(root).path) if is_mounted else fs.FileSystem.from_uri(root)
+    system, folder = _file_system(root)
     for batch in batches:
         for path, micros, content in zip(*batch.columns):
             target = f"{folder}/{_escaped(path.as_py())}@{micros.as_py()}"
@@ -104,7 +115,7 @@ def _write_files(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Re
             system.create_dir(os.path.dirname(target))
             with system.open_output_stream(draft, compression=None) as stream:
                 stream.write(content.as_buffer())
-            if is_mounted:
+            if isinstance(system, fs.LocalFileSystem):
                 os.utime(draft, ns=(micros.as_py() * 1000,) * 2)
             system.move(draft, target)
         yield batch.select(["file_path"])

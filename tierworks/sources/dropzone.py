@@ -29,12 +29,8 @@ def numbered_lines(text: DataFrame) -> DataFrame:
     Large files are read in blocks by different tasks. ``position`` orders the lines of a file across its blocks, and
     is the same each time that the same scan is evaluated.
     """
-    position = F.struct(F.col("metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("row"))
-    return non_blank_lines(
-        text.select(
-            F.col("metadata.file_path").alias("file"), position.alias("position"), F.col("value").alias("line"), "metadata"
-        )
-    )
+    position = "struct(metadata.file_block_start AS block, monotonically_increasing_id() AS row) AS position"
+    return non_blank_lines(text.selectExpr("metadata.file_path AS file", position, "value AS line", "metadata"))
 
 
 class DropZone:
@@ -51,7 +47,11 @@ class DropZone:
     def has_folder(self, source_path: str) -> bool:
         """Whether anything was ever delivered to a feed."""
         location = self.location(source_path)
-        return bool(Files(self.spark, location).glob(location))
+        return Files(self.spark, location).has_match(location)
+
+    def delivered_path(self, file: Column) -> Column:
+        """The path to record for a file, from the one that it was read at."""
+        return file
 
     def describe(self, metadata: Column) -> Column:
         """The file metadata to store with a record, from that of the file it was read from."""
@@ -71,7 +71,7 @@ class DropZone:
         """The first files of a feed. A folder does not record arrivals, so modification time stands in for them."""
         if not self.has_folder(source_path):
             return []
-        files = self.spark.read.format("binaryFile").option("recursiveFileLookup", True).load(self.location(source_path))
+        files = self.spark.read.load(self.location(source_path), "binaryFile", recursiveFileLookup=True)
         earliest = files.select("modificationTime", "path").orderBy("modificationTime", "path")
         return [row.path for row in earliest.take(count)]
 

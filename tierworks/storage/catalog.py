@@ -48,8 +48,7 @@ class Catalog:
 
     def names(self, pattern: str = "*") -> list[str]:
         """The existing tables whose names match a pattern with ``*`` and ``?``, sorted."""
-        folders = Files(self.spark, self.root).glob(f"{self.root}/tables/*")
-        names = (unquote(folder.rsplit("/", 1)[1]) for folder in folders)
+        names = map(unquote, Files(self.spark, self.root).names_in(f"{self.root}/tables"))
         return sorted(name for name in names if fnmatchcase(name, pattern) and self[name].exists())
 
     def details(self, pattern: str = "*") -> DataFrame:
@@ -70,7 +69,7 @@ class Catalog:
     def rule_history(self) -> DataFrame:
         """Passed and failed rows per table, commit and rule. The counts are stored with the rows that they describe."""
         pattern = f"{self.root}/tables/*/_commit=*/commit.json"
-        has_tables = Files(self.spark, self.root).glob(f"{self.root}/tables/*/_commit=0")
+        has_tables = Files(self.spark, self.root).has_match(f"{self.root}/tables/*/_commit=0")
         commits = self.spark.read.schema(_RULE_COUNTS_SCHEMA).json([pattern] if has_tables else [])
         # The folder's name is escaped once as a folder name and once more as part of a URI.
         name = F.url_decode(F.url_decode(F.split_part("_metadata.file_path", F.lit("/"), F.lit(-3))))
@@ -81,12 +80,13 @@ class Catalog:
     def sql(self, query: str) -> DataFrame:
         """Run Spark SQL over the tables as they are now. A name with dots goes in backticks as a whole."""
         for name in self.names():
-            self[name].read().createOrReplaceTempView(quoted(name))
+            if name.lower() in query.lower():
+                self[name].read().createOrReplaceTempView(quoted(name))
         return self.spark.sql(query)
 
 
 def _detail(table: Table) -> tuple:
-    commit, files = table.latest(), table.data_files()
+    commit = table.current()
     return (
         table.name,
         commit.properties.get("layer"),
@@ -95,6 +95,6 @@ def _detail(table: Table) -> tuple:
         list(commit.partition_by),
         [(field.name, field.dataType.simpleString()) for field in table.schema],
         commit.version,
-        len(files),
-        sum(files.values()),
+        commit.file_count,
+        commit.size_bytes,
     )

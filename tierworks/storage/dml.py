@@ -46,8 +46,8 @@ def insert(table: Table, rows: DataFrame, order_by: Sequence[str] = (), unless_p
         rows = with_running_columns(rows, [], order_by or rows.columns, {identity: position()})
         rows = rows.withColumn(identity, column(identity) + greatest)
     defaults = {name: commit.properties.get(DEFAULT_PROPERTY.format(column=name), "NULL") for name in omitted}
-    values = {field.name: F.expr(defaults.get(field.name, quoted(field.name))).cast(field.dataType) for field in stored.schema}
-    table.append(rows.select(*(value.alias(name) for name, value in values.items())))
+    completed = rows.withColumns({name: F.expr(default) for name, default in defaults.items()})
+    table.append(completed.select(*(column(field.name).cast(field.dataType) for field in stored.schema)))
 
 
 def update_where(table: Table, condition: str, assignments: Mapping[str, str]) -> None:
@@ -57,13 +57,15 @@ def update_where(table: Table, condition: str, assignments: Mapping[str, str]) -
         name: F.when(F.expr(condition), F.expr(value).cast(schema[name].dataType)).otherwise(column(name))
         for name, value in zip(resolve(assignments, schema.names), assignments.values(), strict=True)
     }
-    table.rewrite("update", _unless_small(table, lambda rows: rows.where(condition)), lambda rows: rows.withColumns(updates))
+    find = _unless_small(table, lambda rows: rows.where(condition))
+    table.rewrite("update", find, lambda rows: rows.withColumns(updates))
 
 
 def delete_where(table: Table, condition: str) -> None:
     """Delete the rows that meet a condition. Rows for which it is null stay."""
     stays = ~F.expr(condition).eqNullSafe(True)
-    table.rewrite("delete", _unless_small(table, lambda rows: rows.where(condition)), lambda rows: rows.where(stays))
+    find = _unless_small(table, lambda rows: rows.where(condition))
+    table.rewrite("delete", find, lambda rows: rows.where(stays))
 
 
 def merge(
@@ -114,7 +116,7 @@ def compact(table: Table, cluster_by: Sequence[str] = ()) -> None:
 
 def _is_small(table: Table) -> bool:
     limit = int(table.spark.conf.get(SMALL_TABLE_BYTES_SETTING, str(DEFAULT_SMALL_TABLE_BYTES)))
-    return sum(table.latest().paths.values()) <= limit
+    return table.current().size_bytes <= limit
 
 
 def _unless_small(table: Table, find: Transform) -> Transform | None:

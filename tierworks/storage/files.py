@@ -23,22 +23,25 @@ class Files:
     """The file system that holds a given path."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._jvm = spark._jvm
-        self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._system = self._path(path).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self, path: str) -> bool:
         """Whether there is a file or folder at the path."""
         return self._system.exists(self._path(path))
 
-    def glob(self, pattern: str) -> dict[str, int]:
-        """The paths that match a pattern, with their sizes in bytes."""
-        matches = self._system.globStatus(self._path(pattern)) or ()
-        return {status.getPath().toString(): status.getLen() for status in matches}
+    def has_match(self, pattern: str) -> bool:
+        """Whether any path matches a pattern."""
+        return bool(self._system.globStatus(self._path(pattern)))
 
-    def size(self, folder: str) -> int:
-        """The bytes of all files below a folder."""
-        return self._system.getContentSummary(self._path(folder)).getLength()
+    def names_in(self, folder: str) -> list[str]:
+        """The names of what lies directly in a folder; none if there is no such folder."""
+        return [status.getPath().getName() for status in self._system.globStatus(self._path(f"{folder}/*")) or ()]
+
+    def measure(self, folder: str) -> tuple[int, int]:
+        """The number and the bytes of all files below a folder."""
+        summary = self._system.getContentSummary(self._path(folder))
+        return summary.getFileCount(), summary.getLength()
 
     def read_text(self, path: str) -> str:
         """The content of a small UTF-8 file."""

@@ -3,7 +3,7 @@
 Spark cannot safely replace Parquet files in place, so no write here touches an existing file. Spark writes into a
 draft folder, and one rename publishes it as the next numbered commit::
 
-    <table>/_commit=3/commit.json                     schema, properties, rule counts, the paths in use
+    <table>/_commit=3/commit.json                     schema, properties, rule counts, the folders in use
     <table>/_commit=3/_change=append/part-*.parquet   new rows, which streams pick up
     <table>/_commit=4/_change=rewrite/part-*.parquet  replacements for older files, which streams skip
 
@@ -12,78 +12,38 @@ Like Spark's streaming checkpoints, this needs a file system that renames folder
 
 from __future__ import annotations
 
-import json
 import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
-from dataclasses import asdict, dataclass, field, replace
+from dataclasses import replace
 from datetime import UTC, datetime
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StructType
 
-from tierworks.columns import SEQUENCE, quoted, resolve
+from tierworks.columns import SEQUENCE, quoted, require_unique
 from tierworks.config.specs import Rule
-from tierworks.errors import ConcurrentWrite, ConfigError, MissingTable, RuleViolation
-from tierworks.operators.expectations import CheckedRows, RuleResult, Tally
+from tierworks.errors import ConcurrentWrite, MissingTable, RuleViolation
+from tierworks.functions.parsing import literal
+from tierworks.operators.expectations import CheckedRows, Tally
 from tierworks.runtime import ANY_FILE_AGE, NO_SUCCESS_MARKER
 from tierworks.storage import partitioning
+from tierworks.storage.commits import Commit, Folder
 from tierworks.storage.files import Files
 
-_APPENDED, _REWRITTEN = "_change=append", "_change=rewrite"
-_FILE = "__file"
+# A table keeps track of at most this many replaced files. A change that would exceed it rewrites the whole table.
+MAX_REPLACED_FILES = 100_000
 
-Transform = Callable[[DataFrame], DataFrame]
+_FOLDER_COLUMNS = ("_commit", "_change")
+_APPENDED, _REWRITTEN = "_change=append", "_change=rewrite"
 
+# Where a row is stored, relative to its table. Spark applies conditions on these before it opens any file.
+_METADATA = "__metadata"
+_FILE = f"concat('_commit=', substring_index({_METADATA}.file_path, '/_commit=', -1))"
+_FOLDER = f"substring_index({_FILE}, '/', 2)"
 
-@dataclass(frozen=True)
-class Commit:
-    """The state of a table after one write.
-
-    Attributes:
-        created_in: version that created the table; None before that and after a drop.
-        paths: the folders and files that hold the rows, relative to the table, with their sizes in bytes.
-        progress: how far the table has consumed its source, as a batch id or as a version of that source.
-        rule_results: how the rows of this write fared.
-    """
-
-    version: int = -1
-    operation: str = ""
-    committed_at: str = ""
-    created_in: int | None = None
-    schema: StructType = field(default_factory=StructType)
-    partition_by: Sequence[str] = ()
-    comment: str | None = None
-    properties: Mapping[str, str] = field(default_factory=dict)
-    paths: Mapping[str, int] = field(default_factory=dict)
-    progress: int = -1
-    kept_rows: int | None = None
-    rule_results: Sequence[RuleResult] = ()
-
-    def to_json(self) -> str:
-        """The commit as one line of JSON."""
-        return json.dumps({**vars(self), "schema": self.schema.jsonValue()}, default=asdict)
-
-    @classmethod
-    def from_json(cls, text: str) -> Commit:
-        """The commit that ``to_json`` wrote."""
-        fields = json.loads(text)
-        fields["schema"] = StructType.fromJson(fields["schema"])
-        fields["rule_results"] = [RuleResult(**result) for result in fields["rule_results"]]
-        return cls(**fields)
-
-    def followed_by(self, operation: str, progress: int | None = None, **changes: object) -> Commit:
-        """The next commit, as far as it is known before its rows are written."""
-        return replace(
-            self,
-            version=self.version + 1,
-            operation=operation,
-            progress=self.progress if progress is None else progress,
-            kept_rows=None,
-            rule_results=(),
-            **changes,
-        )
+Transform = Callable[[DataFrame], DataFrame]
 
 
 class Table:
@@ -108,6 +68,13 @@ class Table:
         self._known = commit = self.commit(version)
         return commit
 
+    def current(self) -> Commit:
+        """The newest commit of a table that must exist."""
+        commit = self.latest()
+        if commit.created_in is None:
+            raise MissingTable(f"there is no table {self.name}")
+        return commit
+
     def commit(self, version: int) -> Commit:
         """The commit of a version; version -1 is the time before the first."""
         known = self._known
@@ -124,37 +91,22 @@ class Table:
     @property
     def schema(self) -> StructType:
         """The columns that readers see."""
-        return StructType([column for column in self._current().schema if column.name != SEQUENCE])
+        return StructType([column for column in self.current().schema if column.name != SEQUENCE])
 
     @property
     def checkpoint_folder(self) -> str:
         """Where the stream that feeds the table keeps its progress. A table created anew starts its stream anew."""
-        return f"{self.folder}/_checkpoints/{self._current().created_in}"
-
-    def data_files(self) -> dict[str, int]:
-        """The files that hold the rows, with their sizes in bytes."""
-        commit = self._current()
-        return self._list_files(commit, commit.paths)
-
-    def unused_files(self, since_version: int) -> list[str]:
-        """The data files that no version from the given one on needs. Removing them is left to the table's owner."""
-        oldest_kept = self.commit(since_version)
-        needed = self._list_files(oldest_kept, oldest_kept.paths)
-        written = (
-            self._list_files(commit, [path for path in commit.paths if path.startswith(f"_commit={commit.version}/")])
-            for commit in map(self.commit, range(since_version))
-        )
-        return sorted(f"{self.folder}/{file}" for files in written for file in files if file not in needed)
+        return f"{self.folder}/_checkpoints/{self.current().created_in}"
 
     def read(self, version: int | None = None, with_sequence: bool = False) -> DataFrame:
         """The rows now, or after an earlier commit. Later writes do not affect the result."""
-        commit = self._current() if version is None else self.commit(version)
-        rows = self._scan(commit, commit.paths)
+        commit = self.current() if version is None else self.commit(version)
+        rows = self._rows(commit, commit.folders)
         return rows if with_sequence else rows.drop(SEQUENCE)
 
     def stream(self) -> DataFrame:
         """Every appended row, once. Deletes, updates and compaction neither reach the stream nor disturb it."""
-        commit = self._current()
+        commit = self.current()
         schema = partitioning.file_schema(commit.schema, commit.partition_by).add("_commit", "long")
         rows = (
             self.spark.readStream.schema(schema)
@@ -162,7 +114,7 @@ class Table:
             .parquet(f"{self.folder}/_commit=*/{_APPENDED}")
             .where(F.col("_commit") >= commit.created_in)
         )
-        return partitioning.from_folders(rows, commit.partition_by).select(*map(quoted, commit.schema.names))
+        return partitioning.from_folders(rows, commit.partition_by).selectExpr(*map(quoted, commit.schema.names))
 
     def rows_added(self, old_version: int, new_version: int) -> DataFrame:
         """The rows of the files that entered the table between two versions. Files that stayed are not read.
@@ -170,13 +122,19 @@ class Table:
         A row that was only copied to a new file is among both the added and the removed rows.
         """
         old, new = self.commit(old_version), self.commit(new_version)
-        return self._scan(new, self._paths_only_in(new, old)).drop(SEQUENCE)
+        return self._rows(new, new.folders.keys() - old.folders.keys()).drop(SEQUENCE)
 
     def rows_removed(self, old_version: int, new_version: int) -> DataFrame:
-        """The rows of the files that left the table between two versions."""
+        """The rows of the files that left the table between two versions, in the columns of the later one."""
         old, new = self.commit(old_version), self.commit(new_version)
-        as_laid_out_before = replace(new, partition_by=old.partition_by)
-        return self._scan(as_laid_out_before, self._paths_only_in(old, new)).drop(SEQUENCE)
+        return self._rows_given_up(replace(old, schema=new.schema), new).drop(SEQUENCE)
+
+    def unused_paths(self, since_version: int) -> list[str]:
+        """The folders and files that no version from the given one on needs. Removing them is left to the owner."""
+        oldest_kept = self.commit(since_version)
+        written = {folder for version in range(since_version) for folder in self.commit(version).folders}
+        unused = [*(written - oldest_kept.folders.keys()), *map(unquote, oldest_kept.replaced_files)]
+        return sorted(f"{self.folder}/{path}" for path in unused)
 
     def create(
         self,
@@ -190,7 +148,7 @@ class Table:
         latest = self.latest()
         if or_replace or latest.created_in is None:
             columns = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-            self._publish(_redefined(latest, "create", columns, partition_by, comment, properties))
+            self._publish(latest.started_anew("create", columns, partition_by, comment, properties))
         return self
 
     def replace(
@@ -202,13 +160,13 @@ class Table:
         properties: Mapping[str, str] | None = None,
     ) -> Table:
         """Create the table from the rows, or replace it as a whole."""
-        commit = _redefined(self.latest(), "replace", rows.schema, partition_by, comment, properties)
+        commit = self.latest().started_anew("replace", rows.schema, partition_by, comment, properties)
         self._write(commit, rows, rules, _REWRITTEN)
         return self
 
     def append(self, rows: DataFrame, rules: Sequence[Rule] = (), progress: int | None = None) -> None:
         """Add rows. If the table has already reached ``progress``, they are a replay and nothing happens."""
-        current = self._current()
+        current = self.current()
         if progress is None or progress > current.progress:
             self._write(current.followed_by("append", progress), rows, rules, _APPENDED)
 
@@ -222,24 +180,20 @@ class Table:
     ) -> None:
         """Replace the files in which ``find`` leaves a row (all files, without it) by ``change`` of all their rows.
 
-        The other files stay as they are, so the cost follows the size of the change and not that of the table.
+        Most other files stay as they are, so the cost follows the size of the change and not that of the table.
         ``progress`` works as for ``append``, and ``tally`` tells how the incoming rows fared under their rules.
         """
-        current = self._current()
+        current = self.current()
         if progress is not None and progress <= current.progress:
             return
         commit = self._judged(current.followed_by(operation, progress), tally)
-        affected, staying = set(current.paths), {}
-        if find is not None:
-            found = find(self._scan(current, current.paths, with_file=True)).select(_FILE).distinct()
-            affected = {_relative(unquote(row[_FILE])) for row in found.collect()}
-            staying = self._paths_without(current, affected)
-        self._write(replace(commit, paths=staying), change(self._scan(current, affected)), (), _REWRITTEN)
+        staying = self._without_matches(commit, find) if find else replace(commit, folders={})
+        self._write(staying, change(self._rows_given_up(current, staying)), (), _REWRITTEN)
 
     def drop(self) -> None:
         """Make the table unreadable, if it exists, and remove the data that was written through this object.
 
-        Files that earlier runs wrote are no longer used, and are left to the storage's own retention.
+        What earlier runs wrote is no longer used, and shows up among the ``unused_paths``.
         """
         latest = self.latest()
         if latest.created_in is not None:
@@ -247,61 +201,56 @@ class Table:
         while self._own_folders:
             self._files.remove(self._own_folders.pop())
 
-    def _current(self) -> Commit:
-        commit = self.latest()
-        if commit.created_in is None:
-            raise MissingTable(f"there is no table {self.name}")
-        return commit
-
     def _commit_folder(self, version: int) -> str:
         return f"{self.folder}/_commit={version}"
 
     def _new_draft(self) -> str:
         return f"{self.folder}/.draft-{uuid.uuid4().hex}"
 
-    def _scan(self, commit: Commit, paths: Iterable[str], with_file: bool = False) -> DataFrame:
-        locations = [f"{self.folder}/{path}" for path in sorted(paths)]
+    def _rows(
+        self, commit: Commit, folders: Iterable[str], condition: str | None = None, with_metadata: bool = False
+    ) -> DataFrame:
+        """A commit's rows in some of its folders, from the files that meet a condition."""
+        paths = sorted(folders)
         reader = self.spark.read.schema(partitioning.file_schema(commit.schema, commit.partition_by))
-        rows = reader.option("basePath", self.folder).parquet(*locations)
-        names = commit.schema.names
-        if with_file:
-            rows, names = rows.withColumn(_FILE, rows.metadataColumn("_metadata")["file_path"]), [*names, _FILE]
-        return partitioning.from_folders(rows, commit.partition_by).selectExpr(*map(quoted, names))
-
-    def _list_files(self, commit: Commit, paths: Iterable[str]) -> dict[str, int]:
-        files = {}
-        for path in paths:
-            if path.endswith((_APPENDED, _REWRITTEN)):
-                found = self._files.glob(f"{self.folder}/{path}/{'*/' * len(commit.partition_by)}part-*")
-                files.update((_relative(name), size) for name, size in found.items())
-            else:
-                files[path] = commit.paths[path]
-        return files
-
-    def _paths_only_in(self, commit: Commit, other: Commit) -> set[str]:
-        here, there = commit.paths.keys() - other.paths.keys(), other.paths.keys() - commit.paths.keys()
-        # One commit may name as a whole a folder of which the other names single files.
-        return self._list_files(commit, here).keys() - self._list_files(other, there).keys() if here and there else here
-
-    def _paths_without(self, commit: Commit, files: set[str]) -> dict[str, int]:
-        """The commit's paths less some files. Only the folders that lose a file are spelled out file by file."""
-        opened = commit.paths.keys() & {"/".join(file.split("/")[:2]) for file in files}
-        paths = {**commit.paths, **self._list_files(commit, opened)}
-        return {path: size for path, size in paths.items() if path not in files and path not in opened}
+        rows = reader.option("basePath", self.folder).parquet(*(f"{self.folder}/{path}" for path in paths))
+        replaced = [file for path in paths for file in commit.folders[path].replaced]
+        if replaced or condition or with_metadata:
+            rows = rows.withColumn(_METADATA, rows.metadataColumn("_metadata"))
+            rows = rows.where(f"NOT {_is_among(_FILE, replaced)} AND ({condition or 'true'})")
+        names = [*commit.schema.names, _METADATA] if with_metadata else commit.schema.names
+        rows = partitioning.from_folders(rows, commit.partition_by).selectExpr(*map(quoted, names))
+        # Told that there are no rows, Spark leaves out the joins and unions with them.
+        return rows if paths else rows.limit(0)
+
+    def _rows_given_up(self, old: Commit, new: Commit) -> DataFrame:
+        """The rows of an older commit that lie in files which a newer one no longer uses."""
+        changed = [path for path, folder in old.folders.items() if new.folders.get(path) != folder]
+        whole = [path for path in changed if path not in new.folders]
+        if whole == changed:
+            return self._rows(old, whole)
+        return self._rows(old, changed, f"{_is_among(_FOLDER, whole)} OR {_is_among(_FILE, new.replaced_files)}")
+
+    def _without_matches(self, commit: Commit, find: Transform) -> Commit:
+        room = MAX_REPLACED_FILES - len(commit.replaced_files)
+        matches = find(self._rows(commit, commit.folders, with_metadata=True))
+        files = matches.selectExpr(_FOLDER, _FILE, f"{_METADATA}.file_size").distinct().take(room + 1)
+        return commit.without(files) if len(files) <= room else replace(commit, folders={})
 
     def _write(self, commit: Commit, rows: DataFrame, rules: Sequence[Rule], kind: str) -> None:
-        commit = replace(commit, schema=_widened(commit.schema, rows.schema))
+        commit = commit.widened(rows.schema)
+        require_unique([*commit.schema.names, *_FOLDER_COLUMNS])
         if commit.partition_by:
             # Gathers each folder's rows into few files, and splits a folder that is too large for one task.
             rows = rows.hint("rebalance", *map(quoted, commit.partition_by))
         checked = CheckedRows(rows, rules) if rules else None
         stored = partitioning.to_folders(checked.kept if checked else rows, commit.partition_by)
-        draft = self._new_draft()
+        draft, path = self._new_draft(), f"_commit={commit.version}/{kind}"
         try:
             stored.write.options(**NO_SUCCESS_MARKER).partitionBy(*commit.partition_by).parquet(f"{draft}/{kind}")
             commit = self._judged(commit, checked and checked.tally())
-            path = f"_commit={commit.version}/{kind}"
-            self._publish(replace(commit, paths={**commit.paths, path: self._files.size(f"{draft}/{kind}")}), draft)
+            written = Folder(*self._files.measure(f"{draft}/{kind}"))
+            self._publish(replace(commit, folders={**commit.folders, path: written}), draft)
         except Exception:
             self._files.remove(draft)
             raise
@@ -311,13 +260,12 @@ class Table:
         """The commit with its rule counts. If they forbid it, only the counts are stored and an error is raised."""
         if tally is None:
             return commit
-        results = tally.results
-        broken = [f"{result.failed_rows} rows break rule {result.rule_name}" for result in results if result.is_fatal]
-        if broken:
+        if fatal := [result for result in tally.results if result.is_fatal]:
             unchanged = self.commit(commit.version - 1).followed_by("refused")
-            self._publish(replace(unchanged, kept_rows=0, rule_results=results))
-            raise RuleViolation(f"{self.name} was not written: {'; '.join(broken)}")
-        return replace(commit, kept_rows=tally.kept_rows, rule_results=results)
+            self._publish(replace(unchanged, kept_rows=0, rule_results=tally.results))
+            reasons = "; ".join(f"{result.failed_rows} rows break rule {result.rule_name}" for result in fatal)
+            raise RuleViolation(f"{self.name} was not written: {reasons}")
+        return replace(commit, kept_rows=tally.kept_rows, rule_results=tally.results)
 
     def _publish(self, commit: Commit, draft: str | None = None) -> None:
         draft = draft or self._new_draft()
@@ -328,35 +276,5 @@ class Table:
         self._known = commit
 
 
-def _redefined(
-    latest: Commit,
-    operation: str,
-    schema: StructType,
-    partition_by: Sequence[str],
-    comment: str | None,
-    properties: Mapping[str, str] | None,
-) -> Commit:
-    return Commit(
-        version=latest.version + 1,
-        operation=operation,
-        created_in=latest.version + 1,
-        schema=_widened(StructType(), schema),
-        partition_by=resolve(partition_by, schema.names),
-        comment=comment,
-        properties=dict(properties or {}),
-    )
-
-
-def _widened(stored: StructType, incoming: StructType) -> StructType:
-    """The stored columns followed by the new ones, which older files then read as null."""
-    columns = {column.name.lower(): column for column in stored}
-    for column in incoming.toNullable():
-        known = columns.setdefault(column.name.lower(), StructField(column.name, column.dataType))
-        before, now = known.dataType.simpleString(), column.dataType.simpleString()
-        if before != now:
-            raise ConfigError(f"column {column.name} is stored as {before}, not {now}; the table needs a full refresh")
-    return StructType(list(columns.values()))
-
-
-def _relative(path: str) -> str:
-    return path[path.rindex("/_commit=") + 1 :]
+def _is_among(text: str, values: Sequence[str]) -> str:
+    return f"{text} IN ({', '.join(map(literal, values))})" if values else "false"

@@ -64,11 +64,10 @@ class BronzeFlow:
 
     def _load_csv(self, text: DataFrame, batch_id: int, schema: StructType) -> None:
         lines = numbered_lines(text)
-        delivered_as = self.zone.describe(F.col("metadata"))["file_path"]
-        headers = formats.csv_headers(lines.withColumn("file_path", delivered_as), "file_path").persist()
+        headers = formats.csv_headers(lines).persist()
         try:
             # Logging fills the cache, so Spark knows the size of the headers when it decides how to join them.
-            self._file_log().append(headers.select("file_path", "record_count").coalesce(1), progress=batch_id)
+            self._log(headers, batch_id)
             self._append(formats.csv_records(lines, headers, schema.names), batch_id)
         finally:
             headers.unpersist()
@@ -83,15 +82,19 @@ class BronzeFlow:
             self._log_and_append(records, batch_id)
 
     def _log_and_append(self, records: DataFrame, batch_id: int) -> None:
-        delivered_as = self.zone.describe(F.col(SOURCE_METADATA))["file_path"]
-        counts = records.groupBy(delivered_as.alias("file_path")).agg(F.count("*").alias("record_count"))
-        self._file_log().append(counts, progress=batch_id)
+        files = records.groupBy(F.col(SOURCE_METADATA)["file_path"].alias("file"))
+        self._log(files.agg(F.count("*").alias("record_count")), batch_id)
         self._append(records, batch_id)
 
+    def _log(self, files: DataFrame, batch_id: int) -> None:
+        entries = files.select(self.zone.delivered_path(F.col("file")).alias("file_path"), "record_count")
+        # One row per file of the batch, so at most max_files_per_batch.
+        self._file_log().append(entries.coalesce(1), progress=batch_id)
+
     def _append(self, records: DataFrame, batch_id: int) -> None:
-        source = self.zone.describe(F.col(SOURCE_METADATA))
-        added = {INGESTED_AT: F.current_timestamp(), SOURCE_METADATA: source, FILE_TIME: source["file_modification_time"]}
-        self.table.append(records.withColumns(added), self.spec.rules, batch_id)
+        described = records.withColumn(SOURCE_METADATA, self.zone.describe(F.col(SOURCE_METADATA)))
+        times = {INGESTED_AT: F.current_timestamp(), FILE_TIME: F.col(SOURCE_METADATA)["file_modification_time"]}
+        self.table.append(described.withColumns(times), self.spec.rules, batch_id)
 
     def _file_log(self) -> Table:
         log = Table(self.table.spark, f"files of {self.table.name}", f"{self.table.checkpoint_folder}-files")

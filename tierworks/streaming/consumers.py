@@ -1,4 +1,7 @@
-"""Tables that follow the commits of another table. Each call catches up, and reads only the files that changed."""
+"""Tables that follow the commits of another table.
+
+Each call catches up and reads only the files that changed. When the source has been rebuilt, its follower starts again.
+"""
 
 from __future__ import annotations
 
@@ -7,6 +10,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tierworks.columns import SYSTEM_COLUMNS
 from tierworks.operators.changes import net_totals, row_changes
 from tierworks.runtime import union_all
 from tierworks.storage import dml
@@ -14,15 +18,22 @@ from tierworks.storage.table import Table
 
 COMMIT_VERSION = "_commit_version"
 _COMMITS_PER_WRITE = 16
+# The version before a table's first commit.
+_NOTHING = -1
 
 
 def publish_changes(source: Table, keys: Sequence[str], feed: Table) -> Table:
-    """Append the row-level changes of the source's new commits to a feed, which has one folder per commit."""
-    pending = range(feed.latest().progress + 1, source.latest().version + 1)
+    """Append the row-level changes of the source's new commits to a feed, which has one folder per commit.
+
+    Only business columns are compared, so a row that was merely delivered again is no change.
+    """
+    current = source.current()
+    pending = range(max(feed.latest().progress + 1, current.created_in), current.version + 1)
     for start in range(0, len(pending), _COMMITS_PER_WRITE):
         versions = pending[start : start + _COMMITS_PER_WRITE]
         changes = union_all(_changes_of(source, version, keys) for version in versions)
-        feed.create(changes.schema, [COMMIT_VERSION], comment=f"Row-level changes of {source.name}")
+        comment = f"Row-level changes of {source.name}"
+        feed.create(changes.schema, [COMMIT_VERSION], comment, or_replace=current.created_in in versions)
         feed.append(changes, progress=versions[-1])
     return feed
 
@@ -37,14 +48,17 @@ def maintain_totals(source: Table, totals: Table, groups: Mapping[str, str], sum
 
     ``groups`` and ``sums`` map the columns of the totals to expressions over a source row. Summing ``1`` counts rows.
     """
-    applied, latest = totals.latest().progress, source.latest().version
+    current, progress = source.current(), totals.latest().progress
+    applied, latest = progress if progress >= current.created_in else _NOTHING, current.version
     if latest > applied:
         deltas = net_totals(source.rows_removed(applied, latest), source.rows_added(applied, latest), groups, sums)
-        totals.create(deltas.schema, comment=f"Running totals of {source.name}")
+        totals.create(deltas.schema, comment=f"Running totals of {source.name}", or_replace=applied == _NOTHING)
         dml.add_to_totals(totals, deltas, list(groups), progress=latest)
     return totals
 
 
 def _changes_of(source: Table, version: int, keys: Sequence[str]) -> DataFrame:
-    changes = row_changes(source.rows_removed(version - 1, version), source.rows_added(version - 1, version), keys)
+    before = _NOTHING if source.commit(version).created_in == version else version - 1
+    removed, added = source.rows_removed(before, version), source.rows_added(before, version)
+    changes = row_changes(removed.drop(*SYSTEM_COLUMNS), added.drop(*SYSTEM_COLUMNS), keys)
     return changes.withColumn(COMMIT_VERSION, F.lit(version).cast("long"))

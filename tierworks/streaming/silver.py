@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from tierworks.columns import FILE_TIME, quoted
+from tierworks.columns import FILE_TIME, START_AT, quoted
 from tierworks.config.specs import SILVER, SilverSpec
 from tierworks.errors import ConfigError
 from tierworks.operators import scd
@@ -19,6 +21,15 @@ from tierworks.storage.table import Table
 from tierworks.streaming.triggered import BatchHandler, drain
 
 
+def stored_keys(target: Table) -> list[str]:
+    """The columns that identify a row of a stored silver target."""
+    properties = target.current().properties
+    if "keys" not in properties:
+        raise ConfigError(f"{target.name} is not a silver target")
+    keys = json.loads(properties["keys"])
+    return [*keys, START_AT] if properties["scd_type"] == "2" else keys
+
+
 class SilverFlow:
     """Keeps the staging table and the target of one definition current.
 
@@ -37,7 +48,7 @@ class SilverFlow:
         staged = self.stage(bronze).latest()
         self._prepare_target(staged.schema)
         merged = self.staging.commit(self.target.latest().progress)
-        if staged.paths != merged.paths:
+        if staged.folders != merged.folders:
             self.merge(self.staging.rows_added(merged.version, staged.version), progress=staged.version)
         return self.target
 
@@ -96,7 +107,7 @@ class SilverFlow:
         spec = self.spec
         properties = {
             **layer_properties(SILVER),
-            "keys": ",".join(spec.keys),
+            "keys": json.dumps(list(spec.keys)),
             "scd_type": str(spec.scd_type),
             "sequence": spec.sequence,
             "track_columns": ",".join(spec.track_columns),

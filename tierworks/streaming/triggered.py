@@ -10,7 +10,7 @@ import threading
 from collections.abc import Callable, Sequence
 
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tierworks.config.specs import Rule
 from tierworks.storage.table import Table
@@ -20,6 +20,9 @@ BatchHandler = Callable[[DataFrame, int], None]
 # The first stream of a session sets up the channel for Python callbacks, which two threads must not do at once.
 _STARTING = threading.Lock()
 
+_LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+_MIN_LISTING_TASKS = 32
+
 
 def drain(stream: DataFrame, checkpoint_folder: str, handle: BatchHandler) -> None:
     """Hand each waiting batch and its id to ``handle``. An error in it stops the stream and is raised as it was."""
@@ -32,6 +35,7 @@ def drain(stream: DataFrame, checkpoint_folder: str, handle: BatchHandler) -> No
             errors.append(error)
             raise
 
+    _limit_listing_tasks(stream.sparkSession)
     with _STARTING:
         writer = stream.writeStream.foreachBatch(guarded)
     query = writer.option("checkpointLocation", checkpoint_folder).trigger(availableNow=True).start()
@@ -49,3 +53,9 @@ def drain(stream: DataFrame, checkpoint_folder: str, handle: BatchHandler) -> No
 def append_stream(stream: DataFrame, table: Table, rules: Sequence[Rule] = ()) -> None:
     """Append the waiting rows of a stream to an existing table."""
     drain(stream, table.checkpoint_folder, lambda batch, batch_id: table.append(batch, rules, batch_id))
+
+
+def _limit_listing_tasks(spark: SparkSession) -> None:
+    """Look up a batch's files with one task per core and not one per file, unless the session has its own limit."""
+    if spark.conf.get(_LISTING_TASKS_SETTING, None) is None:
+        spark.conf.set(_LISTING_TASKS_SETTING, max(spark.sparkContext.defaultParallelism, _MIN_LISTING_TASKS))
