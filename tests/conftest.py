@@ -3,16 +3,34 @@
 import os
 
 import pytest
+from hypothesis import HealthCheck, Phase, settings
 
 from tests.support.odd_data import write_odd_tables
 from tierworks import Catalog
+from tierworks.operators.ordered import HOT_KEY_ROWS_SETTING
 from tierworks.runtime import build_session, local_frame
+from tierworks.storage.dml import SMALL_TABLE_BYTES_SETTING
+
+# Every example runs Spark jobs, so there are few of them, each with many rows, and none is shrunk.
+settings.register_profile(
+    "spark",
+    max_examples=6,
+    deadline=None,
+    database=None,
+    derandomize=True,
+    phases=[Phase.explicit, Phase.generate],
+    suppress_health_check=list(HealthCheck),
+)
+settings.load_profile("spark")
 
 
 @pytest.fixture(scope="session")
 def spark():
-    settings = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g", "spark.ui.showConsoleProgress": "false"}
-    session = build_session("local[*]", settings)
+    """A local session in which a failed task is tried a second time, as on a cluster."""
+    session = build_session(
+        "local[*,2]",
+        {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g", "spark.ui.showConsoleProgress": "false"},
+    )
     session.sparkContext.setLogLevel("OFF")
     return session
 
@@ -29,7 +47,7 @@ def odd_dir(tmp_path_factory, sample_dir):
     return write_odd_tables(tmp_path_factory.mktemp("odd"), sample_dir)
 
 
-@pytest.fixture(scope="session", params=["sample_dir", "odd_dir"])
+@pytest.fixture(scope="module", params=["sample_dir", "odd_dir"])
 def data_dir(request):
     return request.getfixturevalue(request.param)
 
@@ -39,6 +57,19 @@ def catalog(spark, tmp_path):
     return Catalog(spark, str(tmp_path / "warehouse"))
 
 
+@pytest.fixture
+def deliver(tmp_path):
+    """Leaves a file below the catalog's folder, modified at the beginning of a given day since 1970."""
+
+    def write(path, content, day=20_000):
+        file = tmp_path / "warehouse" / path
+        file.parent.mkdir(parents=True, exist_ok=True)
+        file.write_bytes(content if isinstance(content, bytes) else content.encode())
+        os.utime(file, (day * 86_400,) * 2)
+
+    return write
+
+
 @pytest.fixture
 def frame(spark):
     """Builds a DataFrame from a schema and rows."""
@@ -50,8 +81,8 @@ def configure(spark):
     """Changes session settings until the test ends."""
     before = {}
 
-    def change(settings):
-        for name, value in settings.items():
+    def change(values):
+        for name, value in values.items():
             before.setdefault(name, spark.conf.get(name, None))
             spark.conf.set(name, value)
 
@@ -61,3 +92,23 @@ def configure(spark):
             spark.conf.unset(name)
         else:
             spark.conf.set(name, value)
+
+
+@pytest.fixture
+def as_if_large(configure):
+    """Makes small tables take the ways of large ones: hot keys are cut, files are searched, nothing is broadcast."""
+    configure(
+        {
+            HOT_KEY_ROWS_SETTING: 6,
+            SMALL_TABLE_BYTES_SETTING: 0,
+            "spark.sql.autoBroadcastJoinThreshold": -1,
+            "spark.sql.adaptive.coalescePartitions.enabled": False,
+        }
+    )
+
+
+@pytest.fixture(params=["small", "large"])
+def any_size(request):
+    """Runs a test both ways."""
+    if request.param == "large":
+        request.getfixturevalue("as_if_large")

@@ -33,8 +33,9 @@ def test_feed_is_loaded_as_delivered(spark, data_dir, files, job, feed):
 def test_each_sales_file_is_loaded_by_the_first_run_that_finds_it(spark, data_dir, files):
     loaded = ingest.load_sales_files_in_runs(spark, data_dir)
     expected = models.feed_records(files, feeds.SALES_FEED)
+    cutoffs = [datetime(year, 7, 1, tzinfo=UTC) for year in (2024, 2025)]
     for record in expected:
-        record["run_number"] = 1 + sum(record["arrived_at"] >= datetime(year, 7, 1, tzinfo=UTC) for year in (2024, 2025))
+        record["run_number"] = 1 + sum(record["arrived_at"] >= cutoff for cutoff in cutoffs)
     assert bag(loaded) == bag(expected, *loaded.columns)
 
 
@@ -68,7 +69,8 @@ def test_header_drift(spark, data_dir, files):
         path = file["file_path"]
         if path.endswith(".csv") and (header := models.csv_header(file["file_content"])):
             stored = first_headers.setdefault(path.rpartition("/")[0], header)
-            added, missing = [name for name in header if name not in stored], [name for name in stored if name not in header]
+            added = [name for name in header if name not in stored]
+            missing = [name for name in stored if name not in header]
             reordered = [name for name in header if name in stored] != [name for name in stored if name in header]
             expected[path, ",".join(added), ",".join(missing), reordered, len(models.fields_of(file, "csv"))] += 1
     assert bag(ingest.header_drift(spark, data_dir)) == expected
@@ -79,7 +81,8 @@ def test_customer_files_become_the_dimension(spark, data_dir, files):
 
 
 def test_receipts_reach_their_mart_through_config_rows_alone(spark, data_dir, files):
-    names = {key: None if None in (first, last) else f"{first} {last}" for key, _, first, last, *_ in dimension_of(files)}
+    customers = dimension_of(files)
+    names = {key: None if None in (first, last) else f"{first} {last}" for key, _, first, last, *_ in customers}
     typing = {"customer_id": models.whole_number, "sale_date": models.day, "amount": models.amount}
     typed = [
         {**record, **{name: read(record[name]) for name, read in typing.items()}}

@@ -1,11 +1,11 @@
 """Every job whose result can be stated in SQL gives that result, on the sample and on tables full of odd rows."""
 
 import inspect
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from tests.support.compare import assert_matches_sql, database, records
-from tierworks.operators.ordered import HOT_KEY_ROWS_SETTING
 from tierworks.retail import (
     analytics,
     analytics_sql,
@@ -24,7 +24,6 @@ from tierworks.retail import (
     versions,
     versions_sql,
 )
-from tierworks.storage.dml import SMALL_TABLE_BYTES_SETTING
 
 MODULES = {
     analytics: analytics_sql,
@@ -50,9 +49,22 @@ def each(*jobs):
     return pytest.mark.parametrize("job", jobs, ids=lambda job: job.__name__)
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, data_dir):
+    """The finished comparison of each selected job. Jobs on small tables mostly wait, so they run side by side."""
+    tests = (item for item in request.session.items if item.function is test_job_matches_its_sql)
+    jobs = dict.fromkeys(test.callspec.params["job"] for test in tests)
+
+    def compare(job):
+        assert_matches_sql(job(spark, data_dir), SQL[job], data_dir)
+
+    with ThreadPoolExecutor(5) as pool:
+        return {job: pool.submit(compare, job) for job in jobs}
+
+
 @each(*SQL)
-def test_job_matches_its_sql(spark, data_dir, job):
-    assert_matches_sql(job(spark, data_dir), SQL[job], data_dir)
+def test_job_matches_its_sql(comparisons, job):
+    comparisons[job].result()
 
 
 @each(
@@ -63,22 +75,15 @@ def test_job_matches_its_sql(spark, data_dir, job):
     silver.daily_sales_from_changes,
     upkeep.assign_customer_keys,
     upkeep.reject_implausible_dates,
+    versions.customer_column_changes,
     versions.customer_version_churn,
+    versions.history_health,
     versions.merge_late_customer_load,
     versions.merge_sales_load,
     versions.sales_by_month_folder,
-    versions.sales_change_feed,
     versions.sales_with_valid_versions,
 )
-def test_job_gives_the_same_rows_the_way_it_runs_on_large_tables(spark, odd_dir, configure, job):
-    configure(
-        {
-            HOT_KEY_ROWS_SETTING: 6,
-            SMALL_TABLE_BYTES_SETTING: 0,
-            "spark.sql.autoBroadcastJoinThreshold": -1,
-            "spark.sql.adaptive.coalescePartitions.enabled": False,
-        }
-    )
+def test_job_gives_the_same_rows_the_way_it_runs_on_large_tables(spark, odd_dir, as_if_large, job):
     assert_matches_sql(job(spark, odd_dir), SQL[job], odd_dir)
 
 

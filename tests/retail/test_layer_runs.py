@@ -24,15 +24,18 @@ def layers_from_logs(spark, data_dir):
 
 def layers_above(spark, data_dir, bronze):
     silver = models.silver_tables(spark, input_rows(data_dir, "silver_config"), bronze)
-    return {"bronze": bronze, "silver": silver, "gold": models.gold_tables(spark, input_rows(data_dir, "gold_config"), silver)}
+    gold = models.gold_tables(spark, input_rows(data_dir, "gold_config"), silver)
+    return {"bronze": bronze, "silver": silver, "gold": gold}
 
 
 def test_silver_layer(spark, data_dir):
-    assert bag(runs.silver_layer(spark, data_dir)) == Counter(models.profile(layers_from_logs(spark, data_dir)["silver"]))
+    expected = Counter(models.profile(layers_from_logs(spark, data_dir)["silver"]))
+    assert bag(runs.silver_layer(spark, data_dir)) == expected
 
 
 def test_gold_layer(spark, data_dir):
-    assert bag(runs.gold_layer(spark, data_dir)) == Counter(models.profile(layers_from_logs(spark, data_dir)["gold"]))
+    expected = Counter(models.profile(layers_from_logs(spark, data_dir)["gold"]))
+    assert bag(runs.gold_layer(spark, data_dir)) == expected
 
 
 def test_full_update(spark, data_dir):
@@ -75,14 +78,3 @@ def test_dry_run_finds_exactly_the_faulty_drafts(spark, data_dir):
         *("gold_single_customers", "gold_open_lines", "gold_line_products", "gold_priced_products", "gold_categories"),
         *("gold_price_list", "gold_placeholder", "gold_budget", "gold_outlook"),
     }
-
-
-def test_changed_transformation_applies_to_new_rows_only(spark, data_dir):
-    staged = input_rows(data_dir, "crm_products")
-    for row in staged:
-        row["run_number"] = 1 if row["ingest_timestamp"] < JULY_2025 else 2
-        if row["run_number"] == 2 and row["category"]:
-            row["category"] = row["category"].strip(" ").upper()
-    values = ["product_name", "category", "unit_price", "run_number"]
-    expected = bag(models.latest(staged, ["product_id"], values), "product_id", *values)
-    assert bag(runs.products_across_config_change(spark, data_dir)) == expected

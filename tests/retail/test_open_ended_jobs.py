@@ -12,7 +12,8 @@ from tierworks.retail.inputs import BRONZE_LOGS
 
 
 def test_cardinalities_are_within_five_percent(spark, data_dir):
-    estimates = {(row["table_name"], row["column_name"]): row for row in records(audits.column_cardinalities(spark, data_dir))}
+    reported = records(audits.column_cardinalities(spark, data_dir))
+    estimates = {(row["table_name"], row["column_name"]): row for row in reported}
     for log in BRONZE_LOGS:
         rows = input_rows(data_dir, log)
         for name in rows[0].keys() - set(BRONZE_SYSTEM_COLUMNS):
@@ -25,7 +26,8 @@ def test_cardinalities_are_within_five_percent(spark, data_dir):
 
 def test_hot_keys_include_all_above_one_percent_and_none_below_half(spark, data_dir):
     sales = input_rows(data_dir, "crm_sales")
-    exact = Counter((name, row[name]) for row in sales for name in ("sls_cust_id", "sls_prd_id") if row[name] is not None)
+    keys = ("sls_cust_id", "sls_prd_id")
+    exact = Counter((name, row[name]) for row in sales for name in keys if row[name] is not None)
     found = {(name, value): rows for name, value, rows in bag(audits.hot_sales_keys(spark, data_dir))}
     assert found.keys() >= {key for key, rows in exact.items() if rows >= 0.01 * len(sales)}
     for key, rows in found.items():
@@ -72,7 +74,8 @@ def test_name_columns_follow_full_unicode_rules(spark, data_dir):
         cased = last and last.upper(), first and first.lower()
         return row["cst_id"], full, full and len(full), full and full[:10], *cased, digits
 
-    assert bag(computed.customer_name_columns(spark, data_dir)) == Counter(map(derived, input_rows(data_dir, "crm_customer")))
+    expected = Counter(map(derived, input_rows(data_dir, "crm_customer")))
+    assert bag(computed.customer_name_columns(spark, data_dir)) == expected
 
 
 def test_preview_shows_different_rows_of_the_dimension(spark, data_dir):

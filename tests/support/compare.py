@@ -5,6 +5,7 @@ from pathlib import Path
 
 import duckdb
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 
 def records(rows):
@@ -53,3 +54,22 @@ def final_plan(rows):
     """The physical plan of a DataFrame after it has run."""
     rows.collect()
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def shuffle_count(rows):
+    """The number of shuffles that Spark plans for a DataFrame."""
+    return rows._jdf.queryExecution().executedPlan().toString().count("- Exchange ")
+
+
+def largest_partition_share(rows):
+    """The share of a DataFrame's rows that its busiest task produces."""
+    tasks = rows.select(F.spark_partition_id().alias("task"), F.xxhash64("*").alias("content"))
+    sizes = [row.size for row in tasks.groupBy("task").agg(F.count("*").alias("size"), F.max("content")).collect()]
+    return max(sizes) / sum(sizes)
+
+
+def files_read(rows):
+    """The number of files that Spark opens for a DataFrame without shuffles."""
+    rows.collect()
+    scans = rows._jdf.queryExecution().executedPlan().collectLeaves()
+    return sum(scans.apply(index).metrics().apply("numFiles").value() for index in range(scans.size()))

@@ -72,7 +72,8 @@ def first_columns(files, source_path, file_format):
 def bronze_records(files, source_path, file_format, columns, required=()):
     for file in files_of(files, source_path):
         for fields in fields_of(file, file_format):
-            extras = {name: value for name, value in sorted(fields.items()) if name not in columns and value is not None}
+            unplanned = sorted(fields.keys() - set(columns))
+            extras = {name: fields[name] for name in unplanned if fields[name] is not None}
             if all(fields.get(name) is not None for name in required):
                 yield {
                     **{name: fields.get(name) for name in columns},
@@ -143,7 +144,8 @@ def bronze_tables(spark, configs, files):
     for row in filter(lambda row: row["is_active"], configs):
         feed = (files, row["source_path"], row["file_format"])
         if columns := first_columns(*feed):
-            fields = [*(StructField(name, StringType()) for name in columns), StructField("_metadata_time", TimestampType())]
+            fields = [StructField(name, StringType()) for name in columns]
+            fields.append(StructField("_metadata_time", TimestampType()))
             rows = bronze_records(*feed, columns, comma_list(row["data_quality_rules"]))
             tables[f"{row['dwh_file']}.bronze.{row['table_name']}"] = _frame(spark, rows, fields)
     return tables

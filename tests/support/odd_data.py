@@ -14,11 +14,15 @@ IDS = [None, -1, 0, 1, 1, 1, 1, 2, 3, 4, 5, 6, 7, 8, 2**62]
 NUMBERS = [None, "", " ", "KN1", "KN1", "kn1", " KN1", "KN2", "KN3", "KN4", "KKNN5", "ERXKN2", "ERXKN3", "É", "é", "ab"]
 NAMES = [None, "", " Ann ", "\tBo", "Straße", "\u00a0Cy", "ΟΔΟΣ", "İl", "😀" * 12, "\uffff", 'O"Neil', "x" * 3000]
 CODES = [None, "", "M", " m ", "S", "s", "F", "n/a", "N/A", "Married", "X", "\tM"]
-US_DATES = [None, "", "3/1/2025", " 03/01/2025 ", "12/31/2024", "2/30/2024", "2/29/2024", "1/1/25", "2025-01-01", "1/1/2030"]
+US_DATES = [
+    *(None, "", "3/1/2025", " 03/01/2025 ", "12/31/2024", "2/30/2024", "2/29/2024", "1/1/25"),
+    *("2025-01-01", "1/1/2030"),
+]
 DATES = [
     *(None, "", "2024-01-01", " 2025-06-30 ", "2025-01-01", "2023-12-31", "2024-02-30", "0000-00-00", "2024-1-1"),
     *("2001-01-01", "1999-12-31", "2026-01-02", "2024", "2024-03-01\n", "\t2024-03-01", "2024-07-01", "2025-07-01"),
 ]
+DATES_AND_TIMES = [*DATES, "2024-05-06T07:08:09", " 2024-05-06 07:08"]
 AMOUNTS = [
     *(None, "", "0", "-0.004", "0.005", "-2.675", " 50.00 ", "100.01", "+7", ".5", "5.", ".", "1e3", "1,5", "$2"),
     *("99999999.99", "99999999.995", "\t3", "NaN", "1200"),
@@ -40,7 +44,7 @@ LOGS = {
     "erp_customer": (60, [NUMBERS, DATES, CODES]),
     "crm_products": (70, [IDS, NAMES, CATEGORIES, AMOUNTS]),
     "crm_sales": (400, [NUMBERS, [None, "1", "001", *"2345678"], [*IDS, 99], [*IDS, 99], DATES, AMOUNTS, QUANTITIES]),
-    "crm_web_orders": (80, [NUMBERS, [None, "1", "001"], AMOUNTS, [*DATES, "2024-05-06T07:08:09", " 2024-05-06 07:08"]]),
+    "crm_web_orders": (80, [NUMBERS, [None, "1", "001"], AMOUNTS, DATES_AND_TIMES]),
 }
 
 _CUSTOMER_HEADER = "cst_id,cst_key,cst_firstname,cst_lastname,cst_marital_status,cst_gndr,cst_create_date"
@@ -50,7 +54,12 @@ _SALES_HEADER = "sls_ord_num,sls_line_item_id,sls_cust_id,sls_prd_id,sls_order_d
 FILES = [
     ("crm_customer/empty.csv", 2022, 2022, ""),
     ("crm_customer/blank.csv", 2022, 2022, "\ufeff \r\n\t\n"),
-    ("crm_customer/z first.csv", 2023, 2023, f"{_CUSTOMER_HEADER}\n1,KN1, Ann ,Lee,M,n/a,3/1/2025\n2,KN2,Bo,,S,,x\n,KN0\n"),
+    (
+        "crm_customer/z first.csv",
+        2023,
+        2023,
+        f"{_CUSTOMER_HEADER}\n1,KN1, Ann ,Lee,M,n/a,3/1/2025\n2,KN2,Bo,,S,,x\n,KN0\n",
+    ),
     (
         "crm_customer/_a+b%20[1]@é*.csv",
         2024,
@@ -58,7 +67,12 @@ FILES = [
         '\ufeff\r\n"cst_key","cst_id","Cst_Gndr","zone","Émile"\r\n"KN3"," 003 ","F","a ""b"", c","\\ü"\r\n'
         '"cst_key","cst_id","Cst_Gndr","zone","Émile"\r\n  \r\n"",4,,,,,six,,eight,9,ten\r\nKN5\r\nKN6,6x',
     ),
-    ("crm_customer/day=1/.late.csv", 2019, 2025, f"{_CUSTOMER_HEADER}\n01,KN9,Old,Name,S,F,1/1/2019\n+7,,Gé,\"a,b\",m,M,\n"),
+    (
+        "crm_customer/day=1/.late.csv",
+        2019,
+        2025,
+        f"{_CUSTOMER_HEADER}\n01,KN9,Old,Name,S,F,1/1/2019\n+7,,Gé,\"a,b\",m,M,\n",
+    ),
     ("crm_customer/header.csv", 2025, 2025, _CUSTOMER_HEADER),
     ("erp_customer/a.csv", 2023, 2024, "CID,BDATE,GEN\nKN1,1960-02-29,Female\nERXKN1,1950-01-01,F\n,2000-01-01,M\n"),
     ("erp_customer/b.csv", 2023, 2025, "GEN,CID,bdate\nMale,KN2,1990-01-01\nF,KN1,\n"),
@@ -75,9 +89,24 @@ FILES = [
         ),
     ),
     ("crm_products/b.csv", 2025, 2025, "product_id,category\n,Toys\n1,Games\n1,Games\n"),
-    ("crm_sales/a.csv", 2023, 2023, f"{_SALES_HEADER}\nA,1,1,1,2024-01-01,1500,2\nA,2,2,1,2023-01-01,5,1\nB,,1,1,,,\n,1\n"),
-    ("crm_sales/b.csv", 2024, 2024, f"{_SALES_HEADER},channel\nA,2,7,1,2024-02-01,2000,0,web\nC,1,3,9,2025-01-01,n/a,1\n"),
-    ("crm_sales/c.csv", 2001, 2025, f"{_SALES_HEADER}\nA,1,2,2,2020-01-01,1,1\nD,1,1,1,2024-06-01,3,1\nD,1,1,1,2024-06-01,3,1"),
+    (
+        "crm_sales/a.csv",
+        2023,
+        2023,
+        f"{_SALES_HEADER}\nA,1,1,1,2024-01-01,1500,2\nA,2,2,1,2023-01-01,5,1\nB,,1,1,,,\n,1\n",
+    ),
+    (
+        "crm_sales/b.csv",
+        2024,
+        2024,
+        f"{_SALES_HEADER},channel\nA,2,7,1,2024-02-01,2000,0,web\nC,1,3,9,2025-01-01,n/a,1\n",
+    ),
+    (
+        "crm_sales/c.csv",
+        2001,
+        2025,
+        f"{_SALES_HEADER}\nA,1,2,2,2020-01-01,1,1\nD,1,1,1,2024-06-01,3,1\nD,1,1,1,2024-06-01,3,1",
+    ),
     ("crm_web_orders/nameless.json", 2022, 2022, '{}\n{"cut":\n[1]\n'),
     (
         "crm_web_orders/a.json",
@@ -89,14 +118,25 @@ FILES = [
         "crm_web_orders/b.json",
         2025,
         2025,
-        ' { "sls_order_id" : "" , "sls_amount" : -0 , "b" : {"x" : [1, 2.0e3, "}\\""]} , "a":"\\u00e9\\n", "n":null } \n'
+        ' { "sls_order_id" : "" , "sls_amount" : -0 , "b" : {"x" : [1, 2.0e3, "}\\""]} , '
+        '"a":"\\u00e9\\n", "n":null } \n'
         '{"sls_order_id":"W2"} {"sls_order_id":"W3"}\n{"sls_order_id":"W4",}\n[{"sls_order_id":"W5"}]\n'
         "{'sls_order_id':'W6'}\n"
         '{"sls_order_id":"W7","x":NaN}\n{"Sls_Order_Id":"W8"}\n{"sls_order_id":"W9","sls_am\n'
         '{"sls_order_id":12345678901234567890.10,"sls_line_item_id":true,"sls_amount":[ ],"":1E5}',
     ),
-    ("store_receipts/a.csv", 2023, 2023, "sale_id,customer_id,sale_date,amount\nR1,1,2024-01-01,5\nR2,7,x,2.005\nR3,2,,1\n"),
-    ("store_receipts/b.csv", 2024, 2024, "amount,customer_id,sale_id\n0,1,R1\n3,007,R4\n4,1,R4\n9,55,R5\n9,1,\n,1,R6\n"),
+    (
+        "store_receipts/a.csv",
+        2023,
+        2023,
+        "sale_id,customer_id,sale_date,amount\nR1,1,2024-01-01,5\nR2,7,x,2.005\nR3,2,,1\n",
+    ),
+    (
+        "store_receipts/b.csv",
+        2024,
+        2024,
+        "amount,customer_id,sale_id\n0,1,R1\n3,007,R4\n4,1,R4\n9,55,R5\n9,1,\n,1,R6\n",
+    ),
 ]
 
 

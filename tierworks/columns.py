@@ -53,6 +53,11 @@ def may_mention(sql: str, name: str) -> bool:
     return "*" in sql or re.search(whole_word, sql, re.IGNORECASE) is not None
 
 
+def may_use_window(expressions: Iterable[str]) -> bool:
+    """Whether any of some SQL texts could hold a window function. False is certain; true is only a possibility."""
+    return any(re.search(r"\bOVER\b", text, re.IGNORECASE) for text in expressions)
+
+
 def without(names: Iterable[str], unwanted: Iterable[str]) -> list[str]:
     """The names, in order, that are not among the unwanted ones. Case is ignored, as Spark ignores it."""
     skipped = {name.lower() for name in unwanted}

@@ -19,6 +19,8 @@ from tierworks.storage import dml
 from tierworks.storage.catalog import Catalog
 from tierworks.storage.table import Table
 
+CONFIG_TABLES = {layer: f"{layer}_config" for layer in LAYERS}
+
 CONFIG_SCHEMAS = {
     BRONZE: """table_name string, source_path string, schema_location string, data_quality_rules string,
         file_format string, dwh_file string, partition_cols string, is_active boolean, stored_columns string""",
@@ -84,7 +86,7 @@ class ConfigStore:
 
     def table(self, layer: str) -> Table:
         """The config table of a layer, which is created with its defaults if it does not exist."""
-        return self.catalog[f"{layer}_config"].create(CONFIG_SCHEMAS[layer], **_description(layer))
+        return self.catalog[CONFIG_TABLES[layer]].create(CONFIG_SCHEMAS[layer], **_description(layer))
 
     def read(self) -> dict[str, DataFrame]:
         """The three config tables as they are now."""
@@ -96,7 +98,7 @@ class ConfigStore:
 
         def copy(layer: str) -> None:
             rows = union_all([local_frame(spark, [], CONFIG_SCHEMAS[layer]), configs[layer]])
-            self.catalog[f"{layer}_config"].replace(rows, **_description(layer))
+            self.catalog[CONFIG_TABLES[layer]].replace(rows, **_description(layer))
 
         concurrently(spark, copy, configs)
         return self

@@ -13,8 +13,8 @@ _YEAR = "(?!0000)[0-9]{4}"
 
 
 def literal(text: str) -> str:
-    """The text as a SQL string literal."""
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    """The text as a SQL string literal, in which Spark finds no variable to substitute."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'").replace("${", "$\\{") + "'"
 
 
 def _if_shaped(text: str, shape: str, value: str) -> str:

@@ -126,15 +126,16 @@ def column_changes(staged: DataFrame, keys: Sequence[str], values: Sequence[str]
 
 def interval_faults(history: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row that counts a history's keys and versions, and each way in which its intervals can be wrong."""
-    intervals = history.select(*map(quoted, keys), START_AT, END_AT)
-    chained = with_running_columns(intervals, keys, [START_AT, END_AT], {"__next": following(F.col(START_AT))})
+    intervals = history.select(*map(quoted, keys), START_AT, END_AT, F.isnull(END_AT).alias("__open"))
+    order = [START_AT, "__open", END_AT]
+    chained = with_running_columns(intervals, keys, order, {"__next": following(F.col(START_AT))})
     return chained.selectExpr(
         "count_if(__next IS NULL) AS key_count",
         "count(*) AS version_count",
         f"count_if({END_AT} < __next) AS gaps",
-        f"count_if(__next IS NOT NULL AND ({END_AT} IS NULL OR {END_AT} > __next)) AS overlapping_versions",
+        f"count_if(__next IS NOT NULL AND (__open OR {END_AT} > __next)) AS overlapping_versions",
         f"count_if({END_AT} <= {START_AT}) AS empty_versions",
-        f"count_if(__next IS NULL AND {END_AT} IS NOT NULL) AS closed_last_versions",
+        "count_if(__next IS NULL AND NOT __open) AS closed_last_versions",
     )
 
 

@@ -12,10 +12,10 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tierworks.columns import START_AT, column, may_mention, quoted
+from tierworks.columns import START_AT, column, may_mention, quoted, without
 from tierworks.config.specs import Join
 from tierworks.operators.ordered import last_known, with_running_columns
-from tierworks.runtime import union_all
+from tierworks.runtime import plans_step, union_all
 
 _MORE_PARTITIONS_THAN_ANY_STAGE = 2**24
 _CANDIDATE = "__candidate"
@@ -46,12 +46,18 @@ def join_on(left: DataFrame, right: DataFrame, condition: str, how: str) -> Data
         return _join(left, _join_values(right, condition), predicate, how)
     matched = _join(left, right, predicate, "inner" if how == "right" else "left")
     unmatched = join_on(right, left, condition, "anti")
-    return matched.union(unmatched.select(*(F.lit(None).cast(field.dataType) for field in left.schema), "*"))
+    return matched.union(unmatched.select(*_nulls(left), "*"))
 
 
 def join_using(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join on columns that both sides have, and that come out once. The side with hot keys goes on the left."""
-    return _join(left, right, list(keys), how)
+    """Join, in the ways of ``join_on``, on columns that both sides have. They come out once."""
+    if how in ("inner", "left"):
+        return _join(left, right, list(keys), how)
+    if how in ("semi", "anti"):
+        return _join(left, right.select(*map(quoted, keys)).distinct(), list(keys), how)
+    matched = _join(left, right, list(keys), "inner" if how == "right" else "left")
+    unmatched, values = join_using(right, left, keys, "anti"), without(right.columns, keys)
+    return matched.union(unmatched.select(*map(quoted, keys), *_nulls(left.drop(*keys)), *map(quoted, values)))
 
 
 def matching_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
@@ -84,8 +90,7 @@ def as_of_join(
 
 def compares_all_pairs(rows: DataFrame) -> bool:
     """Whether the plan has a join without an equality, which Spark can only run by trying every pair of rows."""
-    plan = rows.sparkSession.sql("EXPLAIN SELECT * FROM {rows}", rows=rows).collect()[0].plan
-    return "BroadcastNestedLoopJoin" in plan or "CartesianProduct" in plan
+    return plans_step(rows, "BroadcastNestedLoopJoin", "CartesianProduct")
 
 
 def _join(left: DataFrame, right: DataFrame, on: Column | list[str], how: str) -> DataFrame:
@@ -104,3 +109,7 @@ def _forget_partitioning(rows: DataFrame) -> DataFrame:
 def _join_values(rows: DataFrame, condition: str) -> DataFrame:
     """The distinct values of the columns that the condition could be naming."""
     return rows.drop(*(name for name in rows.columns if not may_mention(condition, name))).distinct()
+
+
+def _nulls(rows: DataFrame) -> list[Column]:
+    return [F.lit(None).cast(field.dataType) for field in rows.schema]

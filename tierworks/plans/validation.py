@@ -13,19 +13,20 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tierworks.columns import FILE_TIME, SEQUENCE, SYSTEM_COLUMNS, require_unique, resolve
+from tierworks.columns import FILE_TIME, SEQUENCE, SYSTEM_COLUMNS, may_use_window, resolve
 from tierworks.config.rows import ConfigRow
 from tierworks.config.specs import BRONZE, BronzeSpec, GoldSpec, Rule, SilverSpec, Spec
+from tierworks.config.store import CONFIG_TABLES
 from tierworks.errors import ConfigError
 from tierworks.operators import scd
 from tierworks.operators.cleanse import cleanse
 from tierworks.operators.joins import compares_all_pairs
 from tierworks.operators.marts import build_mart
-from tierworks.runtime import concurrently, empty_frame
+from tierworks.runtime import concurrently, empty_frame, plans_step
 from tierworks.sources.external import ExternalTable
 from tierworks.sources.schemas import SchemaStore
 from tierworks.storage.table import Table
-from tierworks.streaming.bronze import bronze_schema
+from tierworks.streaming.bronze import bronze_schema, record_schema
 
 logger = logging.getLogger(__name__)
 
@@ -113,10 +114,8 @@ class Validator:
             verdict.feed_schema = self._schemas.find(spec)
             if verdict.feed_schema is None:
                 raise ConfigError(f"no schema is stored, and no file in {spec.source_path} names a column")
-            schema = bronze_schema(verdict.feed_schema)
-            require_unique(schema.names)
-            resolve((*spec.required, *spec.partition_by), verdict.feed_schema.names)
-            verdict.schema = schema
+            resolve((*spec.required, *spec.partition_by), record_schema(verdict.feed_schema).names)
+            verdict.schema = bronze_schema(verdict.feed_schema)
 
     def _judge_table(self, built: Mapping[str, Verdict], verdict: Verdict) -> None:
         spec = verdict.spec
@@ -139,11 +138,13 @@ def _parsed(rows: Sequence[ConfigRow]) -> list[Verdict]:
             spec = verdict.row.to_spec()
             if active_targets[spec.target] > verdict.row.is_active:
                 raise ConfigError(f"another active row also builds {spec.target}")
+            if spec.target in CONFIG_TABLES.values():
+                raise ConfigError(f"{spec.target} is the name of a config table")
             verdict.spec = spec
 
     # A staging table belongs to one flow. Where its name is taken, the target's name sets it apart.
     flows = [verdict for verdict in verdicts if isinstance(verdict.spec, SilverSpec)]
-    claims = Counter([*(row.target for row in rows), *(verdict.spec.staging for verdict in flows)])
+    claims = Counter([*CONFIG_TABLES.values(), *(row.target for row in rows), *(flow.spec.staging for flow in flows)])
     for verdict in flows:
         if claims[verdict.spec.staging] > 1:
             verdict.spec = replace(verdict.spec, staging=f"{verdict.spec.target}.{verdict.spec.staging}")
@@ -152,6 +153,8 @@ def _parsed(rows: Sequence[ConfigRow]) -> list[Verdict]:
 
 def _silver_shape(bronze: DataFrame, spec: SilverSpec) -> DataFrame:
     staged = cleanse(bronze, spec)
+    if may_use_window(spec.transformations.values()) and plans_step(staged, "Window"):
+        raise ConfigError("a transformation sees one row of a stream at a time, so it cannot use a window function")
     resolve((*spec.keys, FILE_TIME), staged.columns)
     _resolve_rules(staged, spec.staging_rules)
     target = scd.target_shape(staged, spec).drop(SEQUENCE)
@@ -168,8 +171,10 @@ def _gold_shape(inputs: Sequence[DataFrame], spec: GoldSpec) -> DataFrame:
 
 
 def _resolve_rules(rows: DataFrame, rules: Sequence[Rule]) -> None:
+    # A filter on the plan itself would also find the columns that its last projection has left out.
+    output = empty_frame(rows.sparkSession, rows.schema)
     for rule in rules:
-        rows.where(rule.condition)
+        output.where(rule.condition)
 
 
 @contextmanager

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import logging
-import re
 from collections.abc import Collection, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from dataclasses import dataclass
@@ -12,6 +11,7 @@ from pyspark import inheritable_thread_target
 from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import DataFrame
 
+from tierworks.columns import may_use_window
 from tierworks.config.rows import ConfigRow, Configs, load_rows
 from tierworks.config.specs import BRONZE, LAYERS, STREAMING_TABLE, BronzeSpec, GoldSpec, SilverSpec, Spec
 from tierworks.config.store import ConfigStore
@@ -32,7 +32,6 @@ logger = logging.getLogger(__name__)
 
 # SQLSTATE classes of errors that an expression raises on bad data: data exceptions, and raise_error.
 _DATA_ERROR_STATES = ("22", "P0")
-_WINDOW_CLAUSE = re.compile(r"\bOVER\b", re.IGNORECASE)
 
 
 @dataclass(frozen=True)
@@ -147,15 +146,20 @@ class Warehouse:
         return self._validator.judge([*map(ConfigRow.of, self._specs), *rows])
 
     def _reset(self, valid: Sequence[Verdict], targets: Collection[str]) -> None:
-        """Drop tables and their dependents, the latter first so that a stop cannot leave one ahead of its source."""
-        stale = {}
-        for spec in (verdict.spec for verdict in valid):
-            if spec.target in targets or any(name in stale for name in spec.inputs):
-                stale[spec.target] = spec
-        if unknown := set(targets) - stale.keys():
+        """Drop what some tables and their dependents have built up. Marts that are replaced as a whole stay readable.
+
+        Dependents go first, so that a stop cannot leave one ahead of its source.
+        """
+        stale: list[Verdict] = []
+        for verdict in valid:
+            if verdict.spec.target in targets or any(source in stale for source in verdict.sources):
+                stale.append(verdict)
+        if unknown := set(targets) - {verdict.spec.target for verdict in stale}:
             raise ConfigError(f"no valid, active config builds {', '.join(sorted(unknown))}")
-        for spec in reversed(stale.values()):
-            self.catalog[spec.target].drop()
+        for verdict in reversed(stale):
+            spec = verdict.spec
+            if not isinstance(spec, GoldSpec) or _only_grows(verdict):
+                self.catalog[spec.target].drop()
             if isinstance(spec, SilverSpec):
                 self.catalog[spec.staging].drop()
 
@@ -194,8 +198,7 @@ def _only_grows(mart: Verdict) -> bool:
     change rows that are already there, so such marts are replaced as a whole whatever their type.
     """
     spec = mart.spec
-    has_window = any(_WINDOW_CLAUSE.search(text) for text in spec.selections.values())
-    is_row_by_row = not (spec.joins or spec.aggregations or has_window)
+    is_row_by_row = not (spec.joins or spec.aggregations or may_use_window(spec.selections.values()))
     return spec.table_type == STREAMING_TABLE and is_row_by_row and mart.sources[0].row.layer == BRONZE
 
 

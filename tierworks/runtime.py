@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
@@ -89,6 +90,12 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
+def plans_step(rows: DataFrame, *steps: str) -> bool:
+    """Whether Spark would use one of some physical operators to compute the rows. Nothing is run."""
+    [(plan,)] = rows.sparkSession.sql("EXPLAIN FORMATTED SELECT * FROM {rows}", rows=rows).collect()
+    return not set(steps).isdisjoint(re.findall(r"^\(\d+\) (\w+)", plan, re.MULTILINE))
+
+
 def concurrently(spark: SparkSession, task: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Submit the Spark jobs of independent tables side by side, so that small ones do not leave the cluster idle."""
     with ThreadPoolExecutor(MAX_CONCURRENT_TABLES) as pool:

@@ -5,7 +5,7 @@ Each reader gives the stored columns, then ``_rescued_data``, then the ``source_
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -57,10 +57,11 @@ def csv_records(lines: DataFrame, headers: DataFrame, names: Sequence[str]) -> D
         return _pair(name, F.when(~F.array_contains(slots, index) & (field != ""), field))
 
     may_have_extras = F.col("has_extras") | (F.size(fields) > F.size(header))
-    return records.withColumn("fields", csv_fields(F.col("line"))).select(
-        *(F.nullif(F.get(fields, slots[index]), F.lit("")).alias(name) for index, name in enumerate(names)),
-        F.when(may_have_extras, json_object(F.transform(fields, unplanned))).alias(RESCUED_DATA),
-        F.col("metadata").alias(SOURCE_METADATA),
+    return _as_records(
+        records.withColumn("fields", csv_fields(F.col("line"))),
+        {name: F.nullif(F.get(fields, slots[index]), F.lit("")) for index, name in enumerate(names)},
+        rescued=F.when(may_have_extras, json_object(F.transform(fields, unplanned))),
+        metadata=F.col("metadata"),
     )
 
 
@@ -68,11 +69,12 @@ def json_records(lines: DataFrame, names: Sequence[str]) -> DataFrame:
     """JSON lines as text records. A line that is not one whole object is a record of nulls."""
     members = F.col("members")
     unplanned = F.filter(members, lambda member: ~member["name"].isin(*names))
-    stored = (F.get(members, (F.array_position(members["name"], name) - 1).cast("int"))["value"] for name in names)
-    return lines.withColumn("members", json_members(F.col("line"))).select(
-        *(value.alias(name) for value, name in zip(stored, names)),
-        json_object(unplanned).alias(RESCUED_DATA),
-        F.col("metadata").alias(SOURCE_METADATA),
+    slots = {name: (F.array_position(members["name"], name) - 1).cast("int") for name in names}
+    return _as_records(
+        lines.withColumn("members", json_members(F.col("line"))),
+        {name: F.get(members, slot)["value"] for name, slot in slots.items()},
+        rescued=json_object(unplanned),
+        metadata=F.col("metadata"),
     )
 
 
@@ -95,7 +97,7 @@ def _compatible_scans(spark: SparkSession, paths: Sequence[str], file_format: st
 def _conformed(rows: DataFrame, schema: StructType) -> DataFrame:
     delivered = {field.name.lower(): field for field in rows.schema}
     rescued = {name: _as_text(delivered[name.lower()]) for name in without(rows.columns, schema.names)}
-    stored = []
+    stored = {}
     for field in schema:
         found, value = delivered.get(field.name.lower()), F.lit(None).cast(field.dataType)
         if found is not None and found.dataType == field.dataType:
@@ -105,15 +107,21 @@ def _conformed(rows: DataFrame, schema: StructType) -> DataFrame:
                 converted = _as_text(found).try_cast(field.dataType)
                 value = F.when(converted.cast("string").try_cast(found.dataType) == column(found.name), converted)
             rescued[found.name] = F.when(value.isNull(), _as_text(found))
-        stored.append(value.alias(field.name))
+        stored[field.name] = value
     pairs = [_pair(F.lit(name), text) for name, text in rescued.items()]
-    return rows.select(
-        *stored,
-        (json_object(F.array(*pairs)) if pairs else F.lit(None).cast("string")).alias(RESCUED_DATA),
-        rows.metadataColumn("_metadata").dropFields("row_index").alias(SOURCE_METADATA),
+    return _as_records(
+        rows,
+        stored,
+        rescued=json_object(F.array(*pairs)) if pairs else F.lit(None).cast("string"),
+        metadata=rows.metadataColumn("_metadata").dropFields("row_index"),
     )
 
 
+def _as_records(rows: DataFrame, stored: Mapping[str, Column], rescued: Column, metadata: Column) -> DataFrame:
+    # The columns get their names last, so that a feed's names cannot be taken for those that the reader works with.
+    return rows.select(*stored.values(), rescued, metadata).toDF(*stored, RESCUED_DATA, SOURCE_METADATA)
+
+
 def _as_text(field: StructField) -> Column:
     value = column(field.name)
     return value.cast("string") if isinstance(field.dataType, AtomicType) else F.to_json(value)

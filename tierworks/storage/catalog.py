@@ -79,10 +79,14 @@ class Catalog:
 
     def sql(self, query: str) -> DataFrame:
         """Run Spark SQL over the tables as they are now. A name with dots goes in backticks as a whole."""
-        for name in self.names():
-            if name.lower() in query.lower():
-                self[name].read().createOrReplaceTempView(quoted(name))
-        return self.spark.sql(query)
+        views = {quoted(name): self[name].read() for name in self.names() if name.lower() in query.lower()}
+        try:
+            for view, rows in views.items():
+                rows.createOrReplaceTempView(view)
+            return self.spark.sql(query)
+        finally:
+            for view in views:
+                self.spark.sql(f"DROP VIEW IF EXISTS {view}")
 
 
 def _detail(table: Table) -> tuple:

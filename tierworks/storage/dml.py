@@ -57,8 +57,12 @@ def update_where(table: Table, condition: str, assignments: Mapping[str, str]) -
         name: F.when(F.expr(condition), F.expr(value).cast(schema[name].dataType)).otherwise(column(name))
         for name, value in zip(resolve(assignments, schema.names), assignments.values(), strict=True)
     }
-    find = _unless_small(table, lambda rows: rows.where(condition))
-    table.rewrite("update", find, lambda rows: rows.withColumns(updates))
+
+    def updated(rows: DataFrame) -> DataFrame:
+        # Were the results named at once, a lambda in one assignment would see the result of another.
+        return rows.select(*(updates.get(name, column(name)) for name in rows.columns)).toDF(*rows.columns)
+
+    table.rewrite("update", _unless_small(table, lambda rows: rows.where(condition)), updated)
 
 
 def delete_where(table: Table, condition: str) -> None:

@@ -2,11 +2,20 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tierworks.columns import BRONZE_SYSTEM_SCHEMA, FILE_TIME, INGESTED_AT, RESCUED_DATA, SOURCE_METADATA
+from tierworks.columns import (
+    BRONZE_SYSTEM_COLUMNS,
+    BRONZE_SYSTEM_SCHEMA,
+    FILE_TIME,
+    INGESTED_AT,
+    RESCUED_DATA,
+    SOURCE_METADATA,
+)
 from tierworks.config.specs import BRONZE, BronzeSpec
 from tierworks.errors import ConfigError
 from tierworks.sources import formats
@@ -17,9 +26,18 @@ from tierworks.storage.table import Table
 from tierworks.streaming.triggered import drain
 
 
+def record_schema(stored_schema: StructType) -> StructType:
+    """The stored columns that a table can have. Blank names, and those that are taken in any case, are rescued."""
+    columns = {}
+    for field in stored_schema:
+        if field.name and field.name.lower() not in BRONZE_SYSTEM_COLUMNS:
+            columns.setdefault(field.name.lower(), field)
+    return StructType(list(columns.values()))
+
+
 def bronze_schema(stored_schema: StructType) -> StructType:
     """The columns of a bronze table: those of its feed, then the system columns."""
-    return StructType([*stored_schema, *StructType.fromDDL(BRONZE_SYSTEM_SCHEMA)])
+    return StructType([*record_schema(stored_schema), *StructType.fromDDL(BRONZE_SYSTEM_SCHEMA)])
 
 
 class BronzeFlow:
@@ -40,11 +58,13 @@ class BronzeFlow:
         self.schemas.pin(spec, schema)
         comment = f"Records delivered to {spec.source_path}"
         self.table.create(bronze_schema(schema), spec.partition_by, comment, layer_properties(BRONZE))
+        if not self.zone.has_folder(spec.source_path):
+            return self.table
 
         load = {formats.CSV: self._load_csv, formats.JSON: self._load_json}.get(spec.file_format, self._load_columnar)
         watch = self.zone.stream_text if spec.file_format in formats.TEXT_FORMATS else self.zone.stream_paths
         stream = watch(spec.source_path, spec.max_files_per_batch)
-        drain(stream, self.table.checkpoint_folder, lambda batch, batch_id: load(batch, batch_id, schema))
+        drain(stream, self.table.checkpoint_folder, partial(load, schema=record_schema(schema)))
         return self.table
 
     def file_report(self) -> DataFrame:

@@ -14,6 +14,7 @@ from tierworks.columns import SYSTEM_COLUMNS
 from tierworks.operators.changes import net_totals, row_changes
 from tierworks.runtime import union_all
 from tierworks.storage import dml
+from tierworks.storage.commits import Commit
 from tierworks.storage.table import Table
 
 COMMIT_VERSION = "_commit_version"
@@ -33,7 +34,7 @@ def publish_changes(source: Table, keys: Sequence[str], feed: Table) -> Table:
         versions = pending[start : start + _COMMITS_PER_WRITE]
         changes = union_all(_changes_of(source, version, keys) for version in versions)
         comment = f"Row-level changes of {source.name}"
-        feed.create(changes.schema, [COMMIT_VERSION], comment, or_replace=current.created_in in versions)
+        feed.create(changes.schema, [COMMIT_VERSION], comment, or_replace=_is_outdated(feed, current))
         feed.append(changes, progress=versions[-1])
     return feed
 
@@ -48,15 +49,21 @@ def maintain_totals(source: Table, totals: Table, groups: Mapping[str, str], sum
 
     ``groups`` and ``sums`` map the columns of the totals to expressions over a source row. Summing ``1`` counts rows.
     """
-    current, progress = source.current(), totals.latest().progress
-    applied, latest = progress if progress >= current.created_in else _NOTHING, current.version
+    current = source.current()
+    applied, latest = _NOTHING if _is_outdated(totals, current) else totals.latest().progress, current.version
     if latest > applied:
         deltas = net_totals(source.rows_removed(applied, latest), source.rows_added(applied, latest), groups, sums)
-        totals.create(deltas.schema, comment=f"Running totals of {source.name}", or_replace=applied == _NOTHING)
+        comment = f"Running totals of {source.name}"
+        totals.create(deltas.schema, comment=comment, or_replace=_is_outdated(totals, current))
         dml.add_to_totals(totals, deltas, list(groups), progress=latest)
     return totals
 
 
+def _is_outdated(follower: Table, source: Commit) -> bool:
+    """Whether the follower holds rows from before its source was rebuilt."""
+    return _NOTHING < follower.latest().progress < source.created_in
+
+
 def _changes_of(source: Table, version: int, keys: Sequence[str]) -> DataFrame:
     before = _NOTHING if source.commit(version).created_in == version else version - 1
     removed, added = source.rows_removed(before, version), source.rows_added(before, version)

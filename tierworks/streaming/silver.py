@@ -56,10 +56,7 @@ class SilverFlow:
         """Cleanse and check the waiting rows of a bronze stream. ``monitor`` sees each batch with its dropped rows."""
         spec = self.spec
         cleansed = cleanse(bronze, spec)
-        properties = {**layer_properties(SILVER), "target": spec.target}
-        self.staging.create(cleansed.schema, comment=f"Cleansed changes for {spec.target}", properties=properties)
-        if self.staging.latest().properties != properties:
-            raise ConfigError(f"the table {spec.staging} exists, but is not the staging table of {spec.target}")
+        self._prepare_staging(cleansed.schema)
 
         def handle(batch: DataFrame, batch_id: int) -> None:
             if spec.deduplicate_staging:
@@ -102,6 +99,16 @@ class SilverFlow:
             tally=tally(batch, spec.staging_rules),
         )
 
+    def _prepare_staging(self, schema: StructType) -> None:
+        """Start the staging table. Until it has taken its first batch, its columns follow the definition."""
+        spec = self.spec
+        comment, properties = f"Cleansed changes for {spec.target}", {**layer_properties(SILVER), "target": spec.target}
+        found = self.staging.create(schema, comment=comment, properties=properties).current()
+        if found.properties != properties:
+            raise ConfigError(f"the table {spec.staging} exists, but is not the staging table of {spec.target}")
+        if not found.folders and found.schema.simpleString() != schema.simpleString():
+            self.staging.create(schema, comment=comment, properties=properties, or_replace=True)
+
     def _prepare_target(self, staged_schema: StructType) -> None:
         """Start the target, empty, unless it is there and was versioned in the same way from the same staging table."""
         spec = self.spec
