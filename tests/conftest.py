@@ -7,7 +7,7 @@ from hypothesis import HealthCheck, Phase, settings
 
 from tests.support.odd_data import write_odd_tables
 from tierworks import Catalog
-from tierworks.operators.ordered import HOT_KEY_ROWS_SETTING
+from tierworks.operators.hot_keys import HOT_KEY_ROWS_SETTING
 from tierworks.runtime import build_session, local_frame
 from tierworks.storage.dml import SMALL_TABLE_BYTES_SETTING
 

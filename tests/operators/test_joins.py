@@ -1,4 +1,4 @@
-"""Joins give the rows of Spark's plain joins, in forms that it can split when a key is hot."""
+"""Joins give the rows of Spark's plain joins, and share a hot key among tasks."""
 
 import random
 from collections import Counter
@@ -6,16 +6,20 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support.compare import assert_rows, bag, final_plan
+from tests.support.compare import assert_rows, bag, final_plan, largest_partition_share
 from tierworks import Join
 from tierworks.config.specs import JOIN_TYPES
 from tierworks.operators import joins
+from tierworks.operators.hot_keys import HOT_KEY_ROWS_SETTING
 from tierworks.operators.scd import latest_per_key
 
 
-@pytest.fixture
-def left(frame):
-    return frame("id int, size int", (1, 1), (1, 1), (1, 5), (2, None), (3, 3), (None, 4)).alias("t1")
+@pytest.fixture(params=["broadcast", "salted"])
+def left(request, frame, configure):
+    """Rows in which the keys 1 and null count as hot, if they are shuffled."""
+    if request.param == "salted":
+        configure({"spark.sql.autoBroadcastJoinThreshold": -1, HOT_KEY_ROWS_SETTING: 2})
+    return frame("id int, size int", (1, 1), (1, 1), (1, 5), (2, None), (3, 3), (None, 4), (None, 2)).alias("t1")
 
 
 @pytest.fixture
@@ -25,9 +29,12 @@ def right(frame):
 
 
 @pytest.mark.parametrize("how", JOIN_TYPES)
-@pytest.mark.parametrize("condition", ["t1.id == t2.id", "t1.id = t2.id AND size < other", "t1.id <=> t2.id"])
+@pytest.mark.parametrize(
+    "condition", ["t1.id == t2.id", "t2.id <=> t1.id AND size < 5", "t1.id = t2.id AND size < other OR size = other"]
+)
 def test_condition_join(left, right, how, condition):
-    joined, plain = joins.join(left, right, Join(condition, how)), left.join(right.alias("t2"), F.expr(condition), how)
+    joined = joins.join(left, right, Join(condition, how), outline=left)
+    plain = left.join(right.alias("t2"), F.expr(condition), how)
     names = ["t1.id AS a", "size"] if how in ("semi", "anti") else ["t1.id AS a", "size", "t2.id AS b", "t2.label"]
     assert joined.columns == plain.columns
     assert bag(joined.selectExpr(*names)) == bag(plain.selectExpr(*names))
@@ -35,19 +42,31 @@ def test_condition_join(left, right, how, condition):
 
 @pytest.mark.parametrize("how", JOIN_TYPES)
 def test_join_on_a_shared_column(left, right, how):
-    joined, plain = joins.join(left, right, Join(how=how, using=["id"])), left.join(right, "id", how)
+    joined, plain = joins.join(left, right, Join(how=how, using=["id"]), outline=left), left.join(right, "id", how)
     assert (joined.columns, bag(joined)) == (plain.columns, bag(plain))
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
 def test_any_key_gives_the_rows_of_an_or_without_comparing_all_pairs(left, right, how):
     right = right.withColumnRenamed("id", "first")
-    joined = joins.join(left, right, Join(how=how, any_key=["id", "first", "other"]))
+    joined = joins.join(left, right, Join(how=how, any_key=["id", "first", "other"]), outline=left)
     plain = left.join(right, F.expr("id = first OR id = other"), how)
     assert bag(joined) == bag(plain)
     assert joins.compares_all_pairs(plain) and not joins.compares_all_pairs(joined)
 
 
+def test_keys_of_different_types_still_meet(left, right):
+    joined = joins.join_using(left, right.withColumn("id", F.col("id").cast("long")), ["id"], outline=left)
+    assert bag(joined) == bag(left.join(right, "id"))
+
+
+def test_a_misleading_outline_changes_no_row(frame, left, right):
+    outline = frame("size int, other int", *[(3, 3)] * 5)
+    for condition in ("size = other", "other = t2.id AND t1.id = t2.id"):
+        joined = joins.join(left, right, Join(condition), outline)
+        assert bag(joined.select("size", "label")) == bag(joins.join(left, right, Join(condition)), "size", "label")
+
+
 def test_matching_keys_take_null_for_a_value(left, right):
     assert_rows(joins.matching_keys(left, right, ["id"], "anti"), (2, None), (3, 3))
 
@@ -71,6 +90,22 @@ def test_as_of_join_takes_the_last_version_at_or_before_each_fact(frame, any_siz
     assert bag(joined) == Counter((*fact, *valid(*fact)) for fact in facts)
 
 
+@pytest.mark.parametrize(("how", "hot_key"), [("inner", "7"), ("semi", "7"), ("left", "NULL"), ("full", "7")])
+def test_a_key_with_a_third_of_the_rows_is_salted(spark, configure, how, hot_key):
+    configure(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": -1,
+            "spark.sql.adaptive.enabled": False,
+            "spark.sql.shuffle.partitions": 24,
+        }
+    )
+    facts = spark.range(300_000, numPartitions=24).selectExpr(f"if(id % 3 = 0, {hot_key}, id % 999) AS buyer", "id")
+    accounts = spark.range(999).toDF("account")
+    joined = joins.join_on(facts, accounts, "account = buyer", how, outline=facts)
+    assert largest_partition_share(joined) < 0.15
+    assert joined.count() == facts.join(accounts, F.expr("account = buyer"), how).count()
+
+
 @pytest.fixture
 def small_partitions(configure):
     configure(
@@ -85,7 +120,7 @@ def small_partitions(configure):
 
 @pytest.mark.parametrize("how", JOIN_TYPES)
 @pytest.mark.parametrize("matching", [{"condition": "t1.buyer = t2.buyer"}, {"using": ["buyer"]}], ids=["on", "using"])
-def test_a_hot_key_is_split_even_between_two_steps_on_the_same_key(spark, small_partitions, how, matching):
+def test_spark_can_split_an_unsalted_key_even_between_two_steps_on_it(spark, small_partitions, how, matching):
     facts = spark.range(60_000).selectExpr("if(id % 3 = 0, 7, id) AS buyer", "xxhash64(id) AS amount").alias("t1")
     buyers = latest_per_key(spark.range(1000).selectExpr("id DIV 2 AS buyer", "id AS version"), ["buyer"], ["version"])
     joined = joins.join(facts, buyers, Join(how=how, **matching))

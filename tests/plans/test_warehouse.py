@@ -39,17 +39,26 @@ def test_files_reach_the_marts_whatever_the_order_of_the_config_rows(warehouse,
 
 
 def test_an_update_can_be_stopped_at_any_commit(warehouse, configs, catalog):
-    shop = configs()
-
-    def update():
-        if not catalog["paid"].exists():
-            warehouse().update(shop)
-
-    assert run_with_stops(update) >= 16
+    assert run_with_stops(lambda: warehouse().update(configs())) >= 16
     assert amounts(catalog, "paid") == [10]
     assert catalog["shop.bronze.orders"].read().count() == catalog["orders_silver_staging"].read().count() == 2
 
 
+def test_a_mart_is_rebuilt_only_if_its_rows_can_have_changed(warehouse, configs, deliver):
+    aged = {"target_gold_table": "aged", "filters": ["amount <\nyear(CURRENT_DATE)"]}
+    history = [warehouse().update(configs(gold=[{}, aged, REVENUE])).versions]
+
+    def rebuilt(paid, **options):
+        history.append(warehouse().update(configs(gold=[paid, aged, REVENUE]), **options).versions)
+        return {name for name, _ in history[-1].items() - history[-2].items()}
+
+    assert rebuilt({}) == {"aged"}
+    assert rebuilt({}, full_refresh=["revenue"]) == {"aged", "revenue"}
+    assert rebuilt({"filters": ["amount > 1"]}) == {"aged", "paid", "revenue"}
+    deliver("landing/orders/next.csv", "id,amount\n3,30\n")
+    assert rebuilt({"filters": ["amount > 1"]}) == history[0].keys()
+
+
 def test_a_broken_fail_rule_holds_back_its_table_and_its_readers_only(warehouse, configs, catalog, deliver):
     warehouse().update(configs())
     deliver("landing/orders/next.csv", "id,amount\n3,30\n")

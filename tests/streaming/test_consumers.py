@@ -9,7 +9,7 @@ from tests.support.faults import run_with_stops
 from tierworks import GoldSpec, Join
 from tierworks.storage import dml
 from tierworks.streaming.consumers import maintain_totals, publish_changes, read_changes
-from tierworks.streaming.gold import refresh_mart
+from tierworks.streaming.gold import GoldFlow
 
 SCHEMA = "id int, day string, amount int, _rescued_data string"
 
@@ -66,7 +66,7 @@ def test_a_streaming_mart_appends_new_rows_with_the_lookups_of_their_time(frame,
 
     def refresh(definition, name):
         days = frame("day string, name string", ("mon", name))
-        return refresh_mart(catalog, definition, [sales.stream(), days]).read().select("id", "name")
+        return GoldFlow(catalog, definition).append([sales.stream(), days]).read().select("id", "name")
 
     refresh(spec, "Monday")
     sales.append(frame(SCHEMA, (4, "mon", 1, None)))

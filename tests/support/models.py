@@ -160,6 +160,8 @@ def silver_tables(spark, configs, bronze):
         for old, new in _json(row, "column_mappings").items():
             names = [new if name.lower() == old.lower() else name for name in names]
         staged = _kept(_computed(source.toDF(*names), _json(row, "transformations")), row)
+        if "birthday" in _json(row, "transformations"):
+            staged = staged.drop("bdate")
         fields = staged.drop("_metadata_time").schema.fields
         values = [field.name for field in fields if field.name not in row["cdc_keys"]]
         if row["scd_type"] == 2:

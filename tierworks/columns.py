@@ -6,8 +6,10 @@ import re
 from collections import Counter
 from collections.abc import Iterable
 
-from pyspark.sql import Column
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from tierworks.errors import ConfigError
 
@@ -47,6 +49,14 @@ def column(name: str) -> Column:
     return F.expr(quoted(name))
 
 
+def type_in(rows: DataFrame, sql: str) -> DataType | None:
+    """The type of an expression over the rows' own columns; None if it does not fit them."""
+    try:
+        return rows.selectExpr(sql).schema[0].dataType
+    except AnalysisException:
+        return None
+
+
 def may_mention(sql: str, name: str) -> bool:
     """Whether SQL text could be using a column. False is certain; true is only a possibility."""
     whole_word = rf"(?<!\w){re.escape(name.replace('`', '``'))}(?!\w)"

@@ -207,5 +207,11 @@ class GoldSpec:
         """The tables that this one is built from."""
         return self.sources[: len(self.joins) + 1]
 
+    @property
+    def expressions(self) -> Sequence[str]:
+        """All SQL texts of the definition."""
+        conditions = (part.condition for part in (*self.joins, *self.rules))
+        return (*self.filters, *self.selections.values(), *self.aggregations.values(), *conditions)
+
 
 Spec = BronzeSpec | SilverSpec | GoldSpec

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierworks.operators.joins import join_using
-from tierworks.runtime import materialize
+from tierworks.runtime import materialize, union_all
 
 # The task-side functions travel with their tasks, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -44,13 +44,13 @@ def identity_groups(claims: DataFrame, member: str, token: str) -> DataFrame:
     """
     held = materialize(claims.selectExpr(f"{member} AS node", f"{token} AS token").dropna(subset="node").distinct())
     least = held.dropna().groupBy("token").agg(F.min("node").alias("root"), F.count("*").alias("holders"))
-    links = join_using(held, least.where("holders > 1"), ["token"]).where("node > root").select("node", "root")
-    roots = connected_components(links)
-    sizes = roots.groupBy(F.col("root").alias("group_id")).agg((F.count("*") + 1).alias("group_size"))
-    members = join_using(held.select("node").distinct(), roots, ["node"], "left")
-    grouped = members.select(F.col("node").alias(member), F.coalesce("root", "node").alias("group_id"))
-    sized = join_using(grouped, sizes, ["group_id"], "left").fillna({"group_size": 1})
-    return sized.select(member, "group_id", "group_size")
+    shared = join_using(held, least.where("holders > 1"), ["token"], outline=held)
+    roots = connected_components(shared.where("node > root").select("node", "root"))
+    sizes = roots.groupBy("root").agg((F.count("*") + 1).alias("size"))
+    grouped = union_all([join_using(roots, sizes, ["root"], outline=roots), sizes.withColumn("node", F.col("root"))])
+    return join_using(held.select("node").distinct(), grouped, ["node"], "left").selectExpr(
+        f"node AS {member}", "coalesce(root, node) AS group_id", "coalesce(size, 1) AS group_size"
+    )
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -77,14 +77,15 @@ def _forms_stars(links: DataFrame) -> bool:
 def _large_star(links: DataFrame) -> DataFrame:
     """Tie the greater neighbours of each node to its least neighbour."""
     least = links.groupBy(F.col("node").alias("root")).agg(F.min(links["root"]).alias("least"))
-    return join_using(links, least, ["root"], "left").selectExpr("node", "coalesce(least, root) AS root").distinct()
+    tied = join_using(links, least, ["root"], "left", outline=links)
+    return tied.selectExpr("node", "coalesce(least, root) AS root").distinct()
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Tie each node and its lesser neighbours to the least of them."""
     least = links.groupBy("node").agg(F.min("root").alias("least"))
-    others = join_using(links, least, ["node"]).where("root > least").selectExpr("root AS node", "least")
-    return least.unionByName(others).withColumnRenamed("least", "root")
+    others = join_using(links, least, ["node"], outline=links).where("root > least")
+    return least.unionByName(others.selectExpr("root AS node", "least")).withColumnRenamed("least", "root")
 
 
 def _collapse_chains(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

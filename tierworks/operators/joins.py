@@ -1,70 +1,78 @@
 """Joins that stay parallel when one key holds a large share of the rows.
 
-Nothing is broadcast by hint: Spark broadcasts a side whose size it has found to be small, and otherwise shuffles
-and splits the oversized partitions at run time. It can split only the preserved side of an outer join, and neither
-side of a full one, so joins are put into the forms that it can split.
+Nothing is broadcast by hint: Spark broadcasts a side whose size it has found to be small. Where it would shuffle
+instead, the hot keys of the left side are salted: their rows go to many tasks, and their partners are copied to each.
+Spark splits what skew remains at run time. Neither works on the side of an outer join that is not preserved, so right
+and full joins are the rows of an inner or left join plus the right rows without a match.
+
+Hot keys are looked for in an ``outline`` of the left side: rows that are cheap to read and have its keys in about the
+same numbers. A stored table is its own outline. Without one, a join is not salted.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+import re
+from collections.abc import Iterator, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tierworks.columns import START_AT, column, may_mention, quoted, without
+from tierworks.columns import START_AT, column, may_mention, quoted, type_in, without
 from tierworks.config.specs import Join
+from tierworks.operators.hot_keys import find_hot_keys, is_hot, shuffle_partitions
 from tierworks.operators.ordered import last_known, with_running_columns
 from tierworks.runtime import plans_step, union_all
 
 _MORE_PARTITIONS_THAN_ANY_STAGE = 2**24
-_CANDIDATE = "__candidate"
+_CANDIDATE, _SALT, _PARTNER_SALT = "__candidate", "__salt", "__partner_salt"
+
+_NAME = r"((?:[\w.]|`[^`]*`)+)"
+_EQUAL_COLUMNS = re.compile(rf"\s*{_NAME}\s*(?:==?|<=>)\s*{_NAME}(?:\s+AND\b|\s*$)", re.IGNORECASE)
+
+# A SQL condition, or the names of columns that both sides have.
+_Matching = str | list[str]
 
 
-def join(left: DataFrame, right: DataFrame, step: Join) -> DataFrame:
+def join(left: DataFrame, right: DataFrame, step: Join, outline: DataFrame | None = None) -> DataFrame:
     """Join one more source to rows that already carry their aliases."""
+    right = right.alias(step.right_alias)
     if step.using:
-        return join_using(left, right.alias(step.right_alias), step.using, step.how)
+        return join_using(left, right, step.using, step.how, outline)
     if step.any_key:
         left_key, *right_keys = step.any_key
-        candidates = F.explode(F.array_distinct(F.array(*map(F.expr, right_keys))))
-        keyed = right.alias(step.right_alias).withColumn(_CANDIDATE, candidates)
-        return _join(left, keyed, F.expr(left_key) == F.col(_CANDIDATE), step.how).drop(_CANDIDATE)
-    return join_on(left, right.alias(step.right_alias), step.condition, step.how)
+        keyed = right.withColumn(_CANDIDATE, F.explode(F.array_distinct(F.array(*map(F.expr, right_keys)))))
+        return join_on(left, keyed, f"{left_key} = {_CANDIDATE}", step.how, outline).drop(_CANDIDATE)
+    return join_on(left, right, step.condition, step.how, outline)
 
 
-def join_on(left: DataFrame, right: DataFrame, condition: str, how: str) -> DataFrame:
-    """Join on a SQL condition.
-
-    A side that is only asked whether it has a match is first reduced to its distinct join values. Right and full
-    joins are the rows of an inner or left join plus the right rows without a match.
-    """
-    predicate = F.expr(condition)
+def join_on(left: DataFrame, right: DataFrame, condition: str, how: str, outline: DataFrame | None = None) -> DataFrame:
+    """Join on a SQL condition. A side that is only asked for a match is first reduced to its distinct join values."""
     if how in ("inner", "left"):
-        return _join(left, right, predicate, how)
+        return _join(left, right, condition, how, outline)
     if how in ("semi", "anti"):
-        return _join(left, _join_values(right, condition), predicate, how)
-    matched = _join(left, right, predicate, "inner" if how == "right" else "left")
-    unmatched = join_on(right, left, condition, "anti")
-    return matched.union(unmatched.select(*_nulls(left), "*"))
+        return _join(left, _join_values(right, condition), condition, how, outline)
+    matched = _join(left, right, condition, "inner" if how == "right" else "left", outline)
+    return matched.union(join_on(right, left, condition, "anti").select(*_nulls(left), "*"))
 
 
-def join_using(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def join_using(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner", outline: DataFrame | None = None
+) -> DataFrame:
     """Join, in the ways of ``join_on``, on columns that both sides have. They come out once."""
     if how in ("inner", "left"):
-        return _join(left, right, list(keys), how)
+        return _join(left, right, list(keys), how, outline)
     if how in ("semi", "anti"):
-        return _join(left, right.select(*map(quoted, keys)).distinct(), list(keys), how)
-    matched = _join(left, right, list(keys), "inner" if how == "right" else "left")
+        return _join(left, right.select(*map(quoted, keys)).distinct(), list(keys), how, outline)
+    matched = _join(left, right, list(keys), "inner" if how == "right" else "left", outline)
     unmatched, values = join_using(right, left, keys, "anti"), without(right.columns, keys)
     return matched.union(unmatched.select(*map(quoted, keys), *_nulls(left.drop(*keys)), *map(quoted, values)))
 
 
-def matching_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """The rows whose key occurs (``semi``) or does not occur (``anti``) among the others. Null equals null."""
+def matching_keys(stored: DataFrame, others: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """The stored rows whose key occurs (``semi``) or does not occur (``anti``) among the others. Null equals null."""
     wanted = others.selectExpr(*(f"{quoted(key)} AS __key_{index}" for index, key in enumerate(keys)))
     same_key = " AND ".join(f"{quoted(key)} <=> __key_{index}" for index, key in enumerate(keys))
-    return join_on(rows, wanted, same_key, how)
+    return join_on(stored, wanted, same_key, how, outline=stored)
 
 
 def as_of_join(
@@ -93,8 +101,45 @@ def compares_all_pairs(rows: DataFrame) -> bool:
     return plans_step(rows, "BroadcastNestedLoopJoin", "CartesianProduct")
 
 
-def _join(left: DataFrame, right: DataFrame, on: Column | list[str], how: str) -> DataFrame:
-    return _forget_partitioning(left.join(_forget_partitioning(right), on, how))
+def _join(left: DataFrame, right: DataFrame, on: _Matching, how: str, outline: DataFrame | None = None) -> DataFrame:
+    matching = F.expr(on) if isinstance(on, str) else on
+    joined = _forget_partitioning(left.join(_forget_partitioning(right), matching, how))
+    if outline is None or not (joined.isStreaming or plans_step(joined, "SortMergeJoin", "ShuffledHashJoin")):
+        return joined
+    pairs = [pair for pair in _equal_columns(left, right, on) if type_in(outline, pair[0]) == type_in(left, pair[0])]
+    left_keys, right_keys = ([F.expr(pair[side]) for pair in pairs] for side in (0, 1))
+    hot_keys = find_hot_keys(outline, left_keys) if pairs else []
+    if not hot_keys:
+        return joined
+
+    # Unlike a random number, the input partition is the same when a lost task is run again.
+    salts = shuffle_partitions(left.sparkSession)
+    salted = left.withColumn(_SALT, F.when(is_hot(left_keys, hot_keys), F.spark_partition_id() % salts).otherwise(0))
+    copies = F.explode(F.sequence(F.lit(0), F.when(is_hot(right_keys, hot_keys), salts - 1).otherwise(0)))
+    if isinstance(on, str):
+        joined = _join(salted, right.withColumn(_PARTNER_SALT, copies), f"{_SALT} = {_PARTNER_SALT} AND {on}", how)
+    else:
+        joined = _join(salted, right.withColumn(_SALT, copies), [*on, _SALT], how)
+    return joined.drop(_SALT, _PARTNER_SALT)
+
+
+def _equal_columns(left: DataFrame, right: DataFrame, on: _Matching) -> Iterator[tuple[str, str]]:
+    """Pairs of a left and a right column, of one type, that are sure to be equal in all matching rows."""
+    for pair in _leading_equalities(on) if isinstance(on, str) else ((quoted(key),) * 2 for key in on):
+        for left_name, right_name in dict.fromkeys((pair, pair[::-1])):
+            if (kind := type_in(left, left_name)) is not None and kind == type_in(right, right_name):
+                yield left_name, right_name
+                break
+
+
+def _leading_equalities(condition: str) -> Iterator[tuple[str, str]]:
+    """The pairs of names that a condition of the form ``a = b AND c = d AND ...`` begins with."""
+    if re.search(r"\bOR\b", condition, re.IGNORECASE):
+        return
+    position = 0
+    while found := _EQUAL_COLUMNS.match(condition, position):
+        yield found.groups()
+        position = found.end()
 
 
 def _forget_partitioning(rows: DataFrame) -> DataFrame:

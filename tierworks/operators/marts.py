@@ -4,29 +4,29 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierworks.columns import GOLD_PROCESSED_AT, SYSTEM_COLUMNS, column, quoted, require_unique
+from tierworks.columns import GOLD_PROCESSED_AT, SYSTEM_COLUMNS, column, quoted, require_unique, type_in
 from tierworks.config.specs import GoldSpec
 from tierworks.operators.cleanse import compute_columns
 from tierworks.operators.joins import join
 
 
-def build_mart(spec: GoldSpec, sources: Sequence[DataFrame]) -> DataFrame:
+def build_mart(spec: GoldSpec, sources: Sequence[DataFrame], outline: DataFrame | None = None) -> DataFrame:
     """The rows of a mart before its rules, from one DataFrame per input. The first may be a stream.
 
     Filters act before the joins, so an outer join keeps a row whose partner was filtered out. Only the first source
-    keeps its system columns.
+    keeps its system columns. Its hot join keys are looked for in ``outline``.
     """
     rows, *lookups = sources
     for condition in spec.filters:
         rows = rows.where(condition)
     if spec.joins:
-        rows = rows.alias(spec.joins[0].left_alias)
+        alias = spec.joins[0].left_alias
+        rows, outline = rows.alias(alias), None if outline is None else outline.alias(alias)
     for lookup, step in zip(lookups, spec.joins, strict=True):
-        rows = join(rows, _where_fitting(lookup, spec.filters).drop(*SYSTEM_COLUMNS), step)
+        rows = join(rows, _where_fitting(lookup, spec.filters).drop(*SYSTEM_COLUMNS), step, outline)
 
     require_unique(spec.selections)
     rows = compute_columns(rows, spec.selections)
@@ -53,9 +53,6 @@ def fill_calendar(cells: DataFrame, members: DataFrame, period: str, empty_cell:
 def _where_fitting(rows: DataFrame, conditions: Sequence[str]) -> DataFrame:
     """Apply the conditions that can be resolved against the rows' own columns."""
     for condition in conditions:
-        try:
-            rows.selectExpr(condition)
-        except AnalysisException:
-            continue
-        rows = rows.where(condition)
+        if type_in(rows, condition) is not None:
+            rows = rows.where(condition)
     return rows

@@ -3,7 +3,7 @@
 A plain window sends all rows of a key to one task, which does not finish when one account owns a third of a
 table. Here ordinary keys take that plain window, and hot keys are cut into ranges of their order. Each range is
 scanned on its own, and one summary row per range carries sums and neighbours across the cuts. Both ways give
-exactly the same rows, so the sample that finds the hot keys decides only how the work is divided.
+exactly the same rows.
 """
 
 from __future__ import annotations
@@ -16,16 +16,9 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tierworks.columns import column
+from tierworks.operators.hot_keys import find_hot_keys, is_hot
 from tierworks.runtime import materialize
 
-# A key is hot if it alone would fill a shuffle partition and is large enough to be worth cutting. The setting
-# replaces that rule by a fixed number of rows.
-HOT_KEY_ROWS_SETTING = "spark.tierworks.hotKeyRows"
-MIN_HOT_KEY_ROWS = 50_000
-# A key that is not among this many largest holds less than that share of the rows, so one task can take it.
-MAX_HOT_KEYS = 10_000
-
-_SAMPLED_ROWS_PER_HOT_KEY = 50
 _GROUP, _SLICE = "__group", "__slice"
 
 
@@ -126,25 +119,12 @@ def per_key(rows: DataFrame, keys: Sequence[str], job: Job, hot_job: Job | None
         return hot_job(rows, partial(_scan_in_ranges, [F.lit(True)]))
     key_columns = [column(key) for key in keys]
     plain_scan = partial(_scan_whole_keys, key_columns)
-    key_hash = F.xxhash64(*key_columns)
-    hot_hashes = _hot_key_hashes(rows, key_hash)
-    if not hot_hashes:
+    hot_keys = find_hot_keys(rows, key_columns)
+    if not hot_keys:
         return job(rows, plain_scan)
-    is_hot = key_hash.isin(hot_hashes)
-    hot_result = hot_job(rows.where(is_hot), partial(_scan_in_ranges, key_columns))
-    return job(rows.where(~is_hot), plain_scan).unionByName(hot_result)
-
-
-def _hot_key_hashes(rows: DataFrame, key_hash: Column) -> list[int]:
-    settings = rows.sparkSession.conf
-    fixed_limit = settings.get(HOT_KEY_ROWS_SETTING, None)
-    limit = int(fixed_limit or MIN_HOT_KEY_ROWS)
-    fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / limit)
-    counts = rows.select(key_hash.alias("key")).sample(fraction, seed=0).rollup("key").count()
-    largest = dict(counts.where(F.col("count") >= limit * fraction).orderBy(F.desc("count")).take(MAX_HOT_KEYS + 1))
-    total = largest.pop(None, 0)
-    partition_share = 0 if fixed_limit else total / int(settings.get("spark.sql.shuffle.partitions"))
-    return [key for key, count in largest.items() if count > partition_share]
+    has_hot_key = is_hot(key_columns, hot_keys)
+    hot_result = hot_job(rows.where(has_hot_key), partial(_scan_in_ranges, key_columns))
+    return job(rows.where(~has_hot_key), plain_scan).unionByName(hot_result)
 
 
 def _scan_whole_keys(

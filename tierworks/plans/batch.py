@@ -10,13 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from tierworks.columns import OPEN_VERSIONS, SEQUENCE
 from tierworks.config.specs import SILVER, GoldSpec, SilverSpec
 from tierworks.operators import scd
-from tierworks.operators.cleanse import cleanse
+from tierworks.operators.cleanse import cleanse, compute_columns
 from tierworks.operators.expectations import enforce
 from tierworks.operators.marts import build_mart
 from tierworks.runtime import concurrently
 from tierworks.storage.catalog import Catalog, layer_properties
 from tierworks.storage.table import Table
-from tierworks.streaming.gold import refresh_mart
+from tierworks.streaming.gold import GoldFlow
 
 TableSpec = SilverSpec | GoldSpec
 
@@ -61,12 +61,12 @@ class BatchModel:
             return self._published[spec.target].read()
         if isinstance(spec, SilverSpec):
             return scd.apply_changes(self.staged(spec), spec).drop(SEQUENCE)
-        return enforce(build_mart(spec, self._sources(spec)), spec.rules)
+        return enforce(build_mart(spec, self._sources(spec), self._join_outline(spec)), spec.rules)
 
     def publish(self, spec: TableSpec) -> Table:
         """Store a table, replacing any earlier one of its name as a whole."""
         if isinstance(spec, GoldSpec):
-            table = refresh_mart(self.catalog, spec, self._sources(spec))
+            table = GoldFlow(self.catalog, spec).replace(self._sources(spec), self._join_outline(spec))
         else:
             table = self.catalog[spec.target].replace(
                 scd.apply_changes(self.staged(spec), spec),
@@ -92,3 +92,17 @@ class BatchModel:
         if open_only and isinstance(spec, SilverSpec) and name not in self._published:
             return scd.open_versions(self.staged(spec), spec).drop(SEQUENCE)
         return self.rows(spec)
+
+    def _join_outline(self, mart: GoldSpec) -> DataFrame | None:
+        return self._outline(mart.sources[0]) if mart.joins else None
+
+    def _outline(self, name: str) -> DataFrame:
+        """Rows that show a table's hot keys. The changes behind a silver table do so without being versioned."""
+        spec = None if name in self._published else self._specs.get(name)
+        if isinstance(spec, SilverSpec):
+            return self.staged(spec)
+        if isinstance(spec, GoldSpec) and not (spec.joins or spec.aggregations):
+            outline = self._outline(spec.sources[0])
+            copied = {output: text for output, text in spec.selections.items() if text in outline.columns}
+            return compute_columns(outline, copied)
+        return self._source(name, open_only=False)

@@ -22,10 +22,9 @@ from tierworks.runtime import MAX_CONCURRENT_TABLES, local_frame
 from tierworks.sources.dropzone import DropZone
 from tierworks.sources.schemas import SchemaStore
 from tierworks.storage.catalog import Catalog
-from tierworks.storage.table import Table
 from tierworks.streaming.bronze import BronzeFlow
 from tierworks.streaming.consumers import publish_changes, read_changes
-from tierworks.streaming.gold import refresh_mart
+from tierworks.streaming.gold import GoldFlow
 from tierworks.streaming.silver import SilverFlow, stored_keys
 
 logger = logging.getLogger(__name__)
@@ -108,7 +107,7 @@ class Warehouse:
         return _verdict_rows(self.catalog, self._judge(configs, active_only=False))
 
     def update(self, configs: Configs | None = None, full_refresh: Collection[str] = ()) -> Update:
-        """Load new files, merge new rows and refresh the marts, as the active config rows say now.
+        """Load new files, merge new rows and refresh the marts that they affect, as the active config rows say now.
 
         Without ``configs``, the warehouse's own config tables are read. A faulty config, a broken FAIL rule or an
         expression that fails on the data holds back that table and its dependents only. Any other error is raised,
@@ -125,7 +124,8 @@ class Warehouse:
         with ThreadPoolExecutor(MAX_CONCURRENT_TABLES) as pool:
             for verdict in valid:
                 sources = [builds[source] for source in verdict.sources]
-                builds[verdict] = pool.submit(inheritable_thread_target(spark)(self._build_after), sources, verdict)
+                task = inheritable_thread_target(spark)(self._build_after)
+                builds[verdict] = pool.submit(task, sources, verdict, verdict.spec.target in full_refresh)
         for build in builds.values():
             build.result()
 
@@ -163,14 +163,14 @@ class Warehouse:
             if isinstance(spec, SilverSpec):
                 self.catalog[spec.staging].drop()
 
-    def _build_after(self, sources: Sequence[Future[None]], verdict: Verdict) -> None:
+    def _build_after(self, sources: Sequence[Future[None]], verdict: Verdict, is_forced: bool) -> None:
         for build in sources:
             build.result()
         if failed := [source.spec.target for source in verdict.sources if source.problem]:
             verdict.problem = f"its source {', '.join(failed)} was not built"
             return
         try:
-            self._build(verdict)
+            self._build(verdict, is_forced)
         except (ConfigError, RuleViolation, AnalysisException) as error:
             verdict.problem = describe_error(error)
         except PySparkException as error:
@@ -178,7 +178,7 @@ class Warehouse:
                 raise
             verdict.problem = describe_error(error)
 
-    def _build(self, verdict: Verdict) -> None:
+    def _build(self, verdict: Verdict, is_forced: bool) -> None:
         catalog = self.catalog
         match spec := verdict.spec:
             case BronzeSpec():
@@ -186,9 +186,13 @@ class Warehouse:
             case SilverSpec():
                 bronze = catalog[spec.source] if verdict.sources else self._external(spec.source)
                 SilverFlow(catalog, spec).run(bronze.stream())
+            case GoldSpec() if _only_grows(verdict):
+                GoldFlow(catalog, spec).append([catalog[name].stream() for name in spec.inputs])
             case GoldSpec():
-                read = Table.stream if _only_grows(verdict) else Table.read
-                refresh_mart(catalog, spec, verdict.mart_inputs(lambda source: read(catalog[source.spec.target])))
+                flow = GoldFlow(catalog, spec, [catalog[name].latest().version for name in spec.inputs])
+                if is_forced or not flow.is_current():
+                    sources = verdict.mart_inputs(lambda source: catalog[source.spec.target].read())
+                    flow.replace(sources, outline=sources[0])
 
 
 def _only_grows(mart: Verdict) -> bool:

@@ -20,9 +20,9 @@ FROM ({_TYPED_SALES})
 # The division is done in whole cents, because DuckDB divides decimals in floating point.
 UNIT_AMOUNT_COLUMNS = f"""
 SELECT {SALES_KEY}, amount, quantity, CAST(amount AS DOUBLE) AS amount_double,
-       CAST(sign(cents * pieces) * ((2 * abs(cents) + abs(pieces)) // (2 * abs(pieces))) * 0.01 AS DECIMAL(10,2))
-           AS unit_amount,
-       CAST(amount - pieces * unit_amount AS DECIMAL(22,2)) AS rounding_gap
+       CAST(sign(cents) * sign(pieces) * ((2 * abs(cents) + abs(pieces)) // (2 * abs(pieces))) * 0.01
+           AS DECIMAL(10,2)) AS unit_amount,
+       CAST(amount - pieces * CAST(unit_amount AS DECIMAL(38,2)) AS DECIMAL(22,2)) AS rounding_gap
 FROM (
     SELECT *, CAST(amount * 100 AS BIGINT) AS cents, CAST(nullif(quantity, 0) AS BIGINT) AS pieces
     FROM ({_TYPED_SALES})

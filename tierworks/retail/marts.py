@@ -33,7 +33,7 @@ from tierworks.retail.gold_tables import (
 from tierworks.retail.inputs import bronze_log
 from tierworks.retail.silver_tables import CUSTOMER_HISTORY, ERP_HISTORY, LATEST_SALES, SALES_COLUMNS
 from tierworks.runtime import materialize
-from tierworks.streaming.gold import refresh_mart
+from tierworks.streaming.gold import GoldFlow
 
 _BOTH_CUSTOMER_SYSTEMS = (CUSTOMER_HISTORY.target, ERP_HISTORY.target)
 
@@ -236,7 +236,7 @@ def category_month_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     products = model.rows(DIM_PRODUCTS)
     lines = model.rows(LATEST_SALES).where("sls_order_dt IS NOT NULL")
     cells = (
-        join_on(lines, products, "sls_prd_id = product_id", "left")
+        join_on(lines, products, "sls_prd_id = product_id", "left", outline=model.staged(LATEST_SALES))
         .groupBy("category", F.trunc("sls_order_dt", "month").alias("order_month"))
         .agg(F.count("*").alias("line_count"), F.expr(money("sum(sls_sales)")).alias("total_sales"))
     )
@@ -260,8 +260,10 @@ def running_customer_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 def enriched_sales_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append each delivered sales line, corrections and repeats too, to a gold table with its customer's name."""
     model = star_schema(spark, data_dir)
-    sources = [bronze_log(spark, data_dir, SALES_FEED.target).stream(), model.publish(DIM_CUSTOMERS).read()]
-    return refresh_mart(model.catalog, ENRICHED_DELIVERIES, sources).read().drop(GOLD_PROCESSED_AT)
+    deliveries = bronze_log(spark, data_dir, SALES_FEED.target)
+    sources = [deliveries.stream(), model.publish(DIM_CUSTOMERS).read()]
+    mart = GoldFlow(model.catalog, ENRICHED_DELIVERIES).append(sources, outline=deliveries.read())
+    return mart.read().drop(GOLD_PROCESSED_AT)
 
 
 def _publish(spark: SparkSession, data_dir: str, spec: GoldSpec, after: list[GoldSpec] | None = None) -> DataFrame:

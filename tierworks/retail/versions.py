@@ -88,7 +88,7 @@ def past_customer_dimension(spark: SparkSession, data_dir: str, instant: str = A
     """The customer dimension as the source systems stood at an instant, given as SQL. Files that came later count."""
     model = star_schema(spark, data_dir)
     versions = [scd.valid_at(model.rows(spec), F.expr(instant)) for spec in (CUSTOMER_HISTORY, ERP_HISTORY)]
-    return business_columns(build_mart(replace(DIM_CUSTOMERS, filters=()), versions))
+    return business_columns(build_mart(replace(DIM_CUSTOMERS, filters=()), versions, model.staged(CUSTOMER_HISTORY)))
 
 
 def sales_with_valid_versions(spark: SparkSession, data_dir: str) -> DataFrame:

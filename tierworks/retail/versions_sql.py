@@ -75,19 +75,21 @@ JOIN (SELECT cst_id, count(*) AS delivered_rows FROM crm_customer GROUP BY cst_i
 GROUP BY cst_id, delivered_rows
 """
 
+_VERSIONED_COLUMNS = [*CUSTOMER_VALUES.split(", "), "cst_gender"]
 _CHANGED_COLUMNS = " UNION ALL ".join(
     f"""SELECT later.cst_id, later.__START_AT, '{name}' AS column_name,
         later.{name} IS DISTINCT FROM earlier.{name} AS differs
     FROM history AS later JOIN history AS earlier ON earlier.cst_id = later.cst_id
         AND earlier.__END_AT = later.__START_AT"""
-    for name in f"{CUSTOMER_VALUES}, cst_gender".split(", ")
+    for name in _VERSIONED_COLUMNS
 )
 
 CUSTOMER_COLUMN_CHANGES = f"""
 WITH history AS ({CUSTOMER_HISTORY})
-SELECT column_name, count(*) AS later_versions, count(*) FILTER (WHERE differs) AS changed_versions,
+SELECT column_name, count(differs) AS later_versions, count(*) FILTER (WHERE differs) AS changed_versions,
        count(*) FILTER (WHERE differs AND changes = 1) AS only_change_versions
 FROM (SELECT *, count_if(differs) OVER (PARTITION BY cst_id, __START_AT) AS changes FROM ({_CHANGED_COLUMNS}))
+RIGHT JOIN (SELECT unnest({_VERSIONED_COLUMNS}) AS column_name) USING (column_name)
 GROUP BY column_name
 """
 

@@ -30,6 +30,8 @@ SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # The default encoding keeps no statistics, so a condition on validity could not skip anything.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Beyond 2,000 partitions Spark keeps only the average size of shuffle blocks, and would then overlook skew.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
     # An update runs many short streams. These two let them share generated code instead of compiling it anew.
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
@@ -91,7 +93,7 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 
 
 def plans_step(rows: DataFrame, *steps: str) -> bool:
-    """Whether Spark would use one of some physical operators to compute the rows. Nothing is run."""
+    """Whether Spark would use one of some physical operators to compute a batch. Nothing is run."""
     [(plan,)] = rows.sparkSession.sql("EXPLAIN FORMATTED SELECT * FROM {rows}", rows=rows).collect()
     return not set(steps).isdisjoint(re.findall(r"^\(\d+\) (\w+)", plan, re.MULTILINE))
 

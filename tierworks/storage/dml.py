@@ -11,7 +11,7 @@ from tierworks.columns import column, quoted, resolve, without
 from tierworks.operators.expectations import Tally
 from tierworks.operators.joins import matching_keys
 from tierworks.operators.ordered import position, with_running_columns
-from tierworks.runtime import union_all
+from tierworks.runtime import materialize, union_all
 from tierworks.storage.table import Table, Transform
 
 # A table up to this size is rewritten whole: that is quicker than finding its affected files, and merges small ones.
@@ -84,15 +84,19 @@ def merge(
 
     Only the key columns of the table are searched. Other rows that share a file with those keys are copied.
     """
+    if _is_small(table):
+        table.rewrite("merge", None, settle, progress, tally)
+        return
+    # Once they are stored, the keys are worked out once and Spark knows whether they are few enough to broadcast.
+    batch_keys = materialize(batch.select(*map(quoted, keys)).distinct())
 
     def of_batch(stored: DataFrame) -> DataFrame:
-        return matching_keys(stored, batch, keys, "semi")
+        return matching_keys(stored, batch_keys, keys, "semi")
 
     def merged(stored: DataFrame) -> DataFrame:
-        return union_all([matching_keys(stored, batch, keys, "anti"), settle(of_batch(stored))])
+        return union_all([matching_keys(stored, batch_keys, keys, "anti"), settle(of_batch(stored))])
 
-    find, change = (None, settle) if _is_small(table) else (of_batch, merged)
-    table.rewrite("merge", find, change, progress, tally)
+    table.rewrite("merge", of_batch, merged, progress, tally)
 
 
 def add_to_totals(table: Table, deltas: DataFrame, keys: Sequence[str], progress: int | None = None) -> None:

@@ -164,11 +164,16 @@ class Table:
         self._write(commit, rows, rules, _REWRITTEN)
         return self
 
-    def append(self, rows: DataFrame, rules: Sequence[Rule] = (), progress: int | None = None) -> None:
-        """Add rows. If the table has already reached ``progress``, they are a replay and nothing happens."""
+    def append(
+        self, rows: DataFrame, rules: Sequence[Rule] = (), progress: int | None = None, gather: bool = True
+    ) -> None:
+        """Add rows. If the table has already reached ``progress``, they are a replay and nothing happens.
+
+        ``gather`` can be turned off, which saves a shuffle, where each task holds rows of only one partition folder.
+        """
         current = self.current()
         if progress is None or progress > current.progress:
-            self._write(current.followed_by("append", progress), rows, rules, _APPENDED)
+            self._write(current.followed_by("append", progress), rows, rules, _APPENDED, gather)
 
     def rewrite(
         self,
@@ -237,10 +242,10 @@ class Table:
         files = matches.selectExpr(_FOLDER, _FILE, f"{_METADATA}.file_size").distinct().take(room + 1)
         return commit.without(files) if len(files) <= room else replace(commit, folders={})
 
-    def _write(self, commit: Commit, rows: DataFrame, rules: Sequence[Rule], kind: str) -> None:
+    def _write(self, commit: Commit, rows: DataFrame, rules: Sequence[Rule], kind: str, gather: bool = True) -> None:
         commit = commit.widened(rows.schema)
         require_unique([*commit.schema.names, *_FOLDER_COLUMNS])
-        if commit.partition_by:
+        if commit.partition_by and gather:
             # Gathers each folder's rows into few files, and splits a folder that is too large for one task.
             rows = rows.hint("rebalance", *map(quoted, commit.partition_by))
         checked = CheckedRows(rows, rules) if rules else None

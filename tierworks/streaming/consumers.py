@@ -35,7 +35,7 @@ def publish_changes(source: Table, keys: Sequence[str], feed: Table) -> Table:
         changes = union_all(_changes_of(source, version, keys) for version in versions)
         comment = f"Row-level changes of {source.name}"
         feed.create(changes.schema, [COMMIT_VERSION], comment, or_replace=_is_outdated(feed, current))
-        feed.append(changes, progress=versions[-1])
+        feed.append(changes, progress=versions[-1], gather=False)
     return feed
 
 

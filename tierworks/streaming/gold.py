@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import hashlib
 import json
+import re
 from collections.abc import Sequence
 from dataclasses import asdict
 
@@ -14,19 +16,45 @@ from tierworks.storage.catalog import Catalog, layer_properties
 from tierworks.storage.table import Table
 from tierworks.streaming.triggered import append_stream
 
+# Spark's functions that read the clock.
+_CLOCK = re.compile(r"\b(current_date|current_time\w*|curdate|now|localtimestamp|unix_timestamp)\b", re.IGNORECASE)
 
-def refresh_mart(catalog: Catalog, spec: GoldSpec, sources: Sequence[DataFrame]) -> Table:
-    """Bring a mart up to date. Readers see the old table or the new one, and a broken FAIL rule leaves the old one.
 
-    If the first source is a stream, its waiting rows are joined to the other sources as they are now, and appended.
-    Such a mart starts again from the stream's first row when its definition has changed.
+class GoldFlow:
+    """Keeps one mart current. Readers see the old table or the new one, and a broken FAIL rule leaves the old one.
+
+    Args:
+        source_versions: the versions of the stored tables that the mart is built from, if they are known.
     """
-    table = catalog[spec.target]
-    rows = build_mart(spec, sources)
-    if not rows.isStreaming:
-        return table.replace(rows, spec.rules, comment=spec.description, properties=layer_properties(GOLD))
-    properties = {**layer_properties(GOLD), "appended_by": json.dumps(asdict(spec))}
-    if table.latest().properties != properties:
-        table.create(rows.schema, comment=spec.description, properties=properties, or_replace=True)
-    append_stream(rows, table, spec.rules)
-    return table
+
+    def __init__(self, catalog: Catalog, spec: GoldSpec, source_versions: Sequence[int] = ()) -> None:
+        self.spec = spec
+        self.table = catalog[spec.target]
+        self._source_versions = list(source_versions)
+        self._properties = {
+            **layer_properties(GOLD),
+            "definition": hashlib.sha256(json.dumps(asdict(spec)).encode()).hexdigest(),
+            "source_versions": json.dumps(self._source_versions),
+        }
+
+    def is_current(self) -> bool:
+        """Whether the mart was built in this way from these very sources, and does not depend on the clock."""
+        reads_clock = any(map(_CLOCK.search, self.spec.expressions))
+        return bool(self._source_versions) and not reads_clock and self.table.latest().properties == self._properties
+
+    def replace(self, sources: Sequence[DataFrame], outline: DataFrame | None = None) -> Table:
+        """Build the mart afresh. ``outline`` is where hot join keys of the first source are looked for."""
+        rows = build_mart(self.spec, sources, outline)
+        return self.table.replace(rows, self.spec.rules, comment=self.spec.description, properties=self._properties)
+
+    def append(self, sources: Sequence[DataFrame], outline: DataFrame | None = None) -> Table:
+        """Join the waiting rows of a stream to the other sources as they are now, and append them.
+
+        The mart starts again from the stream's first row when its definition has changed.
+        """
+        rows = build_mart(self.spec, sources, outline)
+        properties = {**self._properties, "source_versions": "stream"}
+        if self.table.latest().properties != properties:
+            self.table.create(rows.schema, comment=self.spec.description, properties=properties, or_replace=True)
+        append_stream(rows, self.table, self.spec.rules)
+        return self.table
