@@ -8,6 +8,7 @@ from pyspark.errors import AnalysisException
 from tests.support.compare import assert_rows, final_plan
 from tierworks import ConfigError, GoldSpec, Join
 from tierworks.columns import GOLD_PROCESSED_AT
+from tierworks.operators.hot_keys import HOT_KEY_ROWS_SETTING
 from tierworks.operators.joins import compares_all_pairs
 from tierworks.operators.marts import build_mart, fill_calendar
 from tierworks.runtime import materialize
@@ -36,7 +37,7 @@ def sources(frame):
 def mart(sources):
     def build(*names, **fields):
         spec = GoldSpec("mart", names, **fields)
-        rows = build_mart(spec, [sources[name] for name in spec.inputs])
+        rows = build_mart(spec, [sources[name] for name in spec.inputs], outline=sources[names[0]])
         assert rows.columns[-1] == GOLD_PROCESSED_AT
         return rows.drop(GOLD_PROCESSED_AT)
 
@@ -88,9 +89,13 @@ def test_a_selection_may_be_a_window_function(mart):
     assert_rows(rows, (10,), (30,), (30,), (70,))
 
 
-def test_filters_and_selections_reach_the_files(mart, sources):
+@pytest.mark.parametrize("is_salted", [False, True])
+def test_filters_and_selections_reach_the_files(mart, sources, configure, is_salted):
+    if is_salted:
+        configure({"spark.sql.autoBroadcastJoinThreshold": -1, HOT_KEY_ROWS_SETTING: 2})
     sources.update({name: materialize(rows) for name, rows in sources.items()})
     plan = final_plan(mart("sales", "buyers", joins=[BY_BUYER], filters=["amount > 10"], selections={"name": "name"}))
+    assert ("salt" in plan) == is_salted
     assert "GreaterThan(amount,10)" in plan
     assert "struct<buyer:int,amount:int>" in plan and "struct<id:int,name:string>" in plan
 

@@ -25,6 +25,7 @@ def edits(sales):
     yield dml.update_where(sales, "id = 3", {"day": "'wed'"})
     yield dml.update_where(sales, "id = 1", {"_rescued_data": "'sent again'"})
     yield dml.delete_where(sales, "id = 2")
+    yield dml.compact(sales)
 
 
 def test_the_feed_has_each_commit_s_changes_once(catalog, sales, any_size):

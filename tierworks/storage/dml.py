@@ -15,8 +15,12 @@ from tierworks.runtime import materialize, union_all
 from tierworks.storage.table import Table, Transform
 
 # A table up to this size is rewritten whole: that is quicker than finding its affected files, and merges small ones.
+# So is one that takes a batch of this share of its rows. With the size set to 0, the files are always searched.
 SMALL_TABLE_BYTES_SETTING = "spark.tierworks.smallTableBytes"
 DEFAULT_SMALL_TABLE_BYTES = 64 * 2**20
+LARGE_BATCH_SHARE = 0.25
+
+COMPACTION, _WHOLE_MERGE = "compact", "merge all"
 
 IDENTITY_PROPERTY = "identity"
 DEFAULT_PROPERTY = "default.{column}"
@@ -79,14 +83,19 @@ def merge(
     settle: Transform,
     progress: int | None = None,
     tally: Tally | None = None,
+    settle_all: Transform | None = None,
 ) -> None:
     """Merge a batch by key. ``settle`` gets all stored rows of at least the batch's keys, and returns their new rows.
 
-    Only the key columns of the table are searched. Other rows that share a file with those keys are copied.
+    Only the key columns of the table are searched. Other rows that share a file with those keys are copied. Where the
+    table is rewritten whole, ``settle_all`` takes the place of ``settle``, if it is given.
     """
-    if _is_small(table):
-        table.rewrite("merge", None, settle, progress, tally)
+    if _is_small(table) or _is_large_batch(table, batch):
+        table.rewrite(_WHOLE_MERGE, None, settle_all or settle, progress, tally)
         return
+    if table.current().operation == _WHOLE_MERGE:
+        # That has scattered neighbouring keys over all files, so each small batch would replace them all.
+        compact(table, cluster_by=keys)
     # Once they are stored, the keys are worked out once and Spark knows whether they are few enough to broadcast.
     batch_keys = materialize(batch.select(*map(quoted, keys)).distinct())
 
@@ -116,15 +125,22 @@ def compact(table: Table, cluster_by: Sequence[str] = ()) -> None:
     """Rewrite the table into evenly sized files. Clustered by its keys, it loses fewer files to each later merge."""
     names = [quoted(name) for name in cluster_by]
     table.rewrite(
-        "compact",
+        COMPACTION,
         None,
         lambda rows: rows.repartitionByRange(*names).sortWithinPartitions(*names) if names else rows.hint("rebalance"),
     )
 
 
+def _small_table_bytes(table: Table) -> int:
+    return int(table.spark.conf.get(SMALL_TABLE_BYTES_SETTING, str(DEFAULT_SMALL_TABLE_BYTES)))
+
+
 def _is_small(table: Table) -> bool:
-    limit = int(table.spark.conf.get(SMALL_TABLE_BYTES_SETTING, str(DEFAULT_SMALL_TABLE_BYTES)))
-    return table.current().size_bytes <= limit
+    return table.current().size_bytes <= _small_table_bytes(table)
+
+
+def _is_large_batch(table: Table, batch: DataFrame) -> bool:
+    return _small_table_bytes(table) > 0 and batch.count() >= LARGE_BATCH_SHARE * table.read().count()
 
 
 def _unless_small(table: Table, find: Transform) -> Transform | None:

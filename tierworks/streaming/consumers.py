@@ -65,7 +65,11 @@ def _is_outdated(follower: Table, source: Commit) -> bool:
 
 
 def _changes_of(source: Table, version: int, keys: Sequence[str]) -> DataFrame:
-    before = _NOTHING if source.commit(version).created_in == version else version - 1
+    commit = source.commit(version)
+    before = _NOTHING if commit.created_in == version else version - 1
+    if commit.operation == dml.COMPACTION:
+        # It has moved all rows and changed none, so there is nothing to compare.
+        before = version
     removed, added = source.rows_removed(before, version), source.rows_added(before, version)
     changes = row_changes(removed.drop(*SYSTEM_COLUMNS), added.drop(*SYSTEM_COLUMNS), keys)
     return changes.withColumn(COMMIT_VERSION, F.lit(version).cast("long"))

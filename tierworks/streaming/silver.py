@@ -7,14 +7,14 @@ import json
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from tierworks.columns import FILE_TIME, START_AT, quoted
+from tierworks.columns import FILE_TIME, START_AT
 from tierworks.config.specs import SILVER, SilverSpec
 from tierworks.errors import ConfigError
 from tierworks.operators import scd
 from tierworks.operators.cleanse import cleanse
 from tierworks.operators.expectations import is_kept, tally
 from tierworks.operators.joins import matching_keys
-from tierworks.runtime import empty_frame, union_all
+from tierworks.runtime import empty_frame, materialize
 from tierworks.storage import dml
 from tierworks.storage.catalog import Catalog, layer_properties
 from tierworks.storage.table import Table
@@ -76,16 +76,26 @@ class SilverFlow:
         """
         spec = self.spec
         self._prepare_target(staged.schema)
+        if spec.track_columns:
+            self._replay_keys(staged, progress)
+        else:
+            dml.merge(self.target, staged, spec.keys, lambda stored: scd.apply_changes(staged, spec, stored), progress)
+        return self.target
 
-        def settle(stored: DataFrame) -> DataFrame:
-            if not spec.track_columns:
-                return scd.apply_changes(staged, spec, stored)
-            # The target lacks the changes that opened no version, and a late row can make them matter again.
-            keys = union_all(rows.select(*map(quoted, spec.keys)) for rows in (staged, stored))
-            return scd.apply_changes(matching_keys(self.staging.read(), keys, spec.keys, "semi"), spec)
+    def _replay_keys(self, staged: DataFrame, progress: int | None) -> None:
+        """Work out the history of some rows' keys again, from the staging table.
 
-        dml.merge(self.target, staged, spec.keys, settle, progress)
-        return self.target
+        The target lacks the changes that opened no version, and a late row can make them matter again.
+        """
+        spec, log = self.spec, self.staging.read()
+        dml.merge(
+            self.target,
+            staged,
+            spec.keys,
+            settle=lambda stored: scd.apply_changes(materialize(matching_keys(log, staged, spec.keys, "semi")), spec),
+            settle_all=lambda stored: scd.apply_changes(log, spec),
+            progress=progress,
+        )
 
     def _stage_winners(self, batch: DataFrame, batch_id: int) -> None:
         spec = self.spec
