@@ -156,10 +156,12 @@ def test_dropping_removes_the_data_of_this_run_only(spark, numbers):
 
 
 def test_partition_values_come_back_exactly_and_still_skip_folders(frame, catalog, as_if_large):
-    labels = [None, "", " ", "007", "a/b", "100%", "a=b", "É", "é", "__HIVE_DEFAULT_PARTITION__", "x" * 500, "${a}"]
+    labels = [None, "", " ", "+", "007", "a/b", "100%", "a=b", "É", "é", "__HIVE_DEFAULT_PARTITION__", "${a}"]
+    labels += [character * count for character in "x*😀" for count in (11, 75, 227, 500)]
     rows = list(enumerate(labels))
     table = catalog["labels"].replace(frame("id int, `the label` string", *rows), partition_by=["THE LABEL"])
     assert_rows(table.read(), *rows)
+    assert all(path.name.isascii() for path in Path(table.folder).rglob("*"))
     shared_files = list(Path(table.folder).glob("*/*/*=__OTHER__/*.parquet"))
     assert files_read(table.read().where("`the label` = 'a/b'")) == 1 + len(shared_files)
     dml.delete_where(table, "`the label` IN ('100%', 'É', ' ')")

@@ -13,10 +13,9 @@ from pyspark.sql import DataFrame
 
 from tierworks.config.specs import LAYERS
 from tierworks.config.store import active_listing, read_configs
-from tierworks.errors import TierworksError
+from tierworks.errors import TierworksError, describe_error
 from tierworks.operators.profile import column_profile
 from tierworks.plans.lineage import lineage_closure
-from tierworks.plans.validation import describe_error
 from tierworks.plans.warehouse import Warehouse
 from tierworks.runtime import build_session
 from tierworks.sources.dropzone import DropZone

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
-from tierworks.errors import ConfigError
+from tierworks.errors import ConfigError, expecting_sql_errors
 
 # Added to every bronze row.
 RESCUED_DATA = "_rescued_data"
@@ -52,7 +52,8 @@ def column(name: str) -> Column:
 def type_in(rows: DataFrame, sql: str) -> DataType | None:
     """The type of an expression over the rows' own columns; None if it does not fit them."""
     try:
-        return rows.selectExpr(sql).schema[0].dataType
+        with expecting_sql_errors():
+            return rows.selectExpr(sql).schema[0].dataType
     except AnalysisException:
         return None
 

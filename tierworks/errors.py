@@ -1,4 +1,15 @@
-"""Errors that the library raises on purpose."""
+"""Errors that the library raises on purpose, and how it passes on those of Spark."""
+
+from __future__ import annotations
+
+import logging
+import threading
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.logger import PySparkLogger
+
+_SQL_ERROR_LOG = PySparkLogger.getLogger("SQLQueryContextLogger")
 
 
 class TierworksError(Exception):
@@ -19,3 +30,23 @@ class ConcurrentWrite(TierworksError):
 
 class RuleViolation(TierworksError):
     """Rows broke a FAIL rule, so nothing of the write was published."""
+
+
+def describe_error(error: Exception) -> str:
+    """An error's message without the query plan that Spark appends to it."""
+    return str(error).strip().split("\n")[0]
+
+
+@contextmanager
+def expecting_sql_errors() -> Iterator[None]:
+    """Keep PySpark from logging this thread's SQL errors, where an error is an answer and no fault."""
+    thread = threading.get_ident()
+
+    def is_of_another_thread(record: logging.LogRecord) -> bool:
+        return record.thread != thread
+
+    _SQL_ERROR_LOG.addFilter(is_of_another_thread)
+    try:
+        yield
+    finally:
+        _SQL_ERROR_LOG.removeFilter(is_of_another_thread)

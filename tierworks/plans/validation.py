@@ -17,7 +17,7 @@ from tierworks.columns import FILE_TIME, SEQUENCE, SYSTEM_COLUMNS, may_use_windo
 from tierworks.config.rows import ConfigRow
 from tierworks.config.specs import BRONZE, BronzeSpec, GoldSpec, Rule, SilverSpec, Spec
 from tierworks.config.store import CONFIG_TABLES
-from tierworks.errors import ConfigError
+from tierworks.errors import ConfigError, describe_error, expecting_sql_errors
 from tierworks.operators import scd
 from tierworks.operators.cleanse import cleanse
 from tierworks.operators.joins import compares_all_pairs
@@ -66,11 +66,6 @@ class Verdict:
         return [read(first), *(read(source).drop(*source.system_columns) for source in others)]
 
 
-def describe_error(error: Exception) -> str:
-    """An error's message without the query plan that Spark appends to it."""
-    return str(error).strip().split("\n")[0]
-
-
 class Validator:
     """Checks rows against each other and against their sources. It writes nothing and starts no stream."""
 
@@ -180,6 +175,7 @@ def _resolve_rules(rows: DataFrame, rules: Sequence[Rule]) -> None:
 @contextmanager
 def _noting_problem(verdict: Verdict) -> Iterator[None]:
     try:
-        yield
+        with expecting_sql_errors():
+            yield
     except (ConfigError, AnalysisException) as error:
         verdict.problem = describe_error(error)

@@ -15,9 +15,9 @@ from tierworks.columns import may_use_window
 from tierworks.config.rows import ConfigRow, Configs, load_rows
 from tierworks.config.specs import BRONZE, LAYERS, STREAMING_TABLE, BronzeSpec, GoldSpec, SilverSpec, Spec
 from tierworks.config.store import ConfigStore
-from tierworks.errors import ConfigError, RuleViolation, TierworksError
+from tierworks.errors import ConfigError, RuleViolation, TierworksError, describe_error
 from tierworks.operators.profile import column_profile, row_counts
-from tierworks.plans.validation import ExternalTables, Validator, Verdict, describe_error
+from tierworks.plans.validation import ExternalTables, Validator, Verdict
 from tierworks.runtime import MAX_CONCURRENT_TABLES, local_frame
 from tierworks.sources.dropzone import DropZone
 from tierworks.sources.schemas import SchemaStore

@@ -84,7 +84,7 @@ def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructTyp
 
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     """A DataFrame without rows, on which expressions can be checked without moving data."""
-    return spark.read.schema(schema).parquet()
+    return spark.createDataFrame(spark.sparkContext.emptyRDD(), schema)
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

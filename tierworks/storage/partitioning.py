@@ -1,7 +1,8 @@
 """Division of a table into folders by column values, without changing any value.
 
-Spark keeps a partition value only in the folder's name. There, empty text turns into null and long text fails the
-write. Rows with such a value share one folder instead, and carry the value inside their files.
+Spark keeps a partition value only in the folder's name. There, accents fail the write on executors without a UTF-8
+locale, so text is URL-encoded. Empty text would turn into null and long text would not fit: rows with such a value
+share one folder instead, and carry the value inside their files.
 """
 
 from __future__ import annotations
@@ -18,8 +19,8 @@ from tierworks.columns import column
 
 _SHARED_FOLDER = "__OTHER__"
 _RESERVED_VALUES = ("", "__HIVE_DEFAULT_PARTITION__", _SHARED_FOLDER)
-# Escaping can triple a value, and file systems allow 255 bytes for the column's name and the value together.
-_MAX_VALUE_BYTES = 64
+# File systems allow this many bytes for a name, here ``<column>=<value>``.
+_MAX_FOLDER_NAME = 255
 
 
 def file_schema(schema: StructType, partition_by: Sequence[str]) -> StructType:
@@ -32,8 +33,11 @@ def to_folders(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     """The rows with partition values that are all fit to be folder names."""
     for name, inside in _carriers(rows.schema, partition_by).items():
         value = column(name)
-        unfit = value.isin(*_RESERVED_VALUES) | (F.octet_length(value) > _MAX_VALUE_BYTES)
-        rows = rows.withColumns({inside: F.when(unfit, value), name: F.when(unfit, _SHARED_FOLDER).otherwise(value)})
+        encoded = F.url_encode(value)
+        # Spark escapes these two characters once more, and perhaps any of the column's name.
+        is_too_long = F.length(F.regexp_replace(encoded, "[%*]", "%XX")) >= _MAX_FOLDER_NAME - 3 * len(name)
+        unfit = value.isin(*_RESERVED_VALUES) | is_too_long
+        rows = rows.withColumns({inside: F.when(unfit, value), name: F.when(unfit, _SHARED_FOLDER).otherwise(encoded)})
     return rows
 
 
@@ -42,12 +46,13 @@ def from_folders(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     carriers = _carriers(rows.schema, partition_by) if partition_by else {}
     if not carriers:
         return rows
-    originals = {name: F.coalesce(column(inside), column(name)) for name, inside in carriers.items()}
+    decoded = {name: F.url_decode(column(name)) for name in carriers}
+    originals = {name: F.coalesce(column(inside), decoded[name]) for name, inside in carriers.items()}
     if rows.isStreaming:
         return rows.withColumns(originals)
     # The ordinary folders are read apart from the shared one, so that a filter on their column still skips folders.
     is_shared = reduce(or_, (column(name).eqNullSafe(_SHARED_FOLDER) for name in carriers))
-    return rows.where(~is_shared).unionByName(rows.where(is_shared).withColumns(originals))
+    return rows.where(~is_shared).withColumns(decoded).unionByName(rows.where(is_shared).withColumns(originals))
 
 
 def _carriers(schema: StructType, partition_by: Sequence[str]) -> dict[str, str]:

@@ -27,7 +27,7 @@ from tierworks.config.specs import Rule
 from tierworks.errors import ConcurrentWrite, MissingTable, RuleViolation
 from tierworks.functions.parsing import literal
 from tierworks.operators.expectations import CheckedRows, Tally
-from tierworks.runtime import ANY_FILE_AGE, NO_SUCCESS_MARKER
+from tierworks.runtime import ANY_FILE_AGE, NO_SUCCESS_MARKER, empty_frame
 from tierworks.storage import partitioning
 from tierworks.storage.commits import Commit, Folder
 from tierworks.storage.files import Files
@@ -192,7 +192,7 @@ class Table:
         if progress is not None and progress <= current.progress:
             return
         commit = self._judged(current.followed_by(operation, progress), tally)
-        staying = self._without_matches(commit, find) if find else replace(commit, folders={})
+        staying = self._without_matches(commit, find) if find and commit.folders else replace(commit, folders={})
         self._write(staying, change(self._rows_given_up(current, staying)), (), _REWRITTEN)
 
     def drop(self) -> None:
@@ -217,6 +217,9 @@ class Table:
     ) -> DataFrame:
         """A commit's rows in some of its folders, from the files that meet a condition."""
         paths = sorted(folders)
+        if not paths:
+            # Told by the limit that there are no rows, Spark leaves out the joins and unions with them.
+            return empty_frame(self.spark, commit.schema).limit(0)
         reader = self.spark.read.schema(partitioning.file_schema(commit.schema, commit.partition_by))
         rows = reader.option("basePath", self.folder).parquet(*(f"{self.folder}/{path}" for path in paths))
         replaced = [file for path in paths for file in commit.folders[path].replaced]
@@ -224,9 +227,7 @@ class Table:
             rows = rows.withColumn(_METADATA, rows.metadataColumn("_metadata"))
             rows = rows.where(f"NOT {_is_among(_FILE, replaced)} AND ({condition or 'true'})")
         names = [*commit.schema.names, _METADATA] if with_metadata else commit.schema.names
-        rows = partitioning.from_folders(rows, commit.partition_by).selectExpr(*map(quoted, names))
-        # Told that there are no rows, Spark leaves out the joins and unions with them.
-        return rows if paths else rows.limit(0)
+        return partitioning.from_folders(rows, commit.partition_by).selectExpr(*map(quoted, names))
 
     def _rows_given_up(self, old: Commit, new: Commit) -> DataFrame:
         """The rows of an older commit that lie in files which a newer one no longer uses."""
