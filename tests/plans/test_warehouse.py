@@ -122,6 +122,12 @@ def test_a_retired_mart_does_not_come_back(warehouse, configs, catalog):
     assert catalog["orders"].exists() and not catalog["paid"].exists()
 
 
+def test_active_rows_that_share_a_target_or_have_none_build_nothing(warehouse, configs, catalog):
+    update = warehouse().update(configs(bronze=[{}, {}, {"table_name": None}]))
+    assert [target for target, _ in update.problems] == [*["shop.bronze.orders"] * 2, None, "orders", "paid"]
+    assert catalog.names() == [] and update.profile().isEmpty() and update.row_counts().isEmpty()
+
+
 def test_a_target_cannot_overwrite_a_config_table(warehouse, configs):
     shop = warehouse()
     shop.configs.copy_from(configs(gold=[{"target_gold_table": "gold_config"}]))

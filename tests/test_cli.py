@@ -8,7 +8,12 @@ from tierworks.cli import main
 
 ROWS = {
     "bronze": {"dwh_file": "shop", "table_name": "orders", "source_path": "landing/", "data_quality_rules": "id"},
-    "silver": {"source_bronze_table": "shop.bronze.orders", "target_silver_table": "shop.orders", "cdc_keys": ["id"]},
+    "silver": {
+        "source_bronze_table": "shop.bronze.orders",
+        "target_silver_table": "shop.orders",
+        "cdc_keys": ["id"],
+        "scd_type": 2,
+    },
     "gold": {"target_gold_table": "items", "source_tables": ["shop.orders"], "column_selections": {"name": "colour"}},
 }
 
@@ -23,7 +28,8 @@ def command(catalog, capsys):
 
 
 def test_register_check_mend_update_inspect_and_retire(command, deliver, tmp_path):
-    deliver("landing/a.csv", "id,item\n1,pen\n,ink\n")
+    deliver("landing/a.csv", "id,item\n1,pen\n,ink\n", day=1)
+    deliver("landing/b.csv", "id,weight\n1,20\n", day=2)
     for layer, row in ROWS.items():
         (tmp_path / "row.json").write_text(json.dumps(row))
         command("register", layer, str(tmp_path / "row.json"))
@@ -39,11 +45,15 @@ def test_register_check_mend_update_inspect_and_retire(command, deliver, tmp_pat
     assert "valid_id" in command("rules")
     assert "insert" in command("changes", "shop.orders")
     assert "landing/" in command("lineage")
+    assert "b.csv|weight|item|false|1|" in command("drift", "landing/").replace(" ", "")
+    assert "|weight|1|1|" in command("rescued", "shop.bronze.orders").replace(" ", "")
+    assert "b.csv|1|1|" in command("files", "shop.bronze.orders").replace(" ", "")
+    assert "|1|2|0|0|0|0|" in command("intervals", "shop.orders").replace(" ", "")
     command("compact", "shop.orders", "--cluster-by", "id")
     assert command("unused-paths", "shop.orders", "--keep-versions", "0").endswith("_commit=1/_change=rewrite\n")
 
     assert "items" not in command("retire", "gold", "items")
-    assert "scd1" not in command("unregister", "silver", "true")
+    assert "scd2" not in command("unregister", "silver", "true")
     assert "shop.bronze.orders" in command("configs")
 
 

@@ -5,25 +5,31 @@ from __future__ import annotations
 import argparse
 import json
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from pathlib import Path
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
+from tierworks.columns import START_AT, without
 from tierworks.config.specs import LAYERS
 from tierworks.config.store import active_listing, read_configs
 from tierworks.errors import TierworksError, describe_error
+from tierworks.operators import audit
 from tierworks.operators.profile import column_profile
 from tierworks.plans.lineage import lineage_closure
 from tierworks.plans.warehouse import Warehouse
 from tierworks.runtime import build_session
 from tierworks.sources.dropzone import DropZone
+from tierworks.sources.schemas import schema_drift
 from tierworks.storage import dml
 from tierworks.storage.catalog import Catalog
+from tierworks.streaming.silver import stored_keys
 
 logger = logging.getLogger(__name__)
 
+Command = Callable[[Warehouse, argparse.Namespace], DataFrame | None]
+
 # What marks a row of a command's output as a failure of the command.
 _FAILURES = {"dry-run": "is_active AND NOT is_valid", "update": "NOT is_built"}
 
@@ -95,6 +101,19 @@ def _inspect(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame | N
     return None
 
 
+def _audit(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
+    if options.command == "drift":
+        return schema_drift(warehouse.zone.feed_lines(options.source_path)).orderBy("file_path")
+    table = warehouse.catalog[options.table]
+    match options.command:
+        case "rescued":
+            return audit.rescued_fields(table.read()).orderBy("row_count", ascending=False)
+        case "files":
+            return audit.loaded_files(table.read()).orderBy("loaded_at", "file_time", ascending=False)
+        case _:
+            return audit.interval_faults(table.read(), without(stored_keys(table), [START_AT]))
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tierworks", description=__doc__)
     parser.add_argument("--warehouse", required=True, help="folder of the tables, stored schemas and stream progress")
@@ -104,7 +123,7 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--rows", type=int, default=200, help="most rows to print (default: %(default)s)")
     commands = parser.add_subparsers(dest="command", required=True)
 
-    def command(run: object, name: str, purpose: str, *positionals: str) -> argparse.ArgumentParser:
+    def command(run: Command, name: str, purpose: str, *positionals: str) -> argparse.ArgumentParser:
         added = commands.add_parser(name, help=purpose, description=purpose)
         added.set_defaults(run=run)
         for positional in positionals:
@@ -137,6 +156,11 @@ def _parser() -> argparse.ArgumentParser:
     command(_inspect, "sql", "run a query; a table name with dots goes in backticks", "query")
     unused = command(_inspect, "unused-paths", "list the data that only older versions of a table use", "table")
     unused.add_argument("--keep-versions", type=int, default=10, help="versions to spare (default: %(default)s)")
+
+    command(_audit, "drift", "compare the header of each CSV file of a feed with that of the first", "source_path")
+    command(_audit, "rescued", "count the unplanned fields that a bronze table has collected", "table")
+    command(_audit, "files", "list the files behind a bronze table, and whether they came late", "table")
+    command(_audit, "intervals", "count gaps and overlaps in a history table", "table")
     return parser
 
 

@@ -1,4 +1,4 @@
-"""What differs between two states of a table that has one row per key. Null equals null throughout."""
+"""What differs between two states of a table with unique, non-null keys. Among the values, null equals null."""
 
 from __future__ import annotations
 
@@ -15,18 +15,18 @@ _OLD, _NEW = "__old", "__new"
 def row_changes(before: DataFrame, after: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The changed rows with a ``_change_type``: insert, delete, or update_preimage and update_postimage."""
     old, new = F.col(_OLD), F.col(_NEW)
-    same_key = [old[key].eqNullSafe(new[key]) for key in keys]
-    pairs = before.select(F.struct("*").alias(_OLD)).join(after.select(F.struct("*").alias(_NEW)), same_key, "full")
+    values = F.struct(*map(quoted, without(after.columns, keys)))
+    earlier = before.select(*map(quoted, keys), values.alias(_OLD))
+    pairs = earlier.join(after.select(*map(quoted, keys), values.alias(_NEW)), list(keys), "full")
     images = F.array(
         old.withField("_change_type", F.when(new.isNull(), "delete").otherwise("update_preimage")),
         new.withField("_change_type", F.when(old.isNull(), "insert").otherwise("update_postimage")),
     )
-    return pairs.where(~old.eqNullSafe(new)).select(F.inline(images)).where("_change_type IS NOT NULL")
+    changed = pairs.where(~old.eqNullSafe(new)).select(*map(quoted, keys), F.inline(images))
+    return changed.where("_change_type IS NOT NULL").select(*map(quoted, after.columns), "_change_type")
 
 
-def net_totals(
-    removed: DataFrame, added: DataFrame, groups: Mapping[str, str], sums: Mapping[str, str]
-) -> DataFrame:
+def net_totals(removed: DataFrame, added: DataFrame, groups: Mapping[str, str], sums: Mapping[str, str]) -> DataFrame:
     """By how much sums per group move when some rows leave and others enter. Null counts as 0."""
     signed = removed.withColumn("__sign", F.lit(-1)).unionByName(added.withColumn("__sign", F.lit(1)))
     return signed.groupBy(*(F.expr(expression).alias(name) for name, expression in groups.items())).agg(

@@ -68,11 +68,11 @@ def join_using(
     return matched.union(unmatched.select(*map(quoted, keys), *_nulls(left.drop(*keys)), *map(quoted, values)))
 
 
-def matching_keys(stored: DataFrame, others: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """The stored rows whose key occurs (``semi``) or does not occur (``anti``) among the others. Null equals null."""
+def matching_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """The rows whose key occurs (``semi``) or does not occur (``anti``) among the others. Null equals null."""
     wanted = others.selectExpr(*(f"{quoted(key)} AS __key_{index}" for index, key in enumerate(keys)))
     same_key = " AND ".join(f"{quoted(key)} <=> __key_{index}" for index, key in enumerate(keys))
-    return join_on(stored, wanted, same_key, how, outline=stored)
+    return join_on(rows, wanted, same_key, how, outline=rows)
 
 
 def as_of_join(
@@ -101,26 +101,30 @@ def compares_all_pairs(rows: DataFrame) -> bool:
     return plans_step(rows, "BroadcastNestedLoopJoin", "CartesianProduct")
 
 
-def _join(left: DataFrame, right: DataFrame, on: _Matching, how: str, outline: DataFrame | None = None) -> DataFrame:
-    matching = F.expr(on) if isinstance(on, str) else on
-    joined = _forget_partitioning(left.join(_forget_partitioning(right), matching, how))
-    if outline is None or not (joined.isStreaming or plans_step(joined, "SortMergeJoin", "ShuffledHashJoin")):
-        return joined
+def _join(left: DataFrame, right: DataFrame, on: _Matching, how: str, outline: DataFrame | None) -> DataFrame:
+    """The join, salted if Spark would shuffle for it and the outline shows hot keys."""
+    plain = _plain_join(left, right, on, how)
+    if outline is None or not (plain.isStreaming or plans_step(plain, "SortMergeJoin", "ShuffledHashJoin")):
+        return plain
     pairs = [pair for pair in _equal_columns(left, right, on) if type_in(outline, pair[0]) == type_in(left, pair[0])]
-    left_keys, right_keys = ([F.expr(pair[side]) for pair in pairs] for side in (0, 1))
+    left_keys, right_keys = [F.expr(name) for name, _ in pairs], [F.expr(name) for _, name in pairs]
     hot_keys = find_hot_keys(outline, left_keys) if pairs else []
     if not hot_keys:
-        return joined
+        return plain
 
     # Unlike a random number, the input partition is the same when a lost task is run again.
     salts = shuffle_partitions(left.sparkSession)
     salted = left.withColumn(_SALT, F.when(is_hot(left_keys, hot_keys), F.spark_partition_id() % salts).otherwise(0))
     copies = F.explode(F.sequence(F.lit(0), F.when(is_hot(right_keys, hot_keys), salts - 1).otherwise(0)))
-    if isinstance(on, str):
-        joined = _join(salted, right.withColumn(_PARTNER_SALT, copies), f"{_SALT} = {_PARTNER_SALT} AND {on}", how)
-    else:
-        joined = _join(salted, right.withColumn(_SALT, copies), [*on, _SALT], how)
-    return joined.drop(_SALT, _PARTNER_SALT)
+    if isinstance(on, list):
+        return _plain_join(salted, right.withColumn(_SALT, copies), [*on, _SALT], how).drop(_SALT)
+    same_salt = f"{_SALT} = {_PARTNER_SALT} AND {on}"
+    return _plain_join(salted, right.withColumn(_PARTNER_SALT, copies), same_salt, how).drop(_SALT, _PARTNER_SALT)
+
+
+def _plain_join(left: DataFrame, right: DataFrame, on: _Matching, how: str) -> DataFrame:
+    matching = F.expr(on) if isinstance(on, str) else on
+    return _forget_partitioning(left.join(_forget_partitioning(right), matching, how))
 
 
 def _equal_columns(left: DataFrame, right: DataFrame, on: _Matching) -> Iterator[tuple[str, str]]:

@@ -77,7 +77,14 @@ class DropZone:
 
     def lines(self, files: Sequence[str]) -> DataFrame:
         """The non-blank lines of files that ``earliest_files`` has named, as (file, position, line, arrived_at)."""
-        text = self.spark.read.options(**_TEXT_OPTIONS).text([literal_path(file) for file in files])
+        return self._lines([literal_path(file) for file in files])
+
+    def feed_lines(self, source_path: str) -> DataFrame:
+        """The non-blank lines of all files that are in a feed's folder now, in the form of ``lines``."""
+        return self._lines([self.location(source_path)])
+
+    def _lines(self, locations: list[str]) -> DataFrame:
+        text = self.spark.read.options(**_TEXT_OPTIONS).text(locations, recursiveFileLookup=True)
         lines = numbered_lines(text.select("value", F.col("_metadata").alias("metadata")))
         return lines.withColumn("arrived_at", F.col("metadata.file_modification_time")).drop("metadata")
 

@@ -11,6 +11,8 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from tierworks.config.specs import BronzeSpec
 from tierworks.errors import ConfigError
+from tierworks.operators.joins import join_using
+from tierworks.runtime import materialize
 from tierworks.sources.dropzone import DropZone, literal_path
 from tierworks.sources.formats import COLUMNAR_FORMATS, CSV, TEXT_FORMATS, csv_headers, json_names
 from tierworks.storage.files import Files, folder_name, under
@@ -71,10 +73,11 @@ def schema_drift(lines: DataFrame) -> DataFrame:
 
     ``lines`` has the columns (file, position, line, arrived_at).
     """
-    files = csv_headers(lines, "arrived_at").withColumn("folder", F.regexp_extract("file", r"(?s)^(.*)/", 1))
+    files = materialize(csv_headers(lines, "arrived_at"))
+    files = files.withColumn("folder", F.regexp_extract("file", r"(?s)^(.*)/", 1))
     folders = files.groupBy("folder").agg(F.min_by("header", F.struct("arrived_at", "file")).alias("stored"))
     header, stored = F.col("header"), F.col("stored")
-    return files.join(folders, "folder").select(
+    return join_using(files, folders, ["folder"], outline=files).select(
         F.col("file").alias("file_path"),
         F.array_join(F.array_except(header, stored), ",").alias("added_columns"),
         F.array_join(F.array_except(stored, header), ",").alias("missing_columns"),

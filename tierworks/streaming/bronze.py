@@ -84,7 +84,7 @@ class BronzeFlow:
 
     def _load_csv(self, text: DataFrame, batch_id: int, schema: StructType) -> None:
         lines = numbered_lines(text)
-        headers = formats.csv_headers(lines).persist()
+        headers = _in_one_partition(formats.csv_headers(lines)).persist()
         try:
             # Logging fills the cache, so Spark knows the size of the headers when it decides how to join them.
             self._log(headers, batch_id)
@@ -108,8 +108,7 @@ class BronzeFlow:
 
     def _log(self, files: DataFrame, batch_id: int) -> None:
         entries = files.select(self.zone.delivered_path(F.col("file")).alias("file_path"), "record_count")
-        # One row per file of the batch, so at most max_files_per_batch.
-        self._file_log().append(entries.coalesce(1), progress=batch_id)
+        self._file_log().append(_in_one_partition(entries), progress=batch_id)
 
     def _append(self, records: DataFrame, batch_id: int) -> None:
         described = records.withColumn(SOURCE_METADATA, self.zone.describe(F.col(SOURCE_METADATA)))
@@ -119,3 +118,8 @@ class BronzeFlow:
     def _file_log(self) -> Table:
         log = Table(self.table.spark, f"files of {self.table.name}", f"{self.table.checkpoint_folder}-files")
         return log.create(StructType().add("file_path", "string").add("record_count", "long"))
+
+
+def _in_one_partition(files: DataFrame) -> DataFrame:
+    """Rows of which there is one per file of a batch, and so at most ``max_files_per_batch``."""
+    return files.coalesce(1)
