@@ -77,7 +77,8 @@ def test_open_versions_are_those_of_the_whole_history(frame, spec, changes):
 
 
 def test_another_sequence_orders_the_changes_and_the_later_file_breaks_its_ties(frame):
-    changes = frame(SCHEMA, ("n", 1, "z", 2, day(1)), ("n", 1, "b", 2, day(2)), ("n", 1, "c", 1, day(3)))
+    names_and_sizes = [("z", 2), ("b", 2), ("c", 1), ("placeless", None)]
+    changes = frame(SCHEMA, *(("n", 1, *values, day(number)) for number, values in enumerate(names_and_sizes, 1)))
     history = scd.apply_changes(changes, replace(HISTORY, sequence="size"))
     assert_rows(history.select("name", START_AT, END_AT), ("c", 1, 2), ("b", 2, None))
 

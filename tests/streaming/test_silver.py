@@ -2,7 +2,7 @@
 
 import random
 from dataclasses import replace
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 
 import pytest
 
@@ -11,6 +11,7 @@ from tests.support.compare import assert_rows, bag
 from tests.support.faults import run_with_stops
 from tierworks import Catalog, ConfigError, Rule, RuleViolation, SilverSpec
 from tierworks.columns import END_AT
+from tierworks.operators.audit import interval_faults
 from tierworks.streaming.silver import SilverFlow
 
 SCHEMA = "id int, state string, note string, _metadata_time timestamp"
@@ -64,13 +65,31 @@ def test_nothing_is_lost_or_doubled_wherever_a_run_stops(load, run, catalog, ded
     assert_rows(catalog.rule_history().select("rule_name", "passed_rows", "failed_rows"), *[("valid_key", 1, 1)] * 2)
 
 
-def test_a_late_change_brings_back_a_version_that_had_changed_nothing(load, run):
+def test_a_late_change_brings_back_a_version_that_had_changed_nothing(load, run, any_size):
     load((1, "A", None, day(1)), (1, "A", None, day(3)))
     assert run(TRACKED).read().count() == 1
     load((1, "B", None, day(2)))
     assert_rows(run(TRACKED).read().select("state", END_AT), ("A", day(2)), ("B", day(3)), ("A", None))
 
 
+def test_a_late_winner_of_a_tie_can_undo_a_version(load, run, any_size):
+    load((1, "A", None, day(1)), (1, "C", None, day(2)), (1, "B", None, day(3)), (1, "C", None, day(4)))
+    run(TRACKED)
+    load((1, "C", None, day(3)))
+    assert_rows(run(TRACKED).read().select("state", END_AT), ("A", day(2)), ("C", None))
+
+
+@pytest.mark.parametrize("spec", [HISTORY, TRACKED], ids=["history", "tracked"])
+def test_a_new_change_leaves_most_of_a_long_history_alone(load, run, as_if_large, spec):
+    load(*((1, str(number), None, day(1) + timedelta(minutes=number)) for number in range(400)))
+    run(spec)
+    load((1, "new", None, day(2)))
+    target = run(spec)
+    version = target.current().version
+    assert target.rows_removed(version - 1, version).count() <= 100
+    assert_rows(interval_faults(target.read(), ["id"]), (1, 401, 0, 0, 0, 0))
+
+
 def test_a_run_without_new_rows_writes_nothing(load, run):
     load((1, "a", None, day(1)))
     assert run(LATEST).latest().version == run(LATEST).latest().version

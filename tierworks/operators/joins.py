@@ -68,11 +68,18 @@ def join_using(
     return matched.union(unmatched.select(*map(quoted, keys), *_nulls(left.drop(*keys)), *map(quoted, values)))
 
 
-def matching_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """The rows whose key occurs (``semi``) or does not occur (``anti``) among the others. Null equals null."""
-    wanted = others.selectExpr(*(f"{quoted(key)} AS __key_{index}" for index, key in enumerate(keys)))
-    same_key = " AND ".join(f"{quoted(key)} <=> __key_{index}" for index, key in enumerate(keys))
-    return join_on(rows, wanted, same_key, how, outline=rows)
+def matching_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str, also: str = "true") -> DataFrame:
+    """The rows whose key occurs (``semi``) or does not occur (``anti``) among the others. Null equals null.
+
+    ``also`` is a further condition on a match. Of the others' columns it sees those that the rows lack.
+    """
+    renamed = {key: f"__key_{index}" for index, key in enumerate(keys)}
+    same_key = " AND ".join(f"{quoted(key)} <=> {other}" for key, other in renamed.items())
+    wanted = others.select(
+        *(column(key).alias(other) for key, other in renamed.items()),
+        *map(quoted, without(others.columns, rows.columns)),
+    )
+    return join_on(rows, wanted, f"{same_key} AND ({also})", how, outline=rows)
 
 
 def as_of_join(

@@ -126,8 +126,10 @@ def _latest_changes(staged: DataFrame, spec: SilverSpec) -> DataFrame:
 
 def _as_changes(staged: DataFrame, spec: SilverSpec) -> DataFrame:
     """Staged rows in the columns of the target, each with its place in the sequence of its key."""
-    sequence = F.expr(spec.sequence)
-    place = sequence if spec.sequence == FILE_TIME else F.struct(sequence.alias("sequence"), FILE_TIME)
+    place = sequence = F.expr(spec.sequence)
+    if spec.sequence != FILE_TIME:
+        # Rows that were staged under an earlier sequence may have no place in this one.
+        staged, place = staged.where(sequence.isNotNull()), F.struct(sequence.alias("sequence"), FILE_TIME)
     added = {SEQUENCE: place, START_AT: sequence} if spec.scd_type == 2 else {SEQUENCE: place}
     return staged.withColumns(added).drop(*without((FILE_TIME, SILVER_PROCESSED_AT), spec.keys))
 

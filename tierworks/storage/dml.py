@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierworks.columns import column, quoted, resolve, without
+from tierworks.columns import END_AT, START_AT, column, quoted, resolve, without
 from tierworks.operators.expectations import Tally
 from tierworks.operators.joins import matching_keys
 from tierworks.operators.ordered import position, with_running_columns
@@ -84,28 +84,35 @@ def merge(
     progress: int | None = None,
     tally: Tally | None = None,
     settle_all: Transform | None = None,
+    start: str | None = None,
 ) -> None:
-    """Merge a batch by key. ``settle`` gets all stored rows of at least the batch's keys, and returns their new rows.
+    """Merge a batch by key. ``settle`` gets at least the stored rows that it affects, and returns their new rows.
 
-    Only the key columns of the table are searched. Other rows that share a file with those keys are copied. Where the
-    table is rewritten whole, ``settle_all`` takes the place of ``settle``, if it is given.
+    Only the key columns of the table are searched. Other rows that share a file with those keys are copied.
+
+    Args:
+        settle_all: takes the place of ``settle`` where the table is rewritten whole.
+        start: for a history, when a row of the batch takes effect. Versions that ended before the first change of
+            their key are not affected, so a key with a very long history costs no more than others.
     """
     if _is_small(table) or _is_large_batch(table, batch):
         table.rewrite(_WHOLE_MERGE, None, settle_all or settle, progress, tally)
         return
     if table.current().operation == _WHOLE_MERGE:
         # That has scattered neighbouring keys over all files, so each small batch would replace them all.
-        compact(table, cluster_by=keys)
+        compact(table, cluster_by=[*keys, START_AT] if start else keys)
+
     # Once they are stored, the keys are worked out once and Spark knows whether they are few enough to broadcast.
-    batch_keys = materialize(batch.select(*map(quoted, keys)).distinct())
+    batch_keys = materialize(batch.groupBy(*map(quoted, keys)).agg(F.expr(f"min({start or 0}) AS __since")))
+    is_affected = f"coalesce({END_AT} >= __since, true)" if start else "true"
 
-    def of_batch(stored: DataFrame) -> DataFrame:
-        return matching_keys(stored, batch_keys, keys, "semi")
+    def affected(stored: DataFrame) -> DataFrame:
+        return matching_keys(stored, batch_keys, keys, "semi", is_affected)
 
     def merged(stored: DataFrame) -> DataFrame:
-        return union_all([matching_keys(stored, batch_keys, keys, "anti"), settle(of_batch(stored))])
+        return union_all([matching_keys(stored, batch_keys, keys, "anti", is_affected), settle(affected(stored))])
 
-    table.rewrite("merge", of_batch, merged, progress, tally)
+    table.rewrite("merge", affected, merged, progress, tally)
 
 
 def add_to_totals(table: Table, deltas: DataFrame, keys: Sequence[str], progress: int | None = None) -> None:
@@ -124,11 +131,14 @@ def add_to_totals(table: Table, deltas: DataFrame, keys: Sequence[str], progress
 def compact(table: Table, cluster_by: Sequence[str] = ()) -> None:
     """Rewrite the table into evenly sized files. Clustered by its keys, it loses fewer files to each later merge."""
     names = [quoted(name) for name in cluster_by]
-    table.rewrite(
-        COMPACTION,
-        None,
-        lambda rows: rows.repartitionByRange(*names).sortWithinPartitions(*names) if names else rows.hint("rebalance"),
-    )
+
+    def arranged(rows: DataFrame) -> DataFrame:
+        if not names:
+            return rows.hint("rebalance")
+        # The input partition lets a value that very many rows share be cut into several files.
+        return rows.repartitionByRange(*names, F.spark_partition_id()).sortWithinPartitions(*names)
+
+    table.rewrite(COMPACTION, None, arranged)
 
 
 def _small_table_bytes(table: Table) -> int:

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import json
+from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tierworks.columns import FILE_TIME, START_AT
+from tierworks.columns import FILE_TIME, START_AT, quoted
 from tierworks.config.specs import SILVER, SilverSpec
 from tierworks.errors import ConfigError
 from tierworks.operators import scd
@@ -76,26 +78,24 @@ class SilverFlow:
         """
         spec = self.spec
         self._prepare_target(staged.schema)
+        settle = settle_all = partial(scd.apply_changes, staged, spec)
         if spec.track_columns:
-            self._replay_keys(staged, progress)
-        else:
-            dml.merge(self.target, staged, spec.keys, lambda stored: scd.apply_changes(staged, spec, stored), progress)
+            # The target lacks the changes that opened no version, and a late row can make them matter again.
+            settle, settle_all = partial(self._replay, staged), self._replay_all
+        start = spec.sequence if spec.scd_type == 2 else None
+        dml.merge(self.target, staged, spec.keys, settle, progress, settle_all=settle_all, start=start)
         return self.target
 
-    def _replay_keys(self, staged: DataFrame, progress: int | None) -> None:
-        """Work out the history of some rows' keys again, from the staging table.
+    def _replay(self, staged: DataFrame, stored: DataFrame) -> DataFrame:
+        """The versions that the staging table gives for each key from its first new row or affected version on."""
+        spec, keys = self.spec, [quoted(key) for key in self.spec.keys]
+        starts = staged.selectExpr(*keys, f"{spec.sequence} AS __since").union(stored.select(*keys, START_AT))
+        first_starts = materialize(starts.groupBy(*keys).agg(F.min("__since").alias("__since")))
+        changes = matching_keys(self.staging.read(), first_starts, spec.keys, "semi", f"({spec.sequence}) >= __since")
+        return scd.apply_changes(materialize(changes), spec)
 
-        The target lacks the changes that opened no version, and a late row can make them matter again.
-        """
-        spec, log = self.spec, self.staging.read()
-        dml.merge(
-            self.target,
-            staged,
-            spec.keys,
-            settle=lambda stored: scd.apply_changes(materialize(matching_keys(log, staged, spec.keys, "semi")), spec),
-            settle_all=lambda stored: scd.apply_changes(log, spec),
-            progress=progress,
-        )
+    def _replay_all(self, stored: DataFrame) -> DataFrame:
+        return scd.apply_changes(self.staging.read(), self.spec)
 
     def _stage_winners(self, batch: DataFrame, batch_id: int) -> None:
         spec = self.spec
