@@ -81,10 +81,10 @@ def test_a_late_winner_of_a_tie_can_undo_a_version(load, run, any_size):
 
 @pytest.mark.parametrize("spec", [HISTORY, TRACKED], ids=["history", "tracked"])
 def test_a_new_change_leaves_most_of_a_long_history_alone(load, run, as_if_large, spec):
-    load(*((1, str(number), None, day(1) + timedelta(minutes=number)) for number in range(400)))
-    run(spec)
-    load((1, "new", None, day(2)))
-    target = run(spec)
+    changes = [(1, str(number), None, day(1) + timedelta(minutes=number)) for number in range(401)]
+    for batch in (changes[:399], changes[399:400], changes[400:]):
+        load(*batch)
+        target = run(spec)
     version = target.current().version
     assert target.rows_removed(version - 1, version).count() <= 100
     assert_rows(interval_faults(target.read(), ["id"]), (1, 401, 0, 0, 0, 0))

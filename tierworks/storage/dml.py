@@ -98,9 +98,6 @@ def merge(
     if _is_small(table) or _is_large_batch(table, batch):
         table.rewrite(_WHOLE_MERGE, None, settle_all or settle, progress, tally)
         return
-    if table.current().operation == _WHOLE_MERGE:
-        # That has scattered neighbouring keys over all files, so each small batch would replace them all.
-        compact(table, cluster_by=[*keys, START_AT] if start else keys)
 
     # Once they are stored, the keys are worked out once and Spark knows whether they are few enough to broadcast.
     batch_keys = materialize(batch.groupBy(*map(quoted, keys)).agg(F.expr(f"min({start or 0}) AS __since")))
@@ -112,7 +109,12 @@ def merge(
     def merged(stored: DataFrame) -> DataFrame:
         return union_all([matching_keys(stored, batch_keys, keys, "anti", is_affected), settle(affected(stored))])
 
-    table.rewrite("merge", affected, merged, progress, tally)
+    if table.current().operation == _WHOLE_MERGE:
+        # That has scattered neighbouring keys over all files, so every small batch would replace them all.
+        order = [*keys, START_AT] if start else keys
+        table.rewrite("merge", None, lambda stored: _clustered(merged(stored), order), progress, tally)
+    else:
+        table.rewrite("merge", affected, merged, progress, tally)
 
 
 def add_to_totals(table: Table, deltas: DataFrame, keys: Sequence[str], progress: int | None = None) -> None:
@@ -130,15 +132,13 @@ def add_to_totals(table: Table, deltas: DataFrame, keys: Sequence[str], progress
 
 def compact(table: Table, cluster_by: Sequence[str] = ()) -> None:
     """Rewrite the table into evenly sized files. Clustered by its keys, it loses fewer files to each later merge."""
-    names = [quoted(name) for name in cluster_by]
+    table.rewrite(COMPACTION, None, lambda rows: _clustered(rows, cluster_by) if cluster_by else rows.hint("rebalance"))
 
-    def arranged(rows: DataFrame) -> DataFrame:
-        if not names:
-            return rows.hint("rebalance")
-        # The input partition lets a value that very many rows share be cut into several files.
-        return rows.repartitionByRange(*names, F.spark_partition_id()).sortWithinPartitions(*names)
 
-    table.rewrite(COMPACTION, None, arranged)
+def _clustered(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """The rows in sorted ranges. The input partition lets a value that very many rows share be cut as well."""
+    names = [quoted(name) for name in order]
+    return rows.repartitionByRange(*names, F.spark_partition_id()).sortWithinPartitions(*names)
 
 
 def _small_table_bytes(table: Table) -> int:
