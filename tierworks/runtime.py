@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tierworks.storage.files import Files
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 MAX_CONCURRENT_TABLES = 8
 
@@ -50,11 +52,11 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that all executors can reach and that outlives any of them."""
+    """The URI of the folder that all executors can reach and that outlives any of them."""
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if folder:
-        return folder
+        return Files(spark, folder).qualified(folder)
     if not context.master.startswith("local"):
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="tierworks-"))

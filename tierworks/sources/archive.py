@@ -5,16 +5,13 @@ The archive has the columns ``file_path``, ``file_modification_time``, ``arrived
 
 from __future__ import annotations
 
-import os
 import sys
-import uuid
 from collections.abc import Iterator, Sequence
 from functools import partial, reduce
 from operator import or_
-from urllib.parse import quote, urlsplit
+from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +19,7 @@ from pyspark.sql import functions as F
 from tierworks.config.specs import BronzeSpec
 from tierworks.runtime import new_work_folder
 from tierworks.sources.dropzone import DropZone, non_blank_lines
+from tierworks.storage.task_files import publishing
 
 # The functions that write the files travel with their tasks, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -98,24 +96,9 @@ def _escaped(path: str) -> str:
     return f"/{quote(path)}".replace("/.", "/%2E").replace("/_", "/%5F").replace("//", "/%2F")[1:]
 
 
-def _file_system(root: str) -> tuple[fs.FileSystem, str]:
-    """Arrow's file system and path for a folder that is spelled Hadoop's way."""
-    if urlsplit(root).scheme in ("", "file"):
-        return fs.LocalFileSystem(), os.path.normpath(root.removeprefix("file:"))
-    return fs.FileSystem.from_uri(root.replace("s3a://", "s3://", 1))
-
-
 def _write_files(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Write each file under a hidden name and then move it into place, so that a retried task does no harm."""
-    system, folder = _file_system(root)
     for batch in batches:
         for path, micros, content in zip(*batch.columns):
-            target = f"{folder}/{_escaped(path.as_py())}@{micros.as_py()}"
-            draft = f"{os.path.dirname(target)}/.{uuid.uuid4().hex}"
-            system.create_dir(os.path.dirname(target))
-            with system.open_output_stream(draft, compression=None) as stream:
+            with publishing(f"{root}/{_escaped(path.as_py())}@{micros.as_py()}", micros.as_py()) as stream:
                 stream.write(content.as_buffer())
-            if isinstance(system, fs.LocalFileSystem):
-                os.utime(draft, ns=(micros.as_py() * 1000,) * 2)
-            system.move(draft, target)
         yield batch.select(["file_path"])
