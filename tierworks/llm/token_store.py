@@ -39,7 +39,7 @@ from tierworks.llm.perfect_hash import BLOCK, PerfectHash
 from tierworks.llm.tokenizing import encode_batches, share_tokenizer
 from tierworks.llm.words import GOLDEN, binary_runs, bounds_of, mix, raw_bytes, slices_by_size
 from tierworks.operators.hot_keys import shuffle_partitions
-from tierworks.runtime import local_frame, materialize
+from tierworks.runtime import materialize
 from tierworks.storage.files import Files
 from tierworks.storage.task_files import open_file, publishing
 
@@ -79,8 +79,7 @@ class TokenStore:
 
     def keys(self, spark: SparkSession) -> DataFrame:
         """The ``doc_id`` of every stored document."""
-        shards = [(shard,) for shard, tokens in enumerate(self.shard_tokens) if tokens]
-        return local_frame(spark, shards, "shard long").mapInArrow(self._read_keys, "doc_id long")
+        return spark.range(len(self.shard_tokens)).mapInArrow(self._read_keys, "doc_id long")
 
     def fetch(self, keys: DataFrame) -> DataFrame:
         """For each distinct stored ``doc_id`` among some keys: ``start``, ``n_tokens`` and ``ids`` as 32-bit numbers.
@@ -95,7 +94,7 @@ class TokenStore:
 
     def _read_keys(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for shard in batch["shard"].to_pylist():
+            for shard in filter(self.shard_tokens.__getitem__, batch["id"].to_pylist()):
                 with open_file(_shard_file(self.folder, shard, "keys")) as file:
                     yield pa.record_batch({"doc_id": np.frombuffer(file.read(), "<i8")})
 
