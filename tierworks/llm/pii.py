@@ -118,7 +118,7 @@ class PiiModel:
         At most ``max_candidates`` of their candidates are used: two thirds for the trees, and the rest to calibrate them
         and to find, per kind, the lowest threshold that still reaches the ``precision``.
         """
-        is_true = "exists(spans, span -> span.kind = one.kind AND span.start = one.start AND span.end = one.end)"
+        is_true = "exists(spans, span -> span.kind = one.kind AND span.start <= one.start AND one.end <= span.end)"
         candidates = _prepared(examples, "spans").selectExpr("*", f"explode({matches_of(GENERATORS)}) AS one")
         labelled = candidates.selectExpr(
             "xxhash64(text) AS example", "one.start", "one.kind", f"{_DESCRIBED} AS features", f"{is_true} <=> true AS label"

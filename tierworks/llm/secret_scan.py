@@ -69,7 +69,8 @@ class SecretModel:
     def log_ratio(self, token: str) -> str:
         """SQL for the log-likelihood ratio of a token; above 0 speaks for a secret."""
         table = f"CAST(split('{' '.join(map(str, self.log_ratios))}', ' ') AS ARRAY<DOUBLE>)"
-        return f"aggregate({_pair_numbers(token)}, 0D, (total, pair) -> total + coalesce({table}[pair], 0))"
+        total = f"aggregate({_pair_numbers(token)}, 0D, (total, pair) -> total + coalesce(ratios[pair], 0))"
+        return let("ratios", table, total)
 
 
 def find_secrets(documents: DataFrame, model: SecretModel, least_odds: float = 1e4) -> DataFrame:
