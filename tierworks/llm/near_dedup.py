@@ -8,10 +8,11 @@ No bucket is capped, and none is expanded into all its pairs:
 
 1. Texts with equal shingles are folded into one node.
 2. Each node is checked against one pivot, the best connected member of its buckets. That settles most groups of copies.
-3. In buckets that still hold several classes, a few pivots are checked against the members of the other classes and then
-   leave. This repeats, with more pivots each time, until no such bucket is left.
-4. Before a round in large buckets, members leave that share too few shingles with other classes to reach the threshold.
-   That is what empties the buckets of texts which merely have a passage in common.
+3. The nodes of buckets that still hold several classes are joined exactly, by prefix filtering (Xiao et al., "Efficient
+   Similarity Joins for Near Duplicate Detection"). They meet anew under their rarest shingles, and only where enough
+   shingles remain to reach the threshold. Texts that merely have a passage in common do not meet at all.
+4. In each of those new buckets a few pivots are checked against the members of other classes, and then leave. This
+   repeats, with more pivots each time, until no bucket holds two classes.
 """
 
 from __future__ import annotations
@@ -34,10 +35,14 @@ from tierworks.operators.graph import connected_components
 from tierworks.operators.joins import join_using, matching_keys
 from tierworks.runtime import materialize
 
-_FIRST_PIVOTS, _PIVOT_GROWTH = 16, 8
+# Up to the greatest number of pivots, Spark picks them in each task before it shuffles a bucket.
+_FIRST_PIVOTS, _PIVOT_GROWTH, _MOST_PIVOTS = 2, 8, 1000
+# A bucket up to this size is settled in one round.
+_SMALL_BUCKET = 16
 _BATCH_BYTES, _BATCH_ROWS = 256 << 10, 48
 # Keeps a similarity that is exactly the threshold from being lost to rounding.
 _TOLERANCE = 1e-12
+_IS_MIXED = "min(label) != max(label) AS is_mixed"
 
 
 @dataclass(frozen=True)
@@ -104,16 +109,19 @@ def find_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
     texts = id_and_text(documents)
     signed = materialize(texts.mapInArrow(similarity.sign, "doc_id long, digest binary, buckets array<long>"))
     originals = first_per_key(signed.dropna(subset="doc_id"), [F.col("digest")], [F.col("doc_id")])
-    members = _members_of_shared_buckets(materialize(originals.selectExpr("doc_id AS node", "buckets")))
-    labels = _label_nodes(members, _bags_of(members, texts, similarity), similarity)
+    members = _members_of_shared_buckets(originals.selectExpr("doc_id AS node", "buckets"))
+    bags = _bags_of(members, texts, similarity)
+    labels = _settle_open_buckets(members, _label_stars(members, bags, similarity), bags, similarity)
 
     copies = signed.groupBy("digest").agg(F.min("doc_id").alias("node"), F.count("*").alias("copies"))
-    labelled = materialize(copies.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node")))
-    classes = labelled.groupBy("label").agg(F.min("node").alias("class_id"), F.sum("copies").alias("class_size"))
-    by_digest = join_using(labelled, classes, ["label"], "left", outline=labelled)
-    return join_using(signed, by_digest, ["digest"], outline=signed).selectExpr(
-        "doc_id", "class_id", "coalesce(class_size, copies) AS class_size", "doc_id <=> class_id AS kept"
+    grouped = copies.join(labels, "node", "left").where("copies > 1 OR label IS NOT NULL")
+    grouped = materialize(grouped.withColumn("label", F.coalesce("label", "node")))
+    classes = grouped.groupBy("label").agg(F.min("node").alias("class_id"), F.sum("copies").alias("class_size"))
+    by_digest = join_using(grouped, classes, ["label"], "left", outline=grouped)
+    verdicts = join_using(signed, by_digest, ["digest"], "left", outline=signed).selectExpr(
+        "doc_id", "coalesce(class_id, doc_id) AS class_id", "coalesce(class_size, copies, 1) AS class_size"
     )
+    return verdicts.withColumn("kept", F.expr("doc_id <=> class_id"))
 
 
 def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -138,84 +146,87 @@ def _units(owners: np.ndarray, shingles: np.ndarray, weights: np.ndarray) -> tup
 def _members_of_shared_buckets(nodes: DataFrame) -> DataFrame:
     """The nodes that have company, with the ``buckets`` where they do and its total size (``degree``)."""
     postings = nodes.select("node", F.explode("buckets").alias("bucket"))
-    shared = materialize(postings.groupBy("bucket").count().where("count > 1"))
-    _, likely = BloomFilter.of_keys(shared, F.col("bucket")).split(postings, F.col("bucket"))
-    members = join_using(likely, shared, ["bucket"], outline=postings).groupBy("node")
+    shared = postings.groupBy("bucket").count().where("count > 1")
+    members = join_using(postings, shared, ["bucket"], outline=postings).groupBy("node")
     return materialize(members.agg(F.collect_set("bucket").alias("buckets"), F.sum("count").alias("degree")))
 
 
 def _bags_of(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """The ``mass`` and the ``units`` of the members' texts, and of a few others that slip through the filter."""
     _, wanted = BloomFilter.of_keys(members, F.col("node")).split(texts, F.col("doc_id"))
-    bags = wanted.mapInArrow(similarity.list_units, "node long, mass long, units array<long>")
-    return materialize(first_per_key(bags, [F.col("node")], [F.col("mass"), F.xxhash64("units")]))
-
-
-def _label_nodes(members: DataFrame, bags: DataFrame, similarity: Similarity) -> DataFrame:
-    """A ``label`` for each ``node``, equal exactly for the nodes that links within buckets connect."""
-    seats = members.join(bags.select("node", "mass"), "node").withColumn("bucket", F.explode("buckets"))
-    seats = materialize(seats.drop("buckets").withColumn("shared_mass", F.col("mass")))
-    labels = _label_stars(members, seats, bags, similarity)
-    pivots = _FIRST_PIVOTS
-    while largest := _largest_bucket(seats := _open_seats(seats, labels)):
-        if largest > pivots and not _largest_bucket(seats := _open_seats(_promising(seats, bags, similarity), labels)):
-            break
-        turn = F.row_number().over(Window.partitionBy("bucket").orderBy(F.desc("degree"), "node"))
-        chosen = materialize(seats.withColumn("turn", turn).where(F.col("turn") <= pivots))
-        labels = _merge(labels, _checked(_pairs(seats, chosen, similarity), bags, similarity))
-        if largest <= pivots:
-            break
-        seats, pivots = seats.join(chosen, ["bucket", "node"], "anti"), pivots * _PIVOT_GROWTH
-    return labels
-
-
-def _label_stars(members: DataFrame, seats: DataFrame, bags: DataFrame, similarity: Similarity) -> DataFrame:
-    """Label each node with its pivot if the two are linked, and else with itself. Chosen pivots keep their own label."""
-    best = F.max(F.struct("degree", "node")).alias("best")
-    offers = join_using(seats, seats.groupBy("bucket").agg(best), ["bucket"], outline=seats)
-    choices = offers.groupBy("node").agg(F.max("best")["node"].alias("pivot")).where("node != pivot")
-    links = materialize(_checked(choices, bags, similarity))
-    stars = join_using(links, links.selectExpr("pivot AS node"), ["node"], "anti")
-    return materialize(members.join(stars, "node", "left").select("node", F.coalesce("pivot", "node").alias("label")))
-
-
-def _open_seats(seats: DataFrame, labels: DataFrame) -> DataFrame:
-    """The seats in buckets that hold several classes, with the ``label``, the bucket's ``crowd`` and its least mass."""
-    labelled = seats.drop("label", "crowd", "least_mass").join(labels, "node")
-    buckets = labelled.groupBy("bucket").agg(
-        F.expr("min(label) != max(label) AS is_open"), F.count("*").alias("crowd"), F.min("mass").alias("least_mass")
-    )
-    return materialize(join_using(labelled, buckets.where("is_open").drop("is_open"), ["bucket"]))
-
-
-def _largest_bucket(seats: DataFrame) -> int:
-    return seats.agg(F.max("crowd")).first()[0] or 0
+    return materialize(wanted.mapInArrow(similarity.list_units, "node long, mass long, units array<long>"))
 
 
-def _promising(seats: DataFrame, bags: DataFrame, similarity: Similarity) -> DataFrame:
-    """The seats whose node shares enough weight with other classes (``shared_mass``) for a link in that bucket."""
-    nodes = seats.select("node", "label").distinct()
-    units = nodes.join(bags, "node").select("node", "label", F.explode("units").alias("unit"))
-    common = units.groupBy("unit").agg(F.expr("min(label) != max(label) AS is_common")).where("is_common")
-    shared = join_using(units, common, ["unit"]).groupBy("node").agg(F.count("*").alias("shared_mass"))
-    bounded = seats.drop("shared_mass").join(shared, "node")
-    partner_mass = F.greatest("least_mass", "shared_mass")
-    return materialize(bounded.where(similarity.is_reached(F.col("shared_mass"), F.col("mass") + partner_mass)))
+def _label_stars(members: DataFrame, bags: DataFrame, similarity: Similarity) -> DataFrame:
+    """Label each node with its pivot if the two are linked, and else with itself. Chosen pivots keep their own label."""
+    seats = members.select("node", "degree", F.explode("buckets").alias("bucket"))
+    best = seats.groupBy("bucket").agg(F.max(F.struct("degree", "node")).alias("best"))
+    offers = join_using(seats, best, ["bucket"], outline=seats)
+    choices = materialize(offers.groupBy("node").agg(F.max("best")["node"].alias("pivot")).where("node != pivot"))
+    stars = join_using(_checked(choices, bags, similarity), choices.selectExpr("pivot AS node"), ["node"], "anti")
+    labelled = members.join(stars.distinct(), "node", "left")
+    return materialize(labelled.select("node", F.coalesce("pivot", "node").alias("label")))
+
+
+def _settle_open_buckets(members: DataFrame, labels: DataFrame, bags: DataFrame, similarity: Similarity) -> DataFrame:
+    """The labels after all links have been followed among the nodes that share a bucket with another class."""
+    banded = members.select("node", F.explode("buckets").alias("bucket"))
+    labelled = members.join(labels, "node").select("node", "label", F.explode("buckets").alias("bucket"))
+    mixed = labelled.groupBy("bucket").agg(F.expr(_IS_MIXED)).where("is_mixed")
+    nodes = materialize(join_using(labelled, mixed, ["bucket"], outline=banded).select("node", "label").distinct())
+    if nodes.isEmpty():
+        return labels
+    seats, pivots = _prefix_seats(nodes, bags, similarity), _FIRST_PIVOTS
+    while True:
+        seats = _open_seats(seats, labels, similarity)
+        if not (largest := seats.agg(F.max("crowd")).first()[0]):
+            return labels
+        turn = F.row_number().over(Window.partitionBy("bucket").orderBy(F.desc("slack"), "node"))
+        leading = seats.where(F.col("crowd") > _SMALL_BUCKET).withColumn("turn", turn).where(F.col("turn") <= pivots)
+        chosen = seats.where(F.col("crowd") <= _SMALL_BUCKET).unionByName(leading.drop("turn"))
+        labels = _merge(labels, _checked(materialize(_pairs(seats, chosen, similarity)), bags, similarity))
+        if largest <= max(pivots, _SMALL_BUCKET):
+            return labels
+        seats, pivots = seats.join(chosen, ["bucket", "node"], "anti"), min(pivots * _PIVOT_GROWTH, _MOST_PIVOTS)
+
+
+def _prefix_seats(nodes: DataFrame, bags: DataFrame, similarity: Similarity) -> DataFrame:
+    """Seat each node in one ``bucket`` per unit that could be the rarest one that it shares with a partner.
+
+    Its ``reach`` there is the number of its units that are no rarer, which bounds the overlap with such a partner.
+    Units that no other class has do not count. The more ``slack``, the more partners the reach suffices for.
+    """
+    units = nodes.join(bags, "node").select("node", "label", "mass", F.explode("units").alias("bucket"))
+    common = units.groupBy("bucket").agg(F.expr(_IS_MIXED), F.count("*").alias("holders")).where("is_mixed")
+    outline = bags.select(F.explode("units").alias("bucket"))
+    reach = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("holders"), "bucket"))
+    ranked = join_using(units, common, ["bucket"], outline=outline).select("bucket", "node", "mass", reach.alias("reach"))
+    in_prefix = ranked.where(similarity.is_reached(F.col("reach"), F.col("mass") + F.col("reach")))
+    slack = (1 + similarity.threshold) * F.col("reach") - similarity.threshold * F.col("mass")
+    return materialize(in_prefix.withColumn("slack", slack))
+
+
+def _open_seats(seats: DataFrame, labels: DataFrame, similarity: Similarity) -> DataFrame:
+    """The seats that can still give a link between two classes, with their ``label`` and their bucket's ``crowd``."""
+    labelled = seats.drop("label", "crowd").join(labels, "node")
+    figures = F.expr(_IS_MIXED), F.count("*").alias("crowd"), F.min("mass").alias("least_mass")
+    mixed = labelled.groupBy("bucket").agg(*figures).where("is_mixed")
+    can_link = similarity.is_reached(F.col("reach"), F.col("mass") + F.col("least_mass"))
+    still_open = join_using(labelled, mixed, ["bucket"], outline=seats).where(can_link)
+    return materialize(still_open.drop("is_mixed", "least_mass"))
 
 
 def _pairs(seats: DataFrame, chosen: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each pivot with the members of its bucket that are in another class and whose masses allow a link."""
-    pivots = chosen.select("bucket", F.struct("node", "degree", "label", "mass", "shared_mass").alias("pivot"))
-    overlap, masses = F.least("shared_mass", "pivot.shared_mass"), F.col("mass") + F.col("pivot.mass")
-    comes_later = "degree < pivot.degree OR degree = pivot.degree AND node > pivot.node"
+    """Each pivot with the later members of its bucket that are in another class and within the reach of both."""
+    pivots = chosen.select("bucket", F.struct("node", "slack", "label", "mass", "reach").alias("pivot"))
+    comes_later = "slack < pivot.slack OR slack = pivot.slack AND node > pivot.node"
     pairs = join_using(seats, pivots, ["bucket"], outline=seats).where(f"label != pivot.label AND ({comes_later})")
-    possible = pairs.where(similarity.is_reached(overlap, masses))
+    possible = pairs.where(similarity.is_reached(F.least("reach", "pivot.reach"), F.col("mass") + F.col("pivot.mass")))
     return possible.selectExpr("node", "label", "pivot.node AS pivot", "pivot.label AS pivot_label").distinct()
 
 
 def _checked(pairs: DataFrame, bags: DataFrame, similarity: Similarity) -> DataFrame:
-    """The pairs of a ``node`` and a ``pivot`` whose exact similarity reaches the threshold."""
-    pairs = materialize(pairs)
+    """Those of some stored pairs of a ``node`` and a ``pivot`` whose exact similarity reaches the threshold."""
     of_pivots = bags.selectExpr("node AS pivot", "mass AS pivot_mass", "units AS pivot_units")
     both = join_using(join_using(pairs, bags, ["node"]), of_pivots, ["pivot"], outline=pairs)
     # Spark moves no filter across ``explode``, so the overlap is counted once although the condition uses it twice.
