@@ -1,7 +1,7 @@
 """From raw documents to packed training sequences: filter, deduplicate, mix and pack.
 
 Each stage takes the session, the documents that the stage before it kept, and the data folder. All but the last return
-the columns that they were given. Null texts count as empty, no rows give no rows, and further columns are carried along.
+the columns that they were given, further ones included. Null texts count as empty, and no rows give no rows.
 """
 
 from __future__ import annotations

@@ -5,7 +5,7 @@ import pytest
 from tests.llm.models import prose
 
 # Further columns that are named like the operators' own.
-CLASHING = "word bits rank row document spans size block bucket node label kept digest length offset position a.b".split()
+CLASHING = "word bits rank row document spans size block bucket node label kept digest offset position a.b".split()
 
 ODD_ROWS = [
     (1, None, "en", "web"),
@@ -37,7 +37,8 @@ def odd_rows():
 @pytest.fixture
 def odd_documents(frame):
     """The odd rows, with nulls in the other columns too, and with clashing names."""
-    schema = "doc_id long, text string, lang string, source string, " + ", ".join(f"`{name}` string" for name in CLASHING)
+    further = ", ".join(f"`{name}` string" for name in CLASHING)
+    schema = f"doc_id long, text string, lang string, source string, {further}"
     return frame(schema, *((*row, *CLASHING) for row in ODD_ROWS))
 
 

@@ -100,7 +100,8 @@ SECRET_RULES = (
 
 
 def rule_spans(text, rules):
-    found = [(kind, *match.span()) for kind, pattern, keep in rules for match in re.finditer(pattern, text or "") if keep(match)]
+    matches = {kind: filter(keep, re.finditer(pattern, text or "")) for kind, pattern, keep in rules}
+    found = [(kind, *match.span()) for kind in matches for match in matches[kind]]
     return sorted(found, key=lambda span: span[1])
 
 

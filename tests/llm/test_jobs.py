@@ -34,7 +34,8 @@ def test_against_sql(spark, sample_dir, job, sql):
     with duckdb.connect() as connection:
         connection.read_parquet(f"{sample_dir}/documents.parquet").create_view("documents")
         expected = connection.sql(sql)
-        assert sorted(map(tuple, job(spark, sample_dir).select(expected.columns).collect())) == sorted(expected.fetchall())
+        found = job(spark, sample_dir).select(expected.columns).collect()
+        assert sorted(map(tuple, found)) == sorted(expected.fetchall())
 
 
 def test_near_duplicate_classes(spark, sample_dir, text_of):
@@ -50,7 +51,7 @@ def test_span_reports(spark, sample_dir, text_of, job, rules):
         spans = models.rule_spans(text, rules)
         listed = [":".join(map(str, span)) for span in spans]
         assert row.base_sha256 == hashlib.sha256(",".join(listed).encode()).hexdigest()
-        assert [row[f"n_{kind}"] for kind, *_ in rules] == [sum(span[0] == kind for span in spans) for kind, *_ in rules]
+        assert Counter({kind: row[f"n_{kind}"] for kind, *_ in rules}) == Counter(kind for kind, *_ in spans)
         assert set(listed) <= set(row.spans.split(",")) and (not row.spans or any(map(str.isdigit, text)))
 
 

@@ -23,7 +23,7 @@ def test_the_excess_of_small_sources_is_shared_until_none_is_above(frame):
 
 def test_positions_invert_the_integral_of_the_schedule(frame, two_sources):
     schedules = {"a": [0.0, 1.0], "b": [3.0, 1.0, 0.0, 0.0, 2.0]}
-    sources = frame("source string, target double, knots array<double>", ("a", 20e3, schedules["a"]), ("b", 5e3, schedules["b"]))
+    sources = frame("source string, target long, knots array<double>", *zip("ab", (20_000, 5000), schedules.values()))
     copies = mixing.in_training_order(mixing.plan_curriculum(two_sources, sources, "knots", F.col("size"))).collect()
     assert [row.position for row in copies] == sorted(row.position for row in copies)
     moments = np.linspace(0, 1, 2001)
@@ -31,7 +31,8 @@ def test_positions_invert_the_integral_of_the_schedule(frame, two_sources):
         demand = np.cumsum(np.interp(moments, np.linspace(0, 1, len(knots)), knots))
         own = [row for row in copies if row.source == source]
         supplied = np.cumsum([row.size for row in own]) / own[0].target
-        assert np.interp([row.position for row in own], moments, demand / demand[-1]) == pytest.approx(supplied, abs=0.003)
+        demanded = np.interp([row.position for row in own], moments, demand / demand[-1])
+        assert demanded == pytest.approx(supplied, abs=0.003)
         assert [row.epoch for row in own] == sorted(row.epoch for row in own)
 
 
@@ -43,7 +44,8 @@ def test_the_plan_depends_neither_on_partitions_nor_on_the_run(two_sources, conf
 
 
 def test_an_unlisted_source_gives_nothing(frame, two_sources):
-    plan = mixing.plan_curriculum(two_sources, frame("source string, target long", ("a", 100)), mixing.CONSTANT, F.col("size"))
+    sources = frame("source string, target long", ("a", 100))
+    plan = mixing.plan_curriculum(two_sources, sources, mixing.CONSTANT, F.col("size"))
     assert dict(plan.groupBy("source").sum("taken").collect()) == {"a": pytest.approx(100, abs=3.5), "b": 0}
 
 

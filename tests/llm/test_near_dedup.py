@@ -62,7 +62,12 @@ def test_no_link_is_lost_in_buckets_that_hold_many_classes(texts):
 
 def test_a_common_passage_does_not_make_all_pairs_candidates(texts, monkeypatch):
     checked, check = [], near_dedup._checked
-    monkeypatch.setattr(near_dedup, "_checked", lambda pairs, *rest: checked.append(pairs.count()) or check(pairs, *rest))
+
+    def counting(pairs, *rest):
+        checked.append(pairs.count())
+        return check(pairs, *rest)
+
+    monkeypatch.setattr(near_dedup, "_checked", counting)
     rows = [(number, f"{prose(1, 100)} {prose(10 + number, 20)}") for number in range(400)]
     assert classes(texts(rows)) == {number: number for number in range(400)}
     assert sum(checked) < 800

@@ -46,9 +46,11 @@ def test_only_long_documents_are_cut_and_the_first_piece_is_the_short_one(texts)
 
 
 def test_odd_rows_come_back_from_their_sequences(odd_documents, odd_rows):
-    layout = pack_best_fit(split_into_pieces(odd_documents, tokenizer_file(TOKENIZER), 0).selectExpr("*", "1 AS piece_id"))
+    cut = split_into_pieces(odd_documents, tokenizer_file(TOKENIZER), 0)
+    layout = pack_best_fit(cut.selectExpr("*", "1 AS piece_id", "2 AS offset"))
     pieces = layout.collect()
-    sequences = {row.sequence_id: np.frombuffer(row.ids, "<u4").tolist() for row in assemble_sequences(layout).collect()}
+    assembled = assemble_sequences(layout).collect()
+    sequences = {row.sequence_id: np.frombuffer(row.ids, "<u4").tolist() for row in assembled}
     doc_ids, contents = zip(*odd_rows)
     expected = token_ids(TOKENIZER, 0, contents)
     assert count_valid_sequences(pieces, 2048) == len(sequences)

@@ -26,12 +26,14 @@ def test_accuracy_on_labels_that_were_held_out(spark, sample_dir):
     folder = os.path.join(os.path.dirname(sample_dir), "sf0.01")
     labels = read_table(spark, folder, "labels")
     verdicts = classify_quality(read_table(spark, folder), labels.where("doc_id % 3 > 0"), SITE_LEVELS)
-    held_out = Counter((row.quality, row.kept) for row in verdicts.join(labels.where("doc_id % 3 = 0"), "doc_id").collect())
+    judged = verdicts.join(labels.where("doc_id % 3 = 0"), "doc_id")
+    held_out = Counter((row.quality, row.kept) for row in judged.collect())
     assert held_out[1, False] <= 0.01 * held_out[1, True] and held_out[0, True] <= 0.15 * held_out[0, False]
 
 
 def test_sparse_sites_fall_back_on_their_parents(frame, any_size):
-    sites = {"good.example/a": (95, 5), "good.example/new": (0, 0), "good.example/ads": (4, 36), "fair.example/a": (70, 30)}
+    sites = {"good.example/a": (95, 5), "good.example/new": (0, 0), "good.example/ads": (4, 36)}
+    sites |= {"fair.example/a": (70, 30)}
     sites |= {"bad.example/a": (5, 95), "bad.example/new": (0, 0), "tiny.example/a": (0, 1), "new.example/a": (0, 0)}
     verdicts = site_verdicts(frame, sites)
     prior = {site: row.site_prior for site, row in verdicts.items()}
@@ -76,7 +78,8 @@ def test_odd_rows(frame, odd_documents):
 
 
 def test_without_labels_everything_is_kept(frame, odd_documents):
-    assert {(row.score, row.kept) for row in classify_quality(odd_documents, frame(LABELS), []).collect()} == {(0.5, True)}
+    verdicts = classify_quality(odd_documents, frame(LABELS), []).collect()
+    assert {(row.score, row.kept) for row in verdicts} == {(0.5, True)}
 
 
 def test_no_rows(frame, no_documents):

@@ -10,9 +10,9 @@ from tierworks.llm.secret_scan import SecretModel, find_secrets, labelled_tokens
 from tierworks.llm.spans import redacted_text
 from tierworks.runtime import plans_step
 
-IDENTIFIERS = """AbstractSingletonProxyFactoryBean internationalization MAXIMUM_PACKET_LENGTH src/main/resources/templates
-    getElementsByTagName convert_to_utf8_string state-of-the-art-2024 NullPointerException Donaudampfschifffahrt
-    requestAnimationFrame docs/getting-started/installation"""
+IDENTIFIERS = """AbstractSingletonProxyFactoryBean internationalization MAXIMUM_PACKET_LENGTH getElementsByTagName
+    src/main/resources/templates convert_to_utf8_string state-of-the-art-2024 NullPointerException
+    Donaudampfschifffahrt requestAnimationFrame docs/getting-started/installation"""
 
 
 @pytest.fixture(scope="module")
@@ -22,7 +22,8 @@ def model(spark, sample_dir):
 
 def test_the_rules_find_what_their_plain_patterns_find(texts, model):
     draw = random.Random(1)
-    parts = [*"=:\"' \n😀g", "token", "API_Key", "paſſword", "Secret = ", "passwd=", "AKIA", "ABCDEFG", "0123456", "deadbeef"]
+    names = ["token", "API_Key", "paſſword", "Secret = ", "passwd="]
+    parts = [*"=:\"' \n😀g", *names, "AKIA", "ABCDEFG", "0123456", "deadbeef"]
     rows = [(number, "".join(draw.choices(parts, k=number % 30))) for number in range(2000)]
     for row in find_secrets(texts(rows), model).collect():
         assert [span[:3] for span in row.spans if span.by_rule] == rule_spans(row.text, SECRET_RULES)
@@ -45,9 +46,11 @@ def test_the_ratio_is_that_of_the_counted_pairs(frame):
 
 
 def test_overlapping_spans_become_one_mark(texts, model):
-    contents = ['é token = "0123456789abcdef0123" and Zk8vQx2LmP9rTw4YbN7cHs1D.', "f" * 300_000, "token" + " " * 100_000]
+    leak = 'é token = "0123456789abcdef0123" and Zk8vQx2LmP9rTw4YbN7cHs1D.'
+    contents = [leak, "f" * 300_000, "token" + " " * 100_000]
     found = find_secrets(texts(enumerate(contents)), model).select("spans.kind", redacted_text()).collect()
-    assert list(map(tuple, found)) == [(["assign", "hex", "random"], 'é <ASSIGN>" and <RANDOM>.'), (["hex"], "<HEX>"), ([], contents[2])]
+    expected = [(["assign", "hex", "random"], 'é <ASSIGN>" and <RANDOM>.'), (["hex"], "<HEX>"), ([], contents[2])]
+    assert list(map(tuple, found)) == expected
 
 
 def test_the_plan_has_no_shuffle_and_no_python(spark, sample_dir, model):

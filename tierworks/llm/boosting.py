@@ -64,9 +64,10 @@ def logit(probability: float) -> float:
 
 
 def calibrate(scores: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
-    """Platt scaling: the slope and intercept that turn held-out scores into log-odds that can be taken at face value."""
+    """Platt scaling: the slope and intercept that turn held-out scores into log-odds that mean what they say."""
     yes, no = labels.sum(), len(labels) - labels.sum()
-    targets, inputs = np.where(labels, (yes + 1) / (yes + 2), 1 / (no + 2)), np.column_stack([scores, np.ones_like(scores)])
+    targets = np.where(labels, (yes + 1) / (yes + 2), 1 / (no + 2))
+    inputs = np.column_stack([scores, np.ones_like(scores)])
     line = np.zeros(2)
     for _ in range(25):
         chances = sigmoid(inputs @ line)

@@ -124,7 +124,7 @@ def _span_report(found: DataFrame, rules: Sequence[Finder]) -> DataFrame:
     listed = "array_join(transform({}, span -> concat_ws(':', span.kind, span.start, span.end)), ',')".format
     return found.selectExpr(
         "doc_id",
-        *(f"CAST(size(filter({by_rule}, one -> one.kind = '{rule.kind}')) AS BIGINT) AS n_{rule.kind}" for rule in rules),
+        *(f"bigint(size(filter({by_rule}, one -> one.kind = '{rule.kind}'))) AS n_{rule.kind}" for rule in rules),
         f"sha2({listed(by_rule)}, 256) AS base_sha256",
         f"{listed('spans')} AS spans",
     )

@@ -67,9 +67,9 @@ def plan_curriculum(
     These replace columns of the same names. ``sources`` has one row per ``source`` with its ``target``, and
     ``schedule`` is SQL over its columns for two or more rates, none negative, of which only the proportions matter.
 
-    Documents are taken whole, so a source misses its target by at most half a document, and the numbers of copies within
-    a source differ by at most one. Rows without words and rows of an unlisted source get no copy. Missing ids and
-    repeated rows are planned like any other.
+    Documents are taken whole, so a source misses its target by at most half a document, and the numbers of copies
+    within a source differ by at most one. Rows without words and rows of an unlisted source get no copy. Missing ids
+    and repeated rows are planned like any other.
     """
     # A source is summed in buckets of its shuffled order, so that no task has to hold a large one.
     draw = unit_hash("doc_id", F.lit(seed))
@@ -111,7 +111,7 @@ def plan_curriculum(
 
 
 def in_training_order(plan: DataFrame) -> DataFrame:
-    """One row per planned copy, with its ``epoch`` from 0 and its ``position``, sorted by position across partitions."""
+    """One row per planned copy, with its ``epoch`` from 0 and its ``position``, range-sorted by position."""
     copies = plan.drop("epoch", "position").select("*", F.posexplode("positions").alias("epoch", "position"))
     return copies.drop("positions").orderBy("position", "doc_id")
 

@@ -102,9 +102,9 @@ class Similarity:
 def find_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """For every row: ``doc_id``, ``class_id``, the rows in the class (``class_size``), and whether it is ``kept``.
 
-    The class id is the least id in the class, and that document is the kept one. Null and blank texts are copies of each
-    other. Rows that share an id are one document and end up in one class. A row without an id can only join exact copies
-    of its shingles; if none of them has an id, their class id is null.
+    The class id is the least id in the class, and that document is the kept one. Null and blank texts are copies of
+    each other. Rows that share an id are one document and end up in one class. A row without an id can only join exact
+    copies of its shingles; if none of them has an id, their class id is null.
     """
     texts = id_and_text(documents)
     signed = materialize(texts.mapInArrow(similarity.sign, "doc_id long, digest binary, buckets array<long>"))
@@ -158,7 +158,7 @@ def _bags_of(members: DataFrame, texts: DataFrame, similarity: Similarity) -> Da
 
 
 def _label_stars(members: DataFrame, bags: DataFrame, similarity: Similarity) -> DataFrame:
-    """Label each node with its pivot if the two are linked, and else with itself. Chosen pivots keep their own label."""
+    """Label each node with its pivot if the two are linked, and else with itself. Pivots keep their own label."""
     seats = members.select("node", "degree", F.explode("buckets").alias("bucket"))
     best = seats.groupBy("bucket").agg(F.max(F.struct("degree", "node")).alias("best"))
     offers = join_using(seats, best, ["bucket"], outline=seats)
@@ -200,7 +200,8 @@ def _prefix_seats(nodes: DataFrame, bags: DataFrame, similarity: Similarity) ->
     common = units.groupBy("bucket").agg(F.expr(_IS_MIXED), F.count("*").alias("holders")).where("is_mixed")
     outline = bags.select(F.explode("units").alias("bucket"))
     reach = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("holders"), "bucket"))
-    ranked = join_using(units, common, ["bucket"], outline=outline).select("bucket", "node", "mass", reach.alias("reach"))
+    counted = join_using(units, common, ["bucket"], outline=outline)
+    ranked = counted.select("bucket", "node", "mass", reach.alias("reach"))
     in_prefix = ranked.where(similarity.is_reached(F.col("reach"), F.col("mass") + F.col("reach")))
     slack = (1 + similarity.threshold) * F.col("reach") - similarity.threshold * F.col("mass")
     return materialize(in_prefix.withColumn("slack", slack))

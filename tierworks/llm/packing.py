@@ -33,7 +33,7 @@ _SWEEP_ORDER = ("falling_size", "is_piece", "id", "slot")
 
 
 def split_into_pieces(documents: DataFrame, tokenizer_path: str, end_id: int, capacity: int = 2048) -> DataFrame:
-    """The pieces of every row: ``doc_id``, ``piece``, ``start``, ``length`` and ``ids`` as little-endian 32-bit numbers.
+    """The pieces of every row: ``doc_id``, ``piece``, ``start``, ``length`` and ``ids`` (32 bits, little-endian).
 
     A document is its token ids followed by ``end_id``, so a null or empty text has one id. A document longer than the
     capacity is cut into full pieces, of which only the first may be shorter. Ids of documents are only carried along: a
@@ -99,8 +99,8 @@ def _census(state: DataFrame, capacity: int) -> tuple[np.ndarray, np.ndarray]:
 def _sequences_to_open(waiting: np.ndarray, gaps: np.ndarray, opened: int) -> int:
     """How many more sequences any packing needs for the pieces above half the largest waiting size.
 
-    The pieces from some size up can only use the gaps from that size up. That bounds both their tokens and their number.
-    Smaller pieces open nothing yet, because they may still fit what the large ones leave.
+    The pieces from some size up can only use the gaps from that size up. That bounds both their tokens and their
+    number. Smaller pieces open nothing yet, because they may still fit what the large ones leave.
     """
     capacity, largest = len(waiting) - 1, np.flatnonzero(waiting)[-1]
     enough_for_all = -(-waiting.sum() // (capacity // largest))

@@ -3,7 +3,7 @@
 The rules find well-formed e-mail addresses, IP addresses, card numbers and international phone numbers, and what they
 find always stays. The generators are far more generous and propose overlapping spans, often the same digits as several
 kinds. Trees score each candidate by its format and the words around it, and a calibrated threshold per kind selects the
-ones to redact. Generators, features and trees compile into SQL over a single row: no shuffle and no Python on executors.
+ones to redact. Generators, features and trees compile into SQL over a single row: no shuffle, no Python on executors.
 """
 
 from __future__ import annotations
@@ -14,10 +14,9 @@ from dataclasses import dataclass
 import numpy as np
 from pyspark.sql import DataFrame
 
-from tierworks.columns import quoted, without
 from tierworks.llm.boosting import BoostedTrees, calibrate, sigmoid
-from tierworks.llm.frames import TEXT, bounded_sample, let
-from tierworks.llm.spans import Finder, matches_of, select_spans
+from tierworks.llm.frames import bounded_sample, let
+from tierworks.llm.spans import Finder, matches_of, scored_at_least, searchable, with_spans
 from tierworks.runtime import materialize
 
 KINDS = ("email", "ip", "card", "phone", "iban", "national_id", "passport", "birth_date")
@@ -115,13 +114,17 @@ class PiiModel:
     ) -> PiiModel:
         """Learn from rows with a ``text`` and its true ``spans`` (``kind``, ``start``, ``end``).
 
-        At most ``max_candidates`` of their candidates are used: two thirds for the trees, and the rest to calibrate them
-        and to find, per kind, the lowest threshold that still reaches the ``precision``.
+        At most ``max_candidates`` of their candidates are used: two thirds for the trees, and the rest to calibrate
+        them and to find, per kind, the lowest threshold that still reaches the ``precision``.
         """
         is_true = "exists(spans, span -> span.kind = one.kind AND span.start <= one.start AND one.end <= span.end)"
-        candidates = _prepared(examples, "spans").selectExpr("*", f"explode({matches_of(GENERATORS)}) AS one")
+        candidates = searchable(examples, "spans").selectExpr("*", f"explode({matches_of(GENERATORS)}) AS one")
         labelled = candidates.selectExpr(
-            "xxhash64(text) AS example", "one.start", "one.kind", f"{_DESCRIBED} AS features", f"{is_true} <=> true AS label"
+            "xxhash64(text) AS example",
+            "one.start",
+            "one.kind",
+            f"{_DESCRIBED} AS features",
+            f"{is_true} <=> true AS label",
         )
         rows = sorted(bounded_sample(materialize(labelled), max_candidates, "example", "start", "kind").collect())
         features = np.array([row.features for row in rows]).reshape(len(rows), len(_FEATURES))
@@ -136,11 +139,10 @@ class PiiModel:
         return cls(trees, slope, intercept, thresholds)
 
     def accepted(self, candidates: str) -> str:
-        """SQL for those of some candidates that reach the threshold of their kind, with their probability as ``score``."""
+        """SQL for the candidates that reach the threshold of their kind, with their probability as ``score``."""
         log_odds = f"{self.slope!r}D * {let('features', _DESCRIBED, self.trees.sql('features'))} + {self.intercept!r}D"
-        scored = f"named_struct('kind', one.kind, 'start', one.start, 'end', one.end, 'score', 1 / (1 + exp(-({log_odds}))))"
         least = " ".join(f"WHEN '{kind}' THEN {threshold!r}D" for kind, threshold in self.thresholds.items())
-        return f"filter(transform({candidates}, one -> {scored}), one -> one.score >= CASE one.kind {least} END)"
+        return scored_at_least(candidates, log_odds, f"CASE one.kind {least} END")
 
 
 def find_personal_data(documents: DataFrame, model: PiiModel) -> DataFrame:
@@ -150,16 +152,7 @@ def find_personal_data(documents: DataFrame, model: PiiModel) -> DataFrame:
     Spans of the rules may overlap each other. A null or empty text has none. Ids are not looked at, so missing and
     repeated ones make no difference. ``spans.redacted_text`` masks what was found.
     """
-    found = _prepared(documents, "struct(*) AS document").selectExpr(
-        "document", f"{matches_of(RULES)} AS certain", f"{model.accepted(matches_of(GENERATORS))} AS proposed"
-    )
-    # Spark copies no expression across ``explode``, so the search runs once however often its result is used.
-    spans = found.selectExpr("document", f"explode(array({select_spans('certain', 'proposed', KINDS)})) AS spans")
-    return spans.select(*(f"document.{quoted(name)}" for name in without(documents.columns, ["spans"])), "spans")
-
-
-def _prepared(rows: DataFrame, carried: str) -> DataFrame:
-    return rows.selectExpr(carried, f"{TEXT} AS text").selectExpr("*", "text RLIKE '[0-9]' AS has_digit")
+    return with_spans(documents, matches_of(RULES), model.accepted(matches_of(GENERATORS)), KINDS)
 
 
 def _threshold(chances: np.ndarray, labels: np.ndarray, precision: float) -> float:

@@ -1,69 +1,68 @@
 """Labelled sentences from which a first model of personal data is fitted where no annotated texts are at hand.
 
-Each sentence is a lead, a value and a tail. Values are made up from shapes, in which ``#`` stands for a digit, ``?`` for
-a capital, ``~`` for a hexadecimal digit, ``*`` for a small letter, ``!`` for a Luhn check digit and ``==`` for the check
-digits of an account number. The same shapes also follow leads that make them harmless, so that context must be learnt.
+Each sentence is a lead, a value and a tail. Values are made up from shapes, in which ``#`` stands for a digit, ``?``
+for a capital, ``~`` for a hexadecimal digit, ``*`` for a small letter, ``!`` for a Luhn check digit and ``==`` for the
+check digits of an account number. The same shapes also follow leads that make them harmless, so context must be learnt.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from tierworks.llm.frames import let
 from tierworks.llm.pii import PASSES_LUHN, PASSES_MOD_97
 
-_PLAIN_LEADS = ("", "and then ", "It was ", "see also ", "Details: ", "und dann ", "voici ", "como ", "the list has ")
-_OTHER_LEADS = ("Order ", "invoice no. ", "Ticket #", "tracking code ", "serial ", "part number ", "ref: ", "SKU ", "build ")
-_TAILS = ("", ".", ", thanks", " for now.", " and more", " (since May)", "\nNext line", " oder so")
+# Alternatives are separated by ``|``.
+_PLAIN_LEADS = "|and then |It was |see also |Details: |und dann |voici |como |the list has "
+_OTHER_LEADS = "Order |invoice no. |Ticket #|tracking code |serial |part number |ref: |SKU |build "
+_HARMLESS_LEADS = f"{_PLAIN_LEADS}|{_OTHER_LEADS}"
+_TAILS = "|.|, thanks| for now.| and more| (since May)|\nNext line| oder so"
 
-_PLAIN_PHONES = ("###-###-####", "(###) ###-####", "###.###.####", "0# ## ## ## ##", "+## ###/#######", "+1 (###) ###-####")
-_LOOSE_PHONES = ("##########", "0### #######", "### ### ###", "###-####", "0###/######", "### ### ####")
-_CARDS = ("4###.####.####.###!", "5###/####/####/###!", "4##############!", "5### #### #### ###!", "3###-####-####-###!")
-_LONG_NUMBERS = ("################", "#### #### #### ####", "####-####-####-####", "#############")
-_DATES = ("19##-0#-1#", "1#.0#.19##", "0#/2#/19##", "20##-1#-0#", "#/#/19##")
-_CODES = ("?########", "??#######", "?#######")
+_CLEAR_PHONES = "###-###-####|(###) ###-####|###.###.####|0# ## ## ## ##|+## ###/#######|+1 (###) ###-####"
+_LOOSE_PHONES = "##########|0### #######|### ### ###|###-####|0###/######|### ### ####"
+_CARDS = "4###.####.####.###!|5###/####/####/###!|4##############!|5### #### #### ###!|3###-####-####-###!"
+_LONG_NUMBERS = "################|#### #### #### ####|####-####-####-####"
+_ACCOUNTS = "DE== #### #### #### #### ##|GB==????##############|ES==####################"
+_ADDRESSES = "2001:db8:~~~~:~~~:~~~~:~~:~~~~:~~~~|2001:db8::~~~~:~~#|fe80::~~~~:~~~~"
+_MAILBOXES = "**** [at] ***** [dot] com|*.*****(at)****.org|***** at **** dot net|****## @ *****.de|***(at)***(dot)**"
+_DATES = "19##-0#-1#|1#.0#.19##|0#/2#/19##|20##-1#-0#|#/#/19##"
+_CODES = "?########|??#######|?#######"
 
 # The kind of personal data, or None for harmless values, with leads and shapes.
-FAMILIES: Sequence[tuple[str | None, Sequence[str], Sequence[str]]] = (
-    ("phone", (*_PLAIN_LEADS, "Call ", "Tel. ", "phone: "), (*_PLAIN_PHONES, "+## ## #### ####", "+###########")),
-    ("phone", ("Call me on ", "Tel. ", "phone: ", "mobile ", "Fax ", "Handy: ", "appelez le ", "llame al "), _LOOSE_PHONES),
-    (None, (*_PLAIN_LEADS, *_OTHER_LEADS), (*_LOOSE_PHONES, "19##-19##", "## ## ##", "#######", "########", "######")),
-    (None, _OTHER_LEADS, ("###-###-####", "###.###.####", "###-##-####", "978-#-###-#####-#")),
-    ("card", (*_PLAIN_LEADS, "Card ", "Visa: "), _CARDS),
-    ("card", ("credit card ", "Card number: ", "my Visa is ", "Kreditkarte ", "carte ", "tarjeta "), _LONG_NUMBERS[:3]),
-    (None, (*_PLAIN_LEADS, *_OTHER_LEADS), _LONG_NUMBERS),
-    ("iban", (*_PLAIN_LEADS, "IBAN ", "account: "), ("DE== #### #### #### #### ##", "GB==????##############", "ES==" + "#" * 20)),
-    (None, (*_PLAIN_LEADS, *_OTHER_LEADS), ("??## #### #### ####", "??##????########", "??##############")),
-    ("national_id", (*_PLAIN_LEADS, "SSN ", "social security no. "), ("###-##-####",)),
-    ("national_id", ("SSN: ", "social security number ", "taxpayer ", "national id "), ("#########", "### ## ####")),
-    (None, (*_PLAIN_LEADS, *_OTHER_LEADS), ("#########", "### ## ####")),
-    ("passport", ("Passport ", "passport no. ", "Reisepass: ", "passeport ", "pasaporte "), _CODES),
-    (None, (*_PLAIN_LEADS, *_OTHER_LEADS), _CODES),
-    ("birth_date", ("born ", "Date of birth: ", "DOB ", "geboren am ", "date de naissance ", "nacida el "), _DATES),
-    (None, (*_PLAIN_LEADS, "released ", "updated on ", "due ", "version "), (*_DATES, "#.#.#", "#.##.#")),
-    ("ip", (*_PLAIN_LEADS, "login from ", "IP "), ("2001:db8:~~~~:~~~:~~~~:~~:~~~~:~~~~", "2001:db8::~~~~:~~#", "fe80::~~~~:~~~~")),
-    (None, (*_PLAIN_LEADS, "at ", "server time ", "ratio "), ("##:##:##", "#:##:##", "##:##:##:##")),
-    (None, ("total $", "about ", "sum: ", "€ "), ("###.###.### EUR", "## ### ### km", "#######.## USD", "###.###.###.###")),
-    (
-        "email",
-        (*_PLAIN_LEADS, "write to ", "Mail: "),
-        ("**** [at] ***** [dot] com", "*.*****(at)****.org", "***** at **** dot net", "****## @ *****.de", "***(at)***(dot)**"),
-    ),
-    (None, _PLAIN_LEADS, ("look at the dot *****", "**** at each dot ******", "#x @ #.##", "stop at every dot and")),
+FAMILIES = (
+    ("phone", f"{_PLAIN_LEADS}|Call |Tel. |phone: ", f"{_CLEAR_PHONES}|+## ## #### ####|+###########"),
+    ("phone", "Call me on |Tel. |phone: |mobile |Fax |Handy: |appelez le |llame al ", _LOOSE_PHONES),
+    (None, _HARMLESS_LEADS, f"{_LOOSE_PHONES}|19##-19##|## ## ##|#######|########|######"),
+    (None, _OTHER_LEADS, "###-###-####|###.###.####|###-##-####|978-#-###-#####-#"),
+    ("card", f"{_PLAIN_LEADS}|Card |Visa: ", _CARDS),
+    ("card", "credit card |Card number: |my Visa is |Kreditkarte |carte |tarjeta ", _LONG_NUMBERS),
+    (None, _HARMLESS_LEADS, f"{_LONG_NUMBERS}|#############"),
+    ("iban", f"{_PLAIN_LEADS}|IBAN |account: ", _ACCOUNTS),
+    (None, _HARMLESS_LEADS, "??## #### #### ####|??##????########|??##############"),
+    ("national_id", f"{_PLAIN_LEADS}|SSN |social security no. ", "###-##-####"),
+    ("national_id", "SSN: |social security number |taxpayer |national id ", "#########|### ## ####"),
+    (None, _HARMLESS_LEADS, "#########|### ## ####"),
+    ("passport", "Passport |passport no. |Reisepass: |passeport |pasaporte ", _CODES),
+    (None, _HARMLESS_LEADS, _CODES),
+    ("birth_date", "born |Date of birth: |DOB |geboren am |date de naissance |nacida el ", _DATES),
+    (None, f"{_PLAIN_LEADS}|released |updated on |due |version ", f"{_DATES}|#.#.#|#.##.#"),
+    ("ip", f"{_PLAIN_LEADS}|login from |IP ", _ADDRESSES),
+    (None, f"{_PLAIN_LEADS}|at |server time |ratio ", "##:##:##|#:##:##|##:##:##:##"),
+    (None, "total $|about |sum: |€ ", "###.###.### EUR|## ### ### km|#######.## USD|###.###.###.###"),
+    ("email", f"{_PLAIN_LEADS}|write to |Mail: ", _MAILBOXES),
+    (None, _PLAIN_LEADS, "look at the dot *****|**** at each dot ******|#x @ #.##|stop at every dot and"),
 )
 
 
 def example_sentences(spark: SparkSession, count: int = 6000) -> DataFrame:
     """Rows of a ``text`` and its true ``spans``, in turn from all families. The same count gives the same rows."""
-    family, kind, lead, shape = F.col("id") % len(FAMILIES), F.lit(None), F.lit(None), F.lit(None)
-    for number, (name, leads, shapes) in enumerate(FAMILIES):
-        kind = F.when(family == number, F.lit(name).cast("string")).otherwise(kind)
-        lead = F.when(family == number, _one_of(leads, "lead")).otherwise(lead)
-        shape = F.when(family == number, _one_of(shapes, "shape")).otherwise(shape)
-    parts = spark.range(count).select("id", kind.alias("kind"), lead.alias("lead"), shape.alias("shape"))
+    rows = ", ".join(f"array({kind or ''!r}, {leads!r}, {shapes!r})" for kind, leads, shapes in FAMILIES)
+    families = spark.range(count).selectExpr("id", f"array({rows})[int(id % {len(FAMILIES)})] AS family")
+    parts = families.selectExpr(
+        "id",
+        "nullif(family[0], '') AS kind",
+        *(_one_of(*part) for part in (("family[1]", "lead"), ("family[2]", "shape"), (repr(_TAILS), "tail"))),
+    )
 
     draw = "pmod(xxhash64(id, place), {})".format
     sign = f"""CASE sign WHEN '#' THEN CAST({draw(10)} AS STRING) WHEN '?' THEN chr(65 + {draw(26)})
@@ -72,13 +71,14 @@ def example_sentences(spark: SparkSession, count: int = 6000) -> DataFrame:
         WHEN contains(draft, '==') THEN {_completed("==", PASSES_MOD_97)} ELSE draft END"""
     filled = let("draft", f"array_join(transform(split(shape, ''), (sign, place) -> {sign}), '')", checked)
     span = "named_struct('kind', kind, 'start', length(lead), 'end', length(lead || filled))"
-    return parts.withColumns({"filled": F.expr(filled), "tail": _one_of(_TAILS, "tail")}).selectExpr(
+    return parts.selectExpr("*", f"{filled} AS filled").selectExpr(
         "lead || filled || tail AS text", f"filter(array({span}), span -> span.kind IS NOT NULL) AS spans"
     )
 
 
-def _one_of(choices: Sequence[str], purpose: str) -> Column:
-    return F.expr(f"array({', '.join(map(repr, choices))})[pmod(hash(id, '{purpose}'), {len(choices)})]")
+def _one_of(alternatives: str, name: str) -> str:
+    picked = let("choices", f"split({alternatives}, '[|]')", f"choices[pmod(hash(id, '{name}'), size(choices))]")
+    return f"{picked} AS {name}"
 
 
 def _completed(blank: str, check: str) -> str:

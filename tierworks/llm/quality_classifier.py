@@ -71,7 +71,8 @@ def keep_by_classifier(
     verdicts = _classified(documents, labels, levels, threshold, max_training_rows)
     row = spare_name(documents, "row")
     rejected = materialize(verdicts.where("NOT kept").select(F.col("row").alias(row)))
-    cleared, suspects = BloomFilter.of_keys(rejected, F.col(row)).split(documents.withColumn(row, _row_key(levels)), F.col(row))
+    keyed = documents.withColumn(row, _row_key(levels))
+    cleared, suspects = BloomFilter.of_keys(rejected, F.col(row)).split(keyed, F.col(row))
     return cleared.unionByName(join_using(suspects, rejected, [row], "anti")).drop(row)
 
 
@@ -80,7 +81,8 @@ def _classified(
 ) -> DataFrame:
     sites = [f"site_{depth}" for depth in range(len(levels) + 1)]
     keys = [_site_key(levels[:depth]).alias(site) for depth, site in enumerate(sites)]
-    texts = documents.select(F.col("doc_id").cast("long"), _row_key(levels).alias("row"), *keys, F.expr(f"{TEXT} AS text"))
+    row, text = _row_key(levels).alias("row"), F.expr(TEXT).alias("text")
+    texts = documents.select(F.col("doc_id").cast("long"), row, *keys, text)
     described = materialize(texts.mapInArrow(_describe, f"{texts.drop('text').schema.toDDL()}, features array<double>"))
     known = labels.groupBy("doc_id").agg(F.avg(F.col("quality").cast("double")).alias("label")).dropna()
     model = _fit(described, known, max_training_rows)
@@ -95,9 +97,11 @@ def _classified(
     for site, strength in zip(sites[1:], strengths):
         good, count = F.col(f"good_{site}") - F.col("outcome"), F.col(f"count_{site}") - 1
         prior = _clipped((good + strength * prior) / (count + strength))
-    weighed = look_up(scored, tallies, sites).withColumns({"evidence": F.col("log_odds") - model.prior, "site_prior": prior})
+    evidence = F.col("log_odds") - model.prior
+    weighed = look_up(scored, tallies, sites).withColumns({"evidence": evidence, "site_prior": prior})
     score = F.round(_sigmoid(F.col("evidence") + F.log(F.col("site_prior") / (1 - F.col("site_prior")))), 9)
-    return weighed.select("doc_id", "row", "evidence", "site_prior", score.alias("score"), (score >= threshold).alias("kept"))
+    verdict = score.alias("score"), (score >= threshold).alias("kept")
+    return weighed.select("doc_id", "row", "evidence", "site_prior", *verdict)
 
 
 def _fit(described: DataFrame, known: DataFrame, max_training_rows: int) -> BoostedTrees:
@@ -111,8 +115,8 @@ def _fit(described: DataFrame, known: DataFrame, max_training_rows: int) -> Boos
 def _fit_hierarchy(scored: DataFrame, sites: Sequence[str]) -> tuple[DataFrame, float, list[float]]:
     """The finest sites with their own and their parents' tallies, the rate of the corpus, and each level's strength.
 
-    The strength is the number of documents that the parent's rate counts for. It follows, by the method of moments, from
-    how much more the sites scatter around their parents than chance alone would make them.
+    The strength is the number of documents that the parent's rate counts for. It follows, by the method of moments,
+    from how much more the sites scatter around their parents than chance alone would make them.
     """
     finest = materialize(scored.groupBy(*sites).agg(F.sum("outcome").alias("good"), F.count("*").alias("count")))
     good, count = (total or 0 for total in finest.agg(F.sum("good"), F.sum("count")).first())
@@ -153,7 +157,8 @@ def _site_key(levels: Sequence[Column | str]) -> Column:
 
 def _row_key(levels: Sequence[Column | str]) -> Column:
     """Equal for rows that get the same verdict, whether or not they have an id of their own."""
-    return F.struct(F.col("doc_id").cast("long").alias("id"), F.xxhash64(_site_key(levels), F.expr(TEXT)).alias("content"))
+    content = F.xxhash64(_site_key(levels), F.expr(TEXT))
+    return F.struct(F.col("doc_id").cast("long").alias("id"), content.alias("content"))
 
 
 def _sigmoid(log_odds: Column) -> Column:

@@ -16,9 +16,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tierworks.columns import quoted, without
 from tierworks.llm.frames import TEXT, bounded_sample, let
-from tierworks.llm.spans import Finder, matches_of, select_spans
+from tierworks.llm.spans import Finder, matches_of, scored_at_least, with_spans
 
 KINDS = ("assign", "access", "hex", "random")
 ALPHABET = string.ascii_letters + string.digits + "+/_-"
@@ -38,17 +37,20 @@ RULES = (
 LONG_TOKENS = Finder("random", "(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}+={0,2}")
 
 # Words that identifiers in source code are often made of.
-CODE_WORDS = """get set add remove create update delete find load save read write open close start stop init build parse
-    format convert check validate handle process send request response client server user account session config settings
-    option value name type index count size length list map item node file path folder stream buffer string number object
-    class method function event error exception message result status data table column query connection service manager
-    factory provider controller context default max min total current next first last new test base abstract http json xml
-    url api id key cache queue thread pool timeout retry window button image text view model utils source target""".split()
+CODE_WORDS = """
+    get set add remove create update delete find load save read write open close start stop init build parse format
+    convert check validate handle process send request response client server user account session config settings
+    option value name type index count size length list map item node file path folder stream buffer string number
+    object class method function event error exception message result status data table column query connection
+    service manager factory provider controller context default max min total current next first last new test base
+    abstract http json xml url api id key cache queue thread pool timeout retry window button image text view model
+    utils source target
+""".split()
 
 
 @dataclass(frozen=True)
 class SecretModel:
-    """For each pair of characters of the alphabet, how much likelier the second follows the first in a secret, in nats."""
+    """For each pair of characters, how much likelier the second follows the first in a secret, in nats."""
 
     log_ratios: tuple[float, ...]
 
@@ -81,16 +83,8 @@ def find_secrets(documents: DataFrame, model: SecretModel, least_odds: float = 1
     (``by_rule``) may overlap each other. A null or empty text has none. Ids are not looked at, so missing and repeated
     ones make no difference. ``spans.redacted_text`` masks what was found.
     """
-    score = f"1 / (1 + exp({math.log(least_odds)!r}D - {model.log_ratio('one.value')}))"
-    scored = f"named_struct('kind', one.kind, 'start', one.start, 'end', one.end, 'score', {score})"
-    found = documents.selectExpr("struct(*) AS document", f"{TEXT} AS text").selectExpr(
-        "document",
-        f"{matches_of(RULES)} AS certain",
-        f"filter(transform({LONG_TOKENS.sql()}, one -> {scored}), one -> one.score >= 0.5) AS proposed",
-    )
-    # Spark copies no expression across ``explode``, so the search runs once however often its result is used.
-    spans = found.selectExpr("document", f"explode(array({select_spans('certain', 'proposed', KINDS)})) AS spans")
-    return spans.select(*(f"document.{quoted(name)}" for name in without(documents.columns, ["spans"])), "spans")
+    log_odds = f"{model.log_ratio('one.value')} - {math.log(least_odds)!r}D"
+    return with_spans(documents, matches_of(RULES), scored_at_least(LONG_TOKENS.sql(), log_odds, "0.5"), KINDS)
 
 
 def labelled_tokens(documents: DataFrame, max_documents: int = MAX_SAMPLED_DOCUMENTS, made_up: int = 8000) -> DataFrame:
@@ -107,7 +101,7 @@ def labelled_tokens(documents: DataFrame, max_documents: int = MAX_SAMPLED_DOCUM
     word_lists = phrases.selectExpr(r"regexp_extract_all(phrase, r'\p{L}+', 0) AS words").union(
         numbers.selectExpr(f"transform(sequence(1, 3), n -> {vocabulary}[pmod(hash(id, n), {len(CODE_WORDS)})])")
     )
-    number = "CAST(element_at(array(pmod(hash(words, 1), 20), 1990 + pmod(hash(words, 2), 40)), 1 + pmod(hash(words, 3), 2)) AS STRING)"
+    number = "string(IF(hash(words, 1) > 0, pmod(hash(words, 2), 20), 1990 + pmod(hash(words, 2), 40)))"
     styles = (
         "array_join(words, '')",
         "array_join(words, '_')",
@@ -119,7 +113,8 @@ def labelled_tokens(documents: DataFrame, max_documents: int = MAX_SAMPLED_DOCUM
     digest = "sha2(CAST(id AS STRING), 256)"
     encoded = f"rtrim('=', base64(unhex({digest})))"
     plain = f"translate({encoded}, '+/', '')"
-    alphabets = (digest, f"upper({digest})", encoded, f"translate({encoded}, '+/', '-_')", plain, f"upper({plain})", f"lower({plain})")
+    url_safe = f"translate({encoded}, '+/', '-_')"
+    alphabets = (digest, f"upper({digest})", encoded, url_safe, plain, f"upper({plain})", f"lower({plain})")
     ordinary = word_lists.select(_one_of(styles, "hash(words)").alias("token"), F.lit(False).alias("is_secret"))
     return ordinary.union(numbers.select(_one_of(alphabets, "hash(id)"), F.lit(True)))
 

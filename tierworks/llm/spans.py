@@ -10,9 +10,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tierworks.columns import quoted, without
 from tierworks.llm.frames import TEXT, let
 
 CONTEXT_CHARACTERS = 40
@@ -35,7 +36,7 @@ class Finder:
     trigger: str = "true"
 
     def sql(self) -> str:
-        """SQL for the array of matches: ``kind``, ``start``, ``end``, ``value``, and the text ``before`` and ``after``."""
+        """SQL for the matches: ``kind``, ``start``, ``end``, ``value``, and the text ``before`` and ``after``."""
         match = f"""named_struct('kind', '{self.kind}', 'start', ends[i] - length(value), 'end', ends[i],
             'value', value, 'before', right(gaps[i], {CONTEXT_CHARACTERS}),
             'after', left(gaps[i + 1], {CONTEXT_CHARACTERS}))"""
@@ -55,14 +56,48 @@ def running(values: str, combine: str) -> str:
     """SQL that folds each element of an array with all before it, in logarithmically many passes."""
     step = f"IF(place >= shiftleft(1, pass), {combine.format('own', 'folded[place - shiftleft(1, pass)]')}, own)"
     passes = "sequence(0, CAST(log2(size(elements) + 1) AS INT))"
-    return let("elements", values, f"aggregate({passes}, elements, (folded, pass) -> transform(folded, (own, place) -> {step}))")
+    folded = f"aggregate({passes}, elements, (folded, pass) -> transform(folded, (own, place) -> {step}))"
+    return let("elements", values, folded)
 
 
-def select_spans(certain: str, proposed: str, kinds: Sequence[str]) -> str:
-    """SQL for spans (``kind``, ``start``, ``end``, ``by_rule``, ``score``) in the order of start, then of the kinds.
+def scored_at_least(candidates: str, log_odds: str, least: str) -> str:
+    """SQL for the candidates whose probability (``score``) is high enough. Both terms see a candidate as ``one``."""
+    scored = f"struct(one.kind AS kind, one.start AS start, one.end AS end, 1 / (1 + exp(-({log_odds}))) AS score)"
+    return f"filter(transform({candidates}, one -> {scored}), one -> one.score >= {least})"
+
+
+def searchable(rows: DataFrame, carried: str) -> DataFrame:
+    """One expression over the rows, and what finders look at: the ``text``, never null, and ``has_digit``."""
+    return rows.selectExpr(carried, f"{TEXT} AS text").selectExpr("*", "text RLIKE '[0-9]' AS has_digit")
+
+
+def with_spans(documents: DataFrame, certain: str, proposed: str, kinds: Sequence[str]) -> DataFrame:
+    """Every row with its ``spans`` (``kind``, ``start``, ``end``, ``by_rule``, ``score``), by start and then by kind.
 
     All ``certain`` matches stay. A ``proposed`` span, which has a ``score``, stays unless another span contains it.
     """
+    texts = searchable(documents, "struct(*) AS document")
+    found = texts.selectExpr("document", f"{certain} AS certain", f"{proposed} AS proposed")
+    # Spark copies no expression across ``explode``, so the search runs once however often its result is used.
+    spans = found.selectExpr("document", f"explode(array({_selected('certain', 'proposed', kinds)})) AS spans")
+    return spans.select(*(f"document.{quoted(name)}" for name in without(documents.columns, ["spans"])), "spans")
+
+
+def redacted_text(spans: str = "spans") -> Column:
+    """The ``text`` with each span replaced by its kind, as in ``<EMAIL>``.
+
+    Overlapping spans become the first one's mark. A null text stays null.
+    """
+    done = "IF(i = 0, 0, reach[i - 1])"
+    between = f"array_join(slice(characters, {done} + 1, span.start - {done}), '')"
+    mark = "'<' || upper(span.kind) || '>'"
+    marked = f"transform({spans}, (span, i) -> IF(span.start >= {done}, {between} || {mark}, ''))"
+    joined = f"array_join({marked}, '') || substring(text, element_at(reach, -1) + 1)"
+    masked = let("characters", f"split({TEXT}, '')", let("reach", running(f"{spans}.end", "greatest({}, {})"), joined))
+    return F.expr(f"IF(size({spans}) > 0, {masked}, text)")
+
+
+def _selected(certain: str, proposed: str, kinds: Sequence[str]) -> str:
     listed = f"array({', '.join(map(repr, kinds))})"
 
     def entries(spans: str, by_model: str, score: str) -> str:
@@ -72,19 +107,6 @@ def select_spans(certain: str, proposed: str, kinds: Sequence[str]) -> str:
     widest_first = f"sort_array(concat({entries(certain, 'false', '1D')}, {entries(proposed, 'true', 'span.score')}))"
     uncovered = "filter(spans, (span, i) -> NOT span.by_model OR i = 0 OR span.before_end < reach[i - 1])"
     chosen = let("spans", widest_first, let("reach", running("spans.before_end", "least({}, {})"), uncovered))
-    ordered = f"sort_array(transform({chosen}, span -> named_struct('start', span.start, 'kind', span.kind, 'of', span)))"
+    ordered = f"sort_array(transform({chosen}, one -> named_struct('start', one.start, 'kind', one.kind, 'of', one)))"
     return f"""transform({ordered}, span -> named_struct('kind', element_at({listed}, CAST(span.kind AS INT)),
         'start', span.start, 'end', -span.of.before_end, 'by_rule', NOT span.of.by_model, 'score', -span.of.doubt))"""
-
-
-def redacted_text(spans: str = "spans") -> Column:
-    """The ``text`` with each span replaced by its kind, as in ``<EMAIL>``. Overlapping spans become the first one's mark.
-
-    A null text stays null.
-    """
-    done = "IF(i = 0, 0, reach[i - 1])"
-    between = f"array_join(slice(characters, {done} + 1, span.start - {done}), '')"
-    marked = f"transform({spans}, (span, i) -> IF(span.start >= {done}, {between} || '<' || upper(span.kind) || '>', ''))"
-    joined = f"array_join({marked}, '') || substring(text, element_at(reach, -1) + 1)"
-    masked = let("characters", f"split({TEXT}, '')", let("reach", running(f"{spans}.end", "greatest({}, {})"), joined))
-    return F.expr(f"IF(size({spans}) > 0, {masked}, text)")

@@ -1,7 +1,7 @@
 """Removing passages that occur more than once in a corpus, with a count-min sketch as a prefilter.
 
-Documents are dealt into blocks of a few megabytes, and the range of window fingerprints is cut into shards. Both numbers
-grow with the corpus, so the sketch keeps its accuracy at any size and no machine ever holds the whole of it.
+Documents are dealt into blocks of a few megabytes, and the range of window fingerprints is cut into shards. Both grow
+in number with the corpus, so the sketch keeps its accuracy at any size and no machine ever holds the whole of it.
 
 1. Each block sends every shard its sparse part of the sketch. The shard merges the parts and answers with one bit per
    entry: whether the estimate is two or more. Estimates are never too low, so no repeated window is lost.

@@ -157,7 +157,8 @@ def write_token_store(
     texts = id_and_text(documents).dropna(subset="doc_id")
     count = texts.count()
     limits = _shard_limits(texts, max(math.ceil(count / documents_per_shard), shuffle_partitions(spark)))
-    encoded = texts.mapInArrow(partial(_encode, tokenizer, end_id, id_bytes, limits), "doc_id long, shard long, ids binary")
+    encode = partial(_encode, tokenizer, end_id, id_bytes, limits)
+    encoded = texts.mapInArrow(encode, "doc_id long, shard long, ids binary")
     in_order = _by_shard(encoded, len(limits) + 1).sortWithinPartitions("doc_id", "ids")
     places = materialize(in_order.mapInArrow(partial(_write_shards, folder, id_bytes), _PLACES))
 
@@ -224,7 +225,8 @@ def _write_shards(folder: str, id_bytes: int, batches: Iterator[pa.RecordBatch])
     """Stream sorted documents into their shard, and tell where each one lies."""
     for shard, runs in groupby(_runs(batches, "shard"), key=lambda run: run[0]):
         written, last_id = 0, None
-        with publishing(_shard_file(folder, shard, "ids")) as ids, publishing(_shard_file(folder, shard, "keys")) as keys:
+        file = partial(_shard_file, folder, shard)
+        with publishing(file("ids")) as ids, publishing(file("keys")) as keys:
             for _, batch in runs:
                 doc_ids = batch["doc_id"].to_numpy()
                 firsts = batch.filter(np.append(doc_ids[0] != last_id, doc_ids[1:] != doc_ids[:-1]))
