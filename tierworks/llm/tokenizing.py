@@ -62,7 +62,11 @@ class FragmentEncoder:
     """A tokenizer with a bounded memory of the fragments that it has encoded."""
 
     def __init__(self, definition: str) -> None:
+        # A task has one core. The library's own threads and its cache would only hold memory beyond the task's end.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
+        if hasattr(self._tokenizer.model, "_resize_cache"):
+            self._tokenizer.model._resize_cache(0)
         self._tokenizer.encode_special_tokens = True
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
@@ -73,11 +77,11 @@ class FragmentEncoder:
             self._marks_word[number] = token.endswith(self._word_end) if self._word_end else token.startswith("Ġ")
         self._forget()
         probe = pa.array([_PROBE])
-        self._may_cut = np.array_equal(self._encode_fragments(probe)[0], self._encode_strings([_PROBE])[0])
+        self._may_cut = np.array_equal(self._encode_fragments(probe)[0], self._encode_strings(probe)[0])
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, as 32-bit numbers, and the bounds of each text among them."""
-        return self._encode_fragments(texts) if self._may_cut else self._encode_strings(texts.to_pylist())
+        return self._encode_fragments(texts) if self._may_cut else self._encode_strings(texts)
 
     def _forget(self) -> None:
         self._fragments, self._ids = pa.array([], pa.binary()), pa.array([], pa.large_list(pa.uint32()))
@@ -97,24 +101,24 @@ class FragmentEncoder:
     def _encode_new(self, fragments: pa.Array) -> pa.Array:
         """The ids of each fragment. Plain words are encoded many at a time and told apart by their marked tokens."""
         plain = pc.match_substring_regex(fragments, r"^ [A-Za-zÀ-ÖØ-öø-ÿ]+$").to_numpy(zero_copy_only=False)
-        words = fragments.filter(plain).to_pylist()
-        joined = ["".join(words[at : at + _WORDS_PER_STRING]) for at in range(0, len(words), _WORDS_PER_STRING)]
-        word_ids, _ = self._encode_strings(joined)
+        data, bounds = raw_bytes(words := fragments.filter(plain))
+        joined = binary_runs(data, np.append(bounds[:-1:_WORDS_PER_STRING], bounds[-1]))
+        word_ids, _ = self._encode_strings(joined.cast(pa.string()))
         marked = np.flatnonzero(self._marks_word[word_ids])
         if len(marked) != len(words):
-            return pa.LargeListArray.from_arrays(*self._encode_strings(fragments.to_pylist())[::-1])
+            return pa.LargeListArray.from_arrays(*self._encode_strings(fragments)[::-1])
         word_starts = np.concatenate([[0], marked + 1])[:-1] if self._word_end else marked
-        other_ids, other_bounds = self._encode_strings(fragments.filter(~plain).to_pylist())
+        other_ids, other_bounds = self._encode_strings(fragments.filter(~plain))
         words_first = pa.LargeListArray.from_arrays(
             np.concatenate([word_starts, other_bounds + len(word_ids)]), np.concatenate([word_ids, other_ids])
         )
         return words_first.take(np.where(plain, np.cumsum(plain), np.cumsum(~plain) + len(words)) - 1)
 
-    def _encode_strings(self, strings: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    def _encode_strings(self, strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         ids, counts = [np.empty(0, np.uint32)], []
         for at in range(0, len(strings), _STRINGS_PER_CALL):
-            encodings = self._tokenizer.encode_batch_fast(strings[at : at + _STRINGS_PER_CALL], False, False)
-            lists = [encoding.ids for encoding in encodings]
+            some = strings[at : at + _STRINGS_PER_CALL].to_numpy(zero_copy_only=False).tolist()
+            lists = [encoding.ids for encoding in self._tokenizer.encode_batch_fast(some, add_special_tokens=False)]
             ids.append(np.fromiter(chain.from_iterable(lists), np.uint32))
             counts.extend(map(len, lists))
         return np.concatenate(ids), bounds_of(counts)
