@@ -72,3 +72,11 @@ def test_objects_are_written_compactly_by_name_and_without_nulls(apply):
 def test_only_an_array_of_strings_has_items(apply):
     texts = ['["a", "b,]"]', "[]", '["a", 1]', '["a", null]', '["a"', '"a"', '{"a":"b"}']
     assert apply(json_strings, texts) == [["a", "b,]"], [], None, None, None, None, None]
+
+
+@pytest.mark.parametrize("depth", [33, 200])
+def test_a_deeply_nested_member_harms_no_other(apply, depth):
+    nested = '[{"a": ' * depth + '"],:"' + "}]" * depth
+    line = f'{{"deep": {nested}, "amount": 1.50, "note": "x"}}'
+    expected = [("deep", nested, False), ("amount", "1.50", False), ("note", "x", True)]
+    assert apply(json_members, [line, f"{line} junk"]) == [expected, None]

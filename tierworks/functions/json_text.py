@@ -5,23 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Values are kept as written down to this nesting depth. From a deeper member on, they take Spark's compact spelling.
-VERBATIM_DEPTH = 32
-
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
-
-
-def _container(depth: int) -> str:
-    inner = f"|{_container(depth - 1)}" if depth > 1 else ""
-    return r"[\[{](?:" + _STRING + r'|[^"\[\]{}]++' + inner + r")*+[\]}]"
-
-
-_VALUE = "|".join((_STRING, _container(VERBATIM_DEPTH), r'[^\s,"\[\]{}]++'))
-_NEXT_MEMBER_VALUE = r"\G\s*+[{,]\s*+" + _STRING + rf"\s*+:\s*+({_VALUE})"
 _ARRAY_OF_STRINGS = rf"^\s*+\[(?:{_STRING}|[\s,])*+\]\s*+\z"
 _OBJECT_OF_STRINGS = r"^\s*+\{(?:" + _STRING + r"|[\s:,]++|null)*+\}\s*+\z"
-_TEXT_AFTER_OBJECT = rf"^\s*+{_container(VERBATIM_DEPTH + 1)}\s*+\S"
+
+# A bracket, comma or colon outside of strings, or all that stands between two of those.
+_TOKEN = r"(?s)(?:" + _STRING + r'|[^"\[\]{},:]++)++|.'
+_JSON_SPACE = " \t\r\n"
 
 
 def json_members(text: Column) -> Column:
@@ -31,10 +22,35 @@ def json_members(text: Column) -> Column:
     turn ``1.50`` into ``1.5`` and shorten long fractions, so they are cut from the text that it has accepted.
     """
     parsed = F.map_entries(F.from_json(text, "map<string,string>", _STRICT))
-    written = F.regexp_extract_all(text, F.lit(_NEXT_MEMBER_VALUE), 1)
-    return F.when(text.rlike(_OBJECT_OF_STRINGS), F.transform(parsed, _string_member)).when(
-        ~text.rlike(_TEXT_AFTER_OBJECT), F.zip_with(parsed, written, _member_as_written)
-    )
+    tokens = F.array(F.regexp_extract_all(F.btrim(text, F.lit(_JSON_SPACE)), F.lit(_TOKEN), 0))
+    as_written = F.transform(tokens, lambda of_text: _members_as_written(parsed, of_text))[0]
+    return F.when(text.rlike(_OBJECT_OF_STRINGS), F.transform(parsed, _string_member)).otherwise(as_written)
+
+
+def _members_as_written(parsed: Column, tokens: Column) -> Column:
+    """Walk through the tokens with a depth counter, and cut each value from between the outermost object's marks."""
+
+    def step(walk: Column, token: Column) -> Column:
+        depth, place = walk["depth"], walk["place"] + 1
+        marks = F.when((depth == 1) & token.isin(":", ",", "}"), F.array_append(walk["marks"], place))
+        deeper = F.when(token.isin("{", "["), 1).when(token.isin("}", "]"), -1).otherwise(0)
+        outside = walk["outside"] + (depth == 0).cast("int")
+        return _walk(place, depth + deeper, outside, F.coalesce(marks, walk["marks"]))
+
+    def members(walk: Column) -> Column:
+        def member(entry: Column, index: Column) -> Column:
+            colon, end = F.get(walk["marks"], 2 * index), F.get(walk["marks"], 2 * index + 1)
+            written = F.array_join(F.slice(tokens, colon + 1, end - colon - 1), "")
+            return _member_as_written(entry, F.btrim(written, F.lit(_JSON_SPACE)))
+
+        # Only the opening bracket may be met outside of the object.
+        return F.when(walk["outside"] == 1, F.transform(parsed, member))
+
+    return F.aggregate(tokens, _walk(F.lit(0), F.lit(0), F.lit(0), F.array().cast("array<int>")), step, members)
+
+
+def _walk(place: Column, depth: Column, outside: Column, marks: Column) -> Column:
+    return F.struct(place.alias("place"), depth.alias("depth"), outside.alias("outside"), marks.alias("marks"))
 
 
 def _string_member(parsed: Column) -> Column:
