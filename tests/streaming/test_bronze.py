@@ -13,6 +13,8 @@ from pyarrow import orc, parquet
 from tests.support.compare import assert_rows, records
 from tests.support.faults import run_with_stops
 from tierworks import BronzeSpec, Catalog, ConfigError, DropZone
+from tierworks.runtime import plans_step
+from tierworks.sources.formats import csv_headers
 from tierworks.streaming.bronze import BronzeFlow
 
 FEED = BronzeSpec("bronze.items", "landing/items/", required=["id"])
@@ -131,3 +133,9 @@ def test_a_feed_with_agreed_columns_is_empty_until_its_folder_exists(flow, deliv
     assert flow(columns=["id"]).run().read().isEmpty()
     deliver("landing/items/a.csv", "id\n1\n")
     assert_rows(flow().run().read().select("id"), ("1",))
+
+
+def test_headers_are_found_without_sorting_the_lines(spark, catalog, deliver):
+    deliver("landing/items/a.csv", "\nid,name\n1,Pen\n")
+    headers = csv_headers(DropZone(spark, catalog.root).feed_lines("landing/items/"))
+    assert not plans_step(headers, "Sort", "SortAggregate") and headers.first().header == ["id", "name"]

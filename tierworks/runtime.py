@@ -94,6 +94,11 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """Spark's estimate of the size of a batch, from the sizes of the files that it reads. Nothing is run."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def plans_step(rows: DataFrame, *steps: str) -> bool:
     """Whether Spark would use one of some physical operators to compute a batch. Nothing is run."""
     [(plan,)] = rows.sparkSession.sql("EXPLAIN FORMATTED SELECT * FROM {rows}", rows=rows).collect()

@@ -33,8 +33,9 @@ def delivered_to(*feeds: BronzeSpec) -> Column:
 def archived_lines(archive: DataFrame) -> DataFrame:
     """The non-blank lines of archived files, as (file, position, line, arrived_at)."""
     content = F.regexp_replace("file_content", "^\ufeff", "")
-    lines = F.posexplode(F.split(content, "\n")).alias("position", "line")
-    return non_blank_lines(archive.select(F.col("file_path").alias("file"), lines, "arrived_at"))
+    lines = archive.select("file_path", F.posexplode(F.split(content, "\n")).alias("row", "line"), "arrived_at")
+    position = "struct(0 AS block, row) AS position"
+    return non_blank_lines(lines.selectExpr("file_path AS file", position, "line", "arrived_at"))
 
 
 class ArchivedDropZone(DropZone):
@@ -82,14 +83,21 @@ class ArchivedDropZone(DropZone):
 
     def earliest_files(self, source_path: str, count: int) -> list[str]:
         """The first files of a feed by arrival: among the restored ones, or in the whole archive before any restore."""
-        files = self.archive if self._arrived is None else self.archive.where(self._arrived)
-        of_feed = files.where(F.col("file_path").startswith(source_path)).select("arrived_at", "file_path")
+        of_feed = self._feed_files(source_path).select("arrived_at", "file_path")
         return [row.file_path for row in of_feed.orderBy("arrived_at", "file_path").take(count)]
 
     def lines(self, files: Sequence[str]) -> DataFrame:
         """The non-blank lines of some files, straight from the archive."""
         return archived_lines(self.archive.where(F.col("file_path").isin(*files)))
 
+    def feed_lines(self, source_path: str) -> DataFrame:
+        """The non-blank lines of all files that ``earliest_files`` chooses from."""
+        return archived_lines(self._feed_files(source_path))
+
+    def _feed_files(self, source_path: str) -> DataFrame:
+        files = self.archive if self._arrived is None else self.archive.where(self._arrived)
+        return files.where(F.col("file_path").startswith(source_path))
+
 
 def _escaped(path: str) -> str:
     """A relative path that stays below its root, has no hidden part and holds no pattern."""

@@ -24,11 +24,14 @@ COLUMNAR_FORMATS = ("parquet", "orc")
 
 def csv_headers(lines: DataFrame, *constants: str) -> DataFrame:
     """Per file: its ``header``, that line's ``header_position``, its ``record_count`` and any per-file columns."""
+    # Beside a collected set Spark aggregates by hashing. For the least text alone it would sort all lines first.
     files = lines.groupBy("file", *constants).agg(
-        F.min(F.struct("position", "line")).alias("first"), (F.count("*") - 1).alias("record_count")
+        F.array_min(F.collect_set("position.block")).alias("block"),
+        F.min(F.struct("position", "line")).alias("first"),
+        (F.count("*") - 1).alias("record_count"),
     )
-    found = {"header": csv_fields(F.col("first.line")), "header_position": F.col("first.position")}
-    return files.withColumns(found).drop("first")
+    found = {"header": csv_fields(F.col("first.line")), "header_position": F.struct("block", "first.position.row")}
+    return files.withColumns(found).drop("first", "block")
 
 
 def json_names(lines: DataFrame, *constants: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -17,9 +17,6 @@ from tierworks.sources.dropzone import DropZone, literal_path
 from tierworks.sources.formats import COLUMNAR_FORMATS, CSV, TEXT_FORMATS, csv_headers, json_names
 from tierworks.storage.files import Files, folder_name, under
 
-# Files that name no column are passed over in ever larger groups.
-_SEARCH_GROWTH = 8
-
 
 class SchemaStore:
     """Stored schemas. Relative schema locations, and the default one, lie below ``root``."""
@@ -53,14 +50,16 @@ class SchemaStore:
             files.publish_text(path, schema.json())
 
     def _from_text(self, spec: BronzeSpec) -> StructType | None:
+        """The columns of the first file that names any. The whole feed is searched only if its first names none."""
         headers_of = csv_headers if spec.file_format == CSV else json_names
-        passed, wanted = 0, 1
-        while files := self.zone.earliest_files(spec.source_path, wanted)[passed:]:
-            headers = headers_of(self.zone.lines(files), "arrived_at")
-            if first := headers.orderBy("arrived_at", "file").select("header").first():
-                return _text_schema(first.header)
-            passed, wanted = wanted, wanted * _SEARCH_GROWTH
-        return None
+
+        def first_header(lines: DataFrame) -> Row | None:
+            return headers_of(lines, "arrived_at").orderBy("arrived_at", "file").select("header").first()
+
+        if not (earliest := self.zone.earliest_files(spec.source_path, 1)):
+            return None
+        found = first_header(self.zone.lines(earliest)) or first_header(self.zone.feed_lines(spec.source_path))
+        return found and _text_schema(found.header)
 
     def _from_footer(self, spec: BronzeSpec) -> StructType | None:
         for path in self.zone.earliest_files(spec.source_path, 1):

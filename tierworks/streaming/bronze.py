@@ -15,9 +15,11 @@ from tierworks.columns import (
     INGESTED_AT,
     RESCUED_DATA,
     SOURCE_METADATA,
+    resolve,
 )
 from tierworks.config.specs import BRONZE, BronzeSpec
 from tierworks.errors import ConfigError
+from tierworks.runtime import estimated_bytes
 from tierworks.sources import formats
 from tierworks.sources.dropzone import DropZone, numbered_lines
 from tierworks.sources.schemas import SchemaStore
@@ -25,6 +27,8 @@ from tierworks.storage.catalog import Catalog, layer_properties
 from tierworks.storage.table import Table
 from tierworks.streaming.triggered import drain
 
+_MAX_BROADCAST_HEADER_BYTES = 128 * 2**20
+
 
 def record_schema(stored_schema: StructType) -> StructType:
     """The stored columns that a table can have. Blank names, and those that are taken in any case, are rescued."""
@@ -58,6 +62,9 @@ class BronzeFlow:
         self.schemas.pin(spec, schema)
         comment = f"Records delivered to {spec.source_path}"
         self.table.create(bronze_schema(schema), spec.partition_by, comment, layer_properties(BRONZE))
+        stored = self.table.current()
+        if list(stored.partition_by) != resolve(spec.partition_by, stored.schema.names):
+            raise ConfigError(f"{spec.target} is stored with other partition_cols; it needs a full refresh")
         if not self.zone.has_folder(spec.source_path):
             return self.table
 
@@ -86,9 +93,10 @@ class BronzeFlow:
         lines = numbered_lines(text)
         headers = _in_one_partition(formats.csv_headers(lines)).persist()
         try:
-            # Logging fills the cache, so Spark knows the size of the headers when it decides how to join them.
+            # Logging fills the cache, so the size of the headers is known. Broadcast, they spare the lines a shuffle.
             self._log(headers, batch_id)
-            self._append(formats.csv_records(lines, headers, schema.names), batch_id)
+            layouts = F.broadcast(headers) if estimated_bytes(headers) <= _MAX_BROADCAST_HEADER_BYTES else headers
+            self._append(formats.csv_records(lines, layouts, schema.names), batch_id)
         finally:
             headers.unpersist()
 
