@@ -6,7 +6,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support.compare import assert_rows, bag, final_plan, largest_partition_share
+from tests.support.compare import assert_rows, bag, final_plan, largest_partition_share, shuffle_count
 from tierworks import Join
 from tierworks.config.specs import JOIN_TYPES
 from tierworks.operators import joins
@@ -30,7 +30,13 @@ def right(frame):
 
 @pytest.mark.parametrize("how", JOIN_TYPES)
 @pytest.mark.parametrize(
-    "condition", ["t1.id == t2.id", "t2.id <=> t1.id AND size < 5", "t1.id = t2.id AND size < other OR size = other"]
+    "condition",
+    [
+        "t1.id == t2.id",
+        "t2.id <=> t1.id AND size < 5",
+        "t1.id = t2.id AND size < other OR size = other",
+        "(t1.id = t2.id) OR (other = size)",
+    ],
 )
 def test_condition_join(left, right, how, condition):
     joined = joins.join(left, right, Join(condition, how), outline=left)
@@ -55,6 +61,31 @@ def test_any_key_gives_the_rows_of_an_or_without_comparing_all_pairs(left, right
     assert joins.compares_all_pairs(plain) and not joins.compares_all_pairs(joined)
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "right", "full"])
+@pytest.mark.parametrize("matching", [{"condition": "t1.id = t2.id"}, {"using": ["id"]}], ids=["on", "using"])
+def test_keys_that_are_hot_on_the_right_side_or_on_both(frame, configure, right, how, matching):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1, HOT_KEY_ROWS_SETTING: 2})
+    left = frame("id int, size int", (1, 1), (1, 5), (4, 3), (7, 7), (None, 4)).alias("t1")
+    joined = joins.join(left, right, Join(how=how, **matching), outline=left, right_outline=right)
+    plain = left.join(right.alias("t2"), matching.get("using") or F.expr(matching["condition"]), how)
+    assert bag(joined.toDF(*map(str, range(len(plain.columns))))) == Counter(map(tuple, plain.collect()))
+
+
+@pytest.mark.parametrize("how", JOIN_TYPES)
+@pytest.mark.parametrize("condition", ["t1.id = t2.id OR t1.id = other", "t2.id = t1.id or size = other"])
+def test_equalities_connected_by_or_do_not_compare_all_pairs(frame, right, how, condition):
+    left = frame("id int, size int", (1, 1)).alias("t1")
+    assert not joins.compares_all_pairs(joins.join(left, right, Join(condition, how)))
+
+
+@pytest.mark.parametrize("how", ["left", "right", "full"])
+def test_without_hot_keys_a_join_is_spark_s_own_and_reuses_partitions(spark, configure, how):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    left, right = spark.range(100).alias("t1"), spark.range(50, 150)
+    joined = joins.join(left, latest_per_key(right, ["id"], ["id"]), Join("t1.id = t2.id", how), left, right)
+    assert final_plan(joined).count("Range (") == 2 and shuffle_count(joined.select("*")) <= 2
+
+
 def test_keys_of_different_types_still_meet(left, right):
     joined = joins.join_using(left, right.withColumn("id", F.col("id").cast("long")), ["id"], outline=left)
     assert bag(joined) == bag(left.join(right, "id"))

@@ -1,18 +1,21 @@
 """Joins that stay parallel when one key holds a large share of the rows.
 
 Nothing is broadcast by hint: Spark broadcasts a side whose size it has found to be small. Where it would shuffle
-instead, the hot keys of the left side are salted: their rows go to many tasks, and their partners are copied to each.
-Spark splits what skew remains at run time. Neither works on the side of an outer join that is not preserved, so right
-and full joins are the rows of an inner or left join plus the right rows without a match.
+instead, hot keys are salted: their rows go to many tasks, and their partners are copied to each. Spark splits what skew
+remains at run time. Neither works on the side of an outer join that is not preserved, so such a join becomes the
+matching rows plus the rows without a match. Equalities that are connected by OR become one equality join each.
 
-Hot keys are looked for in an ``outline`` of the left side: rows that are cheap to read and have its keys in about the
-same numbers. A stored table is its own outline. Without one, a join is not salted.
+Hot keys are looked for in an ``outline`` of a side: rows that are cheap to read and have its keys in about the same
+numbers. A stored table is its own outline. A side without one is not salted. Where the outlines of both sides show no
+hot key, the join is simply Spark's own.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,44 +31,65 @@ _CANDIDATE, _SALT, _PARTNER_SALT = "__candidate", "__salt", "__partner_salt"
 
 _NAME = r"((?:[\w.]|`[^`]*`)+)"
 _EQUAL_COLUMNS = re.compile(rf"\s*{_NAME}\s*(?:==?|<=>)\s*{_NAME}(?:\s+AND\b|\s*$)", re.IGNORECASE)
+_ONE_EQUALITY = re.compile(rf"[\s(]*{_NAME}\s*==?\s*{_NAME}[\s)]*")
+_OR = re.compile(r"\bOR\b", re.IGNORECASE)
 
 # A SQL condition, or the names of columns that both sides have.
 _Matching = str | list[str]
 
 
-def join(left: DataFrame, right: DataFrame, step: Join, outline: DataFrame | None = None) -> DataFrame:
+@dataclass(frozen=True)
+class _Side:
+    """The join keys of one side, and the hashes of those that are hot there; None if that is not known."""
+
+    keys: Sequence[Column] = ()
+    hot: Sequence[int] | None = None
+
+
+def join(
+    left: DataFrame,
+    right: DataFrame,
+    step: Join,
+    outline: DataFrame | None = None,
+    right_outline: DataFrame | None = None,
+) -> DataFrame:
     """Join one more source to rows that already carry their aliases."""
-    right = right.alias(step.right_alias)
+    right, right_outline = (rows and rows.alias(step.right_alias) for rows in (right, right_outline))
     if step.using:
-        return join_using(left, right, step.using, step.how, outline)
+        return join_using(left, right, step.using, step.how, outline, right_outline)
     if step.any_key:
-        left_key, *right_keys = step.any_key
-        keyed = right.withColumn(_CANDIDATE, F.explode(F.array_distinct(F.array(*map(F.expr, right_keys)))))
-        return join_on(left, keyed, f"{left_key} = {_CANDIDATE}", step.how, outline).drop(_CANDIDATE)
-    return join_on(left, right, step.condition, step.how, outline)
+        return _join_on_any_key(left, right, step.any_key, step.how, outline, right_outline)
+    return join_on(left, right, step.condition, step.how, outline, right_outline)
 
 
-def join_on(left: DataFrame, right: DataFrame, condition: str, how: str, outline: DataFrame | None = None) -> DataFrame:
+def join_on(
+    left: DataFrame,
+    right: DataFrame,
+    condition: str,
+    how: str,
+    outline: DataFrame | None = None,
+    right_outline: DataFrame | None = None,
+) -> DataFrame:
     """Join on a SQL condition. A side that is only asked for a match is first reduced to its distinct join values."""
-    if how in ("inner", "left"):
-        return _join(left, right, condition, how, outline)
+    if alternatives := _alternatives(left, right, condition):
+        return _join_on_either(left, right, alternatives, how, outline, right_outline)
     if how in ("semi", "anti"):
-        return _join(left, _join_values(right, condition), condition, how, outline)
-    matched = _join(left, right, condition, "inner" if how == "right" else "left", outline)
-    return matched.union(join_on(right, left, condition, "anti").select(*_nulls(left), "*"))
+        return _join(left, _join_values(right, condition), condition, how, outline, None)
+    return _join(left, right, condition, how, outline, right_outline)
 
 
 def join_using(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner", outline: DataFrame | None = None
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    outline: DataFrame | None = None,
+    right_outline: DataFrame | None = None,
 ) -> DataFrame:
     """Join, in the ways of ``join_on``, on columns that both sides have. They come out once."""
-    if how in ("inner", "left"):
-        return _join(left, right, list(keys), how, outline)
     if how in ("semi", "anti"):
-        return _join(left, right.select(*map(quoted, keys)).distinct(), list(keys), how, outline)
-    matched = _join(left, right, list(keys), "inner" if how == "right" else "left", outline)
-    unmatched, values = join_using(right, left, keys, "anti"), without(right.columns, keys)
-    return matched.union(unmatched.select(*map(quoted, keys), *_nulls(left.drop(*keys)), *map(quoted, values)))
+        return _join(left, right.select(*map(quoted, keys)).distinct(), list(keys), how, outline, None)
+    return _join(left, right, list(keys), how, outline, right_outline)
 
 
 def matching_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str, also: str = "true") -> DataFrame:
@@ -108,25 +132,77 @@ def compares_all_pairs(rows: DataFrame) -> bool:
     return plans_step(rows, "BroadcastNestedLoopJoin", "CartesianProduct")
 
 
-def _join(left: DataFrame, right: DataFrame, on: _Matching, how: str, outline: DataFrame | None) -> DataFrame:
-    """The join, salted if Spark would shuffle for it and the outline shows hot keys."""
+def _join(
+    left: DataFrame,
+    right: DataFrame,
+    on: _Matching,
+    how: str,
+    outline: DataFrame | None,
+    right_outline: DataFrame | None,
+) -> DataFrame:
+    """The join, salted if Spark would shuffle for it and an outline shows hot keys."""
+    of_left, of_right = _sides(left, right, on, how, outline, right_outline)
+    if of_left.hot == of_right.hot == []:
+        return left.join(right, F.expr(on) if isinstance(on, str) else on, how)
+    keeps_left, keeps_right = how in ("left", "full"), how in ("right", "full")
+    matching = how if how in ("semi", "anti") else "left" if keeps_left and not of_right.hot else "inner"
+    parts = [_salted_join(left, right, on, matching, of_left, of_right)]
+    shared, find = ([], join_on) if isinstance(on, str) else (on, join_using)
+    if keeps_left and of_right.hot:
+        alone = find(left, right, on, "anti", outline)
+        parts.append(alone.select(*map(quoted, shared), *_others(alone, shared), *_nulls(right.drop(*shared))))
+    if keeps_right:
+        alone = find(right, left, on, "anti", right_outline)
+        parts.append(alone.select(*map(quoted, shared), *_nulls(left.drop(*shared)), *_others(alone, shared)))
+    return reduce(lambda rows, more: rows.union(more), parts)
+
+
+def _sides(
+    left: DataFrame, right: DataFrame, on: _Matching, how: str, *outlines: DataFrame | None
+) -> tuple[_Side, _Side]:
+    """What the outlines show of both sides. Nothing is looked for where Spark would not shuffle anyway."""
+    outlined = [(side, rows, outlines[side]) for side, rows in enumerate((left, right)) if outlines[side] is not None]
     plain = _plain_join(left, right, on, how)
-    if outline is None or not (plain.isStreaming or plans_step(plain, "SortMergeJoin", "ShuffledHashJoin")):
-        return plain
-    pairs = [pair for pair in _equal_columns(left, right, on) if type_in(outline, pair[0]) == type_in(left, pair[0])]
-    left_keys, right_keys = [F.expr(name) for name, _ in pairs], [F.expr(name) for _, name in pairs]
-    hot_keys = find_hot_keys(outline, left_keys) if pairs else []
-    if not hot_keys:
-        return plain
+    if not outlined or not (plain.isStreaming or plans_step(plain, "SortMergeJoin", "ShuffledHashJoin")):
+        return _Side(), _Side()
+    pairs = list(_equal_columns(left, right, on))
+    shown = {
+        side: [pair for pair in pairs if type_in(outline, pair[side]) == type_in(rows, pair[side])]
+        for side, rows, outline in outlined
+    }
+    pairs = max(shown.values(), key=len)
+    keys = [[F.expr(pair[side]) for pair in pairs] for side in (0, 1)]
+    known = {side for side in shown if pairs and shown[side] == pairs}
+    hot = [find_hot_keys(outlines[side], keys[side]) if side in known else None for side in (0, 1)]
+    return _Side(keys[0], hot[0]), _Side(keys[1], hot[1])
+
+
+def _salted_join(
+    left: DataFrame, right: DataFrame, on: _Matching, how: str, of_left: _Side, of_right: _Side
+) -> DataFrame:
+    """Spread each hot key over all tasks on the side where it is hot, the left one first, and copy its partners."""
+    left_hot = of_left.hot or []
+    right_hot = sorted(set(of_right.hot or ()).difference(left_hot))
+    if not left_hot and not right_hot:
+        return _plain_join(left, right, on, how)
+    salts = shuffle_partitions(left.sparkSession)
+    salted = _with_salt(left, _SALT, of_left.keys, salts, spread=left_hot, copied=right_hot)
+    name = _SALT if isinstance(on, list) else _PARTNER_SALT
+    partners = _with_salt(right, name, of_right.keys, salts, spread=right_hot, copied=left_hot)
+    same_salt = [*on, _SALT] if isinstance(on, list) else f"{_SALT} = {_PARTNER_SALT} AND {on}"
+    return _plain_join(salted, partners, same_salt, how).drop(_SALT, _PARTNER_SALT)
+
 
+def _with_salt(
+    rows: DataFrame, name: str, keys: Sequence[Column], salts: int, spread: Sequence[int], copied: Sequence[int]
+) -> DataFrame:
     # Unlike a random number, the input partition is the same when a lost task is run again.
-    salts = shuffle_partitions(left.sparkSession)
-    salted = left.withColumn(_SALT, F.when(is_hot(left_keys, hot_keys), F.spark_partition_id() % salts).otherwise(0))
-    copies = F.explode(F.sequence(F.lit(0), F.when(is_hot(right_keys, hot_keys), salts - 1).otherwise(0)))
-    if isinstance(on, list):
-        return _plain_join(salted, right.withColumn(_SALT, copies), [*on, _SALT], how).drop(_SALT)
-    same_salt = f"{_SALT} = {_PARTNER_SALT} AND {on}"
-    return _plain_join(salted, right.withColumn(_PARTNER_SALT, copies), same_salt, how).drop(_SALT, _PARTNER_SALT)
+    own = F.when(is_hot(keys, spread), F.spark_partition_id() % salts).otherwise(0) if spread else F.lit(0)
+    salted = rows.withColumn(name, own)
+    if not copied:
+        return salted
+    last = F.when(is_hot(keys, copied), salts - 1).otherwise(F.col(name))
+    return salted.withColumn(name, F.explode(F.sequence(F.col(name), last)))
 
 
 def _plain_join(left: DataFrame, right: DataFrame, on: _Matching, how: str) -> DataFrame:
@@ -134,6 +210,63 @@ def _plain_join(left: DataFrame, right: DataFrame, on: _Matching, how: str) -> D
     return _forget_partitioning(left.join(_forget_partitioning(right), matching, how))
 
 
+def _alternatives(left: DataFrame, right: DataFrame, condition: str) -> list[tuple[str, str]]:
+    """The left and the right column of each part of a condition like ``a = b OR c = d``; none for any other."""
+    parts = [_ONE_EQUALITY.fullmatch(part) for part in _OR.split(condition)]
+    if len(parts) < 2 or not all(parts):
+        return []
+
+    def is_only_in(rows: DataFrame, others: DataFrame, name: str) -> bool:
+        return type_in(rows, name) is not None and type_in(others, name) is None
+
+    either_way = (pair for part in parts for pair in (part.groups(), part.groups()[::-1]))
+    pairs = [pair for pair in either_way if is_only_in(left, right, pair[0]) and is_only_in(right, left, pair[1])]
+    return pairs if len(pairs) == len(parts) else []
+
+
+def _join_on_either(
+    left: DataFrame, right: DataFrame, pairs: Sequence[tuple[str, str]], how: str, *outlines: DataFrame | None
+) -> DataFrame:
+    """Join on any of some equalities. A pair of rows comes from the first equality that it meets."""
+    left_names, right_names = zip(*pairs)
+    is_one_key = len(set(left_names)) == len({type_in(right, name).simpleString() for name in right_names}) == 1
+    if is_one_key and how not in ("right", "full"):
+        return _join_on_any_key(left, right, [left_names[0], *right_names], how, *outlines)
+    equalities = [" = ".join(pair) for pair in pairs]
+
+    def unmatched(rows: DataFrame, others: DataFrame, tried: Sequence[str], outline: DataFrame | None) -> DataFrame:
+        return reduce(lambda rest, equality: join_on(rest, others, equality, "anti", outline), tried, rows)
+
+    def first_met(equality: str, earlier: Sequence[str]) -> DataFrame:
+        if how == "semi":
+            return join_on(unmatched(left, right, earlier, outlines[0]), right, equality, how, outlines[0])
+        condition = " AND ".join([equality, *(f"({other}) IS NOT TRUE" for other in earlier)])
+        return join_on(left, right, condition, "inner", *outlines)
+
+    if how == "anti":
+        return unmatched(left, right, equalities, outlines[0])
+    parts = [first_met(equality, equalities[:number]) for number, equality in enumerate(equalities)]
+    if how in ("left", "full"):
+        parts.append(unmatched(left, right, equalities, outlines[0]).select("*", *_nulls(right)))
+    if how in ("right", "full"):
+        parts.append(unmatched(right, left, equalities, outlines[1]).select(*_nulls(left), "*"))
+    return reduce(lambda rows, more: rows.union(more), parts)
+
+
+def _join_on_any_key(
+    left: DataFrame,
+    right: DataFrame,
+    names: Sequence[str],
+    how: str,
+    outline: DataFrame | None,
+    right_outline: DataFrame | None,
+) -> DataFrame:
+    """Join where a left column equals any of some right ones, by offering each right row once per distinct value."""
+    candidates = F.explode(F.array_distinct(F.array_compact(F.array(*map(F.expr, names[1:])))))
+    keyed, keyed_outline = (rows and rows.withColumn(_CANDIDATE, candidates) for rows in (right, right_outline))
+    return join_on(left, keyed, f"{names[0]} = {_CANDIDATE}", how, outline, keyed_outline).drop(_CANDIDATE)
+
+
 def _equal_columns(left: DataFrame, right: DataFrame, on: _Matching) -> Iterator[tuple[str, str]]:
     """Pairs of a left and a right column, of one type, that are sure to be equal in all matching rows."""
     for pair in _leading_equalities(on) if isinstance(on, str) else ((quoted(key),) * 2 for key in on):
@@ -145,7 +278,7 @@ def _equal_columns(left: DataFrame, right: DataFrame, on: _Matching) -> Iterator
 
 def _leading_equalities(condition: str) -> Iterator[tuple[str, str]]:
     """The pairs of names that a condition of the form ``a = b AND c = d AND ...`` begins with."""
-    if re.search(r"\bOR\b", condition, re.IGNORECASE):
+    if _OR.search(condition):
         return
     position = 0
     while found := _EQUAL_COLUMNS.match(condition, position):
@@ -167,5 +300,9 @@ def _join_values(rows: DataFrame, condition: str) -> DataFrame:
     return rows.drop(*(name for name in rows.columns if not may_mention(condition, name))).distinct()
 
 
+def _others(rows: DataFrame, shared: Sequence[str]) -> list[str]:
+    return [quoted(name) for name in without(rows.columns, shared)] if shared else ["*"]
+
+
 def _nulls(rows: DataFrame) -> list[Column]:
     return [F.lit(None).cast(field.dataType) for field in rows.schema]
