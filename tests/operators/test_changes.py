@@ -38,17 +38,3 @@ def test_a_row_that_moves_is_taken_out_of_its_old_group(before, after):
 def test_refresh_status(before, after):
     statuses = dict(changes.refresh_status(before, after, ["id"]).select("id", "refresh_status").collect())
     assert statuses == {1: "changed", 2: "unchanged", 3: "changed", 5: "new", 6: "unchanged"}
-
-
-def test_upsert_actions(frame, before, after):
-    batch = frame("id int", (1,), (1,), (2,), (3,), (5,))
-    actions = changes.upsert_actions(before, after, batch, ["id"]).select("id", "merge_action")
-    assert_rows(actions, (1, "updated"), (2, "ignored"), (3, "updated"), (5, "inserted"), (6, "untouched"))
-
-
-def test_version_actions(frame):
-    schema = "id int, __START_AT int, __END_AT int"
-    stored = frame(schema, (1, 1, 2), (1, 2, 5), (1, 5, None))
-    merged = frame(schema, (1, 1, 2), (1, 2, 3), (1, 3, 5), (1, 5, 8), (1, 8, None))
-    actions = dict(changes.version_actions(stored, merged, ["id"]).select("__START_AT", "merge_action").collect())
-    assert actions == {1: "kept", 2: "shortened", 3: "inserted", 5: "closed", 8: "inserted"}

@@ -37,7 +37,8 @@ def sources(frame):
 def mart(sources):
     def build(*names, **fields):
         spec = GoldSpec("mart", names, **fields)
-        rows = build_mart(spec, [sources[name] for name in spec.inputs], outline=sources[names[0]])
+        inputs = [sources[name] for name in spec.inputs]
+        rows = build_mart(spec, inputs, outlines=inputs)
         assert rows.columns[-1] == GOLD_PROCESSED_AT
         return rows.drop(GOLD_PROCESSED_AT)
 

@@ -75,3 +75,11 @@ def test_a_join_without_an_equality_is_valid_but_warned_about(warehouse, configs
     verdicts = warehouse().dry_run(configs(gold=[{**JOINED, "join_config": {"condition": condition}}]))
     assert verdicts.where("NOT is_valid").isEmpty()
     assert ("every pair of rows" in caplog.text) == is_warned
+
+
+def test_an_unused_source_is_warned_about_and_counts_only_if_a_join_was_meant(warehouse, configs, caplog):
+    listed = {"source_tables": ["orders", "absent"]}
+    half_joined = {**listed, "target_gold_table": "half", "join_config": {"type": "left"}}
+    verdicts = warehouse().dry_run(configs(gold=[listed, half_joined]))
+    assert [row.target_table for row in verdicts.where("NOT is_valid").collect()] == ["half"]
+    assert "paid ignores absent" in caplog.text

@@ -3,9 +3,10 @@
 import pytest
 
 from tests.support.compare import assert_rows
-from tests.support.faults import run_with_stops
+from tests.support.faults import Stopped, run_with_stops, stopping_at
 from tierworks import ConfigError, TierworksError
 from tierworks.plans.lineage import lineage_closure
+from tierworks.storage import dml
 
 REVENUE = {
     "target_gold_table": "revenue",
@@ -55,6 +56,8 @@ def test_a_mart_is_rebuilt_only_if_its_rows_can_have_changed(warehouse, configs,
     assert rebuilt({}) == {"aged"}
     assert rebuilt({}, full_refresh=["revenue"]) == {"aged", "revenue"}
     assert rebuilt({"filters": ["amount > 1"]}) == {"aged", "paid", "revenue"}
+    deliver("landing/orders/nothing.csv", "id,amount\n")
+    assert rebuilt({"filters": ["amount > 1"]}) == {"aged", "shop.bronze.orders"}
     deliver("landing/orders/next.csv", "id,amount\n3,30\n")
     assert rebuilt({"filters": ["amount > 1"]}) == history[0].keys()
 
@@ -90,6 +93,60 @@ def test_a_full_refresh_applies_a_changed_config_to_all_rows(warehouse, configs,
     assert catalog["orders_silver_staging"].read().count() == 2
 
 
+def test_a_full_refresh_reads_bronze_as_it_is_now_and_swaps_tables_whole(warehouse, configs, catalog, deliver):
+    warehouse().update(configs())
+    dml.delete_where(catalog["shop.bronze.orders"], "id = '1'")
+    dml.update_where(catalog["shop.bronze.orders"], "id = '2'", {"amount": "'20'"})
+    before = catalog["orders"].current().version
+    with pytest.raises(Stopped), stopping_at(7):
+        warehouse().update(configs(), full_refresh=["orders"])
+    assert_rows(catalog["orders"].read().select("id", "amount"), ("1", 10), ("2", None))
+    assert warehouse().update(configs()).versions["orders"] == before + 1 and amounts(catalog, "orders") == [20]
+    deliver("landing/orders/next.csv", "id,amount\n3,30\n")
+    warehouse().update(configs())
+    assert amounts(catalog, "paid") == amounts(catalog, "orders_silver_staging") == [20, 30]
+
+
+@pytest.mark.parametrize("condition", ["_rescued_data IS NULL", "_rescued_data IS NULL OR ingest_timestamp IS NULL"])
+def test_a_filter_on_system_columns_acts_on_both_sources(warehouse, configs, catalog, deliver, condition):
+    deliver("landing/orders/next.csv", "id,amount,extra\n3,10,x\n")
+    pairs = {
+        "source_tables": ["orders", "orders"],
+        "join_config": {"condition": "t1.amount = t2.amount"},
+        "filters": [condition],
+        "column_selections": {"one": "t1.id", "other": "t2.id"},
+        "data_quality_checks": [],
+    }
+    warehouse().update(configs(gold=[pairs])).require_success()
+    assert_rows(catalog["paid"].read().select("one", "other"), ("1", "1"))
+
+
+def test_other_bronze_partitions_need_a_full_refresh(warehouse, configs, catalog):
+    warehouse().update(configs(silver=[], gold=[]))
+    divided = configs(bronze=[{"partition_cols": "id"}], silver=[], gold=[])
+    assert "needs a full refresh" in dict(warehouse().update(divided).problems)["shop.bronze.orders"]
+    warehouse().update(divided, full_refresh=["shop.bronze.orders"]).require_success()
+    assert catalog["shop.bronze.orders"].current().partition_by == ["id"]
+
+
+def test_an_append_only_mart_keeps_its_rows_through_stops_and_refreshed_lookups(warehouse, configs, catalog, deliver):
+    ledger = {
+        "table_type": "STREAMING_TABLE",
+        "append_only": True,
+        "source_tables": ["shop.bronze.orders", "orders"],
+        "join_config": {"condition": "t1.id = t2.id"},
+        "column_selections": {"amount": "t2.amount"},
+    }
+    warehouse().update(configs(gold=[ledger])).require_success()
+    deliver("landing/orders/correction.csv", "id,amount\n1,11\n")
+    warehouse().update(configs(gold=[]))
+    assert run_with_stops(lambda: warehouse().update(configs(gold=[ledger]))) >= 2
+    warehouse().update(configs(gold=[ledger]), full_refresh=["orders"])
+    assert amounts(catalog, "paid") == [10, 11]
+    over_silver = warehouse().dry_run(configs(gold=[{**ledger, "source_tables": ["orders", "orders"]}]))
+    assert "needs a bronze table" in over_silver.where("NOT is_valid").first().problem
+
+
 def test_a_mart_stays_readable_while_its_sources_are_rebuilt(warehouse, configs, catalog):
     warehouse().update(configs())
     failing = configs(silver=[{"transformations": {"amount": "CAST(amount AS INT)"}}])

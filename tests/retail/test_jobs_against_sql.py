@@ -5,7 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from tests.support.compare import assert_matches_sql, database, records
+from tests.support.compare import assert_matches_sql, database, final_plan, records
 from tierworks.retail import (
     analytics,
     analytics_sql,
@@ -13,6 +13,8 @@ from tierworks.retail import (
     audits_sql,
     computed,
     computed_sql,
+    ledgers,
+    ledgers_sql,
     marts,
     marts_sql,
     quality,
@@ -29,6 +31,7 @@ MODULES = {
     analytics: analytics_sql,
     audits: audits_sql,
     computed: computed_sql,
+    ledgers: ledgers_sql,
     marts: marts_sql,
     quality: quality_sql,
     silver: silver_sql,
@@ -69,6 +72,7 @@ def test_job_matches_its_sql(comparisons, job):
 
 @each(
     audits.loaded_files,
+    ledgers.customer_statements,
     marts.running_customer_sales,
     marts.system_coverage,
     silver.tracked_customer_history,
@@ -115,3 +119,11 @@ def test_job_does_not_depend_on_time_zone_or_ansi_mode(spark, odd_dir, configure
 def test_sorted_job_keeps_its_order(spark, odd_dir, job, columns):
     expected = database(odd_dir).sql(SQL[job]).select(*columns).fetchall()
     assert [tuple(row[name] for name in columns) for row in records(job(spark, odd_dir))] == expected
+
+
+def test_the_instant_of_a_past_dimension_reaches_both_scans(spark, sample_dir):
+    assert final_plan(versions.past_customer_dimension(spark, sample_dir)).count("LessThanOrEqual(_metadata_time") == 2
+
+
+def test_an_outer_join_without_hot_keys_reads_each_log_once(spark, sample_dir):
+    assert final_plan(marts.system_coverage(spark, sample_dir)).count("FileScan") == 2

@@ -9,11 +9,24 @@ from tierworks.retail import runs
 from tierworks.retail.inputs import bronze_logs
 
 JULY_2024, JULY_2025, END_OF_TIME = (datetime(year, 7, 1, tzinfo=UTC) for year in (2024, 2025, 9999))
+FAULTY_DRAFTS = {
+    *("receipts_trial", "erp_depots", "price_sheets"),
+    *("sales_by_day", "product_labels", "erp_codes", "accounts", "customer_previous", "ledger", "web_log"),
+    *("gold_single_customers", "gold_open_lines", "gold_line_products", "gold_priced_products", "gold_categories"),
+    *("gold_price_list", "gold_placeholder", "gold_budget", "gold_outlook"),
+}
 
 
-def layers_from_files(spark, data_dir, arrived_before=END_OF_TIME):
+def config_rows(data_dir, layer, with_drafts=False):
+    rows = input_rows(data_dir, f"{layer}_config")
+    names = (row.get(f"target_{layer}_table", row.get("table_name")).split(".")[-1] for row in rows)
+    return [{**row, "is_active": name not in FAULTY_DRAFTS} for row, name in zip(rows, names)] if with_drafts else rows
+
+
+def layers_from_files(spark, data_dir, arrived_before=END_OF_TIME, with_drafts=False):
     files = [file for file in input_rows(data_dir, "landing_files") if file["arrived_at"] < arrived_before]
-    return layers_above(spark, data_dir, models.bronze_tables(spark, input_rows(data_dir, "bronze_config"), files))
+    bronze = models.bronze_tables(spark, config_rows(data_dir, "bronze", with_drafts), files)
+    return layers_above(spark, data_dir, bronze, with_drafts)
 
 
 def layers_from_logs(spark, data_dir):
@@ -22,9 +35,9 @@ def layers_from_logs(spark, data_dir):
     return layers_above(spark, data_dir, logs)
 
 
-def layers_above(spark, data_dir, bronze):
-    silver = models.silver_tables(spark, input_rows(data_dir, "silver_config"), bronze)
-    gold = models.gold_tables(spark, input_rows(data_dir, "gold_config"), silver)
+def layers_above(spark, data_dir, bronze, with_drafts=False):
+    silver = models.silver_tables(spark, config_rows(data_dir, "silver", with_drafts), bronze)
+    gold = models.gold_tables(spark, config_rows(data_dir, "gold", with_drafts), silver)
     return {"bronze": bronze, "silver": silver, "gold": gold}
 
 
@@ -54,6 +67,23 @@ def test_each_yearly_update_leaves_what_a_fresh_build_would(spark, data_dir):
     assert bag(runs.yearly_updates(spark, data_dir)) == expected
 
 
+def test_only_the_marts_of_the_sales_feed_are_rebuilt_after_new_sales(spark, sample_dir):
+    of_sales = {"gold_fact_sales", "gold_sales_summary", "gold_enriched_sales", "gold_large_lines"}
+    profile = models.profile(layers_from_files(spark, sample_dir)["gold"])
+    expected = Counter((table, name, table in of_sales, *counts) for table, name, *counts in profile)
+    assert bag(runs.update_after_new_sales(spark, sample_dir)) == expected
+
+
+def test_activated_drafts_take_in_everything_that_was_loaded_before(spark, sample_dir):
+    running, layers = (layers_from_files(spark, sample_dir, with_drafts=drafts) for drafts in (False, True))
+    expected = Counter(
+        (layer, table, name, table not in running[layer], *counts)
+        for layer, tables in layers.items()
+        for table, name, *counts in models.profile(tables)
+    )
+    assert bag(runs.activate_drafts(spark, sample_dir)) == expected
+
+
 def test_rule_outcomes_follow_the_rows_from_layer_to_layer(spark, odd_dir):
     outcomes = {
         (row["table_name"], row["rule_name"]): (row["passed_rows"], row["failed_rows"])
@@ -72,9 +102,4 @@ def test_dry_run_finds_exactly_the_faulty_drafts(spark, data_dir):
     verdicts = records(runs.dry_run(spark, data_dir))
     assert len(verdicts) == sum(len(input_rows(data_dir, f"{layer}_config")) for layer in ("bronze", "silver", "gold"))
     assert all(verdict["is_valid"] == (verdict["problem"] is None) for verdict in verdicts)
-    assert {verdict["target_table"].split(".")[-1] for verdict in verdicts if not verdict["is_valid"]} == {
-        *("receipts_trial", "erp_depots", "price_sheets"),
-        *("sales_by_day", "product_labels", "erp_codes", "accounts", "customer_previous", "ledger", "web_log"),
-        *("gold_single_customers", "gold_open_lines", "gold_line_products", "gold_priced_products", "gold_categories"),
-        *("gold_price_list", "gold_placeholder", "gold_budget", "gold_outlook"),
-    }
+    assert {verdict["target_table"].split(".")[-1] for verdict in verdicts if not verdict["is_valid"]} == FAULTY_DRAFTS

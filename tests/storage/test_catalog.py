@@ -5,6 +5,7 @@ import pytest
 from tests.support.compare import assert_rows, records
 from tierworks import Catalog, Rule
 from tierworks.runtime import SHARED_FOLDER_SETTING, materialize, shared_folder
+from tierworks.storage.task_files import locate
 
 ODD_NAMES = ["../up", "_hidden", "a b+c%20[*]", "dwh.silver.Café"]
 
@@ -43,11 +44,22 @@ def test_sql_sees_the_tables_as_they_are_now(spark, catalog):
     assert not spark.catalog.tableExists("`dwh.gold.lines`")
 
 
+def test_sql_leaves_the_session_s_own_view_alone(spark, catalog):
+    catalog["mine"].replace(spark.range(2))
+    spark.range(5).createTempView("mine")
+    assert catalog.sql("SELECT * FROM mine").count() == 5 and spark.catalog.dropTempView("mine")
+
+
+def test_tasks_refuse_a_path_that_names_no_file_system():
+    with pytest.raises(ValueError, match="which file system"):
+        locate("/scratch/drop")
+
+
 def test_scratch_data_goes_to_the_folder_that_the_session_names(spark, tmp_path, configure):
     configure({"spark.sql.legacy.setCommandRejectsSparkCoreConfs": False})
     spark.conf.set(SHARED_FOLDER_SETTING, str(tmp_path))
     try:
-        assert Catalog.scratch(spark).root.startswith(str(tmp_path))
+        assert Catalog.scratch(spark).root.startswith(f"file:{tmp_path}/")
         assert all(str(tmp_path) in file for file in materialize(spark.range(3)).inputFiles())
     finally:
         spark.conf.unset(SHARED_FOLDER_SETTING)

@@ -1,5 +1,6 @@
 """A table shows each write completely or not at all, and a change costs only the files that it affects."""
 
+import shutil
 from pathlib import Path
 
 import pytest
@@ -58,7 +59,7 @@ def test_a_write_that_fails_halfway_leaves_no_trace(numbers):
 def test_files_of_a_writer_that_was_killed_are_seen_by_no_reader(spark, catalog, numbers):
     spark.range(5).write.parquet(f"{numbers.folder}/.draft-0123/_change=append")
     copy = catalog["copy"].create("id long")
-    append_stream(numbers.stream(), copy)
+    append_stream(numbers.stream(copy), copy)
     assert ids(copy.read()) == ids(numbers.read()) == list(range(80))
 
 
@@ -137,14 +138,30 @@ def test_the_table_is_whole_without_its_unused_paths(numbers, as_if_large):
 
 def test_a_stream_gets_each_appended_row_once_whatever_else_happens(spark, catalog, numbers, any_size):
     copy = catalog["copy"].create("id long")
-    append_stream(numbers.stream(), copy)
+    append_stream(numbers.stream(copy), copy)
     dml.delete_where(numbers, "id < 5")
     numbers.append(spark.range(80, 90))
     dml.compact(numbers)
-    append_stream(numbers.stream(), copy)
+    append_stream(numbers.stream(copy), copy)
     assert ids(copy.read()) == list(range(90))
 
 
+@pytest.mark.parametrize("is_compacted", [False, True])
+def test_a_new_stream_starts_from_the_live_rows(spark, catalog, numbers, any_size, is_compacted):
+    dml.delete_where(numbers, "id = 1")
+    dml.update_where(numbers, "id = 12", {"id": "-12"})
+    if is_compacted:
+        dml.compact(numbers)
+    for unused in map(Path, numbers.unused_paths(numbers.current().version)):
+        shutil.rmtree(unused) if unused.is_dir() else unused.unlink()
+    copy = catalog["copy"].create("id long")
+    append_stream(numbers.stream(copy), copy)
+    dml.delete_where(numbers, "id = 30")
+    numbers.append(spark.range(80, 85))
+    append_stream(reopened(numbers).stream(reopened(copy)), copy)
+    assert ids(copy.read()) == sorted({*range(85), -12} - {1, 12})
+
+
 def test_dropping_removes_the_data_of_this_run_only(spark, numbers):
     later_run = reopened(numbers)
     later_run.append(spark.range(1))

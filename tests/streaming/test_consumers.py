@@ -67,7 +67,7 @@ def test_a_streaming_mart_appends_new_rows_with_the_lookups_of_their_time(frame,
 
     def refresh(definition, name):
         days = frame("day string, name string", ("mon", name))
-        return GoldFlow(catalog, definition).append([sales.stream(), days]).read().select("id", "name")
+        return GoldFlow(catalog, definition).append(sales, [days]).read().select("id", "name")
 
     refresh(spec, "Monday")
     sales.append(frame(SCHEMA, (4, "mon", 1, None)))

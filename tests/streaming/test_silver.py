@@ -12,6 +12,7 @@ from tests.support.faults import run_with_stops
 from tierworks import Catalog, ConfigError, Rule, RuleViolation, SilverSpec
 from tierworks.columns import END_AT
 from tierworks.operators.audit import interval_faults
+from tierworks.storage import dml
 from tierworks.streaming.silver import SilverFlow
 
 SCHEMA = "id int, state string, note string, _metadata_time timestamp"
@@ -33,7 +34,7 @@ def load(frame, catalog):
 @pytest.fixture
 def run(spark, catalog):
     """Runs the flow as a new process would."""
-    return lambda spec: SilverFlow(Catalog(spark, catalog.root), spec).run(catalog["bronze"].stream())
+    return lambda spec: SilverFlow(Catalog(spark, catalog.root), spec).run(catalog["bronze"])
 
 
 @pytest.mark.parametrize(
@@ -90,6 +91,50 @@ def test_a_new_change_leaves_most_of_a_long_history_alone(load, run, as_if_large
     assert_rows(interval_faults(target.read(), ["id"]), (1, 401, 0, 0, 0, 0))
 
 
+@pytest.mark.parametrize("spec", [HISTORY, TRACKED], ids=["history", "tracked"])
+def test_what_was_deleted_from_a_history_stays_deleted_at_any_size(load, run, any_size, spec):
+    load((1, "a", None, day(1)), (2, "a", None, day(1)), (2, "b", None, day(2)))
+    dml.delete_where(run(spec), "id = 1 OR state = 'b'")
+    load((3, "a", None, day(3)))
+    assert_rows(run(spec).read().select("id", END_AT), (2, day(2)), (3, None))
+
+
+@pytest.mark.parametrize("spec", [LATEST, HISTORY, TRACKED], ids=["latest", "history", "tracked"])
+def test_only_a_newer_change_undoes_a_delete(load, run, any_size, spec):
+    spec = replace(spec, delete_condition="note = 'gone'")
+    load((1, "a", "gone", day(3)), (2, "a", None, day(1)), (2, "a", "gone", day(2)), (3, "a", "gone", day(1)))
+    assert run(spec).read().count() == spec.scd_type - 1
+    load((1, "a", None, day(2)), (2, "a", None, day(4)))
+    versions = [(2, "a", None, day(4), None), (2, "a", None, day(1), day(2)), (1, "a", None, day(2), day(3))]
+    assert_rows(run(spec).read(), *(versions if spec.scd_type == 2 else [(2, "a", None)]))
+
+
+def test_an_upsert_notes_what_it_did(load, run, any_size):
+    load(*((key, "a", None, day(2)) for key in (1, 2, 3, 4)))
+    run(LATEST)
+    changes = [(1, "a", 3), (1, "a", 1), (2, "b", 1), (3, "a", 2), (5, "a", 1)]
+    load(*((key, state, None, day(number)) for key, state, number in changes))
+    actions = dict(run(replace(LATEST, action_column="action")).read().select("id", "action").collect())
+    assert actions == {1: "updated", 2: "ignored", 3: "ignored", 4: None, 5: "inserted"}
+
+
+def test_a_merge_into_a_history_notes_what_it_did(load, run, any_size):
+    load(*((1, "a", None, day(number)) for number in (1, 2, 5)))
+    run(HISTORY)
+    load(*((1, "b", None, day(number)) for number in (1, 2, 2, 3, 3, 8, 8)))
+    versions = run(replace(HISTORY, action_column="action")).read().selectExpr("day(__START_AT)", "state", "action")
+    stored = (1, "b", None), (2, "b", "shortened"), (5, "a", "closed")
+    assert_rows(versions, *stored, (3, "b", "inserted"), (8, "b", "inserted"))
+
+
+def test_a_night_s_load_leaves_the_files_of_other_keys_alone(load, run, as_if_large):
+    for keys in (range(800), range(790, 810), range(805, 820)):
+        load(*((key, "a", None, day(1 + keys.start % 20)) for key in keys))
+        target = run(LATEST)
+    version = target.current().version
+    assert target.read().count() == 820 and target.rows_removed(version - 1, version).count() < 200
+
+
 def test_a_run_without_new_rows_writes_nothing(load, run):
     load((1, "a", None, day(1)))
     assert run(LATEST).latest().version == run(LATEST).latest().version

@@ -40,7 +40,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     spark = build_session(options.master, dict(options.conf))
     zone = DropZone(spark, options.drop_zone) if options.drop_zone else None
     try:
-        output = options.run(Warehouse(Catalog(spark, options.warehouse), zone), options)
+        output = options.run(Warehouse(Catalog(spark, options.warehouse), zone, in_session=True), options)
     except (TierworksError, AnalysisException) as error:
         logger.error("%s", describe_error(error))
         return 1
@@ -63,6 +63,9 @@ def _configure(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
             configs.delete(options.layer, options.where)
         case "retire":
             configs.retire(options.layer, options.table)
+            table = warehouse.catalog[options.table]
+            for path in table.unused_paths(table.latest().version):
+                logger.warning("No longer used, and safe to remove: %s", path)
     return active_listing(configs.read())
 
 
@@ -70,6 +73,8 @@ def _build(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame | Non
     match options.command:
         case "dry-run":
             return warehouse.dry_run()
+        case "activate-drafts":
+            return warehouse.activate_drafts()
         case "update":
             return warehouse.update(full_refresh=options.full_refresh).report()
         case "changes":
@@ -140,6 +145,7 @@ def _parser() -> argparse.ArgumentParser:
     command(_configure, "retire", "disable a table's config and drop the table", "layer", "table")
 
     command(_build, "dry-run", "check every config row without moving data")
+    command(_build, "activate-drafts", "make every valid draft active, so that the next update builds it")
     update = command(_build, "update", "load new files, merge new rows and refresh the marts")
     update.add_argument("--full-refresh", nargs="+", default=(), metavar="TABLE", help="rebuild with all dependents")
     changes = command(_build, "changes", "publish and show the row-level changes of a silver target", "table")

@@ -37,6 +37,15 @@ OPEN_VERSIONS = f"{END_AT} IS NULL"
 
 # Kept, out of sight, in latest-only tables so that an older change can never replace a newer one.
 SEQUENCE = "__SEQUENCE"
+# Marks a stored delete. It stays in its table, out of sight, so that an older change can never undo it.
+IS_DELETE = "__IS_DELETE"
+HIDDEN_COLUMNS = (SEQUENCE, IS_DELETE)
+
+
+def visible(rows: DataFrame) -> DataFrame:
+    """The rows of a silver target as its readers see them: without deletes and without the hidden columns."""
+    live = rows.where(f"{IS_DELETE} IS NOT TRUE") if IS_DELETE in rows.columns else rows
+    return live.drop(*HIDDEN_COLUMNS)
 
 
 def quoted(name: str) -> str:

@@ -84,6 +84,11 @@ class ConfigRow:
         """Whether updates build this row. Null counts as inactive."""
         return self.fields.get("is_active") is True
 
+    @property
+    def means_to_join(self) -> bool:
+        """Whether the row says anything about a join, even too little to make one."""
+        return bool(_json(self.fields, "join_config"))
+
     def to_spec(self) -> Spec:
         """The definition that the row describes, or a ConfigError that says what is wrong with it."""
         if not self.target:
@@ -137,6 +142,8 @@ def _silver_spec(target: str, fields: Mapping[str, Any]) -> SilverSpec:
         track_columns=_comma_list(fields, "track_columns"),
         partition_by=_comma_list(fields, "partition_cols"),
         deduplicate_staging=bool(fields.get("deduplicate_staging")),
+        delete_condition=_text(fields, "delete_condition").strip(),
+        action_column=_text(fields, "action_column"),
     )
 
 
@@ -153,6 +160,7 @@ def _gold_spec(target: str, fields: Mapping[str, Any]) -> GoldSpec:
         rules=_rules(fields),
         table_type=MATERIALIZED_VIEW if fields.get("table_type") is None else fields["table_type"],
         description=fields.get("description"),
+        append_only=bool(fields.get("append_only")),
     )
 
 

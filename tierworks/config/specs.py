@@ -6,7 +6,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import ClassVar
 
-from tierworks.columns import FILE_TIME, SILVER_PROCESSED_AT, SYSTEM_COLUMNS, quoted
+from tierworks.columns import FILE_TIME, SILVER_PROCESSED_AT, SYSTEM_COLUMNS, may_use_window, quoted
 from tierworks.errors import ConfigError
 
 BRONZE, SILVER, GOLD = LAYERS = ("bronze", "silver", "gold")
@@ -85,6 +85,10 @@ class SilverSpec:
             greatest row, comparing the business columns in order. Rows where it is null are dropped and counted.
         track_columns: for type 2, open a version only when one of these columns changes.
         deduplicate_staging: keep only the winning row per key and file time in the staging table.
+        delete_condition: a winning change that meets it is a delete. It removes the row from a type 1 table and closes
+            the version before it in a history. Only a later change brings the record back.
+        action_column: name of a target column for the last thing that a merge did to each row: inserted, updated or
+            ignored for type 1; inserted, closed or shortened for type 2. It is null in rows from before it was set.
     """
 
     layer: ClassVar[str] = SILVER
@@ -103,6 +107,8 @@ class SilverSpec:
     track_columns: Sequence[str] = ()
     partition_by: Sequence[str] = ()
     deduplicate_staging: bool = False
+    delete_condition: str = ""
+    action_column: str = ""
 
     def __post_init__(self) -> None:
         if not self.keys:
@@ -111,6 +117,8 @@ class SilverSpec:
             raise ConfigError(f"scd_type must be 1 or 2, not {self.scd_type}")
         if self.track_columns and self.scd_type != 2:
             raise ConfigError("track_columns needs scd_type 2")
+        if self.track_columns and self.action_column:
+            raise ConfigError("a history with track_columns is replayed, not merged, so it has no action_column")
         if not self.staging:
             object.__setattr__(self, "staging", f"{self.target}_silver_staging")
 
@@ -147,7 +155,7 @@ class Join:
         left_alias: alias of the mart's first source; only the first join of a mart sets it.
         using: in place of a condition, columns that both sides have. They come out once.
         any_key: in place of a condition, a left column followed by the right columns of which it must equal
-            one. Unlike a condition with OR, this runs as an equality join.
+            one. A condition of the form ``a = b OR a = c`` means the same.
     """
 
     condition: str = ""
@@ -177,6 +185,8 @@ class GoldSpec:
         selections: output column to expression, in order, each seeing the results before it.
         group_by: with ``aggregations``, the selected columns that the mart is summarised by.
         aggregations: output column to aggregate expression.
+        append_only: a streaming table joins each new row of its first source to the others as they are then, and
+            never changes it afterwards.
     """
 
     layer: ClassVar[str] = GOLD
@@ -191,6 +201,7 @@ class GoldSpec:
     rules: Sequence[Rule] = ()
     table_type: str = MATERIALIZED_VIEW
     description: str | None = None
+    append_only: bool = False
 
     def __post_init__(self) -> None:
         if not self.sources:
@@ -201,6 +212,14 @@ class GoldSpec:
             raise ConfigError(f"unknown table_type {self.table_type!r}")
         if self.group_by and not self.aggregations:
             raise ConfigError("group_by needs aggregations")
+        if self.append_only and not (self.table_type == STREAMING_TABLE and self.is_row_by_row):
+            raise ConfigError(f"append_only needs a {STREAMING_TABLE} without totals, windows, right or full joins")
+
+    @property
+    def is_row_by_row(self) -> bool:
+        """Whether each row of the first source gives its rows of the mart whatever else that source holds."""
+        keeps_right_rows = any(step.how in ("right", "full") for step in self.joins)
+        return not (keeps_right_rows or self.aggregations or may_use_window(self.selections.values()))
 
     @property
     def inputs(self) -> Sequence[str]:

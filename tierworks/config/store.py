@@ -8,9 +8,10 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
-from tierworks.config.rows import TARGET_NAME, Configs
+from tierworks.columns import quoted
+from tierworks.config.rows import TARGET_NAME, ConfigRow, Configs
 from tierworks.config.specs import BRONZE, GOLD, LAYERS, MATERIALIZED_VIEW, SILVER
 from tierworks.errors import ConfigError
 from tierworks.functions.parsing import literal
@@ -28,10 +29,12 @@ CONFIG_SCHEMAS = {
         cdc_keys array<string>, scd_type int, sequence_by_column string, column_mappings string,
         transformations string, data_quality_checks string, is_active boolean, layer string,
         created_date timestamp, updated_date timestamp, drop_columns string, sequence_expression string,
-        track_columns string, partition_cols string, deduplicate_staging boolean""",
+        track_columns string, partition_cols string, deduplicate_staging boolean, delete_condition string,
+        action_column string""",
     GOLD: """config_id bigint, target_gold_table string, table_type string, description string,
         source_tables string, join_config string, column_selections string, filters string,
-        data_quality_checks string, is_active boolean, created_at timestamp, group_by string, aggregations string""",
+        data_quality_checks string, is_active boolean, created_at timestamp, group_by string, aggregations string,
+        append_only boolean""",
 }
 
 _NOW = "current_timestamp()"
@@ -105,16 +108,23 @@ class ConfigStore:
 
     def register(self, layer: str, **fields: Any) -> None:
         """Insert one row. Omitted fields get their defaults, and a dict or list in a text field is stored as JSON."""
+        self.register_all(layer, [fields])
+
+    def register_all(self, layer: str, rows: Sequence[Mapping[str, Any]]) -> None:
+        """Insert rows, as ``register`` does, in one commit. A field that only some give is null in the others."""
         table = self.table(layer)
-        schema = table.schema
-        if unknown := fields.keys() - set(schema.names):
+        schema, names = table.schema, dict.fromkeys(name for row in rows for name in row)
+        if unknown := names.keys() - set(schema.names):
             raise ConfigError(f"the {layer} config has no field {', '.join(sorted(unknown))}")
-        given = StructType([schema[name] for name in fields])
-        values = [
-            json.dumps(value) if isinstance(field.dataType, StringType) and isinstance(value, dict | list) else value
-            for field, value in zip(given, fields.values())
-        ]
-        dml.insert(table, local_frame(table.spark, [values], given))
+        given = StructType([schema[name] for name in names])
+        values = ([_stored_value(field, row.get(field.name)) for field in given] for row in rows)
+        dml.insert(table, local_frame(table.spark, values, given))
+
+    def activate(self, rows: Sequence[ConfigRow]) -> None:
+        """Set ``is_active`` in some rows that were loaded from these tables."""
+        for layer in LAYERS:
+            if conditions := [_is_row(row) for row in rows if row.layer == layer]:
+                self.update(layer, " OR ".join(conditions), {"is_active": "true"})
 
     def update(self, layer: str, condition: str, assignments: Mapping[str, str]) -> None:
         """Set fields, given as SQL, in the rows that meet a condition, and note the time where the layer keeps it."""
@@ -132,5 +142,18 @@ class ConfigStore:
         self.catalog[target].drop()
 
 
+def _stored_value(field: StructField, value: Any) -> Any:
+    return json.dumps(value) if isinstance(field.dataType, StringType) and isinstance(value, dict | list) else value
+
+
+def _is_row(row: ConfigRow) -> str:
+    """SQL that finds a row by its identity or, where it has none, by all its texts."""
+    if row.config_id is not None:
+        return f"config_id = {row.config_id}"
+    texts = {name: value for name, value in row.fields.items() if isinstance(value, str | None)}
+    values = {name: "NULL" if text is None else literal(text) for name, text in texts.items()}
+    return " AND ".join(f"{quoted(name)} <=> {value}" for name, value in values.items())
+
+
 def _description(layer: str) -> dict[str, Any]:
     return {"comment": f"Definitions of the {layer} tables", "properties": {"layer": "config", **_GENERATED[layer]}}

@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tierworks.columns import END_AT, START_AT, quoted, without
+from tierworks.columns import quoted, without
 
 _OLD, _NEW = "__old", "__new"
 
@@ -36,45 +36,10 @@ def net_totals(removed: DataFrame, added: DataFrame, groups: Mapping[str, str],
 
 def refresh_status(before: DataFrame, after: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows after a refresh, each with a ``refresh_status``: new, changed or unchanged."""
-    compared, is_same = _with_old_values(before, after, keys)
-    status = F.when(F.col(_OLD).isNull(), "new").when(is_same, "unchanged").otherwise("changed")
-    return compared.withColumn("refresh_status", status).drop(_OLD)
-
-
-def upsert_actions(before: DataFrame, after: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows after an upsert, each with a ``merge_action``: inserted, updated, ignored or untouched.
-
-    A row is ignored if the batch had its key but nothing that beat it. The states must include their sequence.
-    """
-    compared, is_same = _with_old_values(before, after, keys)
-    offered = batch.select(*map(quoted, keys)).distinct().withColumn("__offered", F.lit(True))
-    action = (
-        F.when(F.col(_OLD).isNull(), "inserted")
-        .when(~is_same, "updated")
-        .when(F.col("__offered"), "ignored")
-        .otherwise("untouched")
-    )
-    return compared.join(offered, list(keys), "left").withColumn("merge_action", action).drop(_OLD, "__offered")
-
-
-def version_actions(before: DataFrame, after: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The versions of a history after a merge, each with a ``merge_action``: inserted, closed, shortened or kept."""
-    compared, _ = _with_old_values(before.select(*map(quoted, keys), START_AT, END_AT), after, [*keys, START_AT])
-    old_end, end = F.col(_OLD)[END_AT], F.col(END_AT)
-    action = (
-        F.when(F.col(_OLD).isNull(), "inserted")
-        .when(old_end.isNull() & end.isNotNull(), "closed")
-        .when(end < old_end, "shortened")
-        .otherwise("kept")
-    )
-    return compared.select(*map(quoted, after.columns), action.alias("merge_action"))
-
-
-def _with_old_values(before: DataFrame, after: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, Column]:
-    """The rows of ``after`` with their earlier values, if any, and the test of whether those are still the same."""
     values = F.struct(*map(quoted, without(before.columns, keys)))
-    earlier = before.select(*map(quoted, keys), values.alias(_OLD))
-    return after.join(earlier, list(keys), "left"), values.eqNullSafe(F.col(_OLD))
+    compared = after.join(before.select(*map(quoted, keys), values.alias(_OLD)), list(keys), "left")
+    status = F.when(F.col(_OLD).isNull(), "new").when(values.eqNullSafe(F.col(_OLD)), "unchanged").otherwise("changed")
+    return compared.withColumn("refresh_status", status).drop(_OLD)
 
 
 def _signed_sum(value: Column) -> Column:

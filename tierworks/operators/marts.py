@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from itertools import zip_longest
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,25 +12,36 @@ from tierworks.columns import GOLD_PROCESSED_AT, SYSTEM_COLUMNS, column, quoted,
 from tierworks.config.specs import GoldSpec
 from tierworks.operators.cleanse import compute_columns
 from tierworks.operators.joins import join
+from tierworks.operators.windows import compute_with_windows
 
 
-def build_mart(spec: GoldSpec, sources: Sequence[DataFrame], outline: DataFrame | None = None) -> DataFrame:
+def build_mart(
+    spec: GoldSpec,
+    sources: Sequence[DataFrame],
+    outlines: Sequence[DataFrame] = (),
+    hidden: Sequence[Sequence[str]] = (),
+) -> DataFrame:
     """The rows of a mart before its rules, from one DataFrame per input. The first may be a stream.
 
-    Filters act before the joins, so an outer join keeps a row whose partner was filtered out. Only the first source
-    keeps its system columns. Its hot join keys are looked for in ``outline``.
+    Filters act before the joins, so an outer join keeps a row whose partner was filtered out. After the filters, only
+    the first source keeps its system columns.
+
+    Args:
+        outlines: where the hot keys of the first sources are looked for. Without any, no job runs here.
+        hidden: further system columns of each source after the first.
     """
     rows, *lookups = sources
+    outline, *lookup_outlines = outlines or [None]
     for condition in spec.filters:
         rows = rows.where(condition)
     if spec.joins:
-        alias = spec.joins[0].left_alias
-        rows, outline = rows.alias(alias), None if outline is None else outline.alias(alias)
-    for lookup, step in zip(lookups, spec.joins, strict=True):
-        rows = join(rows, _where_fitting(lookup, spec.filters).drop(*SYSTEM_COLUMNS), step, outline)
+        rows, outline = (side and side.alias(spec.joins[0].left_alias) for side in (rows, outline))
+    for lookup, step, lookup_outline, names in zip_longest(lookups, spec.joins, lookup_outlines, hidden):
+        fitting = _where_fitting(lookup, spec.filters).drop(*SYSTEM_COLUMNS, *names or ())
+        rows = join(rows, fitting, step, outline, lookup_outline)
 
     require_unique(spec.selections)
-    rows = compute_columns(rows, spec.selections)
+    rows = (compute_with_windows if outlines else compute_columns)(rows, spec.selections)
     if spec.aggregations:
         totals = [F.expr(expression).alias(name) for name, expression in spec.aggregations.items()]
         rows = rows.groupBy(*map(quoted, spec.group_by)).agg(*totals)

@@ -6,7 +6,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, BinaryType, DoubleType, FloatType, StructField, TimestampType
+from pyspark.sql.types import AtomicType, BinaryType, DecimalType, DoubleType, FloatType, StructField, TimestampType
 
 from tierworks.columns import column, quoted
 from tierworks.functions.parsing import literal
@@ -48,6 +48,20 @@ def column_profile(spark: SparkSession, tables: Mapping[str, DataFrame]) -> Data
     return names.join(counts, "number", "left").fillna(0).drop("number")
 
 
+def column_totals(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataFrame:
+    """The ``data_type`` and, for a decimal, the exact ``total``, per ``table_name`` and lower-cased ``column_name``."""
+
+    def measures(field: StructField) -> str:
+        addend = quoted(field.name) if isinstance(field.dataType, DecimalType) else "NULL"
+        return f"{literal(field.dataType.simpleString())} AS data_type, CAST(sum({addend}) AS DECIMAL(38,4)) AS total"
+
+    totals = [local_frame(spark, [], "table_name string, column_name string, data_type string, total decimal(38,4)")]
+    for table, rows in tables.items():
+        columns = summarise(rows, "column_name", {field.name.lower(): measures(field) for field in rows.schema})
+        totals.append(columns.withColumn("table_name", F.lit(table)))
+    return union_all(totals)
+
+
 def null_profile(rows: DataFrame) -> DataFrame:
     """All, non-null and null rows per ``column_name``."""
     measures = "count(*) AS total_rows, count({0}) AS non_null_rows, count(*) - count({0}) AS null_rows"

@@ -6,7 +6,7 @@ lets a stored table be brought up to date by running the same functions over its
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tierworks.columns import (
     END_AT,
     FILE_TIME,
+    IS_DELETE,
     SEQUENCE,
     SILVER_PROCESSED_AT,
     START_AT,
@@ -23,10 +24,10 @@ from tierworks.columns import (
     without,
 )
 from tierworks.config.specs import SilverSpec
-from tierworks.operators.ordered import Scan, following, per_key, previous
+from tierworks.operators.ordered import Running, Scan, following, last_known, per_key, previous
 from tierworks.runtime import union_all
 
-_RANK, _BEFORE, _IS_STORED = "__rank", "__before", "__is_stored"
+_RANK, _BEFORE, _IS_STORED, _AS_STORED = "__rank", "__before", "__is_stored", "__as_stored"
 
 
 def latest_per_key(changes: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -40,12 +41,17 @@ def latest_per_key(changes: DataFrame, keys: Sequence[str], order: Sequence[str]
 
 
 def version_history(
-    changes: DataFrame, keys: Sequence[str], ties: Sequence[str], tracked: Sequence[str] = ()
+    changes: DataFrame,
+    keys: Sequence[str],
+    ties: Sequence[str],
+    tracked: Sequence[str] = (),
+    notes: Mapping[str, Running] | None = None,
 ) -> DataFrame:
     """One version per key and ``__START_AT``, valid until the next one starts (``__END_AT``).
 
     Of changes with the same start, the greatest by the ``ties`` columns wins. With ``tracked`` columns, a change
-    opens a version only if it differs in them from the change before. No start may be null.
+    opens a version only if it differs in them from the change before. No start may be null. ``notes`` are further
+    running columns, which also see a stored row that has lost a tie.
     """
     start = column(START_AT)
     next_start = {END_AT: following(start)}
@@ -59,11 +65,13 @@ def version_history(
 
     def of_ordinary_keys(rows: DataFrame, scan: Scan) -> DataFrame:
         # One sort does both: the winner of a tie is the row that is not followed by another with the same start.
-        ordered = scan(rows, [start, *map(F.expr, _sortable(rows, ties))], next_start)
+        ordered = scan(rows, [start, *map(F.expr, _sortable(rows, ties))], {**next_start, **(notes or {})})
         winners = ordered.where(f"{START_AT} IS DISTINCT FROM {END_AT}")
         return from_winners(winners.drop(END_AT), scan) if tracked else winners
 
     def of_hot_keys(rows: DataFrame, scan: Scan) -> DataFrame:
+        if notes:
+            return of_ordinary_keys(latest_per_key(rows, [*keys, START_AT, _IS_STORED], ties), scan)
         return from_winners(latest_per_key(rows, [*keys, START_AT], ties), scan)
 
     return per_key(changes, keys, of_ordinary_keys, of_hot_keys)
@@ -90,13 +98,18 @@ def deduplicate(staged: DataFrame, spec: SilverSpec, stored: DataFrame | None =
 def apply_changes(staged: DataFrame, spec: SilverSpec, stored: DataFrame | None = None) -> DataFrame:
     """The target rows that follow from staged rows and from the ``stored`` target rows of their keys.
 
-    A late change splits the version that it falls into, and a stored row yields only to one that beats it.
+    A late change splits the version that it falls into, and a stored row yields only to one that beats it. Deletes
+    take part like any other change and stay among the rows; ``columns.visible`` hides them.
     """
     candidates = _with_stored(_as_changes(staged, spec), stored)
     ties = [SEQUENCE, *_tie_columns(staged, spec), _IS_STORED]
+    if spec.action_column:
+        with_actions = _upserts_with_actions if spec.scd_type == 1 else _versions_with_actions
+        return with_actions(candidates, spec, ties).drop(_IS_STORED)
     if spec.scd_type == 1:
         return latest_per_key(candidates, spec.keys, ties).drop(_IS_STORED)
-    return version_history(candidates.drop(END_AT), spec.keys, ties, spec.track_columns).drop(_IS_STORED)
+    tracked = [*spec.track_columns, IS_DELETE] if spec.track_columns and spec.delete_condition else spec.track_columns
+    return version_history(candidates.drop(END_AT), spec.keys, ties, tracked).drop(_IS_STORED)
 
 
 def version_starts(staged: DataFrame, spec: SilverSpec) -> DataFrame:
@@ -117,6 +130,26 @@ def target_shape(staged: DataFrame, spec: SilverSpec) -> DataFrame:
     return _latest_changes(staged.limit(0), spec)
 
 
+def _upserts_with_actions(candidates: DataFrame, spec: SilverSpec, ties: Sequence[str]) -> DataFrame:
+    """The latest row of each key: inserted, updated, ignored if no new row beat it, or as it was if none came."""
+    incoming = latest_per_key(candidates.where(f"NOT {_IS_STORED}"), spec.keys, ties)
+    of_key = f"PARTITION BY {', '.join(map(quoted, spec.keys))}"
+    action = f"""IF(count(*) OVER ({of_key}) > 1,
+        IF({_IS_STORED}, 'ignored', 'updated'), IF({_IS_STORED}, {quoted(spec.action_column)}, 'inserted'))"""
+    rivals = incoming.unionByName(candidates.where(_IS_STORED)).withColumn(spec.action_column, F.expr(action))
+    return latest_per_key(rivals, spec.keys, ties)
+
+
+def _versions_with_actions(candidates: DataFrame, spec: SilverSpec, ties: Sequence[str]) -> DataFrame:
+    """Every version: inserted if its start is new, else closed, shortened or as it was."""
+    as_stored = last_known(F.when(F.col(_IS_STORED), F.struct(START_AT, END_AT)))
+    versions = version_history(candidates, spec.keys, ties, notes={_AS_STORED: as_stored})
+    action = f"""CASE WHEN {START_AT} IS DISTINCT FROM {_AS_STORED}.{START_AT} THEN 'inserted'
+        WHEN {END_AT} IS NOT NULL AND {_AS_STORED}.{END_AT} IS NULL THEN 'closed'
+        WHEN {END_AT} < {_AS_STORED}.{END_AT} THEN 'shortened' ELSE {quoted(spec.action_column)} END"""
+    return versions.withColumn(spec.action_column, F.expr(action)).drop(_AS_STORED)
+
+
 def _latest_changes(staged: DataFrame, spec: SilverSpec) -> DataFrame:
     latest = latest_per_key(_as_changes(staged, spec), spec.keys, [SEQUENCE, *_tie_columns(staged, spec)])
     if spec.scd_type == 1:
@@ -131,6 +164,10 @@ def _as_changes(staged: DataFrame, spec: SilverSpec) -> DataFrame:
         # Rows that were staged under an earlier sequence may have no place in this one.
         staged, place = staged.where(sequence.isNotNull()), F.struct(sequence.alias("sequence"), FILE_TIME)
     added = {SEQUENCE: place, START_AT: sequence} if spec.scd_type == 2 else {SEQUENCE: place}
+    if spec.delete_condition:
+        added[IS_DELETE] = F.when(F.expr(spec.delete_condition), True).otherwise(False)
+    if spec.action_column:
+        added[spec.action_column] = F.lit(None).cast("string")
     return staged.withColumns(added).drop(*without((FILE_TIME, SILVER_PROCESSED_AT), spec.keys))
 
 

@@ -7,7 +7,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tierworks.columns import OPEN_VERSIONS, SEQUENCE
+from tierworks.columns import OPEN_VERSIONS, may_use_window, visible
 from tierworks.config.specs import SILVER, GoldSpec, SilverSpec
 from tierworks.operators import scd
 from tierworks.operators.cleanse import cleanse, compute_columns
@@ -60,13 +60,13 @@ class BatchModel:
         if spec.target in self._published:
             return self._published[spec.target].read()
         if isinstance(spec, SilverSpec):
-            return scd.apply_changes(self.staged(spec), spec).drop(SEQUENCE)
-        return enforce(build_mart(spec, self._sources(spec), self._join_outline(spec)), spec.rules)
+            return visible(scd.apply_changes(self.staged(spec), spec))
+        return enforce(build_mart(spec, self._sources(spec), self._outlines(spec)), spec.rules)
 
     def publish(self, spec: TableSpec) -> Table:
         """Store a table, replacing any earlier one of its name as a whole."""
         if isinstance(spec, GoldSpec):
-            table = GoldFlow(self.catalog, spec).replace(self._sources(spec), self._join_outline(spec))
+            table = GoldFlow(self.catalog, spec).replace(self._sources(spec), self._outlines(spec))
         else:
             table = self.catalog[spec.target].replace(
                 scd.apply_changes(self.staged(spec), spec),
@@ -90,11 +90,12 @@ class BatchModel:
         if spec is None:
             return self._bronze(name)
         if open_only and isinstance(spec, SilverSpec) and name not in self._published:
-            return scd.open_versions(self.staged(spec), spec).drop(SEQUENCE)
+            return visible(scd.open_versions(self.staged(spec), spec))
         return self.rows(spec)
 
-    def _join_outline(self, mart: GoldSpec) -> DataFrame | None:
-        return self._outline(mart.sources[0]) if mart.joins else None
+    def _outlines(self, mart: GoldSpec) -> list[DataFrame]:
+        shuffles_by_key = mart.joins or may_use_window(mart.selections.values())
+        return [self._outline(name) for name in mart.inputs] if shuffles_by_key else []
 
     def _outline(self, name: str) -> DataFrame:
         """Rows that show a table's hot keys. The changes behind a silver table do so without being versioned."""

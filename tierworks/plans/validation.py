@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections import Counter
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from functools import partial
@@ -13,7 +13,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tierworks.columns import FILE_TIME, SEQUENCE, SYSTEM_COLUMNS, may_use_window, resolve
+from tierworks.columns import FILE_TIME, SYSTEM_COLUMNS, may_use_window, resolve, visible
 from tierworks.config.rows import ConfigRow
 from tierworks.config.specs import BRONZE, BronzeSpec, GoldSpec, Rule, SilverSpec, Spec
 from tierworks.config.store import CONFIG_TABLES
@@ -22,16 +22,16 @@ from tierworks.operators import scd
 from tierworks.operators.cleanse import cleanse
 from tierworks.operators.joins import compares_all_pairs
 from tierworks.operators.marts import build_mart
+from tierworks.operators.windows import has_indivisible_window
 from tierworks.runtime import concurrently, empty_frame, plans_step
-from tierworks.sources.external import ExternalTable
+from tierworks.sources.external import Source
 from tierworks.sources.schemas import SchemaStore
-from tierworks.storage.table import Table
 from tierworks.streaming.bronze import bronze_schema, record_schema
 
 logger = logging.getLogger(__name__)
 
-# Finds, by name, a bronze table that is loaded outside the warehouse; None if there is none.
-ExternalTables = Callable[[str], ExternalTable | Table | None]
+# Finds, by name, a table that is loaded outside the warehouse; None if there is none.
+ExternalTables = Callable[[str], Source | None]
 
 
 @dataclass(eq=False)
@@ -41,7 +41,7 @@ class Verdict:
     Attributes:
         schema: the columns of the table that the row would build.
         feed_schema: for a bronze row, the schema that is or would be stored.
-        sources: the valid rows that build its inputs.
+        sources: the valid rows that build its inputs. Other inputs are loaded outside the warehouse.
         problem: why the row cannot be built; None if it can.
     """
 
@@ -58,12 +58,19 @@ class Verdict:
         if isinstance(self.spec, SilverSpec):
             return self.spec.system_columns
         passes_through = isinstance(self.spec, GoldSpec) and not (self.spec.selections or self.spec.aggregations)
-        return self.sources[0].system_columns if passes_through else SYSTEM_COLUMNS
+        return self._system_columns_of(self.spec.inputs[0]) if passes_through else SYSTEM_COLUMNS
 
-    def mart_inputs(self, read: Callable[[Verdict], DataFrame]) -> list[DataFrame]:
-        """The rows of a mart's sources, of which only the first keeps its system columns."""
-        first, *others = self.sources
-        return [read(first), *(read(source).drop(*source.system_columns) for source in others)]
+    @property
+    def hidden_lookup_columns(self) -> list[Sequence[str]]:
+        """The system columns of each source of a mart after the first."""
+        return [self._system_columns_of(name) for name in self.spec.inputs[1:]]
+
+    def builder_of(self, name: str) -> Verdict | None:
+        """The row that builds one of the inputs; None for an outside table."""
+        return next((source for source in self.sources if source.spec.target == name), None)
+
+    def _system_columns_of(self, name: str) -> Sequence[str]:
+        return builder.system_columns if (builder := self.builder_of(name)) else SYSTEM_COLUMNS
 
 
 class Validator:
@@ -82,9 +89,10 @@ class Validator:
 
         judged = [verdict for verdict in verdicts if verdict.problem or verdict.schema]
         waiting = [verdict for verdict in verdicts if not (verdict.problem or verdict.schema)]
+        targets = {row.target for row in rows}
         while True:
             built = {verdict.row.target: verdict for verdict in reversed(judged) if not verdict.problem}
-            missing = {verdict: self._missing_inputs(verdict.spec, built) for verdict in waiting}
+            missing = {verdict: self._missing_inputs(verdict, built, targets) for verdict in waiting}
             ready = [verdict for verdict in waiting if not missing[verdict]]
             if not ready:
                 break
@@ -96,12 +104,21 @@ class Validator:
             verdict.problem = f"no valid config builds its source {', '.join(missing[verdict])}"
         return judged + waiting
 
-    def _missing_inputs(self, spec: SilverSpec | GoldSpec, built: Mapping[str, Verdict]) -> list[str]:
-        """The inputs that nothing builds so far. Silver tables read bronze tables only."""
-        if isinstance(spec, GoldSpec):
-            return [name for name in spec.inputs if name not in built]
-        is_there = built[spec.source].row.layer == BRONZE if spec.source in built else self._external(spec.source)
-        return [] if is_there else [spec.source]
+    def _missing_inputs(self, verdict: Verdict, built: Mapping[str, Verdict], targets: Collection[str]) -> list[str]:
+        """The inputs that nothing builds so far. Of built tables, silver reads only bronze ones.
+
+        An outside table serves only under a name that no config row claims.
+        """
+        spec, needed = verdict.spec, verdict.spec.inputs
+        if isinstance(spec, GoldSpec) and not spec.joins and verdict.row.means_to_join:
+            needed = spec.sources[:2]
+
+        def is_there(name: str) -> bool:
+            if name in built:
+                return isinstance(spec, GoldSpec) or built[name].row.layer == BRONZE
+            return name not in targets and self._external(name) is not None
+
+        return [name for name in needed if not is_there(name)]
 
     def _judge_feed(self, verdict: Verdict) -> None:
         spec = verdict.spec
@@ -116,12 +133,10 @@ class Validator:
         spec = verdict.spec
         verdict.sources = [built[name] for name in spec.inputs if name in built]
         with _noting_problem(verdict):
-            if isinstance(spec, SilverSpec):
-                bronze = verdict.sources[0] if verdict.sources else self._external(spec.source)
-                verdict.schema = _silver_shape(empty_frame(self._spark, bronze.schema), spec).schema
-            else:
-                inputs = verdict.mart_inputs(lambda source: empty_frame(self._spark, source.schema))
-                verdict.schema = _gold_shape(inputs, spec).schema
+            schemas = ((built.get(name) or self._external(name)).schema for name in spec.inputs)
+            inputs = [empty_frame(self._spark, schema) for schema in schemas]
+            shape = _silver_shape(inputs[0], spec) if isinstance(spec, SilverSpec) else _gold_shape(inputs, verdict)
+            verdict.schema = shape.schema
 
 
 def _parsed(rows: Sequence[ConfigRow]) -> list[Verdict]:
@@ -152,14 +167,21 @@ def _silver_shape(bronze: DataFrame, spec: SilverSpec) -> DataFrame:
         raise ConfigError("a transformation sees one row of a stream at a time, so it cannot use a window function")
     resolve((*spec.keys, FILE_TIME), staged.columns)
     _resolve_rules(staged, spec.staging_rules)
-    target = scd.target_shape(staged, spec).drop(SEQUENCE)
+    target = visible(scd.target_shape(staged, spec))
     resolve(spec.partition_by, target.columns)
     return target
 
 
-def _gold_shape(inputs: Sequence[DataFrame], spec: GoldSpec) -> DataFrame:
-    mart = build_mart(spec, inputs)
+def _gold_shape(inputs: Sequence[DataFrame], verdict: Verdict) -> DataFrame:
+    spec, first = verdict.spec, verdict.builder_of(verdict.spec.inputs[0])
+    if spec.append_only and first and first.row.layer != BRONZE:
+        raise ConfigError("append_only needs a bronze table as its first source, because others change their rows")
+    mart = build_mart(spec, inputs, hidden=verdict.hidden_lookup_columns)
     _resolve_rules(mart, spec.rules)
+    if ignored := spec.sources[len(spec.inputs) :]:
+        logger.warning("%s ignores %s, for which it has no join", spec.target, ", ".join(ignored))
+    if any(map(has_indivisible_window, spec.selections.values())):
+        logger.warning("%s has a window function that takes all rows of a key in one task", spec.target)
     if any(step.condition for step in spec.joins) and compares_all_pairs(mart):
         logger.warning("%s joins without an equality, so every pair of rows is compared", spec.target)
     return mart

@@ -10,18 +10,21 @@ from dataclasses import dataclass
 from pyspark import inheritable_thread_target
 from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tierworks.columns import may_use_window
 from tierworks.config.rows import ConfigRow, Configs, load_rows
-from tierworks.config.specs import BRONZE, LAYERS, STREAMING_TABLE, BronzeSpec, GoldSpec, SilverSpec, Spec
+from tierworks.config.specs import BRONZE, GOLD, LAYERS, STREAMING_TABLE, BronzeSpec, GoldSpec, SilverSpec, Spec
 from tierworks.config.store import ConfigStore
 from tierworks.errors import ConfigError, RuleViolation, TierworksError, describe_error
-from tierworks.operators.profile import column_profile, row_counts
+from tierworks.operators.profile import column_profile, column_totals, row_counts
 from tierworks.plans.validation import ExternalTables, Validator, Verdict
 from tierworks.runtime import MAX_CONCURRENT_TABLES, local_frame
 from tierworks.sources.dropzone import DropZone
+from tierworks.sources.external import Source
 from tierworks.sources.schemas import SchemaStore
+from tierworks.sources.session import SessionTables
 from tierworks.storage.catalog import Catalog
+from tierworks.storage.table import Table
 from tierworks.streaming.bronze import BronzeFlow
 from tierworks.streaming.consumers import publish_changes, read_changes
 from tierworks.streaming.gold import GoldFlow
@@ -35,11 +38,16 @@ _DATA_ERROR_STATES = ("22", "P0")
 
 @dataclass(frozen=True)
 class Update:
-    """The outcome of one update, with each built table as that update left it."""
+    """The outcome of one update, with each built table as that update left it.
+
+    Attributes:
+        written: the built tables that got a new version. The others were up to date, and were skipped.
+    """
 
     catalog: Catalog
     verdicts: Sequence[Verdict]
     versions: dict[str, int]
+    written: Collection[str]
 
     @property
     def problems(self) -> list[tuple[str | None, str]]:
@@ -57,8 +65,9 @@ class Update:
         return [verdict for verdict in self.verdicts if not verdict.problem and verdict.row.layer in layers]
 
     def report(self) -> DataFrame:
-        """One row per active config: whether it ``is_built``, and otherwise the ``problem``."""
-        return _verdict_rows(self.catalog, self.verdicts).drop("is_active").withColumnRenamed("is_valid", "is_built")
+        """One row per active config: whether it ``is_built`` or else the ``problem``, and whether it ``is_written``."""
+        rows = _verdict_rows(self.catalog, self.verdicts).drop("is_active").withColumnRenamed("is_valid", "is_built")
+        return rows.withColumn("is_written", F.col("is_built") & F.col("target_table").isin(*self.written))
 
     def row_counts(self) -> DataFrame:
         """The ``row_count`` of each built table, by ``layer`` and ``target_table``."""
@@ -68,6 +77,13 @@ class Update:
         """Rows, nulls and distinct values of each business column of the built tables."""
         return self._labelled(column_profile(self.catalog.spark, self._business_rows(layers)))
 
+    def written_profile(self) -> DataFrame:
+        """The ``profile`` of the written tables, with each column's ``data_type`` and the ``total`` of decimal ones."""
+        spark = self.catalog.spark
+        tables = {name: rows for name, rows in self._business_rows(LAYERS).items() if name in self.written}
+        columns = column_totals(spark, tables).join(column_profile(spark, tables), ["table_name", "column_name"])
+        return self._labelled(columns)
+
     def _business_rows(self, layers: Collection[str]) -> dict[str, DataFrame]:
         hidden = {verdict.row.target: verdict.system_columns for verdict in self.built(layers)}
         return {name: self.catalog[name].read(self.versions[name]).drop(*hidden[name]) for name in hidden}
@@ -84,8 +100,10 @@ class Warehouse:
     Args:
         catalog: where tables, stored schemas and stream progress live.
         zone: where relative source paths of the bronze config lie; by default in the catalog's folder.
-        external: finds bronze tables that silver configs read but no bronze config builds.
+        external: finds tables that configs read but no config builds.
         specs: tables that are defined in code, beside those of the config rows.
+        in_session: configs may also read the session's own tables and views, and after each update the built tables
+            can be queried there by name.
     """
 
     def __init__(
@@ -94,29 +112,44 @@ class Warehouse:
         zone: DropZone | None = None,
         external: ExternalTables | None = None,
         specs: Sequence[Spec] = (),
+        in_session: bool = False,
     ) -> None:
         self.catalog = catalog
         self._specs = specs
         self.configs = ConfigStore(catalog)
         self.zone = zone or DropZone(catalog.spark, catalog.root)
-        self._external = external or (lambda name: None)
+        self._session = SessionTables(catalog.spark) if in_session else None
+        self._finders = [find for find in (external, self._session and self._session.find) if find]
         self._validator = Validator(catalog.spark, SchemaStore(self.zone, catalog.root), self._external)
 
     def dry_run(self, configs: Configs | None = None) -> DataFrame:
         """One row per config row, drafts included: whether it ``is_valid``, and otherwise the ``problem``."""
         return _verdict_rows(self.catalog, self._judge(configs, active_only=False))
 
+    def activate_drafts(self) -> DataFrame:
+        """Make every valid draft in the warehouse's config tables active, and give the ``dry_run`` rows of all drafts.
+
+        The next update fills the new tables with everything that their sources hold.
+        """
+        drafts = [verdict for verdict in self._judge(None, active_only=False) if not verdict.row.is_active]
+        self.configs.activate([verdict.row for verdict in drafts if not verdict.problem])
+        for verdict in drafts:
+            if verdict.problem:
+                logger.warning("%s stays a draft: %s", verdict.row.target or "A config row", verdict.problem)
+        return _verdict_rows(self.catalog, drafts).drop("is_active")
+
     def update(self, configs: Configs | None = None, full_refresh: Collection[str] = ()) -> Update:
         """Load new files, merge new rows and refresh the marts that they affect, as the active config rows say now.
 
         Without ``configs``, the warehouse's own config tables are read. A faulty config, a broken FAIL rule or an
         expression that fails on the data holds back that table and its dependents only. Any other error is raised,
         and the next update goes on from where this one stopped. The targets in ``full_refresh``, and all that
-        depend on them, are rebuilt from their first row.
+        depend on them, are rebuilt from the rows that their sources hold now.
         """
         spark = self.catalog.spark
         verdicts = self._judge(configs, active_only=True)
         valid = [verdict for verdict in verdicts if not verdict.problem]
+        before = self._versions(valid)
         self._reset(valid, full_refresh)
 
         # Sources are submitted before their readers, so a build only ever waits for one that has already started.
@@ -129,8 +162,10 @@ class Warehouse:
         for build in builds.values():
             build.result()
 
-        built = (verdict.spec.target for verdict in valid if not verdict.problem)
-        update = Update(self.catalog, verdicts, {name: self.catalog[name].latest().version for name in built})
+        after = self._versions(valid)
+        update = Update(self.catalog, verdicts, after, [name for name in after if after[name] != before[name]])
+        if self._session:
+            self._session.expose(self.catalog, after)
         for target, problem in update.problems:
             logger.warning("%s was not built: %s", target or "A config row", problem)
         return update
@@ -141,24 +176,34 @@ class Warehouse:
         feed = publish_changes(table, stored_keys(table), self.catalog[f"{target}.changes"])
         return read_changes(feed, starting_version)
 
+    def _external(self, name: str) -> Source | None:
+        return next(filter(None, (find(name) for find in self._finders)), None)
+
+    def _versions(self, verdicts: Sequence[Verdict]) -> dict[str, int]:
+        names = (verdict.spec.target for verdict in verdicts if not verdict.problem)
+        return {name: self.catalog[name].latest().version for name in names}
+
     def _judge(self, configs: Configs | None, active_only: bool) -> list[Verdict]:
         rows = load_rows(self.configs.read() if configs is None else configs, active_only)
         return self._validator.judge([*map(ConfigRow.of, self._specs), *rows])
 
     def _reset(self, valid: Sequence[Verdict], targets: Collection[str]) -> None:
-        """Drop what some tables and their dependents have built up. Marts that are replaced as a whole stay readable.
+        """Drop what the streams of some tables and their dependents have built up.
 
+        Silver targets and marts that are replaced as a whole stay readable until their new rows are complete.
         Dependents go first, so that a stop cannot leave one ahead of its source.
         """
         stale: list[Verdict] = []
         for verdict in valid:
-            if verdict.spec.target in targets or any(source in stale for source in verdict.sources):
+            # What has been appended stays as it was joined, whatever becomes of the tables that it was joined to.
+            sources = [verdict.builder_of(verdict.spec.inputs[0])] if _only_grows(verdict) else verdict.sources
+            if verdict.spec.target in targets or any(source in stale for source in sources):
                 stale.append(verdict)
         if unknown := set(targets) - {verdict.spec.target for verdict in stale}:
             raise ConfigError(f"no valid, active config builds {', '.join(sorted(unknown))}")
         for verdict in reversed(stale):
             spec = verdict.spec
-            if not isinstance(spec, GoldSpec) or _only_grows(verdict):
+            if isinstance(spec, BronzeSpec) or _only_grows(verdict):
                 self.catalog[spec.target].drop()
             if isinstance(spec, SilverSpec):
                 self.catalog[spec.staging].drop()
@@ -179,31 +224,36 @@ class Warehouse:
             verdict.problem = describe_error(error)
 
     def _build(self, verdict: Verdict, is_forced: bool) -> None:
-        catalog = self.catalog
-        match spec := verdict.spec:
+        catalog, spec = self.catalog, verdict.spec
+        inputs = [catalog[name] if verdict.builder_of(name) else self._external(name) for name in spec.inputs]
+        match spec:
             case BronzeSpec():
                 BronzeFlow(catalog, self.zone, spec).run(verdict.feed_schema)
             case SilverSpec():
-                bronze = catalog[spec.source] if verdict.sources else self._external(spec.source)
-                SilverFlow(catalog, spec).run(bronze.stream())
+                SilverFlow(catalog, spec).run(inputs[0])
             case GoldSpec() if _only_grows(verdict):
-                GoldFlow(catalog, spec).append([catalog[name].stream() for name in spec.inputs])
+                lookups = [table.read() for table in inputs[1:]]
+                GoldFlow(catalog, spec).append(inputs[0], lookups, verdict.hidden_lookup_columns)
             case GoldSpec():
-                flow = GoldFlow(catalog, spec, [catalog[name].latest().version for name in spec.inputs])
+                # Only a stored table tells whether it has changed. A mart over any other is built every time.
+                versions = [table.latest().version for table in inputs if isinstance(table, Table)]
+                flow = GoldFlow(catalog, spec, versions if len(versions) == len(inputs) else ())
                 if is_forced or not flow.is_current():
-                    sources = verdict.mart_inputs(lambda source: catalog[source.spec.target].read())
-                    flow.replace(sources, outline=sources[0])
+                    sources = [table.read() for table in inputs]
+                    flow.replace(sources, outlines=sources, hidden=verdict.hidden_lookup_columns)
 
 
-def _only_grows(mart: Verdict) -> bool:
-    """Whether appending to a streaming table gives the rows that building it afresh would give.
+def _only_grows(verdict: Verdict) -> bool:
+    """Whether a row builds a mart that is appended to: because it asks for that, or because it equals a fresh build.
 
-    That holds for a row-by-row view of one bronze table. Corrections, later join partners, totals and windows all
-    change rows that are already there, so such marts are replaced as a whole whatever their type.
+    The latter holds for a row-by-row view of one bronze table. Corrections, later join partners, totals and windows all
+    change rows that are already there, so other marts are replaced as a whole whatever their type.
     """
-    spec = mart.spec
-    is_row_by_row = not (spec.joins or spec.aggregations or may_use_window(spec.selections.values()))
-    return spec.table_type == STREAMING_TABLE and is_row_by_row and mart.sources[0].row.layer == BRONZE
+    spec = verdict.spec
+    if spec.layer != GOLD or spec.table_type != STREAMING_TABLE:
+        return False
+    reads_bronze = [source.row.layer for source in verdict.sources] == [BRONZE]
+    return spec.append_only or (reads_bronze and spec.is_row_by_row and not spec.joins)
 
 
 def _verdict_rows(catalog: Catalog, verdicts: Sequence[Verdict]) -> DataFrame:

@@ -8,7 +8,19 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tierworks.retail import analytics, audits, computed, ingest, marts, quality, runs, silver, upkeep, versions
+from tierworks.retail import (
+    analytics,
+    audits,
+    computed,
+    ingest,
+    ledgers,
+    marts,
+    quality,
+    runs,
+    silver,
+    upkeep,
+    versions,
+)
 from tierworks.runtime import build_session
 
 
@@ -16,7 +28,7 @@ def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """Every job by ``module.function``."""
     return {
         f"{module.__name__.rsplit('.', 1)[1]}.{name}": job
-        for module in (runs, ingest, audits, computed, silver, versions, marts, quality, analytics, upkeep)
+        for module in (runs, ingest, audits, computed, silver, versions, marts, ledgers, quality, analytics, upkeep)
         for name, job in vars(module).items()
         if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
     }

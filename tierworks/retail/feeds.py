@@ -20,7 +20,6 @@ PRODUCT_FEED = BronzeSpec(
     target="dwh.bronze.crm_products",
     source_path="landing/crm_products/",
     columns=("product_id", "product_name", "category", "unit_price"),
-    partition_by=("category",),
 )
 
 SALES_FEED = BronzeSpec(

@@ -36,7 +36,17 @@ def load_web_order_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_product_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the product files into a table with one folder per category. Categories come back exactly as delivered."""
-    return _load(spark, data_dir, PRODUCT_FEED).select(*PRODUCT_FEED.columns, _FILE_PATH)
+    warehouse = Warehouse(Catalog.scratch(spark), drop_zone(spark, data_dir).restore(delivered_to(PRODUCT_FEED)))
+    warehouse.configs.register(
+        BRONZE,
+        dwh_file="dwh",
+        table_name="crm_products",
+        source_path=PRODUCT_FEED.source_path,
+        stored_columns=",".join(PRODUCT_FEED.columns),
+        partition_cols=" category ",
+    )
+    products = warehouse.update().require_success().catalog[PRODUCT_FEED.target]
+    return products.read().select(*PRODUCT_FEED.columns, _FILE_PATH)
 
 
 def load_sales_files_in_runs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -73,9 +73,9 @@ def earlier_and_current_year(rows: DataFrame) -> list[DataFrame]:
     return [rows.where(period) for period in periods([CURRENT_YEAR_START])]
 
 
-def replay_loads(log: DataFrame, bronze: Table, starts: Sequence[date] = BUSINESS_YEAR_STARTS) -> Iterator[int]:
-    """Append a log to a bronze table period by period, and yield each load's number from 1 once it is there."""
+def replay_loads(log: DataFrame, bronze: Table, loads: Sequence[Column]) -> Iterator[int]:
+    """Append the rows of a log that meet each condition in turn, and yield each load's number from 1 after it."""
     bronze.create(log.schema)
-    for number, period in enumerate(periods(starts), 1):
-        bronze.append(log.where(period))
+    for number, load in enumerate(loads, 1):
+        bronze.append(log.where(load))
         yield number

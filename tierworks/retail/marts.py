@@ -261,8 +261,7 @@ def enriched_sales_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append each delivered sales line, corrections and repeats too, to a gold table with its customer's name."""
     model = star_schema(spark, data_dir)
     deliveries = bronze_log(spark, data_dir, SALES_FEED.target)
-    sources = [deliveries.stream(), model.publish(DIM_CUSTOMERS).read()]
-    mart = GoldFlow(model.catalog, ENRICHED_DELIVERIES).append(sources, outline=deliveries.read())
+    mart = GoldFlow(model.catalog, ENRICHED_DELIVERIES).append(deliveries, [model.publish(DIM_CUSTOMERS).read()])
     return mart.read().drop(GOLD_PROCESSED_AT)
 
 

@@ -13,9 +13,9 @@ from tierworks.config.specs import BRONZE, GOLD, SILVER
 from tierworks.config.store import ConfigStore, read_configs
 from tierworks.functions.parsing import iso_date, plain_decimal, whole_number
 from tierworks.plans.warehouse import Update, Warehouse
-from tierworks.retail.feeds import CUSTOMER_FEED, ERP_FEED
+from tierworks.retail.feeds import CUSTOMER_FEED, ERP_FEED, SALES_FEED
 from tierworks.retail.gold_tables import CUSTOMER_NAME, DIM_CUSTOMERS, business_columns, unchanged
-from tierworks.retail.inputs import BUSINESS_YEAR_STARTS, bronze_log, drop_zone, periods
+from tierworks.retail.inputs import BUSINESS_YEAR_STARTS, CURRENT_YEAR_START, bronze_log, drop_zone, periods
 from tierworks.retail.silver_tables import CUSTOMER_HISTORY, ERP_HISTORY
 from tierworks.runtime import union_all
 from tierworks.sources.archive import delivered_to
@@ -33,6 +33,8 @@ _CUSTOMER_FLOW = (
     DIM_CUSTOMERS,
 )
 
+_COUNTS = ("row_count", "null_count", "distinct_count")
+
 _RECEIPTS_FOLDER = "landing/store_receipts/"
 _RECEIPTS = {BRONZE: "dwh.bronze.store_receipts", SILVER: "dwh.silver.store_receipts", GOLD: "gold_store_receipts"}
 
@@ -55,6 +57,35 @@ def yearly_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all(counts)
 
 
+def update_after_new_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Update a warehouse to which only sales files have come since, and tell which marts had to be ``rebuilt``.
+
+    The second update opens the warehouse anew. It finds from the stored tables alone which marts are out of date.
+    """
+    _, this_year = periods([CURRENT_YEAR_START], "arrived_at")
+    catalog, configs = Catalog.scratch(spark), read_configs(spark, data_dir)
+    zone = drop_zone(spark, data_dir).restore(~(delivered_to(SALES_FEED) & this_year))
+    Warehouse(catalog, zone).update(configs)
+    update = Warehouse(Catalog(spark, catalog.root), zone.restore()).update(configs)
+    rebuilt = F.col("target_table").isin(*update.written).alias("rebuilt")
+    return update.profile([GOLD]).select("target_table", "column_name", rebuilt, *_COUNTS)
+
+
+def activate_drafts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Put the valid drafts live in a warehouse that has run for years, and profile all tables after the next update.
+
+    A new table takes in everything that its sources hold, while the others go on from where they were.
+    """
+    earlier_years, _ = periods([CURRENT_YEAR_START], "arrived_at")
+    warehouse = Warehouse(Catalog.scratch(spark), drop_zone(spark, data_dir).restore(earlier_years))
+    warehouse.configs.copy_from(read_configs(spark, data_dir))
+    warehouse.update()
+    is_new = (~F.col("target_table").isin(warehouse.catalog.names())).alias("is_new")
+    warehouse.activate_drafts()
+    warehouse.zone.restore()
+    return warehouse.update().profile().select("layer", "target_table", "column_name", is_new, *_COUNTS)
+
+
 def rule_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the warehouse and report, per table and rule, how many rows passed and failed: where data is being lost."""
     history = _update_from_files(spark, data_dir).catalog.rule_history()

@@ -4,16 +4,18 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierworks.columns import END_AT, FILE_TIME, INGESTED_AT, START_AT
-from tierworks.config.specs import WARN, Rule, SilverSpec
+from tierworks.config.specs import SILVER, WARN, SilverSpec
 from tierworks.functions.calendar import utc_date
 from tierworks.operators.expectations import outcome_counts
+from tierworks.plans.warehouse import Warehouse
 from tierworks.retail.gold_tables import business_columns, money
-from tierworks.retail.inputs import bronze_log, replay_loads
+from tierworks.retail.inputs import BUSINESS_YEAR_STARTS, bronze_log, periods, replay_loads
 from tierworks.retail.silver_tables import (
     CUSTOMER_COLUMNS,
     CUSTOMER_HISTORY,
@@ -24,7 +26,10 @@ from tierworks.retail.silver_tables import (
     LATEST_WEB_ORDERS,
     LEFT_IN_BRONZE,
     SALES_COLUMNS,
+    SALES_HISTORY,
+    config_row,
 )
+from tierworks.runtime import union_all
 from tierworks.storage import dml
 from tierworks.storage.catalog import Catalog
 from tierworks.storage.table import Table
@@ -69,8 +74,44 @@ def latest_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_valid_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the sales lines before they are merged, so that a bad correction cannot overwrite a good line."""
-    rules = (Rule("valid_amount", "sls_sales > 0"), Rule("valid_quantity", "sls_quantity > 0", WARN))
-    return _run(spark, data_dir, replace(LATEST_SALES, rules=rules))
+    checks = [
+        {"name": "valid_amount", "condition": "sls_sales > 0"},
+        {"name": "valid_quantity", "condition": "sls_quantity > 0", "action": WARN},
+    ]
+    warehouse = Warehouse(Catalog.scratch(spark), external=partial(bronze_log, spark, data_dir))
+    warehouse.configs.register(SILVER, **config_row(LATEST_SALES), data_quality_checks=checks)
+    return business_columns(warehouse.update().require_success().catalog[LATEST_SALES.target].read())
+
+
+def sales_with_deletes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply cancellations, which arrive as lines with a quantity of 0, to the sales table and to its history.
+
+    The loads of odd days are merged before those of even days, so deletes meet both older and newer rows.
+    """
+    catalog, targets = Catalog.scratch(spark), (LATEST_SALES, SALES_HISTORY)
+    bronze = catalog[LATEST_SALES.source]
+    warehouse = Warehouse(catalog, external={bronze.name: bronze}.get)
+    cancelling = [{**config_row(spec), "delete_condition": "sls_quantity = 0"} for spec in targets]
+    warehouse.configs.register_all(SILVER, cancelling)
+    is_odd_day = F.dayofmonth(F.expr(utc_date(INGESTED_AT))) % 2 == 1
+    for _ in replay_loads(_records(spark, data_dir, LATEST_SALES), bronze, [is_odd_day, ~is_odd_day]):
+        warehouse.update().require_success()
+    tables = (catalog[spec.target].read().select(F.lit(spec.scd_type).alias("scd_type"), "*") for spec in targets)
+    return business_columns(union_all(tables))
+
+
+def nightly_sales_merges(spark: SparkSession, data_dir: str, nights: int = 7) -> DataFrame:
+    """Store the sales table as it was some nights ago, merge each night's load, and tell which night last won a line.
+
+    A stored line yields only to one that beats it, so the time at which it was loaded is the night that merged it.
+    """
+    log, catalog = _records(spark, data_dir, LATEST_SALES), Catalog.scratch(spark)
+    bronze, load_date = catalog[LATEST_SALES.source], F.expr(utc_date(INGESTED_AT))
+    latest_days = log.select(load_date.alias("day")).distinct().orderBy(F.desc("day")).take(nights)
+    days = sorted(row.day for row in latest_days)
+    for _ in replay_loads(log, bronze, periods(days)):
+        lines = SilverFlow(catalog, LATEST_SALES).run(bronze)
+    return lines.read().select(*SALES_COLUMNS, F.when(load_date.isin(days), load_date).alias("merged_on"))
 
 
 def deduplicated_sales_staging(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,21 +149,25 @@ def customer_staging_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
         counts = outcome_counts(batch, spec.staging_rules, F.expr(utc_date(INGESTED_AT)).alias("load_date"))
         dml.add_to_totals(metrics.create(counts.schema), counts, ["load_date"], progress=batch_id)
 
-    SilverFlow(catalog, spec).stage(bronze_log(spark, data_dir, spec.source).stream(), monitor=record)
+    SilverFlow(catalog, spec).stage(bronze_log(spark, data_dir, spec.source), monitor=record)
     return metrics.read()
 
 
+def _records(spark: SparkSession, data_dir: str, spec: SilverSpec) -> DataFrame:
+    return bronze_log(spark, data_dir, spec.source).read().drop(*LEFT_IN_BRONZE)
+
+
 def _stage(spark: SparkSession, data_dir: str, spec: SilverSpec) -> DataFrame:
-    return SilverFlow(Catalog.scratch(spark), spec).stage(bronze_log(spark, data_dir, spec.source).stream()).read()
+    return SilverFlow(Catalog.scratch(spark), spec).stage(bronze_log(spark, data_dir, spec.source)).read()
 
 
 def _run(spark: SparkSession, data_dir: str, spec: SilverSpec) -> DataFrame:
-    target = SilverFlow(Catalog.scratch(spark), spec).run(bronze_log(spark, data_dir, spec.source).stream())
+    target = SilverFlow(Catalog.scratch(spark), spec).run(bronze_log(spark, data_dir, spec.source))
     return business_columns(target.read())
 
 
 def _run_load_by_load(catalog: Catalog, data_dir: str, spec: SilverSpec) -> Iterator[Table]:
     """Resume one stream after each business year's rows have reached bronze, and yield the target each time."""
     bronze = catalog[spec.source]
-    for _ in replay_loads(bronze_log(catalog.spark, data_dir, spec.source).read().drop(*LEFT_IN_BRONZE), bronze):
-        yield SilverFlow(catalog, spec).run(bronze.stream())
+    for _ in replay_loads(_records(catalog.spark, data_dir, spec), bronze, periods(BUSINESS_YEAR_STARTS)):
+        yield SilverFlow(catalog, spec).run(bronze)

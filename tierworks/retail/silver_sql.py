@@ -144,3 +144,21 @@ SELECT {utc_day("ingest_timestamp")} AS load_date, count(*) AS input_rows, count
        count(cst_id) AS kept_rows
 FROM ({CLEANSED_CUSTOMERS}) GROUP BY load_date
 """
+
+SALES_WITH_DELETES = f"""
+SELECT * FROM (
+    SELECT 1 AS scd_type, *, NULL AS __START_AT, NULL AS __END_AT FROM ({LATEST_SALES})
+    UNION ALL
+    SELECT 2, * FROM ({with_validity(DEDUPLICATED_SALES_STAGING, SALES_KEY, f"{SALES_KEY}, {SALES_VALUES}")})
+)
+WHERE sls_quantity IS DISTINCT FROM 0
+"""
+
+_LOADED_SALES = STAGED_SALES.replace("_metadata_time", f"_metadata_time, {utc_day('ingest_timestamp')} AS night")
+
+# Of equal deliveries, the one of the earliest night stays.
+NIGHTLY_SALES_MERGES = f"""
+WITH nights AS (SELECT DISTINCT {utc_day("ingest_timestamp")} AS night FROM crm_sales ORDER BY night DESC LIMIT 7)
+SELECT {SALES_KEY}, {SALES_VALUES}, CASE WHEN night IN (FROM nights) THEN night END AS merged_on
+FROM ({greatest_rows(_LOADED_SALES, SALES_KEY, f"{_SALES_ORDER}, -epoch(night)")})
+"""

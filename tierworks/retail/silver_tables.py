@@ -1,6 +1,7 @@
 """The retailer's silver tables: how each feed is typed, what identifies its records, and how much history is kept."""
 
 from dataclasses import replace
+from typing import Any
 
 from tierworks.columns import RESCUED_DATA, SOURCE_METADATA
 from tierworks.config.specs import WARN, Rule, SilverSpec
@@ -116,3 +117,17 @@ PRICE_HISTORY = SilverSpec(
     drop_columns=LEFT_IN_BRONZE,
     track_columns=("list_price",),
 )
+
+
+def config_row(spec: SilverSpec) -> dict[str, Any]:
+    """The fields of a silver config row that types and versions a feed as one of these definitions does."""
+    return {
+        "source_bronze_table": spec.source,
+        "target_silver_table": spec.target,
+        "staging_table_name": spec.staging,
+        "cdc_keys": list(spec.keys),
+        "scd_type": spec.scd_type,
+        "column_mappings": dict(spec.renames),
+        "transformations": dict(spec.transformations),
+        "drop_columns": ",".join(spec.drop_columns),
+    }

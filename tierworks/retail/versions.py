@@ -7,12 +7,11 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierworks.columns import END_AT, FILE_TIME, INGESTED_AT, SEQUENCE, START_AT, without
+from tierworks.columns import END_AT, FILE_TIME, INGESTED_AT, START_AT, without
 from tierworks.config.specs import SilverSpec
 from tierworks.functions.calendar import utc_date, utc_midnight
 from tierworks.operators import audit, changes, scd
 from tierworks.operators.joins import as_of_join
-from tierworks.operators.marts import build_mart
 from tierworks.retail.gold_tables import (
     DIM_CUSTOMERS,
     LINE_KEY,
@@ -78,7 +77,7 @@ def history_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge this business year's loads into both customer histories, and check them for gaps and overlaps."""
 
     def check(spec: SilverSpec) -> DataFrame:
-        history, _ = _merge_current_year(spark, data_dir, spec)
+        history = _merge_current_year(spark, data_dir, spec)
         return audit.interval_faults(history.read(), spec.keys).select(F.lit(spec.target).alias("table_name"), "*")
 
     return union_all(concurrently(spark, check, (CUSTOMER_HISTORY, ERP_HISTORY)))
@@ -86,9 +85,8 @@ def history_health(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def past_customer_dimension(spark: SparkSession, data_dir: str, instant: str = AUDIT_INSTANT) -> DataFrame:
     """The customer dimension as the source systems stood at an instant, given as SQL. Files that came later count."""
-    model = star_schema(spark, data_dir)
-    versions = [scd.valid_at(model.rows(spec), F.expr(instant)) for spec in (CUSTOMER_HISTORY, ERP_HISTORY)]
-    return business_columns(build_mart(replace(DIM_CUSTOMERS, filters=()), versions, model.staged(CUSTOMER_HISTORY)))
+    model = star_schema(spark, data_dir, loads=F.col(FILE_TIME) <= F.expr(instant))
+    return business_columns(model.rows(DIM_CUSTOMERS))
 
 
 def sales_with_valid_versions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,15 +111,14 @@ def sales_with_valid_versions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_sales_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert this business year's sales into the stored table of the earlier ones, and say what became of each line."""
-    table, batch = _merge_current_year(spark, data_dir, LATEST_SALES)
-    before, after = _last_two_states(table, with_sequence=True)
-    return changes.upsert_actions(before, after, batch, LATEST_SALES.keys).drop(SEQUENCE)
+    merged = _merge_current_year(spark, data_dir, LATEST_SALES, action_column="merge_action")
+    return business_columns(merged.read()).fillna({"merge_action": "untouched"})
 
 
 def merge_late_customer_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge this business year's customers into the stored history, and say which versions it closed or split."""
-    table, _ = _merge_current_year(spark, data_dir, CUSTOMER_HISTORY)
-    return changes.version_actions(*_last_two_states(table), CUSTOMER_HISTORY.keys)
+    merged = _merge_current_year(spark, data_dir, CUSTOMER_HISTORY, action_column="merge_action")
+    return business_columns(merged.read()).fillna({"merge_action": "kept"})
 
 
 def sales_by_month_folder(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,14 +128,14 @@ def sales_by_month_folder(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     month = {"order_year": "year(sls_order_dt)", "order_month": "month(sls_order_dt)"}
     spec = replace(LATEST_SALES, transformations={**LATEST_SALES.transformations, **month}, partition_by=tuple(month))
-    table, _ = _merge_current_year(spark, data_dir, spec)
+    table = _merge_current_year(spark, data_dir, spec)
     totals = F.count("*").alias("line_count"), F.expr(money("sum(sls_sales)")).alias("total_sales")
     return table.read().groupBy(*month).agg(*totals)
 
 
 def restated_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the months, reported before this business year, whose lines or revenue its loads have changed."""
-    table, _ = _merge_current_year(spark, data_dir, LATEST_SALES)
+    table = _merge_current_year(spark, data_dir, LATEST_SALES)
 
     def monthly(lines: DataFrame, state: str) -> DataFrame:
         return lines.groupBy(F.trunc("sls_order_dt", "month").alias("order_month")).agg(
@@ -160,15 +157,14 @@ def refresh_customer_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     return changes.refresh_status(*_last_two_states(table), ["customer_id"])
 
 
-def _merge_current_year(spark: SparkSession, data_dir: str, spec: SilverSpec) -> tuple[Table, DataFrame]:
-    """The target after it has taken the earlier loads and then this business year's as one batch, and that batch."""
+def _merge_current_year(spark: SparkSession, data_dir: str, spec: SilverSpec, action_column: str = "") -> Table:
+    """The target after it has taken the earlier loads, and then this business year's as one batch."""
     model = star_schema(spark, data_dir)
-    flow = SilverFlow(model.catalog, spec)
     earlier, current = (load.drop(INGESTED_AT) for load in earlier_and_current_year(model.staged(spec)))
-    flow.merge(earlier)
-    return flow.merge(current), current
+    SilverFlow(model.catalog, spec).merge(earlier)
+    return SilverFlow(model.catalog, replace(spec, action_column=action_column)).merge(current)
 
 
-def _last_two_states(table: Table, with_sequence: bool = False) -> list[DataFrame]:
+def _last_two_states(table: Table) -> list[DataFrame]:
     latest = table.latest().version
-    return [business_columns(table.read(version, with_sequence)) for version in (latest - 1, latest)]
+    return [business_columns(table.read(version)) for version in (latest - 1, latest)]

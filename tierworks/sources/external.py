@@ -1,13 +1,29 @@
-"""Append-only Parquet tables that some other process loads."""
+"""What a silver table or a mart can be built from, and append-only Parquet tables that some other process loads."""
 
 from __future__ import annotations
 
 from functools import cached_property
+from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tierworks.runtime import ANY_FILE_AGE
+from tierworks.storage.table import Table
+
+
+class Source(Protocol):
+    """A table of the warehouse or from outside it."""
+
+    @property
+    def schema(self) -> StructType:
+        """The table's columns."""
+
+    def read(self) -> DataFrame:
+        """All rows as they are now."""
+
+    def stream(self, reader: Table) -> DataFrame | None:
+        """The rows as a stream for the table that it feeds; None if the source can only be read as a whole."""
 
 
 class ExternalTable:
@@ -27,8 +43,8 @@ class ExternalTable:
         """All rows."""
         return self.spark.read.schema(self.schema).parquet(self.path)
 
-    def stream(self) -> DataFrame:
-        """The rows of every file, once."""
+    def stream(self, reader: Table) -> DataFrame:
+        """The rows of every file, once, whatever table reads them."""
         parent, _, name = self.path.rpartition("/")
         # A file stream takes a folder or a pattern but no single file, so the name is given as a pattern.
         return self.spark.readStream.schema(self.schema).options(**ANY_FILE_AGE).parquet(f"{parent or '.'}/{{{name}}}")

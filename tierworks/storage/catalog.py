@@ -5,10 +5,12 @@ from __future__ import annotations
 from fnmatch import fnmatchcase
 from urllib.parse import unquote
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierworks.columns import quoted
+from tierworks.errors import expecting_sql_errors
 from tierworks.operators.profile import row_counts
 from tierworks.runtime import local_frame, new_work_folder
 from tierworks.storage.files import Files, folder_name
@@ -78,17 +80,30 @@ class Catalog:
         )
 
     def sql(self, query: str) -> DataFrame:
-        """Run Spark SQL over the tables as they are now. A name with dots goes in backticks as a whole."""
-        views = {quoted(name): self[name].read() for name in self.names() if name.lower() in query.lower()}
+        """Run Spark SQL over the tables as they are now. A name with dots goes in backticks as a whole.
+
+        The session's own tables and views can be used too. They are left alone, and win where a name is taken twice.
+        """
+        names = (name for name in self.names() if name.lower() in query.lower())
+        views = {quoted(name): self[name].read() for name in names if find_in_session(self.spark, quoted(name)) is None}
         try:
             for view, rows in views.items():
-                rows.createOrReplaceTempView(view)
+                rows.createTempView(view)
             return self.spark.sql(query)
         finally:
             for view in views:
                 self.spark.sql(f"DROP VIEW IF EXISTS {view}")
 
 
+def find_in_session(spark: SparkSession, identifier: str) -> DataFrame | None:
+    """The table or view that a SQL identifier names in the session; None if it names none."""
+    try:
+        with expecting_sql_errors():
+            return spark.table(identifier)
+    except AnalysisException:
+        return None
+
+
 def _detail(table: Table) -> tuple:
     commit = table.current()
     return (

@@ -11,16 +11,16 @@ from tierworks.columns import END_AT, START_AT, column, quoted, resolve, without
 from tierworks.operators.expectations import Tally
 from tierworks.operators.joins import matching_keys
 from tierworks.operators.ordered import position, with_running_columns
-from tierworks.runtime import materialize, union_all
+from tierworks.runtime import estimated_bytes, materialize, union_all
 from tierworks.storage.table import Table, Transform
 
 # A table up to this size is rewritten whole: that is quicker than finding its affected files, and merges small ones.
-# So is one that takes a batch of this share of its rows. With the size set to 0, the files are always searched.
+# So is one that takes a batch of this share of its bytes. With the size set to 0, the files are always searched.
 SMALL_TABLE_BYTES_SETTING = "spark.tierworks.smallTableBytes"
 DEFAULT_SMALL_TABLE_BYTES = 64 * 2**20
 LARGE_BATCH_SHARE = 0.25
 
-COMPACTION, _WHOLE_MERGE = "compact", "merge all"
+COMPACTION, WHOLE_MERGE = "compact", "merge all"
 
 IDENTITY_PROPERTY = "identity"
 DEFAULT_PROPERTY = "default.{column}"
@@ -83,20 +83,21 @@ def merge(
     settle: Transform,
     progress: int | None = None,
     tally: Tally | None = None,
-    settle_all: Transform | None = None,
     start: str | None = None,
 ) -> None:
-    """Merge a batch by key. ``settle`` gets at least the stored rows that it affects, and returns their new rows.
+    """Merge a batch by key. ``settle`` gets the stored rows that it affects, and returns their new rows.
 
-    Only the key columns of the table are searched. Other rows that share a file with those keys are copied.
+    Only the key columns of the table are searched. Other rows that share a file with those keys are copied. The sizes
+    of table and batch decide which files are rewritten, never which rows come out.
 
     Args:
-        settle_all: takes the place of ``settle`` where the table is rewritten whole.
         start: for a history, when a row of the batch takes effect. Versions that ended before the first change of
-            their key are not affected, so a key with a very long history costs no more than others.
+            their key are not affected, so a key with a very long history costs no more than others. Without it,
+            ``settle`` may also get rows of other keys, and must return those as they are.
     """
-    if _is_small(table) or _is_large_batch(table, batch):
-        table.rewrite(_WHOLE_MERGE, None, settle_all or settle, progress, tally)
+    is_whole = _is_small(table) or _is_large_batch(table, batch)
+    if is_whole and not (start and table.current().folders):
+        table.rewrite(WHOLE_MERGE, None, settle, progress, tally)
         return
 
     # Once they are stored, the keys are worked out once and Spark knows whether they are few enough to broadcast.
@@ -109,7 +110,9 @@ def merge(
     def merged(stored: DataFrame) -> DataFrame:
         return union_all([matching_keys(stored, batch_keys, keys, "anti", is_affected), settle(affected(stored))])
 
-    if table.current().operation == _WHOLE_MERGE:
+    if is_whole:
+        table.rewrite(WHOLE_MERGE, None, merged, progress, tally)
+    elif table.current().operation == WHOLE_MERGE:
         # That has scattered neighbouring keys over all files, so every small batch would replace them all.
         order = [*keys, START_AT] if start else keys
         table.rewrite("merge", None, lambda stored: _clustered(merged(stored), order), progress, tally)
@@ -150,7 +153,7 @@ def _is_small(table: Table) -> bool:
 
 
 def _is_large_batch(table: Table, batch: DataFrame) -> bool:
-    return _small_table_bytes(table) > 0 and batch.count() >= LARGE_BATCH_SHARE * table.read().count()
+    return _small_table_bytes(table) > 0 and estimated_bytes(batch) >= LARGE_BATCH_SHARE * table.current().size_bytes
 
 
 def _unless_small(table: Table, find: Transform) -> Transform | None:

@@ -5,7 +5,7 @@ draft folder, and one rename publishes it as the next numbered commit::
 
     <table>/_commit=3/commit.json                     schema, properties, rule counts, the folders in use
     <table>/_commit=3/_change=append/part-*.parquet   new rows, which streams pick up
-    <table>/_commit=4/_change=rewrite/part-*.parquet  replacements for older files, which streams skip
+    <table>/_commit=4/_change=rewrite/part-*.parquet  replacements for older files, which running streams skip
 
 Like Spark's streaming checkpoints, this needs a file system that renames folders atomically.
 """
@@ -19,10 +19,9 @@ from datetime import UTC, datetime
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tierworks.columns import SEQUENCE, quoted, require_unique
+from tierworks.columns import HIDDEN_COLUMNS, quoted, require_unique, visible
 from tierworks.config.specs import Rule
 from tierworks.errors import ConcurrentWrite, MissingTable, RuleViolation
 from tierworks.functions.parsing import literal
@@ -30,7 +29,7 @@ from tierworks.operators.expectations import CheckedRows, Tally
 from tierworks.runtime import ANY_FILE_AGE, NO_SUCCESS_MARKER, empty_frame
 from tierworks.storage import partitioning
 from tierworks.storage.commits import Commit, Folder
-from tierworks.storage.files import Files
+from tierworks.storage.files import Files, folder_name
 
 # A table keeps track of at most this many replaced files. A change that would exceed it rewrites the whole table.
 MAX_REPLACED_FILES = 100_000
@@ -91,29 +90,36 @@ class Table:
     @property
     def schema(self) -> StructType:
         """The columns that readers see."""
-        return StructType([column for column in self.current().schema if column.name != SEQUENCE])
+        return StructType([column for column in self.current().schema if column.name not in HIDDEN_COLUMNS])
 
     @property
     def checkpoint_folder(self) -> str:
         """Where the stream that feeds the table keeps its progress. A table created anew starts its stream anew."""
         return f"{self.folder}/_checkpoints/{self.current().created_in}"
 
-    def read(self, version: int | None = None, with_sequence: bool = False) -> DataFrame:
+    def read(self, version: int | None = None) -> DataFrame:
         """The rows now, or after an earlier commit. Later writes do not affect the result."""
         commit = self.current() if version is None else self.commit(version)
-        rows = self._rows(commit, commit.folders)
-        return rows if with_sequence else rows.drop(SEQUENCE)
-
-    def stream(self) -> DataFrame:
-        """Every appended row, once. Deletes, updates and compaction neither reach the stream nor disturb it."""
-        commit = self.current()
-        schema = partitioning.file_schema(commit.schema, commit.partition_by).add("_commit", "long")
-        rows = (
-            self.spark.readStream.schema(schema)
-            .options(basePath=self.folder, **ANY_FILE_AGE)
-            .parquet(f"{self.folder}/_commit=*/{_APPENDED}")
-            .where(F.col("_commit") >= commit.created_in)
-        )
+        return visible(self._rows(commit, commit.folders))
+
+    def stream(self, reader: Table) -> DataFrame:
+        """For the table that it feeds: the rows that were here when that one first asked, then every appended row.
+
+        Later deletes, updates and compaction neither reach the stream nor disturb it.
+        """
+        commit, note = self.current(), f"{reader.checkpoint_folder}-start-{folder_name(self.name)}"
+        if not reader._files.exists(note):
+            reader._files.publish_text(note, str(commit.version))
+        start = self.commit(max(int(reader._files.read_text(note)), commit.created_in))
+        patterns = [f"_commit=*/{_APPENDED}", *(path for path in start.folders if path.endswith(_REWRITTEN))]
+        schema = partitioning.file_schema(commit.schema, commit.partition_by)
+        files = self.spark.readStream.schema(schema.add("_commit", "long").add("_change", "string"))
+        rows = files.options(basePath=self.folder, **ANY_FILE_AGE).parquet(f"{self.folder}/{{{','.join(patterns)}}}")
+        was_in_use = _is_among("'_commit=' || _commit || '/_change=' || _change", list(start.folders))
+        rows = rows.where(f"_commit > {start.version} OR {was_in_use}")
+        if start.replaced_files:
+            rows = rows.withColumn(_METADATA, rows.metadataColumn("_metadata"))
+            rows = rows.where(f"NOT {_is_among(_FILE, start.replaced_files)}")
         return partitioning.from_folders(rows, commit.partition_by).selectExpr(*map(quoted, commit.schema.names))
 
     def rows_added(self, old_version: int, new_version: int) -> DataFrame:
@@ -122,12 +128,12 @@ class Table:
         A row that was only copied to a new file is among both the added and the removed rows.
         """
         old, new = self.commit(old_version), self.commit(new_version)
-        return self._rows(new, new.folders.keys() - old.folders.keys()).drop(SEQUENCE)
+        return visible(self._rows(new, new.folders.keys() - old.folders.keys()))
 
     def rows_removed(self, old_version: int, new_version: int) -> DataFrame:
         """The rows of the files that left the table between two versions, in the columns of the later one."""
         old, new = self.commit(old_version), self.commit(new_version)
-        return self._rows_given_up(replace(old, schema=new.schema), new).drop(SEQUENCE)
+        return visible(self._rows_given_up(replace(old, schema=new.schema), new))
 
     def unused_paths(self, since_version: int) -> list[str]:
         """The folders and files that no version from the given one on needs. Removing them is left to the owner."""
@@ -158,10 +164,12 @@ class Table:
         partition_by: Sequence[str] = (),
         comment: str | None = None,
         properties: Mapping[str, str] | None = None,
+        operation: str = "replace",
+        progress: int = -1,
     ) -> Table:
         """Create the table from the rows, or replace it as a whole."""
-        commit = self.latest().started_anew("replace", rows.schema, partition_by, comment, properties)
-        self._write(commit, rows, rules, _REWRITTEN)
+        commit = self.latest().started_anew(operation, rows.schema, partition_by, comment, properties)
+        self._write(replace(commit, progress=progress), rows, rules, _REWRITTEN)
         return self
 
     def append(

@@ -11,7 +11,10 @@ from dataclasses import asdict
 from pyspark.sql import DataFrame
 
 from tierworks.config.specs import GOLD, GoldSpec
+from tierworks.errors import ConfigError
 from tierworks.operators.marts import build_mart
+from tierworks.runtime import empty_frame
+from tierworks.sources.external import Source
 from tierworks.storage.catalog import Catalog, layer_properties
 from tierworks.storage.table import Table
 from tierworks.streaming.triggered import append_stream
@@ -42,19 +45,27 @@ class GoldFlow:
         reads_clock = any(map(_CLOCK.search, self.spec.expressions))
         return bool(self._source_versions) and not reads_clock and self.table.latest().properties == self._properties
 
-    def replace(self, sources: Sequence[DataFrame], outline: DataFrame | None = None) -> Table:
-        """Build the mart afresh. ``outline`` is where hot join keys of the first source are looked for."""
-        rows = build_mart(self.spec, sources, outline)
+    def replace(
+        self, sources: Sequence[DataFrame], outlines: Sequence[DataFrame] = (), hidden: Sequence[Sequence[str]] = ()
+    ) -> Table:
+        """Build the mart afresh. The arguments are those of ``build_mart``."""
+        rows = build_mart(self.spec, sources, outlines, hidden)
         return self.table.replace(rows, self.spec.rules, comment=self.spec.description, properties=self._properties)
 
-    def append(self, sources: Sequence[DataFrame], outline: DataFrame | None = None) -> Table:
-        """Join the waiting rows of a stream to the other sources as they are now, and append them.
+    def append(self, source: Source, lookups: Sequence[DataFrame] = (), hidden: Sequence[Sequence[str]] = ()) -> Table:
+        """Join the waiting rows of a growing table to the other sources as they are now, and append them.
 
-        The mart starts again from the stream's first row when its definition has changed.
+        When its definition has changed, the mart starts again from the rows that the source holds then. One that is
+        ``append_only`` keeps its rows instead, and applies the change to new ones.
         """
-        rows = build_mart(self.spec, sources, outline)
-        properties = {**self._properties, "source_versions": "stream"}
+        spec, properties = self.spec, {**self._properties, "source_versions": "stream"}
+        if spec.append_only:
+            properties["definition"] = f"appended from {spec.sources[0]}"
         if self.table.latest().properties != properties:
-            self.table.create(rows.schema, comment=self.spec.description, properties=properties, or_replace=True)
-        append_stream(rows, self.table, self.spec.rules)
+            shape = build_mart(spec, [empty_frame(self.table.spark, source.schema), *lookups], hidden=hidden)
+            self.table.create(shape.schema, comment=spec.description, properties=properties, or_replace=True)
+        if (stream := source.stream(self.table)) is None:
+            raise ConfigError(f"{spec.sources[0]} cannot be read as a stream")
+        outlines = [source.read()] if lookups else []
+        append_stream(build_mart(spec, [stream, *lookups], outlines, hidden), self.table, spec.rules)
         return self.table

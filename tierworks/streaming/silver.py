@@ -17,8 +17,10 @@ from tierworks.operators.cleanse import cleanse
 from tierworks.operators.expectations import is_kept, tally
 from tierworks.operators.joins import matching_keys
 from tierworks.runtime import empty_frame, materialize
+from tierworks.sources.external import Source
 from tierworks.storage import dml
 from tierworks.storage.catalog import Catalog, layer_properties
+from tierworks.storage.commits import Commit
 from tierworks.storage.table import Table
 from tierworks.streaming.triggered import BatchHandler, drain
 
@@ -37,7 +39,8 @@ class SilverFlow:
 
     The target remembers the last staging version that it has merged, so it catches up after a stop between the two
     writes. Changed renames, transformations and rules apply to new rows only. Changed keys, type, sequence, tracked
-    columns or partitioning rebuild the target from the staging table, without reading bronze again.
+    columns, delete condition or partitioning rebuild the target from the staging table, without reading bronze again.
+    A rebuilt target takes the place of the old one in a single commit.
     """
 
     def __init__(self, catalog: Catalog, spec: SilverSpec) -> None:
@@ -45,20 +48,31 @@ class SilverFlow:
         self.staging = catalog[spec.staging]
         self.target = catalog[spec.target]
 
-    def run(self, bronze: DataFrame) -> Table:
-        """Stage the waiting rows of a bronze stream and merge them into the target."""
-        staged = self.stage(bronze).latest()
+    def run(self, bronze: Source) -> Table:
+        """Stage the waiting rows of a bronze table and merge them into the target."""
+        spec, staged = self.spec, self.stage(bronze).latest()
+        if self.target.exists() and self.target.latest().properties != self._target_properties():
+            rows, properties = scd.apply_changes(self.staging.read(), spec), self._target_properties()
+            described = {"partition_by": spec.partition_by, "comment": spec.description, "properties": properties}
+            return self.target.replace(rows, **described, operation=dml.WHOLE_MERGE, progress=staged.version)
         self._prepare_target(staged.schema)
-        merged = self.staging.commit(self.target.latest().progress)
-        if staged.folders != merged.folders:
-            self.merge(self.staging.rows_added(merged.version, staged.version), progress=staged.version)
+        merged = max(self.target.latest().progress, staged.created_in - 1)
+        if any(_has_seen_rows(self.staging.commit(version)) for version in range(staged.version, merged, -1)):
+            self.merge(self.staging.rows_added(merged, staged.version), progress=staged.version)
         return self.target
 
-    def stage(self, bronze: DataFrame, monitor: BatchHandler | None = None) -> Table:
-        """Cleanse and check the waiting rows of a bronze stream. ``monitor`` sees each batch with its dropped rows."""
+    def stage(self, bronze: Source, monitor: BatchHandler | None = None) -> Table:
+        """Cleanse and check the waiting rows of a bronze table. ``monitor`` sees each batch with its dropped rows.
+
+        A new staging table starts from the rows that the source holds then. A source that cannot be streamed, such as
+        a view, is staged afresh each time.
+        """
         spec = self.spec
-        cleansed = cleanse(bronze, spec)
-        self._prepare_staging(cleansed.schema)
+        self._prepare_staging(cleanse(empty_frame(self.staging.spark, bronze.schema), spec).schema)
+        stream = bronze.stream(self.staging)
+        if stream is None:
+            found, rows = self.staging.current(), cleanse(bronze.read(), spec)
+            return self.staging.replace(rows, spec.staging_rules, comment=found.comment, properties=found.properties)
 
         def handle(batch: DataFrame, batch_id: int) -> None:
             if spec.deduplicate_staging:
@@ -68,7 +82,7 @@ class SilverFlow:
             if monitor:
                 monitor(batch, batch_id)
 
-        drain(cleansed, self.staging.checkpoint_folder, handle)
+        drain(cleanse(stream, spec), self.staging.checkpoint_folder, handle)
         return self.staging
 
     def merge(self, staged: DataFrame, progress: int | None = None) -> Table:
@@ -78,12 +92,10 @@ class SilverFlow:
         """
         spec = self.spec
         self._prepare_target(staged.schema)
-        settle = settle_all = partial(scd.apply_changes, staged, spec)
-        if spec.track_columns:
-            # The target lacks the changes that opened no version, and a late row can make them matter again.
-            settle, settle_all = partial(self._replay, staged), self._replay_all
+        # A tracked history lacks the changes that opened no version, and a late row can make them matter again.
+        settle = partial(self._replay, staged) if spec.track_columns else partial(scd.apply_changes, staged, spec)
         start = spec.sequence if spec.scd_type == 2 else None
-        dml.merge(self.target, staged, spec.keys, settle, progress, settle_all=settle_all, start=start)
+        dml.merge(self.target, staged, spec.keys, settle, progress, start=start)
         return self.target
 
     def _replay(self, staged: DataFrame, stored: DataFrame) -> DataFrame:
@@ -94,9 +106,6 @@ class SilverFlow:
         changes = matching_keys(self.staging.read(), first_starts, spec.keys, "semi", f"({spec.sequence}) >= __since")
         return scd.apply_changes(materialize(changes), spec)
 
-    def _replay_all(self, stored: DataFrame) -> DataFrame:
-        return scd.apply_changes(self.staging.read(), self.spec)
-
     def _stage_winners(self, batch: DataFrame, batch_id: int) -> None:
         spec = self.spec
         kept = batch.where(is_kept(spec.staging_rules))
@@ -121,8 +130,14 @@ class SilverFlow:
 
     def _prepare_target(self, staged_schema: StructType) -> None:
         """Start the target, empty, unless it is there and was versioned in the same way from the same staging table."""
+        spec, properties = self.spec, self._target_properties()
+        if self.target.latest().properties != properties:
+            shape = scd.target_shape(empty_frame(self.target.spark, staged_schema), spec)
+            self.target.create(shape.schema, spec.partition_by, spec.description, properties, or_replace=True)
+
+    def _target_properties(self) -> dict[str, str]:
         spec = self.spec
-        properties = {
+        return {
             **layer_properties(SILVER),
             "keys": json.dumps(list(spec.keys)),
             "scd_type": str(spec.scd_type),
@@ -130,7 +145,10 @@ class SilverFlow:
             "track_columns": ",".join(spec.track_columns),
             "partition_by": ",".join(spec.partition_by),
             "staging": f"{spec.staging}@{self.staging.latest().created_in}",
+            **({"delete_condition": spec.delete_condition} if spec.delete_condition else {}),
         }
-        if self.target.latest().properties != properties:
-            shape = scd.target_shape(empty_frame(self.target.spark, staged_schema), spec)
-            self.target.create(shape.schema, spec.partition_by, spec.description, properties, or_replace=True)
+
+
+def _has_seen_rows(staging: Commit) -> bool:
+    """Whether a write to a staging table was given any row, kept or not. Every row meets or breaks the key rule."""
+    return bool(staging.folders) and any(result.passed_rows or result.failed_rows for result in staging.rule_results)
