@@ -6,6 +6,7 @@ the columns that they were given, further ones included. Null texts count as emp
 
 from __future__ import annotations
 
+import argparse
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +17,7 @@ from tierworks.llm.frames import word_count
 from tierworks.llm.mixing import in_training_order
 from tierworks.llm.near_dedup import drop_near_duplicates
 from tierworks.llm.quality_classifier import keep_by_classifier
-from tierworks.runtime import materialize
+from tierworks.runtime import build_session, materialize
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -63,3 +64,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("data_dir", help="folder that holds documents.parquet and labels.parquet")
+    parser.add_argument("output", help="new folder for the places of all pieces, as Parquet")
+    options = parser.parse_args()
+    run(build_session(), options.data_dir).write.parquet(options.output)

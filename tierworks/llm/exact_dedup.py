@@ -29,7 +29,8 @@ def find_exact_duplicates(documents: DataFrame, max_filter_words: int = MAX_WORD
     """For every row: ``doc_id``, ``keep_id``, ``group_size``, ``kept`` and the binary ``digest`` of its text.
 
     Of equal texts the one with the largest id is kept; a missing id is less than any other. Null and empty texts are
-    equal. Repeated rows each count towards the group's size and get the same verdict.
+    equal. Repeated rows each count towards the group's size and get the same verdict. Texts of any length are hashed
+    whole, other columns are ignored, and no rows give no rows.
     """
     hashed = _hashed(documents)
     unique, suspects = _split(hashed, max_filter_words)

@@ -69,7 +69,7 @@ def plan_curriculum(
 
     Documents are taken whole, so a source misses its target by at most half a document, and the numbers of copies
     within a source differ by at most one. Rows without words and rows of an unlisted source get no copy. Missing ids
-    and repeated rows are planned like any other.
+    and repeated rows are planned like any other. Other columns are carried along, and no rows give no rows.
     """
     # A source is summed in buckets of its shuffled order, so that no task has to hold a large one.
     draw = unit_hash("doc_id", F.lit(seed))

@@ -104,7 +104,8 @@ def find_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
 
     The class id is the least id in the class, and that document is the kept one. Null and blank texts are copies of
     each other. Rows that share an id are one document and end up in one class. A row without an id can only join exact
-    copies of its shingles; if none of them has an id, their class id is null.
+    copies of its shingles; if none of them has an id, their class id is null. Texts of any length are compared whole,
+    other columns are ignored, and no rows give no rows.
     """
     texts = id_and_text(documents)
     signed = materialize(texts.mapInArrow(similarity.sign, "doc_id long, digest binary, buckets array<long>"))

@@ -37,7 +37,7 @@ def split_into_pieces(documents: DataFrame, tokenizer_path: str, end_id: int, ca
 
     A document is its token ids followed by ``end_id``, so a null or empty text has one id. A document longer than the
     capacity is cut into full pieces, of which only the first may be shorter. Ids of documents are only carried along: a
-    missing one stays missing, and a repeated row gives its pieces again.
+    missing one stays missing, and a repeated row gives its pieces again. Other columns are ignored.
     """
     cut = partial(_cut, share_tokenizer(documents.sparkSession, tokenizer_path), end_id, capacity)
     return id_and_text(documents).mapInArrow(cut, "doc_id long, piece int, start long, length long, ids binary")
@@ -47,7 +47,8 @@ def pack_best_fit(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     """Every row with a ``sequence_id`` and its ``offset`` there, which replace columns of those names.
 
     The rows of a sequence follow each other without gaps from 0, and their ``length`` adds up to at most the capacity.
-    Repeated rows are placed one by one. A length that is null or not from 1 to the capacity is refused.
+    Repeated rows are placed one by one. A length that is null or not from 1 to the capacity is refused. Pieces of one
+    length rank in the order of the input. Other columns are carried along, and no rows give no rows.
     """
     piece_id = spare_name(pieces, "piece_id")
     numbered = materialize(pieces.drop("sequence_id", "offset").withColumn(piece_id, F.monotonically_increasing_id()))

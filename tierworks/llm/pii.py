@@ -150,7 +150,8 @@ def find_personal_data(documents: DataFrame, model: PiiModel) -> DataFrame:
 
     Spans are ordered by start and then as in ``KINDS``; ``by_rule`` tells those of the rules from those of the model.
     Spans of the rules may overlap each other. A null or empty text has none. Ids are not looked at, so missing and
-    repeated ones make no difference. ``spans.redacted_text`` masks what was found.
+    repeated ones make no difference. Texts of any length are searched whole, and no rows give no rows.
+    ``spans.redacted_text`` masks what was found.
     """
     return with_spans(documents, matches_of(RULES), model.accepted(matches_of(GENERATORS)), KINDS)
 

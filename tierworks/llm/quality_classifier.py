@@ -55,7 +55,8 @@ def classify_quality(
     labels are ignored and repeated ones averaged. ``levels`` go from coarse to fine, such as host and path; null is a
     site like any other. The evidence is a log-likelihood ratio, the other two are probabilities, and a score on the
     threshold is kept. Without labels nothing is known, so every row is kept. A null text is scored as an empty one. A
-    row without an id has no label, and repeated rows each count towards their site.
+    row without an id has no label, and repeated rows each count towards their site. Texts of any length are measured
+    whole, other columns are ignored, and no rows give no rows.
     """
     return _classified(documents, labels, levels, threshold, max_training_rows).drop("row")
 

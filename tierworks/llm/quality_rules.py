@@ -89,7 +89,8 @@ def apply_quality_rules(
     """For every row: ``doc_id``, all counts and ratios, the measures out of limits (``failed_rules``) and ``kept``.
 
     A null or blank text has 0 for every measure. A value on a limit passes. Ids are only carried along, so missing and
-    repeated ones are judged like any other.
+    repeated ones are judged like any other. Texts of any length are measured whole, other columns are ignored, and no
+    rows give no rows.
     """
     return _judged(documents.selectExpr("doc_id", f"{TEXT} AS text"), "doc_id", thresholds, stop_words)
 

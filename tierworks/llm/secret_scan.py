@@ -81,7 +81,8 @@ def find_secrets(documents: DataFrame, model: SecretModel, least_odds: float = 1
     A token of 16 or more characters is ``random`` if it is ``least_odds`` times likelier as a secret than as an
     identifier, and no rule's span contains it. Spans are ordered by start and then as in ``KINDS``; those of the rules
     (``by_rule``) may overlap each other. A null or empty text has none. Ids are not looked at, so missing and repeated
-    ones make no difference. ``spans.redacted_text`` masks what was found.
+    ones make no difference. Texts of any length are searched whole, and no rows give no rows.
+    ``spans.redacted_text`` masks what was found.
     """
     log_odds = f"{model.log_ratio('one.value')} - {math.log(least_odds)!r}D"
     return with_spans(documents, matches_of(RULES), scored_at_least(LONG_TOKENS.sql(), log_odds, "0.5"), KINDS)

@@ -55,7 +55,8 @@ def remove_repeated_passages(
 
     A word is removed if it lies in ``window`` consecutive words that also occur anywhere else, be it in the same text.
     All occurrences go. Shorter texts lose nothing, and a null text comes out empty. Ids are only carried along, so a
-    missing one does no harm and repeated rows remove each other's words. The other arguments change only the cost.
+    missing one does no harm and repeated rows remove each other's words. Texts of any length are read whole, other
+    columns are ignored, and no rows give no rows. The last two arguments change only the cost.
     """
     texts = id_and_text(documents)
     total_bytes = texts.agg(F.sum(F.octet_length("text") + 16)).first()[0] or 1

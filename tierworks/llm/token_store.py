@@ -145,6 +145,7 @@ def write_token_store(
 
     A null or empty text is stored as ``end_id`` alone. The store is keyed, so a row without an id is not stored, and of
     rows that share an id only the one whose ids are least as bytes. No rows give a store in which nothing is found.
+    Texts of any length are stored whole, and other columns are ignored.
     """
     spark = documents.sparkSession
     files = Files(spark, folder)
