@@ -15,10 +15,19 @@ TEXT = "coalesce(CAST(text AS STRING), '')"
 
 MAX_BROADCAST_ROWS = 200_000
 
+BATCH_BYTES = 3 << 20
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
-def id_and_text(documents: DataFrame) -> DataFrame:
-    """The ``doc_id`` as a 64-bit number and the ``text``, never null."""
-    return documents.selectExpr("CAST(doc_id AS BIGINT) AS doc_id", f"{TEXT} AS text")
+
+def texts_for_tasks(documents: DataFrame, *further: Column) -> DataFrame:
+    """The ``doc_id`` as a 64-bit number, any further columns and the ``text``, never null, to be handed to Python.
+
+    Spark sizes such batches for short rows, and keeps their buffers outside its heap. Unless the session has its own
+    limit, they are held to a few megabytes.
+    """
+    if documents.sparkSession.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        documents.sparkSession.conf.set(_BATCH_BYTES_SETTING, BATCH_BYTES)
+    return documents.select(F.col("doc_id").cast("long"), *further, F.expr(TEXT).alias("text"))
 
 
 def word_count() -> Column:

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from tierworks.llm.bloom import BloomFilter
 from tierworks.llm.dart_minhash import band_keys, dart_signatures
-from tierworks.llm.frames import first_per_key, id_and_text
+from tierworks.llm.frames import first_per_key, texts_for_tasks
 from tierworks.llm.words import GOLDEN, bounds_of, hash_windows, hash_words, small_batches, split_words, spread
 from tierworks.operators.graph import connected_components
 from tierworks.operators.joins import join_using, matching_keys
@@ -107,7 +107,7 @@ def find_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
     copies of its shingles; if none of them has an id, their class id is null. Texts of any length are compared whole,
     other columns are ignored, and no rows give no rows.
     """
-    texts = id_and_text(documents)
+    texts = texts_for_tasks(documents)
     signed = materialize(texts.mapInArrow(similarity.sign, "doc_id long, digest binary, buckets array<long>"))
     originals = first_per_key(signed.dropna(subset="doc_id"), [F.col("digest")], [F.col("doc_id")])
     members = _members_of_shared_buckets(originals.selectExpr("doc_id AS node", "buckets"))

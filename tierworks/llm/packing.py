@@ -21,7 +21,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tierworks.llm.frames import id_and_text, spare_name
+from tierworks.llm.frames import spare_name, texts_for_tasks
 from tierworks.llm.tokenizing import encode_batches, share_tokenizer
 from tierworks.llm.words import binary_runs, bounds_of, spread
 from tierworks.operators.ordered import running_sum, with_running_columns
@@ -40,7 +40,7 @@ def split_into_pieces(documents: DataFrame, tokenizer_path: str, end_id: int, ca
     missing one stays missing, and a repeated row gives its pieces again. Other columns are ignored.
     """
     cut = partial(_cut, share_tokenizer(documents.sparkSession, tokenizer_path), end_id, capacity)
-    return id_and_text(documents).mapInArrow(cut, "doc_id long, piece int, start long, length long, ids binary")
+    return texts_for_tasks(documents).mapInArrow(cut, "doc_id long, piece int, start long, length long, ids binary")
 
 
 def pack_best_fit(pieces: DataFrame, capacity: int = 2048) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tierworks.llm.bloom import BloomFilter
 from tierworks.llm.boosting import BoostedTrees
-from tierworks.llm.frames import TEXT, bounded_sample, look_up, spare_name
+from tierworks.llm.frames import TEXT, bounded_sample, look_up, spare_name, texts_for_tasks
 from tierworks.llm.words import hash_words, mix, raw_bytes, small_batches, split_words
 from tierworks.operators.joins import join_using
 from tierworks.runtime import materialize
@@ -82,8 +82,7 @@ def _classified(
 ) -> DataFrame:
     sites = [f"site_{depth}" for depth in range(len(levels) + 1)]
     keys = [_site_key(levels[:depth]).alias(site) for depth, site in enumerate(sites)]
-    row, text = _row_key(levels).alias("row"), F.expr(TEXT).alias("text")
-    texts = documents.select(F.col("doc_id").cast("long"), row, *keys, text)
+    texts = texts_for_tasks(documents, _row_key(levels).alias("row"), *keys)
     described = materialize(texts.mapInArrow(_describe, f"{texts.drop('text').schema.toDDL()}, features array<double>"))
     known = labels.groupBy("doc_id").agg(F.avg(F.col("quality").cast("double")).alias("label")).dropna()
     model = _fit(described, known, max_training_rows)

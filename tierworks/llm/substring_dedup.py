@@ -25,7 +25,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierworks.llm.frames import id_and_text
+from tierworks.llm.frames import texts_for_tasks
 from tierworks.llm.words import (
     binary_runs,
     bounds_of,
@@ -58,7 +58,7 @@ def remove_repeated_passages(
     missing one does no harm and repeated rows remove each other's words. Texts of any length are read whole, other
     columns are ignored, and no rows give no rows. The last two arguments change only the cost.
     """
-    texts = id_and_text(documents)
+    texts = texts_for_tasks(documents)
     total_bytes = texts.agg(F.sum(F.octet_length("text") + 16)).first()[0] or 1
     blocks = math.ceil(total_bytes / block_bytes)
     layout = _Layout(window, math.ceil(blocks / _BLOCKS_PER_SHARD), counters_per_window)

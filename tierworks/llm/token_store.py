@@ -34,7 +34,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tierworks.llm.frames import id_and_text
+from tierworks.llm.frames import texts_for_tasks
 from tierworks.llm.perfect_hash import BLOCK, PerfectHash
 from tierworks.llm.tokenizing import encode_batches, share_tokenizer
 from tierworks.llm.words import GOLDEN, binary_runs, bounds_of, mix, raw_bytes, slices_by_size
@@ -155,7 +155,7 @@ def write_token_store(
     tokenizer = share_tokenizer(spark, tokenizer_path)
     id_bytes = 2 if max(end_id, *Tokenizer.from_str(tokenizer.value).get_vocab().values()) < 2**16 else 4
 
-    texts = id_and_text(documents).dropna(subset="doc_id")
+    texts = texts_for_tasks(documents).dropna(subset="doc_id")
     count = texts.count()
     limits = _shard_limits(texts, max(math.ceil(count / documents_per_shard), shuffle_partitions(spark)))
     encode = partial(_encode, tokenizer, end_id, id_bytes, limits)

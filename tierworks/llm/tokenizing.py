@@ -56,6 +56,9 @@ def encode_batches(
         encoder = encoder or FragmentEncoder(tokenizer.value)
         ids, bounds = encoder.encode(batch["text"])
         yield batch, np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
+    # The worker process lives on, and would keep the memory from the tasks of later stages.
+    del encoder
+    pa.default_memory_pool().release_unused()
 
 
 class FragmentEncoder:
