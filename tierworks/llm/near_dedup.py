@@ -37,7 +37,7 @@ from tierworks.runtime import materialize
 
 # Up to the greatest number of pivots, Spark picks them in each task before it shuffles a bucket.
 _FIRST_PIVOTS, _PIVOT_GROWTH, _MOST_PIVOTS = 2, 8, 1000
-# A bucket up to this size is settled in one round.
+# A bucket up to this size is settled at once.
 _SMALL_BUCKET = 16
 _BATCH_BYTES, _BATCH_ROWS = 256 << 10, 48
 # Keeps a similarity that is exactly the threshold from being lost to rounding.

@@ -1,13 +1,13 @@
-"""Best-fit packing of documents into training sequences, in bulk-synchronous rounds.
+"""Best-fit packing of documents into training sequences, in bulk-synchronous steps.
 
-Only documents longer than a sequence are cut (Ding et al., "Fewer Truncations Improve Language Modeling"). A round
+Only documents longer than a sequence are cut (Ding et al., "Fewer Truncations Improve Language Modeling"). A step
 range-sorts the waiting pieces and the gaps of the open sequences by falling size. Read in that order, gaps open and
-pieces close like brackets, and a matching pair is a piece with the smallest free gap that holds it. Of the pieces that
-want the same gap, the one of the best rank gets it, and the others move on to the next larger ones. The depth of the
-brackets is a running sum, so the whole sweep is distributed. Gaps then shrink, and the next round begins.
+pieces close like brackets, and a matching pair is a piece with its successor: the smallest free gap that holds it. Of
+the pieces that want the same gap, the one of the best rank gets it, and the others move on to the next larger ones. The
+depth of the brackets is a running sum, so the whole sweep is distributed. Gaps then shrink, and the next step begins.
 
-The driver sees only how many pieces and gaps there are of each size. The number of rounds depends on how the lengths
-are distributed and not on the size of the corpus; about eight are usual.
+All that leaves the executors is how many pieces and gaps there are of each size. The number of steps depends on how the
+lengths are distributed and not on the size of the corpus; about eight are usual.
 """
 
 from __future__ import annotations
@@ -27,7 +27,7 @@ from tierworks.llm.words import binary_runs, bounds_of, spread
 from tierworks.operators.ordered import running_sum, with_running_columns
 from tierworks.runtime import materialize, union_all
 
-# Once this share of the sequences would hold all waiting pieces, they get new ones instead of further rounds.
+# Once this share of the sequences would hold all waiting pieces, they get new ones instead of further steps.
 _NEGLIGIBLE_SHARE = 0.0005
 _SWEEP_ORDER = ("falling_size", "is_piece", "id", "slot")
 
@@ -118,7 +118,7 @@ def _sequences_to_open(waiting: np.ndarray, gaps: np.ndarray, opened: int) -> in
 def _sweep(entries: DataFrame, largest: int) -> DataFrame:
     """The slots of all gaps, each with the ``piece`` that it takes if any, and the pieces that found no slot.
 
-    A gap that holds the largest piece several times is divided into as many slots, so short pieces need few rounds.
+    A gap that holds the largest piece several times is divided into as many slots, so short pieces need few steps.
     """
     slots = entries.selectExpr("*", f"IF(is_piece, 1, greatest(size DIV {largest}, 1)) AS slots")
     slots = slots.selectExpr("*", "explode(sequence(0, slots - 1)) AS slot")
