@@ -163,10 +163,11 @@ def silver_tables(spark, configs, bronze):
         if "birthday" in _json(row, "transformations"):
             staged = staged.drop("bdate")
         fields = staged.drop("_metadata_time").schema.fields
-        values = [field.name for field in fields if field.name not in row["cdc_keys"]]
+        keys = [field.name for field in fields if field.name.lower() in map(str.lower, row["cdc_keys"])]
+        values = [field.name for field in fields if field.name not in keys]
         if row["scd_type"] == 2:
             fields = [*fields, StructField("__START_AT", TimestampType()), StructField("__END_AT", TimestampType())]
-        versions = (history if row["scd_type"] == 2 else latest)(records(staged), row["cdc_keys"], values)
+        versions = (history if row["scd_type"] == 2 else latest)(records(staged), keys, values)
         tables[row["target_silver_table"]] = _frame(spark, versions, fields)
     return tables
 

@@ -30,20 +30,21 @@ _DIVISIBLE_CALL = re.compile(
     )?\s*\)|{_QUOTED}""",
     re.IGNORECASE | re.VERBOSE,
 )
+_SUBQUERY = re.compile(r"\bSELECT\b", re.IGNORECASE)
 _LIST_ITEM = re.compile(rf"(?:{_QUOTED}|{_IN_BRACKETS}|[^,])+")
 _SORT_KEY = re.compile(r"(.+?)(?:\s+(ASC|DESC))?(?:\s+NULLS\s+(FIRST|LAST))?\s*", re.IGNORECASE | re.DOTALL)
 
 
 def has_indivisible_window(text: str) -> bool:
     """Whether SQL text may hold a window function that has to run as Spark runs it."""
-    return may_use_window([_DIVISIBLE_CALL.sub("", text)])
+    return may_use_window([text if _SUBQUERY.search(text) else _DIVISIBLE_CALL.sub("", text)])
 
 
 def compute_with_windows(rows: DataFrame, expressions: Mapping[str, str]) -> DataFrame:
     """What ``compute_columns`` gives. Each window function costs a sample of its keys."""
     waiting: dict[str, str] = {}
     for name, text in expressions.items():
-        for call in (call for call in _DIVISIBLE_CALL.finditer(text) if call["function"]):
+        for call in (call for call in _DIVISIBLE_CALL.finditer(text) if call["function"] and not _SUBQUERY.search(text)):
             rows, waiting = compute_columns(rows, waiting), {}
             keys = _LIST_ITEM.findall(call["keys"] or "true")
             if find_hot_keys(rows, [F.expr(key) for key in keys]):
