@@ -6,6 +6,7 @@ import pyarrow as pa
 import pytest
 
 from tests.llm.models import prose, without_repeats
+from tests.support.faults import failing_once
 from tierworks.llm import substring_dedup
 from tierworks.llm.substring_dedup import remove_repeated_passages
 
@@ -38,6 +39,11 @@ def test_the_sketch_passes_few_unique_windows_and_lists_a_hot_one_twice():
     assert len(marks) == 20_008 and 2 <= marks.sum() < 400
 
 
+def test_tasks_that_run_again_change_nothing(texts):
+    rows = [(number, f"{prose(number % 5, 40)} {prose(number, 40)}") for number in range(20)]
+    assert_like_brute_force(failing_once(texts(rows)), rows, block_bytes=2_000)
+
+
 def test_odd_rows(odd_documents, odd_rows):
     assert_like_brute_force(odd_documents, odd_rows, block_bytes=5_000)
 

@@ -2,8 +2,10 @@ import random
 
 import numpy as np
 import pytest
+from pyspark import TaskContext
 
 from tests.llm.models import prose, token_ids
+from tierworks.llm import token_store
 from tierworks.llm.perfect_hash import PerfectHash
 from tierworks.llm.token_store import TokenStore, write_token_store
 from tierworks.llm.tokenizing import tokenizer_file
@@ -48,6 +50,20 @@ def test_documents_come_back_by_key_from_many_shards_and_index_parts(spark, text
         write_token_store(texts(rows), str(tmp_path), tokenizer_file(TOKENIZER), 1)
 
 
+def test_a_task_that_is_lost_halfway_through_a_shard_leaves_no_trace(texts, tmp_path, monkeypatch):
+    write_shards = token_store._write_shards
+
+    def lost_once(*arguments):
+        for places in write_shards(*arguments):
+            if TaskContext.get().attemptNumber() == 0:
+                raise OSError("the executor is lost")
+            yield places
+
+    monkeypatch.setattr(token_store, "_write_shards", lost_once)
+    rows = [(number, prose(number, 10)) for number in range(40)]
+    assert_round_trip(texts(rows), rows, tmp_path)
+
+
 def test_odd_rows_wide_ids_and_empty_index_parts(odd_documents, odd_rows, tmp_path):
     store = assert_round_trip(odd_documents, odd_rows, tmp_path, end_id=70_000, keys_per_index_part=1)
     assert store.id_bytes == 4 and all(store.get(doc_id) is None for doc_id in range(100, 200))
