@@ -160,11 +160,13 @@ def _join(
 def _sides(
     left: DataFrame, right: DataFrame, on: _Matching, how: str, *outlines: DataFrame | None
 ) -> tuple[_Side, _Side]:
-    """What the outlines show of both sides. Nothing is looked for where Spark would not shuffle anyway."""
+    """What the outlines show of both sides. Where Spark would not shuffle, no key is hot."""
     outlined = [(side, rows, outlines[side]) for side, rows in enumerate((left, right)) if outlines[side] is not None]
-    plain = _plain_join(left, right, on, how)
-    if not outlined or not (plain.isStreaming or plans_step(plain, "SortMergeJoin", "ShuffledHashJoin")):
+    if not outlined:
         return _Side(), _Side()
+    plain = _plain_join(left, right, on, how)
+    if not (plain.isStreaming or plans_step(plain, "SortMergeJoin", "ShuffledHashJoin")):
+        return _Side(hot=[]), _Side(hot=[])
     pairs = list(_equal_columns(left, right, on))
     shown = {
         side: [pair for pair in pairs if type_in(outline, pair[side]) == type_in(rows, pair[side])]

@@ -44,7 +44,8 @@ def compute_with_windows(rows: DataFrame, expressions: Mapping[str, str]) -> Dat
     """What ``compute_columns`` gives. Each window function costs a sample of its keys."""
     waiting: dict[str, str] = {}
     for name, text in expressions.items():
-        for call in (call for call in _DIVISIBLE_CALL.finditer(text) if call["function"] and not _SUBQUERY.search(text)):
+        found = () if _SUBQUERY.search(text) else _DIVISIBLE_CALL.finditer(text)
+        for call in (call for call in found if call["function"]):
             rows, waiting = compute_columns(rows, waiting), {}
             keys = _LIST_ITEM.findall(call["keys"] or "true")
             if find_hot_keys(rows, [F.expr(key) for key in keys]):

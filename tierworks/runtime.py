@@ -69,10 +69,14 @@ def new_work_folder(spark: SparkSession, label: str) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Write the rows to the shared folder and read them back, which cuts lineage and survives lost executors."""
+    """Write the rows to the shared folder and read them back, which cuts lineage and survives lost executors.
+
+    The copy goes when the application ends.
+    """
     spark = rows.sparkSession
     folder = new_work_folder(spark, "interim")
     rows.write.options(**NO_SUCCESS_MARKER).parquet(folder)
+    Files(spark, folder).remove_at_exit(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 

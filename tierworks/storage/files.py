@@ -79,3 +79,7 @@ class Files:
     def remove(self, folder: str) -> None:
         """Remove a folder with its content. Callers pass only folders that they have made themselves."""
         self._system.delete(self._path(folder), True)
+
+    def remove_at_exit(self, folder: str) -> None:
+        """Remove a folder, which the caller has just made, when the application ends."""
+        self._system.deleteOnExit(self._path(folder))
