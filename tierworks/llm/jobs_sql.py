@@ -27,7 +27,7 @@ SELECT doc_id, len(words) AS n_words, length(regexp_replace(text, '[\x20\x09-\x0
     len(regexp_extract_all(text, '[#*$%&|<>]')) AS n_symbols, len(lines) - len(list_distinct(lines)) AS n_dup_lines,
     coalesce(repeated, 0) AS n_repeat_words, n_words < 50 OR 100 * n_repeat_words > 50 * n_words AS base_failed
 FROM (
-    SELECT *, list_filter(string_split(text, chr(10)), line -> regexp_matches(line, '[^\x20\x09-\x0D]')) AS lines
+    SELECT *, list_filter(split(text, chr(10)), lambda line: regexp_matches(line, '[^\x20\x09-\x0D]')) AS lines
     FROM texts
 ) LEFT JOIN (SELECT doc_id, count(*) AS repeated FROM covered GROUP BY doc_id) USING (doc_id)
 """
