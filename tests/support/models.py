@@ -181,11 +181,14 @@ def gold_tables(spark, configs, silver):
             continue
         rows, *others = (_filtered(tables[name], _json(row, "filters")) for name in names)
         if join:
-            left, how, right = join.get("left_table", "t1"), join.get("type", ""), join.get("right_table", "t2")
+            left, right = join.get("left_table", "t1"), join.get("right_table", "t2")
+            how = join.get("type", "").replace("_", " ")
             query = f"SELECT * FROM {{one}} AS {left} {how} JOIN {{two}} AS {right} ON {join['condition']}"
             rows = spark.sql(query, one=rows, two=others[0])
         selections = _json(row, "column_selections")
-        tables[row["target_gold_table"]] = _kept(_computed(rows, selections).select(*selections or "*"), row)
+        mart = _computed(rows, selections).select(*selections or "*")
+        if not _breaks_fail_rule(mart, row):
+            tables[row["target_gold_table"]] = _kept(mart, row)
     return {name: rows for name, rows in tables.items() if name not in silver}
 
 
@@ -215,6 +218,11 @@ def _kept(rows, row):
     return rows.where(" AND ".join(["true", *(check["condition"] for check in drops)]))
 
 
+def _breaks_fail_rule(rows, row):
+    fatal = [check for check in _json(row, "data_quality_checks") if check.get("action", "").lower() == "fail"]
+    return any(rows.where(check["condition"]).count() < rows.count() for check in fatal)
+
+
 def _filtered(rows, conditions):
     return rows.where(" AND ".join(["true", *(condition for condition in conditions if _fits(rows, condition))]))
 
