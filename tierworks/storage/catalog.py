@@ -82,7 +82,8 @@ class Catalog:
     def sql(self, query: str) -> DataFrame:
         """Run Spark SQL over the tables as they are now. A name with dots goes in backticks as a whole.
 
-        The session's own tables and views can be used too. They are left alone, and win where a name is taken twice.
+        The session's tables and views can be used too. They are left alone, and win where a name is taken twice. That
+        includes the views in which an update has left its tables.
         """
         names = (name for name in self.names() if name.lower() in query.lower())
         views = {quoted(name): self[name].read() for name in names if find_in_session(self.spark, quoted(name)) is None}
