@@ -9,10 +9,12 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.support import models
-from tests.support.compare import assert_rows, bag, final_plan, shuffle_count
+from tests.support.compare import assert_rows, bag, final_plan, largest_partition_share, shuffle_count
 from tierworks import SilverSpec
 from tierworks.columns import END_AT, START_AT
 from tierworks.operators import scd
+from tierworks.operators.hot_keys import HOT_KEY_ROWS_SETTING
+from tierworks.operators.sizing import SORT_VALUES_SETTING
 from tierworks.runtime import materialize
 
 SCHEMA = "region string, id int, name string, size int, _metadata_time timestamp"
@@ -105,3 +107,32 @@ def test_losers_are_left_behind_before_the_shuffle(spark):
     changes = spark.range(1000).selectExpr("id % 2 AS key", "id")
     _, before_shuffle = final_plan(scd.latest_per_key(changes, ["key"], ["id"])).split("Exchange")
     assert "WindowGroupLimit" in before_shuffle
+
+
+@pytest.mark.parametrize("spec", [LATEST, HISTORY], ids=["latest", "history"])
+@settings(max_examples=2)
+@given(changes=CHANGES)
+def test_changes_that_are_cut_into_ranges_give_the_rows_of_the_model(frame, any_size, configure, spec, changes):
+    configure({SORT_VALUES_SETTING: 60})
+    assert bag(scd.apply_changes(frame(SCHEMA, *changes), spec), *shown(spec)) == expected(changes, spec)
+
+
+@pytest.mark.parametrize("size", [10_000, 40_000])
+def test_no_task_sorts_more_as_the_changes_grow(spark, configure, size):
+    configure({SORT_VALUES_SETTING: 2_000})
+    changes = spark.range(size, numPartitions=1).selectExpr("id DIV 2 AS key", "id")
+    latest = scd.latest_per_key(changes, ["key"], ["id"])
+    _, before_shuffle = final_plan(latest).split("Exchange")
+    assert "Sort" not in before_shuffle
+    assert largest_partition_share(latest) * size < 1_500
+    assert_rows(latest, *((key, 2 * key + 1) for key in range(size // 2)))
+
+
+@pytest.mark.parametrize("hot_key", ["0", "NULL"])
+def test_a_hot_key_reaches_its_range_as_one_row(spark, configure, hot_key):
+    configure({SORT_VALUES_SETTING: 2_000, HOT_KEY_ROWS_SETTING: 500})
+    changes = spark.range(9_000).selectExpr(f"if(id % 3 = 0, {hot_key}, id) AS key", "id")
+    latest = scd.latest_per_key(changes, ["key"], ["id"])
+    _, before_ranges = final_plan(latest).split("Exchange rangepartitioning")
+    assert "WindowGroupLimit" in before_ranges
+    assert bag(latest) == bag(changes.groupBy("key").agg(F.max("id")))

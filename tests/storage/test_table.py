@@ -184,3 +184,13 @@ def test_partition_values_come_back_exactly_and_still_skip_folders(frame, catalo
     dml.delete_where(table, "`the label` IN ('100%', 'É', ' ')")
     assert_rows(table.read(), *(row for row in rows if row[1] not in ("100%", "É", " ")))
     assert [Path(path).is_file() for path in table.unused_paths(since_version=1)] == [True] * 3
+
+
+def test_files_are_compressed_with_zstd_unless_the_session_names_a_codec(spark, numbers, configure):
+    def codecs():
+        return {file.split(".")[-2] for file in numbers.read().inputFiles()}
+
+    assert codecs() == {"zstd"}
+    configure({"spark.sql.parquet.compression.codec": "snappy"})
+    numbers.append(spark.range(80, 90))
+    assert codecs() == {"zstd", "snappy"} and ids(numbers.read()) == list(range(90))

@@ -25,8 +25,8 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def find_hot_keys(rows: DataFrame, keys: Sequence[Column]) -> list[int]:
-    """The hashes of the hot keys. Null is a key like any other."""
+def find_hot_keys(rows: DataFrame, keys: Sequence[Column], tasks: int | None = None) -> list[int]:
+    """The hashes of the keys that are hot for so many ``tasks``, or for any shuffle. Null is a key like any other."""
     spark = rows.sparkSession
     fixed_limit = spark.conf.get(HOT_KEY_ROWS_SETTING, None)
     limit = int(fixed_limit or MIN_HOT_KEY_ROWS)
@@ -34,7 +34,7 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[Column]) -> list[int]:
     counts = rows.select(F.xxhash64(*keys).alias("key")).sample(fraction, seed=0).rollup("key").count()
     largest = dict(counts.where(F.col("count") >= limit * fraction).orderBy(F.desc("count")).take(MAX_HOT_KEYS + 1))
     total = largest.pop(None, 0)
-    partition_share = 0 if fixed_limit else total / shuffle_partitions(spark)
+    partition_share = 0 if fixed_limit else total / (tasks or shuffle_partitions(spark))
     return [key for key, count in largest.items() if count > partition_share]
 
 

@@ -24,7 +24,9 @@ from tierworks.columns import (
     without,
 )
 from tierworks.config.specs import SilverSpec
+from tierworks.operators.hot_keys import find_hot_keys, is_hot
 from tierworks.operators.ordered import Running, Scan, following, last_known, per_key, previous
+from tierworks.operators.sizing import sort_tasks
 from tierworks.runtime import union_all
 
 _RANK, _BEFORE, _IS_STORED, _AS_STORED = "__rank", "__before", "__is_stored", "__as_stored"
@@ -33,11 +35,22 @@ _RANK, _BEFORE, _IS_STORED, _AS_STORED = "__rank", "__before", "__is_stored", "_
 def latest_per_key(changes: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The greatest row of each key by the order columns, nulls lowest.
 
-    Spark keeps one row per key in every input partition before it shuffles, so a hot key costs no more than others.
+    Many changes are cut into ranges of keys before anything is sorted, so no task sorts more as they grow. Ranges keep
+    related rows together, such as the lines of an order, and those compress well in the shuffle and in all that is
+    built from them. Hot keys are first reduced to one row by all tasks together. Such changes are read more than once,
+    so costly ones should be stored first.
     """
-    greatest_first = ", ".join(f"{value} DESC" for value in _sortable(changes, order))
-    rank = f"row_number() OVER (PARTITION BY {', '.join(map(quoted, keys))} ORDER BY {greatest_first})"
-    return changes.selectExpr("*", f"{rank} AS {_RANK}").where(f"{_RANK} = 1").drop(_RANK)
+    tasks = sort_tasks(changes)
+    if tasks == 1:
+        return _greatest(changes, keys, order)
+    key_columns = [column(key) for key in keys]
+    if hot_keys := find_hot_keys(changes, key_columns, tasks):
+        has_hot_key = is_hot(key_columns, hot_keys)
+        spread = changes.where(has_hot_key).repartition(
+            tasks, *map(F.expr, _sortable(changes, order)), F.spark_partition_id()
+        )
+        changes = changes.where(~has_hot_key).unionByName(_greatest(spread, keys, order))
+    return _greatest(changes.repartitionByRange(tasks, *key_columns), keys, order)
 
 
 def version_history(
@@ -130,6 +143,13 @@ def target_shape(staged: DataFrame, spec: SilverSpec) -> DataFrame:
     return _latest_changes(staged.limit(0), spec)
 
 
+def _greatest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """The greatest row of each key. Spark sorts every partition and keeps one row per key there before it shuffles."""
+    greatest_first = ", ".join(f"{value} DESC" for value in _sortable(rows, order))
+    rank = f"row_number() OVER (PARTITION BY {', '.join(map(quoted, keys))} ORDER BY {greatest_first})"
+    return rows.selectExpr("*", f"{rank} AS {_RANK}").where(f"{_RANK} = 1").drop(_RANK)
+
+
 def _upserts_with_actions(candidates: DataFrame, spec: SilverSpec, ties: Sequence[str]) -> DataFrame:
     """The latest row of each key: inserted, updated, ignored if no new row beat it, or as it was if none came."""
     incoming = latest_per_key(candidates.where(f"NOT {_IS_STORED}"), spec.keys, ties)
@@ -137,7 +157,7 @@ def _upserts_with_actions(candidates: DataFrame, spec: SilverSpec, ties: Sequenc
     action = f"""IF(count(*) OVER ({of_key}) > 1,
         IF({_IS_STORED}, 'ignored', 'updated'), IF({_IS_STORED}, {quoted(spec.action_column)}, 'inserted'))"""
     rivals = incoming.unionByName(candidates.where(_IS_STORED)).withColumn(spec.action_column, F.expr(action))
-    return latest_per_key(rivals, spec.keys, ties)
+    return _greatest(rivals, spec.keys, ties)
 
 
 def _versions_with_actions(candidates: DataFrame, spec: SilverSpec, ties: Sequence[str]) -> DataFrame:

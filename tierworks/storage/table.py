@@ -34,6 +34,9 @@ from tierworks.storage.files import Files, folder_name
 # A table keeps track of at most this many replaced files. A change that would exceed it rewrites the whole table.
 MAX_REPLACED_FILES = 100_000
 
+# Every change writes files anew, so they are compressed harder than Spark's default, unless the session names a codec.
+_CODEC_SETTING, _DEFAULT_CODEC = "spark.sql.parquet.compression.codec", "zstd"
+
 _FOLDER_COLUMNS = ("_commit", "_change")
 _APPENDED, _REWRITTEN = "_change=append", "_change=rewrite"
 
@@ -260,8 +263,9 @@ class Table:
         checked = CheckedRows(rows, rules) if rules else None
         stored = partitioning.to_folders(checked.kept if checked else rows, commit.partition_by)
         draft, path = self._new_draft(), f"_commit={commit.version}/{kind}"
+        options = {**NO_SUCCESS_MARKER, "compression": self.spark.conf.get(_CODEC_SETTING, _DEFAULT_CODEC)}
         try:
-            stored.write.options(**NO_SUCCESS_MARKER).partitionBy(*commit.partition_by).parquet(f"{draft}/{kind}")
+            stored.write.options(**options).partitionBy(*commit.partition_by).parquet(f"{draft}/{kind}")
             commit = self._judged(commit, checked and checked.tally())
             written = Folder(*self._files.measure(f"{draft}/{kind}"))
             self._publish(replace(commit, folders={**commit.folders, path: written}), draft)
