@@ -7,8 +7,8 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tierworks.columns import OPEN_VERSIONS, may_use_window, visible
-from tierworks.config.specs import SILVER, GoldSpec, SilverSpec
+from tierworks.columns import OPEN_VERSIONS, may_use_window, visible, without
+from tierworks.config.specs import SILVER, GoldSpec, Join, SilverSpec
 from tierworks.operators import scd
 from tierworks.operators.cleanse import cleanse, compute_columns
 from tierworks.operators.expectations import enforce
@@ -94,8 +94,16 @@ class BatchModel:
         return self.rows(spec)
 
     def _outlines(self, mart: GoldSpec) -> list[DataFrame]:
-        shuffles_by_key = mart.joins or may_use_window(mart.selections.values())
-        return [self._outline(name) for name in mart.inputs] if shuffles_by_key else []
+        if not (mart.joins or may_use_window(mart.selections.values())):
+            return []
+        first, *lookups = mart.inputs
+        return [self._outline(first), *map(self._lookup_outline, lookups, mart.joins)]
+
+    def _lookup_outline(self, name: str, step: Join) -> DataFrame:
+        """Totals that are joined on all their groups have one row per key, so no row is needed to show none hot."""
+        spec, outline = self._specs.get(name), self._outline(name)
+        is_grouped = isinstance(spec, GoldSpec) and spec.aggregations
+        return outline.limit(0) if is_grouped and not without(spec.group_by, step.using) else outline
 
     def _outline(self, name: str) -> DataFrame:
         """Rows that show a table's hot keys. The changes behind a silver table do so without being versioned."""
