@@ -1,9 +1,11 @@
 """Profiles count exactly where they say so, and estimates keep to their bounds."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support.compare import assert_rows
+from tests.support.compare import assert_rows, final_plan
 from tierworks.operators import profile
 from tierworks.operators.segments import assign_segments
 
@@ -28,6 +30,12 @@ def test_different_values_are_counted_exactly_for_every_type(spark, frame, confi
     )
 
 
+def test_values_are_shuffled_without_counters(spark, frame):
+    counts = profile.column_profile(spark, {"codes": frame("code string", ("a",), ("a",), (None,), (None,), ("b",))})
+    assert set(re.findall(r"keys=\[number#\d+, value#\d+\], functions=\[(.*?)\]", final_plan(counts))) == {""}
+    assert_rows(counts, ("codes", "code", 5, 2, 2))
+
+
 def test_an_empty_table_still_has_a_row_per_column_and_check(spark, frame):
     nothing = frame("`a b` string")
     assert_rows(profile.null_profile(nothing), ("a b", 0, 0, 0))

@@ -1,4 +1,4 @@
-"""Counts and estimates that describe tables. Each reads its input once and aggregates before it shuffles."""
+"""Counts and estimates that describe tables. Each takes all columns together and aggregates before it shuffles."""
 
 from __future__ import annotations
 
@@ -32,20 +32,21 @@ def row_counts(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataFram
 def column_profile(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataFrame:
     """Rows, nulls and the exact number of different values, per ``table_name`` and lower-cased ``column_name``."""
     # Values are shuffled with the number of their column, and get the two names back once they are counted.
+    # Rows and nulls are counted in a pass of their own, so that no counter has to travel with each value.
     columns: list[tuple[int, str, str]] = []
     cells = [local_frame(spark, [], "number int, value string")]
+    counts = [local_frame(spark, [], "number int, row_count bigint, null_count bigint")]
     for table, rows in tables.items():
         values = rows.selectExpr(f"posexplode(array({', '.join(map(_distinct_text, rows.schema))}))")
         cells.append(values.selectExpr(f"{len(columns)} + pos AS number", "col AS value"))
+        filled = ", ".join(f"count({quoted(name)})" for name in rows.columns)
+        sizes = rows.selectExpr("count(*) AS row_count", f"CAST(array({filled}) AS ARRAY<BIGINT>) AS filled")
+        sizes = sizes.selectExpr("row_count", "posexplode(filled)")
+        counts.append(sizes.selectExpr(f"{len(columns)} + pos AS number", "row_count", "row_count - col AS null_count"))
         columns += [(number, table, name.lower()) for number, name in enumerate(rows.columns, len(columns))]
-    frequencies = union_all(cells).groupBy("number", "value").agg(F.count("*").alias("copies"))
-    counts = frequencies.groupBy("number").agg(
-        F.expr("sum(copies) AS row_count"),
-        F.expr("sum(copies) FILTER (WHERE value IS NULL) AS null_count"),
-        F.expr("count(value) AS distinct_count"),
-    )
+    distinct = union_all(cells).groupBy("number").agg(F.expr("count(DISTINCT value) AS distinct_count"))
     names = local_frame(spark, columns, "number int, table_name string, column_name string")
-    return names.join(counts, "number", "left").fillna(0).drop("number")
+    return names.join(union_all(counts), "number", "left").join(distinct, "number", "left").fillna(0).drop("number")
 
 
 def column_totals(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataFrame:
