@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tests.support.compare import assert_rows, final_plan
 from tierworks.operators import profile
 from tierworks.operators.segments import assign_segments
+from tierworks.operators.sizing import SORT_VALUES_SETTING
 
 
 def test_different_values_are_counted_exactly_for_every_type(spark, frame, configure):
@@ -36,6 +37,34 @@ def test_values_are_shuffled_without_counters(spark, frame):
     assert_rows(counts, ("codes", "code", 5, 2, 2))
 
 
+@pytest.mark.parametrize("size", [5_000, 20_000])
+def test_no_task_counts_more_values_as_a_table_grows(spark, frame, configure, size):
+    configure({SORT_VALUES_SETTING: 3_000})
+    large = spark.range(size, numPartitions=2).selectExpr("id", "nullif(id % 4, 0) AS kind")
+    counts = profile.column_profile(spark, {"small": frame("id int", (1,), (1,)), "large": large})
+    _, tasks, before_shuffle = re.split(r"hashpartitioning\(number#\d+, value#\d+, (\d+)\)", final_plan(counts))
+    assert size / int(tasks) <= 750
+    assert not re.search(r"keys=\[number#\d+, value#\d+\]", before_shuffle)
+    assert_rows(counts, ("small", "id", 2, 0, 1), ("large", "id", size, 0, size), ("large", "kind", size, size // 4, 3))
+
+
+def test_values_that_recur_in_many_blocks_are_counted_once(spark, configure, monkeypatch):
+    # The text that is not valid UTF-8 is made up for the test.
+    rows = spark.range(900, numPartitions=3).selectExpr(
+        "id % 400 AS `a.b`",
+        "NULL AS nothing",
+        "array('', ' ', '😀', string(X'ff'), string(X'fe'), NULL)[int(id % 6)] AS text",
+        "array(0D, -0D, double('nan'))[int(id % 3)] AS number",
+        "map(id % 5, array(id % 2)) AS nested",
+    )
+    configure({SORT_VALUES_SETTING: 1_000, "spark.sql.execution.arrow.maxRecordsPerBatch": 40})
+    monkeypatch.setattr(profile, "_BLOCK_BYTES", 7_000)
+    in_blocks = profile.column_profile(spark, {"odd": rows, "bare": rows.select()})
+    assert "MapInArrow" in final_plan(in_blocks)
+    configure({SORT_VALUES_SETTING: 1_000_000})
+    assert_rows(in_blocks, *map(tuple, profile.column_profile(spark, {"odd": rows}).collect()))
+
+
 def test_an_empty_table_still_has_a_row_per_column_and_check(spark, frame):
     nothing = frame("`a b` string")
     assert_rows(profile.null_profile(nothing), ("a b", 0, 0, 0))

@@ -14,7 +14,7 @@ from tierworks import SilverSpec
 from tierworks.columns import END_AT, START_AT
 from tierworks.operators import scd
 from tierworks.operators.hot_keys import HOT_KEY_ROWS_SETTING
-from tierworks.operators.sizing import SORT_VALUES_SETTING
+from tierworks.operators.sizing import SORT_VALUES_SETTING, SPLIT_BYTES_SETTING
 from tierworks.runtime import materialize
 
 SCHEMA = "region string, id int, name string, size int, _metadata_time timestamp"
@@ -136,3 +136,23 @@ def test_a_hot_key_reaches_its_range_as_one_row(spark, configure, hot_key):
     _, before_ranges = final_plan(latest).split("Exchange rangepartitioning")
     assert "WindowGroupLimit" in before_ranges
     assert bag(latest) == bag(changes.groupBy("key").agg(F.max("id")))
+
+
+@pytest.mark.parametrize("size", [6_000, 24_000])
+@pytest.mark.parametrize("versions", [2, 3_000], ids=["ordinary", "hot"])
+def test_no_task_sorts_more_as_a_history_grows(spark, configure, size, versions):
+    configure({SORT_VALUES_SETTING: 2_000, HOT_KEY_ROWS_SETTING: 500})
+    changes = spark.range(size, numPartitions=1).selectExpr(f"id DIV {versions} AS key", f"id AS {START_AT}")
+    history = scd.version_history(changes, ["key"], [START_AT])
+    assert largest_partition_share(history) * size < 2_500
+    assert_rows(history, *((at // versions, at, at + 1 if (at + 1) % versions else None) for at in range(size)))
+
+
+@pytest.mark.parametrize("size, own, used", [(2_000, None, None), (2_010, None, "16777216"), (2_010, "64m", "64m")])
+def test_a_shuffle_that_buffers_its_input_reads_small_splits(spark, size, own, used):
+    session = spark.newSession()
+    session.conf.set(SORT_VALUES_SETTING, 10)
+    if own:
+        session.conf.set(SPLIT_BYTES_SETTING, own)
+    scd.latest_per_key(session.range(size), ["id"], ["id"])
+    assert session.conf.get(SPLIT_BYTES_SETTING, None) == used

@@ -68,5 +68,6 @@ def test_scratch_data_goes_to_the_folder_that_the_session_names(spark, tmp_path,
 def test_a_cluster_never_falls_back_to_a_local_folder(spark, monkeypatch):
     monkeypatch.setattr(spark.sparkContext, "master", "yarn")
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
+    monkeypatch.setattr(spark.conf, "get", lambda name, default: default)
     with pytest.raises(RuntimeError, match=SHARED_FOLDER_SETTING):
         shared_folder(spark)

@@ -19,3 +19,12 @@ def test_large_loads_are_merged_in_small_ranges_of_keys(spark, catalog, configur
         assert max(map(len, pieces)) < 1_200
         assert all(lower[-1] < upper[0] for lower, upper in pairwise(pieces))
     assert_rows(flow.target.read(), *((key, 2 if key < 4_000 else 1) for key in range(8_000)))
+
+
+def test_a_large_file_can_be_read_by_several_tasks(spark, catalog):
+    rows = spark.range(3_000_000, numPartitions=1).selectExpr("xxhash64(id) AS id")
+    staging = catalog["staging"].create(rows.schema)
+    staging.append(rows)
+    [stored] = map(pq.read_metadata, staging.read().inputFiles())
+    sizes = [stored.row_group(group).num_rows for group in range(stored.num_row_groups)]
+    assert sum(sizes) == 3_000_000 and max(sizes) < 1_200_000

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tierworks.columns import column
 from tierworks.operators.hot_keys import find_hot_keys, is_hot
+from tierworks.operators.sizing import in_ranges
 from tierworks.runtime import materialize
 
 _GROUP, _SLICE = "__group", "__slice"
@@ -108,23 +109,24 @@ def with_running_columns(
     return per_key(rows, keys, lambda part, scan: scan(part, [column(name) for name in order], columns))
 
 
-def per_key(rows: DataFrame, keys: Sequence[str], job: Job, hot_job: Job | None = None) -> DataFrame:
+def per_key(rows: DataFrame, keys: Sequence[str], job: Job, hot_job: Job | None = None, tasks: int = 1) -> DataFrame:
     """Run a job of one or more ordered scans over the ordinary keys and over the hot keys, and unite the results.
 
     The rows are read more than once, so costly ones should be stored first. Rows with equal order cannot be cut
-    apart: where there may be many, a ``hot_job`` can reduce them before it scans.
+    apart: where there may be many, a ``hot_job`` can reduce them before it scans. Several ``tasks`` share each sort in
+    ranges with equally many rows; otherwise Spark divides it by compressed bytes.
     """
     hot_job = hot_job or job
     if not keys:
-        return hot_job(rows, partial(_scan_in_ranges, [F.lit(True)]))
+        return hot_job(rows, partial(_scan_in_ranges, [F.lit(True)], tasks))
     key_columns = [column(key) for key in keys]
     plain_scan = partial(_scan_whole_keys, key_columns)
-    hot_keys = find_hot_keys(rows, key_columns)
+    hot_keys = find_hot_keys(rows, key_columns, tasks if tasks > 1 else None)
     if not hot_keys:
-        return job(rows, plain_scan)
+        return job(in_ranges(rows, tasks, key_columns), plain_scan)
     has_hot_key = is_hot(key_columns, hot_keys)
-    hot_result = hot_job(rows.where(has_hot_key), partial(_scan_in_ranges, key_columns))
-    return job(rows.where(~has_hot_key), plain_scan).unionByName(hot_result)
+    hot_result = hot_job(rows.where(has_hot_key), partial(_scan_in_ranges, key_columns, tasks))
+    return job(in_ranges(rows.where(~has_hot_key), tasks, key_columns), plain_scan).unionByName(hot_result)
 
 
 def _scan_whole_keys(
@@ -135,12 +137,13 @@ def _scan_whole_keys(
 
 
 def _scan_in_ranges(
-    keys: Sequence[Column], rows: DataFrame, order: Sequence[Column], columns: Mapping[str, Running]
+    keys: Sequence[Column], tasks: int, rows: DataFrame, order: Sequence[Column], columns: Mapping[str, Running]
 ) -> DataFrame:
+    cut = in_ranges(rows, tasks, [*keys, *order]) if tasks > 1 else rows.repartitionByRange(*keys, *order)
     # The range limits come from a sample, so the assignment is written down before two branches rely on it.
-    sliced = materialize(rows.repartitionByRange(*keys, *order).withColumn(_SLICE, F.spark_partition_id()))
+    sliced = materialize(cut.withColumn(_SLICE, F.spark_partition_id()))
     sliced = sliced.withColumn(_GROUP, F.struct(*keys))
-    inner = _scan_whole_keys([*keys, F.col(_SLICE)], sliced, order, columns)
+    inner = _scan_whole_keys([*keys, F.col(_SLICE)], in_ranges(sliced, tasks, [F.col(_SLICE)]), order, columns)
 
     ranges = Window.partitionBy(_GROUP).orderBy(_SLICE)
     carried = {name: f"__carried_{index}" for index, name in enumerate(columns)}

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, DecimalType, DoubleType, FloatType, StructField, TimestampType
 
 from tierworks.columns import column, quoted
 from tierworks.functions.parsing import literal
+from tierworks.operators.sizing import limit_splits, sort_tasks
 from tierworks.runtime import local_frame, union_all
 
 # 2^14 registers give distinct counts a standard error of 0.8%.
@@ -19,6 +21,10 @@ _PERCENTILE_ACCURACY = 10_000
 # With this many counters, a frequent value's count is off by less than a thousandth of all rows.
 _FREQUENT_VALUE_COUNTERS = 4096
 _SMALLEST_FREQUENT_SHARE = 0.004
+# A task drops the repeats among this much text at a time, however much of a large table it reads.
+_BLOCK_BYTES = 64 * 2**20
+# Values take more room in a hash table than in a sort, so more tasks share them.
+_COUNTING_TASKS_PER_SORT_TASK = 2
 
 
 def row_counts(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -30,21 +36,32 @@ def row_counts(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataFram
 
 
 def column_profile(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Rows, nulls and the exact number of different values, per ``table_name`` and lower-cased ``column_name``."""
+    """Rows, nulls and the exact number of different values, per ``table_name`` and lower-cased ``column_name``.
+
+    Larger tables are counted by more tasks, so no task holds more values as the tables grow.
+    """
     # Values are shuffled with the number of their column, and get the two names back once they are counted.
     # Rows and nulls are counted in a pass of their own, so that no counter has to travel with each value.
     columns: list[tuple[int, str, str]] = []
     cells = [local_frame(spark, [], "number int, value string")]
     counts = [local_frame(spark, [], "number int, row_count bigint, null_count bigint")]
+    tasks = _COUNTING_TASKS_PER_SORT_TASK * sum(share for share in map(sort_tasks, tables.values()) if share > 1)
     for table, rows in tables.items():
-        values = rows.selectExpr(f"posexplode(array({', '.join(map(_distinct_text, rows.schema))}))")
+        if tasks and rows.columns:
+            values = _values_per_block(rows)
+        else:
+            values = rows.selectExpr(f"posexplode(array({', '.join(map(_distinct_text, rows.schema))}))")
         cells.append(values.selectExpr(f"{len(columns)} + pos AS number", "col AS value"))
         filled = ", ".join(f"count({quoted(name)})" for name in rows.columns)
         sizes = rows.selectExpr("count(*) AS row_count", f"CAST(array({filled}) AS ARRAY<BIGINT>) AS filled")
         sizes = sizes.selectExpr("row_count", "posexplode(filled)")
         counts.append(sizes.selectExpr(f"{len(columns)} + pos AS number", "row_count", "row_count - col AS null_count"))
         columns += [(number, table, name.lower()) for number, name in enumerate(rows.columns, len(columns))]
-    distinct = union_all(cells).groupBy("number").agg(F.expr("count(DISTINCT value) AS distinct_count"))
+    all_cells = union_all(cells)
+    if tasks:
+        limit_splits(spark, tasks)
+        all_cells = all_cells.repartition(tasks, "number", "value")
+    distinct = all_cells.groupBy("number").agg(F.expr("count(DISTINCT value) AS distinct_count"))
     names = local_frame(spark, columns, "number int, table_name string, column_name string")
     return names.join(union_all(counts), "number", "left").join(distinct, "number", "left").fillna(0).drop("number")
 
@@ -136,6 +153,33 @@ def _stacked(label: str, entries: Mapping[str, str]) -> str:
     return f"array({', '.join(structs)})"
 
 
+def _values_per_block(rows: DataFrame) -> DataFrame:
+    """The non-null values as text (``col``) with their column's place (``pos``), each once per block of rows.
+
+    Spark's own partial aggregation would hold the values of a whole split, and leaves no choice of how many tasks get
+    them. Without any, a frequent value would send all its rows to one task.
+    """
+
+    def unique_values(block: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for place, texts in enumerate(pa.Table.from_batches(block).columns):
+            values = texts.unique().drop_null()
+            yield pa.record_batch({"pos": pa.repeat(pa.scalar(place, pa.int32()), len(values)), "col": values})
+
+    def block_by_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block, size = [], 0
+        for batch in batches:
+            block.append(batch)
+            size += batch.nbytes
+            if size >= _BLOCK_BYTES:
+                yield from unique_values(block)
+                block, size = [], 0
+        if block:
+            yield from unique_values(block)
+
+    as_text = (f"{_distinct_text(field)} AS text_{place}" for place, field in enumerate(rows.schema))
+    return rows.selectExpr(*as_text).mapInArrow(block_by_block, "pos int, col string")
+
+
 def _distinct_text(field: StructField) -> str:
     """Text that is equal for two values exactly when they are."""
     value = quoted(field.name)

@@ -26,7 +26,7 @@ from tierworks.columns import (
 from tierworks.config.specs import SilverSpec
 from tierworks.operators.hot_keys import find_hot_keys, is_hot
 from tierworks.operators.ordered import Running, Scan, following, last_known, per_key, previous
-from tierworks.operators.sizing import sort_tasks
+from tierworks.operators.sizing import in_ranges, sort_tasks
 from tierworks.runtime import union_all
 
 _RANK, _BEFORE, _IS_STORED, _AS_STORED = "__rank", "__before", "__is_stored", "__as_stored"
@@ -50,7 +50,7 @@ def latest_per_key(changes: DataFrame, keys: Sequence[str], order: Sequence[str]
             tasks, *map(F.expr, _sortable(changes, order)), F.spark_partition_id()
         )
         changes = changes.where(~has_hot_key).unionByName(_greatest(spread, keys, order))
-    return _greatest(changes.repartitionByRange(tasks, *key_columns), keys, order)
+    return _greatest(in_ranges(changes, tasks, key_columns), keys, order)
 
 
 def version_history(
@@ -65,6 +65,8 @@ def version_history(
     Of changes with the same start, the greatest by the ``ties`` columns wins. With ``tracked`` columns, a change
     opens a version only if it differs in them from the change before. No start may be null. ``notes`` are further
     running columns, which also see a stored row that has lost a tie.
+
+    As in ``latest_per_key``, many changes are cut into ranges first, so no task sorts more as they grow.
     """
     start = column(START_AT)
     next_start = {END_AT: following(start)}
@@ -87,7 +89,7 @@ def version_history(
             return of_ordinary_keys(latest_per_key(rows, [*keys, START_AT, _IS_STORED], ties), scan)
         return from_winners(latest_per_key(rows, [*keys, START_AT], ties), scan)
 
-    return per_key(changes, keys, of_ordinary_keys, of_hot_keys)
+    return per_key(changes, keys, of_ordinary_keys, of_hot_keys, sort_tasks(changes))
 
 
 def valid_at(history: DataFrame, instant: Column) -> DataFrame:

@@ -6,9 +6,10 @@ repeats itself so much that its rows take some thirty times their stored size, s
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from math import ceil
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import DataType, StructType
 
 from tierworks.operators.hot_keys import shuffle_partitions
@@ -22,6 +23,11 @@ DEFAULT_SORT_VALUES = 8_000_000
 _SMALLEST_SHARE = 0.125
 _STORED_BYTES_PER_TASK = 64 * 2**20
 
+# Beyond this many partitions, a task keeps all the rows that it shuffles in memory, uncompressed.
+_MAX_UNBUFFERED_PARTITIONS = 200
+SPLIT_BYTES_SETTING = "spark.sql.files.maxPartitionBytes"
+_BUFFERED_SPLIT_BYTES = 16 * 2**20
+
 
 def sort_tasks(rows: DataFrame) -> int:
     """The number of tasks that can sort a batch in a fixed amount of memory each; 1 if it is too small to matter.
@@ -41,5 +47,19 @@ def sort_tasks(rows: DataFrame) -> int:
     return ceil(max(by_values, by_cores, by_bytes))
 
 
+def in_ranges(rows: DataFrame, tasks: int, order: Sequence[Column]) -> DataFrame:
+    """The rows in as many ranges of an order as ``sort_tasks`` has found. With 1, dividing them is left to Spark."""
+    if tasks == 1:
+        return rows
+    limit_splits(rows.sparkSession, tasks)
+    return rows.repartitionByRange(tasks, *order)
+
+
+def limit_splits(spark: SparkSession, tasks: int) -> None:
+    """Read files in small splits once a shuffle to so many tasks buffers them, unless the session has its own size."""
+    if tasks > _MAX_UNBUFFERED_PARTITIONS and spark.conf.get(SPLIT_BYTES_SETTING, None) is None:
+        spark.conf.set(SPLIT_BYTES_SETTING, _BUFFERED_SPLIT_BYTES)
+
+
 def _values_in(kind: DataType) -> int:
     return sum(_values_in(field.dataType) for field in kind) if isinstance(kind, StructType) else 1

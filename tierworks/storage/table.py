@@ -36,6 +36,8 @@ MAX_REPLACED_FILES = 100_000
 
 # Every change writes files anew, so they are compressed harder than Spark's default, unless the session names a codec.
 _CODEC_SETTING, _DEFAULT_CODEC = "spark.sql.parquet.compression.codec", "zstd"
+# No task can read less than a row group, and one of Parquet's default size can take gigabytes once it is unpacked.
+_SMALL_ROW_GROUPS = {"parquet.block.size": 8 * 2**20}
 
 _FOLDER_COLUMNS = ("_commit", "_change")
 _APPENDED, _REWRITTEN = "_change=append", "_change=rewrite"
@@ -263,7 +265,8 @@ class Table:
         checked = CheckedRows(rows, rules) if rules else None
         stored = partitioning.to_folders(checked.kept if checked else rows, commit.partition_by)
         draft, path = self._new_draft(), f"_commit={commit.version}/{kind}"
-        options = {**NO_SUCCESS_MARKER, "compression": self.spark.conf.get(_CODEC_SETTING, _DEFAULT_CODEC)}
+        codec = self.spark.conf.get(_CODEC_SETTING, _DEFAULT_CODEC)
+        options = {**NO_SUCCESS_MARKER, **_SMALL_ROW_GROUPS, "compression": codec}
         try:
             stored.write.options(**options).partitionBy(*commit.partition_by).parquet(f"{draft}/{kind}")
             commit = self._judged(commit, checked and checked.tally())
